@@ -1,0 +1,50 @@
+"""Parquet output of a stream that is filed under the batch that produced it."""
+
+import posixpath
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from shelfwash.schemas import LONG
+from shelfwash.sources.folders import list_folder
+
+BATCH = "batch_id"
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """A folder with one partition per batch.
+
+    A batch that is run again replaces its own partition and can read the log as it stood before,
+    so it does the same work on the same state and nothing is counted twice.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    partition_by: tuple[str, ...] = ()
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Make the rows the batch's whole contribution."""
+        rows = rows.select(*self.schema.names)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        target = posixpath.join(self.folder, f"{BATCH}={batch_id}")
+        rows.write.partitionBy(*self.partition_by).parquet(target, mode="overwrite")
+
+    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """The rows of the batches from `first` to `last`, by default of all."""
+        if not self.batch_ids():
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls)
+        stored = StructType([*self.schema, StructField(BATCH, LONG)])
+        rows = self.spark.read.schema(stored).parquet(self.folder).where(F.col(BATCH) >= first)
+        if last is not None:
+            rows = rows.where(F.col(BATCH) <= last)
+        return rows.select(*self.schema.names)
+
+    def batch_ids(self) -> list[int]:
+        """The batches that have written, in order."""
+        return sorted(int(name.split("=")[1]) for name in list_folder(self.spark, self.folder))
