@@ -23,6 +23,10 @@ CLUES = {
     "city": ("city",),
 }
 
+# Dissenting votes that every clue is assumed to have, shared among its parts, so that a clue with
+# few votes or only one part earns less confidence.
+DOUBT = 1.0
+
 _NOISE_AT_END = rf"(?:,(?:{'|'.join(map(re.escape, places.NOISE))})){{1,3}}\z"
 _STREET_ADDRESS = r"\A[^,0-9]*+[0-9][^,]*+,(?=[^,]*+,)"
 _POSTAL_CODE = r"\A[0-9]+ "
@@ -42,10 +46,11 @@ def resolve_places(raw_users: DataFrame, spellings: DataFrame) -> DataFrame:
     is_complete = F.concat(*PARTS).isNotNull()
     completions = _complete(readings.where(~is_complete), _gazetteer(readings.where(is_complete)))
 
-    found = F.col("found")
     resolved = readings.join(completions, "location", "left").select(
         "location",
-        *(F.coalesce(found[part], part).alias(part) for part in PARTS),
+        "city",
+        F.coalesce("region", "place.region", "echoed_region").alias("region"),
+        F.coalesce("place.country", "country").alias("country"),
         F.when(is_complete, "stated").otherwise(F.col("clue")).alias("resolved_by"),
         "confidence",
     )
@@ -61,7 +66,11 @@ def resolve_places(raw_users: DataFrame, spellings: DataFrame) -> DataFrame:
 
 
 def _read_locations(locations: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The parts that each location states. `or_region` is a country that may be a region instead."""
+    """The parts that each location states.
+
+    `or_region` is a country that may be a region instead. `echoed_region` is a region that repeats
+    the city, which stands only if the gazetteer knows no better.
+    """
     text = F.lower(strip_quotes(redecode_if_misread(F.col("location"))))
     text = F.trim(F.regexp_replace(text, r"[\s ]+", " "))
     text = F.regexp_replace(text, " ?, ?", ",")
@@ -77,11 +86,14 @@ def _read_locations(locations: DataFrame, spellings: DataFrame) -> DataFrame:
         "spelling", delete_characters(part(-1), ".")
     )
     count, names_country = F.array_size("parts"), F.col("country").isNotNull()
+    region = F.when(count > 2, part(-2)).when(~names_country, part(2))
+    repeats_city = region.eqNullSafe(part(1))
     return lookup_join(split, country_lookup(undotted), "spelling", "left").select(
         "location",
         "readers",
         F.when((count > 1) | ~names_country, part(1)).alias("city"),
-        F.when(count > 2, part(-2)).when(~names_country, part(2)).alias("region"),
+        F.when(~repeats_city, region).alias("region"),
+        F.when(repeats_city, region).alias("echoed_region"),
         "country",
         F.when((count == 2) & names_country, part(2)).alias("or_region"),
     )
@@ -95,20 +107,27 @@ def _clue(name: str, **instead: Column) -> Column:
 
 
 def _gazetteer(complete: DataFrame) -> DataFrame:
-    """For each clue, the region and country of most of its readers, if they are the majority."""
+    """For each clue, the region and country that most of its votes go to, if they are a majority.
+
+    Readers vote on their own city. On a region each city has one vote, since a city's readers all
+    tell the same thing about it.
+    """
+    by_region = F.col("clue") == "region"
     votes = (
-        complete.select("*", F.inline(F.array(*map(_clue, CLUES))))
+        complete.select("*", F.inline(F.array_compact(F.array(*map(_clue, CLUES)))))
         .groupBy("clue", "values", F.struct("region", "country").alias("place"))
-        .agg(F.sum("readers").alias("votes"))
+        .agg(F.when(by_region, F.count_distinct("city")).otherwise(F.sum("readers")).alias("votes"))
     )
-    confidence = F.max("votes") / F.sum("votes")
+    confidence = F.max("votes") / (F.sum("votes") + DOUBT / F.size("values"))
     order = [-F.col("votes"), "place"]
-    leaders = first_per_key(votes, ["clue", "values"], order, confidence=confidence)
-    return leaders.where(F.col("confidence") > 0.5)
+    leaders = first_per_key(
+        votes, ["clue", "values"], order, confidence=confidence, all_votes=F.sum("votes")
+    )
+    return leaders.where(2 * F.col("votes") > F.col("all_votes")).drop("votes", "all_votes")
 
 
 def _complete(partial: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """For each location that has a usable clue, the place `found` by its best one."""
+    """The `place` that each location's best clue leads to. Clues of one part must not disagree."""
     lacks_country = F.col("country").isNull()
     region = F.coalesce("region", "or_region")
     clues = F.array(
@@ -117,10 +136,9 @@ def _complete(partial: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.when(lacks_country, _clue("region")),
         F.when(lacks_country, _clue("city")),
     )
-    asked = partial.select("location", *PARTS, F.inline(F.array_compact(clues)))
+    asked = partial.select("location", F.inline(F.array_compact(clues)))
     answers = salted_join(asked, gazetteer, ["clue", "values"])
-    order = [-F.size("values"), -F.col("votes"), "clue"]
-    found = F.struct("city", F.coalesce("region", "place.region").alias("region"), "place.country")
-    return first_per_key(answers, ["location"], order).select(
-        "location", found.alias("found"), "clue", "confidence"
-    )
+    order = [-F.size("values"), -F.col("confidence"), "clue"]
+    unanimous = F.min("place.country") == F.max("place.country")
+    best = first_per_key(answers, ["location"], order, unanimous=unanimous)
+    return best.where(F.col("unanimous") | (F.size("values") > 1)).drop("values", "unanimous")

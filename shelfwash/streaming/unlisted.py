@@ -67,7 +67,7 @@ class WaitingRoom:
         judged = self._judge(checkpoint(waiting), batch_id)
 
         clock = self._arrivals.read(last=batch_id).agg(F.max(F.unix_micros("landed_at"))).first()[0]
-        open_until = F.unix_micros(F.coalesce("book_landed_at", _deadline()))
+        open_until = F.unix_micros(F.least("book_landed_at", _deadline()))
         is_final = F.lit(False) if clock is None else open_until < clock
         self._announce(judged.where(is_final), batch_id)
         self._waiting.write(judged.where(~is_final), batch_id)

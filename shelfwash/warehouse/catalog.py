@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwash.sources.folders import list_folder
+from shelfwash.sources.parquet_files import write_parquet
 from shelfwash.warehouse.layout import RangeBuckets, Table
 from shelfwash.workspace import new_run_folder, unique_name
 
 # Stored with each table, so that an insert replaces only the partitions that it has rows for.
 _PARTITION_WISE = {"partitionOverwriteMode": "dynamic"}
 _WHOLE_FOLDER = {"partitionOverwriteMode": "static"}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
@@ -103,12 +105,20 @@ class Warehouse:
     def drop_partitions(self, table: Table, values: Collection) -> None:
         """Drop the named partitions. `None` names the null partition."""
         for value in values:
+            if not self._is_managed(table):
+                self._empty_partition(table, value)
             literal = "NULL" if value is None else f"'{value}'"
             self.spark.sql(
                 f"ALTER TABLE {self._qualified(table.name)} "
                 f"DROP IF EXISTS PARTITION (`{table.partition.name}` = {literal})"
             )
 
+    def _empty_partition(self, table: Table, value: object) -> None:
+        """An external table's files survive a drop, and the next application would find them."""
+        subfolder = f"{table.partition.name}={_NULL_PARTITION if value is None else value}"
+        no_rows = self.read(table).drop(table.partition.name).limit(0)
+        write_parquet(no_rows, posixpath.join(self.location(table.name), subfolder))
+
     def _swap_in(self, table: Table, writer: DataFrameWriter) -> None:
         incoming, retired = unique_name(f"{table.name}_new"), unique_name(f"{table.name}_old")
         writer.saveAsTable(self._qualified(incoming))
