@@ -38,15 +38,20 @@ def standardize_country(users: DataFrame, spellings: DataFrame) -> DataFrame:
     return matched.withColumn("country", places.or_unknown(F.col("country")))
 
 
-def clean_users(raw_users: DataFrame, spellings: DataFrame) -> DataFrame:
-    """All rows with `USER_COLUMNS`, followed by any other columns of the input."""
-    located = standardize_country(split_location(empty_text_to_null(raw_users)), spellings)
-    cleaned = located.withColumn("age", parse_age(F.col("age"))).withColumns(
+def describe_users(users: DataFrame) -> DataFrame:
+    """Add `age_anomaly`, `city` and `region` to rows with a typed age and a split location."""
+    return users.withColumns(
         {
             "age_anomaly": age_anomaly(F.col("age")),
             "city": places.display_name(F.col("city_part")),
             "region": places.display_name(F.col("region_part")),
         }
     )
+
+
+def clean_users(raw_users: DataFrame, spellings: DataFrame) -> DataFrame:
+    """All rows with `USER_COLUMNS`, followed by any other columns of the input."""
+    located = standardize_country(split_location(empty_text_to_null(raw_users)), spellings)
+    cleaned = describe_users(located.withColumn("age", parse_age(F.col("age"))))
     others = [name for name in raw_users.columns if name not in USER_COLUMNS]
     return cleaned.select(*USER_COLUMNS, *others)

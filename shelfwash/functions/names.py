@@ -12,11 +12,12 @@ _ACCENTED = "".join(
     letter for letter in map(chr, range(0xC0, 0x180)) if unicodedata.normalize("NFD", letter)[1:]
 )
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+_COMBINING_ACCENT = r"\p{InCombiningDiacriticalMarks}"
 
 
 def without_accents(text: Column) -> Column:
     """The text with its Latin accents removed, whether they are composed or combining."""
-    return F.regexp_replace(F.translate(text, _ACCENTED, _UNACCENTED), r"[̀-ͯ]", "")
+    return F.regexp_replace(F.translate(text, _ACCENTED, _UNACCENTED), _COMBINING_ACCENT, "")
 
 
 def natural_order(name: Column) -> Column:
@@ -27,7 +28,7 @@ def natural_order(name: Column) -> Column:
 
 def name_key(name: Column) -> Column:
     """The lower-case, unaccented words of a name in natural order, joined by single spaces."""
-    return F.trim(F.regexp_replace(without_accents(F.lower(name)), r"[\s., ]+", " "))
+    return F.trim(F.regexp_replace(without_accents(F.lower(name)), r"[\s.,\xA0]+", " "))
 
 
 def shorter_forms(key: Column) -> Column:

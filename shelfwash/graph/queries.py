@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwash.graph import affinity, structure
 from shelfwash.graph.links import reading_links
 from shelfwash.sources.dataset import Dataset
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 
 def co_rated_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +49,4 @@ def book_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(reading_links(Dataset(spark, data_dir).raw_ratings))
+    return materialize(reading_links(Dataset(spark, data_dir).raw_ratings))

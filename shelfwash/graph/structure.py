@@ -1,4 +1,4 @@
-"""The shape of the reading graph. Pass `links` checkpointed, as it is read repeatedly."""
+"""The shape of the reading graph. Pass `links` materialized, as it is read repeatedly."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from shelfwash.operators.components import connected_components
 from shelfwash.operators.dense_core import dense_core
 from shelfwash.operators.joins import with_group_totals
 from shelfwash.operators.propagation import Side, propagate
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 
 def reader_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def reader_components(links: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count("isbn").alias("credited_books"))
     )
-    placed = checkpoint(
+    placed = materialize(
         readers.join(connected_components(links, "user_id", "isbn"), "user_id", "left").withColumn(
             "component", F.coalesce("component", "user_id")
         )

@@ -12,7 +12,7 @@ from shelfwash.operators.joins import salted_join
 from shelfwash.operators.picks import top_overall, top_per_group
 from shelfwash.operators.running import running_count, running_sum, with_running_overall
 from shelfwash.operators.skew import HotKeys
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 
 def book_rating_stats(ratings: DataFrame) -> DataFrame:
@@ -65,6 +65,7 @@ def top_rated_books(
     scored = ratings.select("isbn", score().alias("score")).where(F.col("score").isNotNull())
     overall_mean = scored.agg(F.avg("score")).scalar()
     total, scores = F.col("total"), F.col("scores")
+    damped_mean = (total + prior_scores * overall_mean) / (scores + prior_scores)
     rated = (
         scored.groupBy("isbn")
         .agg(F.count("*").alias("scores"), F.sum("score").alias("total"))
@@ -75,7 +76,7 @@ def top_rated_books(
             "author",
             "scores",
             (total / scores).alias("mean_score"),
-            ((total + prior_scores * overall_mean) / (scores + prior_scores)).alias("weighted_score"),
+            damped_mean.alias("weighted_score"),
         )
     )
     return top_overall(rated, [-F.col("weighted_score"), "isbn"], count)
@@ -99,7 +100,7 @@ def top_books_per_country(
 
 def author_rating_stats(ratings: DataFrame, books: DataFrame) -> DataFrame:
     """Each author's catalogue, audience, mean score and most rated book."""
-    authors = checkpoint(books.select("isbn", "author").where(F.col("author").isNotNull()))
+    authors = materialize(books.select("isbn", "author").where(F.col("author").isNotNull()))
     per_book = ratings.groupBy("isbn").agg(
         F.count("*").alias("ratings"),
         F.count(score()).alias("scores"),
@@ -135,7 +136,7 @@ def publisher_decade_share(books: DataFrame) -> DataFrame:
     Publishers with equal output share a rank, so the ranking runs over a decade's distinct output
     figures. Of n books there are fewer than the square root of 2n such figures.
     """
-    output = checkpoint(
+    output = materialize(
         books.where(F.col("publisher").isNotNull() & F.col("year").between(*PLAUSIBLE_YEARS))
         .groupBy("publisher", down_to_ten(F.col("year")).alias("decade"))
         .agg(F.count("*").alias("books"))
@@ -157,7 +158,7 @@ def publisher_decade_share(books: DataFrame) -> DataFrame:
 
 def popularity_long_tail(ratings: DataFrame) -> DataFrame:
     """All rated books by audience, with the running share of all reading that they make up."""
-    audiences = checkpoint(book_audiences(reading_links(ratings)))
+    audiences = materialize(book_audiences(reading_links(ratings)))
     ranked = with_running_overall(
         audiences,
         [F.desc("readers"), "isbn"],

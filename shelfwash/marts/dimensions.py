@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.cleaning.books import clean_books
-from shelfwash.cleaning.users import clean_users
+from shelfwash.cleaning.users import USER_COLUMNS, clean_users, describe_users, split_location
 from shelfwash.functions.places import UNKNOWN
 from shelfwash.functions.scores import has_reader_and_book, valid_rating
 from shelfwash.operators.joins import salted_join
@@ -25,7 +25,10 @@ def user_dimension(raw_users: DataFrame, spellings: DataFrame) -> DataFrame:
     """One whole cleaned row per reader, preferring one with a country and then one with an age."""
     users = clean_users(raw_users.where(F.col("user_id").isNotNull()), spellings)
     order = [F.col("country") == UNKNOWN, F.col("age").isNull(), *nulls_last("location"), "age"]
-    return first_per_key(users, ["user_id"], order, source_rows=F.count("*"))
+    # The other columns follow from these. Derived afterwards, they cost nothing unless read.
+    essentials = users.select("user_id", "location", "age", "country")
+    chosen = first_per_key(essentials, ["user_id"], order, source_rows=F.count("*"))
+    return describe_users(split_location(chosen)).select(*USER_COLUMNS, "source_rows")
 
 
 def dedupe_ratings(ratings: DataFrame) -> DataFrame:

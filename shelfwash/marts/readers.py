@@ -9,6 +9,7 @@ from shelfwash.functions.scores import score
 from shelfwash.operators.joins import salted_join
 
 PLACE = ("country", "region", "city")
+CUBE_LABELS = ("country", "age_range", "decade")
 ANY_LABEL = "*"
 
 
@@ -66,7 +67,7 @@ def ratings_audience_cube(ratings: DataFrame, books: DataFrame, users: DataFrame
     cells = (
         per_reader.join(audience, "user_id", "left")
         .fillna(UNKNOWN, ["country", "age_range"])
-        .groupBy("country", "age_range", "decade")
+        .groupBy(*CUBE_LABELS)
         .agg(
             F.count("user_id").alias("readers"),
             *(F.sum(name).alias(name) for name in ("ratings", "scores", "total")),
@@ -74,7 +75,7 @@ def ratings_audience_cube(ratings: DataFrame, books: DataFrame, users: DataFrame
     )
     subsets = [[], ["country"], ["age_range"], ["country", "age_range"]]
     return (
-        cells.groupingSets([[*kept, "decade"] for kept in subsets], "country", "age_range", "decade")
+        cells.groupingSets([[*kept, "decade"] for kept in subsets], *CUBE_LABELS)
         .agg(
             *(F.sum(name).alias(name) for name in ("ratings", "readers", "scores")),
             F.try_divide(F.sum("total"), F.sum("scores")).alias("mean_score"),

@@ -16,12 +16,11 @@ from shelfwash.graph.links import book_audiences, reading_links, shelf_sizes
 from shelfwash.operators.joins import salted_join
 from shelfwash.operators.picks import top_per_group
 from shelfwash.operators.running import running_count, with_running_overall
-from shelfwash.operators.skew import HotKeys
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-NEIGHBOURS_PER_BOOK = 20
+NEIGHBOURS_PER_BOOK = 10
 
 # Added to the cosine's denominator, so that two tiny audiences cannot look alike by luck.
 COSINE_SHRINKAGE = 20.0
@@ -44,15 +43,15 @@ class Discovery:
         self, ratings: DataFrame, *, count: int = 10, bestsellers: int = 50, min_books: int = 5
     ) -> None:
         self._count, self._bestsellers = count, bestsellers
-        links = checkpoint(reading_links(ratings))
+        links = materialize(reading_links(ratings))
         order = [F.desc("readers"), "isbn"]
-        self._books = checkpoint(
+        self._books = materialize(
             with_running_overall(book_audiences(links), order, rank=running_count()).drop("readers")
         )
-        self._readers = checkpoint(shelf_sizes(links).where(F.col("books") >= min_books))
-        self._links = checkpoint(salted_join(links, self._books, "isbn").drop("isbn"))
-        self._shelves = checkpoint(salted_join(self._links, self._readers, "user_id"))
-        self._popular = checkpoint(self._most_popular_unread())
+        self._readers = materialize(shelf_sizes(links).where(F.col("books") >= min_books))
+        self._links = materialize(salted_join(links, self._books, "isbn").drop("isbn"))
+        self._shelves = materialize(salted_join(self._links, self._readers, "user_id"))
+        self._popular = materialize(self._most_popular_unread())
 
     def suggestions(self) -> DataFrame:
         """Each reader's best books by `affinity`, filled up with popular ones at affinity 0."""
@@ -67,7 +66,7 @@ class Discovery:
             .join(self._shelves, ["user_id", "rank"], "anti")
         )
         best = top_per_group(candidates, ["user_id"], [F.desc("affinity"), "rank"], self._count)
-        named = salted_join(checkpoint(best), self._books, "rank")
+        named = salted_join(materialize(best), self._books, "rank")
         return named.select("user_id", "position", "isbn", "affinity")
 
     def report_hits(self, suggestions: DataFrame, later_ratings: DataFrame) -> Hits:
@@ -101,7 +100,8 @@ class Discovery:
         """
         rank, first = F.col("rank"), F.lit(self._bestsellers).cast("long")
         last = F.least(first + F.col("books") + self._count, F.lit(self._books.count()))
-        after = self._readers.withColumn("rank", first).unionByName(self._shelves.where(rank > first))
+        already_read = self._shelves.where(rank > first)
+        after = self._readers.withColumn("rank", first).unionByName(already_read)
         following = F.sequence(rank + 1, F.least(rank + self._count, last))
         unread = (
             after.where(rank < last)

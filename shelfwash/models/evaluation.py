@@ -1,4 +1,4 @@
-"""Judging a model against the simplest alternative."""
+"""Measuring a model against the simplest alternative."""
 
 import logging
 from typing import NamedTuple
@@ -23,7 +23,8 @@ def report_errors(held_out: DataFrame, actual: str, predicted: str, mean: float)
     def error(estimate: Column) -> Column:
         return F.sqrt(F.avg((estimate - F.col(actual)) ** 2))
 
-    errors = Errors(*held_out.agg(F.count("*"), error(F.col(predicted)), error(F.lit(mean))).first())
+    measured = held_out.agg(F.count("*"), error(F.col(predicted)), error(F.lit(mean)))
+    errors = Errors(*measured.first())
     log.info("%s: %s", predicted, errors)
     return errors
 

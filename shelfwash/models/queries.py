@@ -20,7 +20,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_beyond_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest ten less obvious books to each active reader, and judge them by the feed."""
+    """Suggest ten less obvious books to each active reader, and count their hits in the feed."""
     data = Dataset(spark, data_dir)
     discovery = Discovery(data.raw_ratings)
     suggestions = discovery.suggestions()

@@ -8,9 +8,9 @@ from shelfwash.graph.links import reading_links
 from shelfwash.models.evaluation import clamp, report_errors
 from shelfwash.operators.joins import salted_join, with_group_totals
 from shelfwash.operators.skew import HotKeys
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
-# Every fifth reader's age is hidden from the model and serves to judge it.
+# Every fifth reader's age is hidden from the model and serves to measure its error.
 HOLD_OUT_EVERY = 5
 
 # How many readers of average age a book is assumed to have besides its own, and how many books of
@@ -30,10 +30,12 @@ def predict_reader_age(ratings: DataFrame, users: DataFrame, min_books: int = 3)
         .when(F.col("user_id") % HOLD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    readers = checkpoint(users.select("user_id", stated_age.alias("stated_age"), role.alias("role")))
+    readers = materialize(
+        users.select("user_id", stated_age.alias("stated_age"), role.alias("role"))
+    )
     is_training = F.col("role") == "train"
     leans = audience_lean(ratings, readers.where(is_training).select("user_id", "stated_age"))
-    examples = checkpoint(readers.join(leans.where(F.col("books") >= min_books), "user_id"))
+    examples = materialize(readers.join(leans.where(F.col("books") >= min_books), "user_id"))
 
     mean_age, mean_lean, slope = (
         examples.where(is_training)
@@ -58,7 +60,7 @@ def audience_lean(ratings: DataFrame, known_ages: DataFrame) -> DataFrame:
     """
     mean_age = known_ages.agg(F.avg("stated_age")).scalar()
     excess_ages = known_ages.select("user_id", (F.col("stated_age") - mean_age).alias("excess"))
-    links = checkpoint(
+    links = materialize(
         salted_join(reading_links(ratings), excess_ages, HotKeys.find(ratings, "user_id"), "left")
     )
     audiences = with_group_totals(

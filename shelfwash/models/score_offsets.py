@@ -15,7 +15,7 @@ from shelfwash.models.evaluation import clamp, report_errors
 from shelfwash.operators.joins import salted_join
 from shelfwash.operators.propagation import Side, propagate
 from shelfwash.operators.skew import HotKeys
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class ScoreOffsets:
     @classmethod
     def fit(cls, ratings: DataFrame, *, iterations: int, shrinkage: float) -> "ScoreOffsets":
         """Fit from zero reader offsets. An offset counts `shrinkage` extra scores that are zero."""
-        scores = checkpoint(scored_rows(ratings))
+        scores = materialize(scored_rows(ratings))
         mean = scores.agg(F.avg("book_rating")).first()[0] or sum(SCORES) / 2
         offset = F.sum(F.col("book_rating") - mean - F.col("value")) / (F.count("*") + shrinkage)
         book_side, reader_side = Side("isbn", offset), Side("user_id", offset)
@@ -37,7 +37,9 @@ class ScoreOffsets:
         first_guess = book_side.gather(scores.withColumn("value", F.lit(0.0)))
         books = propagate(scores, first_guess, book_side, reader_side, trips=iterations - 1)
         readers = reader_side.gather(salted_join(scores, books, "isbn"))
-        return cls(mean, books.toDF("isbn", "book_offset"), readers.toDF("user_id", "reader_offset"))
+        return cls(
+            mean, books.toDF("isbn", "book_offset"), readers.toDF("user_id", "reader_offset")
+        )
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `predicted_score`, and `cold_start` where the reader or the book was never seen."""
@@ -79,9 +81,9 @@ def predict_ratings(
     """Predict, from `ratings` alone, each pair that is first scored later, and report the error."""
     model = ScoreOffsets.fit(ratings, iterations=iterations, shrinkage=shrinkage)
     pair = ["user_id", "isbn"]
-    held_out = checkpoint(
+    held_out = materialize(
         salted_join(scored_rows(later_ratings), reading_links(ratings), pair, "anti")
     )
-    predicted = checkpoint(model.predict(held_out))
+    predicted = materialize(model.predict(held_out))
     report_errors(predicted, "book_rating", "predicted_score", model.mean)
     return predicted.drop("book_rating").dropDuplicates(pair)

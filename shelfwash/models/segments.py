@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.functions.scores import score, valid_rating
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def reading_habits(ratings: DataFrame) -> DataFrame:
 
 def reader_segments(ratings: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each reader's habits and k-means `segment`. Sizes and means of the segments are logged."""
-    habits = checkpoint(reading_habits(ratings))
+    habits = materialize(reading_habits(ratings))
     readers = habits.withColumn("point", _standardised_point(habits))
     centres = _fit_centres(readers, segments, seed)
     while True:

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.operators.joins import salted_join
-from shelfwash.workspace import checkpoint, checkpoint_measured
+from shelfwash.workspace import materialize
 
 
 def connected_components(links: DataFrame, member: str, group: str) -> DataFrame:
     """The `component` of every member that shares a group, named after one of its members.
 
-    A member that shares no group is left out. `links` is read more than once, so checkpoint it.
+    A member that shares no group is left out. `links` is read more than once, so materialize it.
 
     Each pass merges every member into a representative up to two groups away and carries on with
     the smaller graph. Representatives are chosen by hash, so a chain shrinks by a steady factor
@@ -19,11 +19,11 @@ def connected_components(links: DataFrame, member: str, group: str) -> DataFrame
     """
     graph = links.select(F.col(member).alias("member"), F.col(group).alias("group"))
     merges = []
-    while not (spokes := checkpoint_measured(_spokes(graph))).isEmpty():
-        parents = checkpoint(spokes.groupBy("member").agg(_chosen("hub").alias("parent")))
+    while not (spokes := materialize(_spokes(graph))).isEmpty():
+        parents = materialize(spokes.groupBy("member").agg(_chosen("hub").alias("parent")))
         merges.append(parents)
-        contracted = salted_join(spokes, parents, "member").select("parent", "hub").distinct()
-        graph = checkpoint(contracted.toDF("member", "group"))
+        merged = salted_join(spokes, parents, "member").select("parent", "hub").distinct()
+        graph = materialize(merged.toDF("member", "group"))
 
     components = merges.pop() if merges else spokes
     for parents in reversed(merges):

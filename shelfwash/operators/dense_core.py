@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfwash.operators.joins import fits_broadcast, salted_join
 from shelfwash.operators.skew import HotKeys
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 
 def dense_core(links: DataFrame, left: str, right: str, min_links: int) -> DataFrame:
     """The largest set of links in which every node has `min_links`, with both ends' link counts.
 
-    `links` must be distinct and without nulls. It is read many times, so checkpoint it.
+    `links` must be distinct and without nulls. It is read many times, so materialize it.
 
     Only the nodes' degrees are carried from pass to pass. Each pass removes the nodes that have
     become too weak and lowers their neighbours' degrees. Those nodes soon are few enough to
@@ -20,7 +20,7 @@ def dense_core(links: DataFrame, left: str, right: str, min_links: int) -> DataF
     hot = {side: HotKeys.find(links, side) for side in (left, right)}
     degree = F.col("degree")
     # A node is a row in which one of the two key columns is set.
-    degrees = checkpoint(
+    degrees = materialize(
         links.groupingSets([[left], [right]], left, right).agg(F.count("*").alias("degree"))
     )
 
@@ -35,7 +35,7 @@ def dense_core(links: DataFrame, left: str, right: str, min_links: int) -> DataF
         for side, other in ((left, right), (right, left)):
             losses = links_of(weak, side, few).select(other, F.lit(-1).alias("degree"))
             remaining = remaining.unionByName(losses, allowMissingColumns=True)
-        degrees = checkpoint(
+        degrees = materialize(
             remaining.groupBy(left, right).agg(F.sum(degree).alias("degree")).where(degree > 0)
         )
 

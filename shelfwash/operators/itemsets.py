@@ -12,23 +12,23 @@ from pyspark.sql import functions as F
 from shelfwash.operators.columns import union_all
 from shelfwash.operators.cooccurrence import shared_baskets
 from shelfwash.operators.joins import lookup_join, salted_join
-from shelfwash.workspace import checkpoint, checkpoint_measured
+from shelfwash.workspace import materialize
 
 
 def frequent_itemsets(links: DataFrame, basket: str, item: str, min_support: int) -> DataFrame:
     """Every sorted array of two or more `items` whose `support` reaches `min_support` baskets.
 
-    `links` must be distinct and without nulls. It is read several times, so checkpoint it.
+    `links` must be distinct and without nulls. It is read several times, so materialize it.
     """
     links = links.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-    frequent = checkpoint(links.groupBy("item").count().where(F.col("count") >= min_support))
-    links = checkpoint(lookup_join(links, frequent, "item"))
+    frequent = materialize(links.groupBy("item").count().where(F.col("count") >= min_support))
+    links = materialize(lookup_join(links, frequent, "item"))
 
-    levels = [checkpoint_measured(_frequent_pairs(links, min_support))]
-    projections = checkpoint(_descend(_baskets(links, levels[0])))
+    levels = [materialize(_frequent_pairs(links, min_support))]
+    projections = materialize(_descend(_baskets(links, levels[0])))
     while not levels[-1].isEmpty():
-        projections = checkpoint_measured(_descend(_prune(projections, levels[-1])))
-        levels.append(checkpoint(_frequent_extensions(projections, min_support)))
+        projections = materialize(_descend(_prune(projections, levels[-1])))
+        levels.append(materialize(_frequent_extensions(projections, min_support)))
     items = F.sort_array(F.array_append("prefix", F.col("item")))
     return union_all(levels).select(items.alias("items"), "support")
 

@@ -44,6 +44,18 @@ def lookup_join(
     return salted_join(facts, lookup, key, how)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, rows whose keys do not occur in `wanted`, null matching null.
+
+    This only saves work for an exact step that follows: a few other rows may stay, and all do if
+    the hashes of the wanted keys measure too large to broadcast.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
+
+
 def with_group_totals(rows: DataFrame, key: Key, **totals: Column) -> DataFrame:
     """Set aggregates of each non-null key beside its rows, without gathering them in a window."""
     hot = HotKeys.of(rows, key)

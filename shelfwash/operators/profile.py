@@ -61,6 +61,14 @@ def key_profile(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def reconcile(label: str, received: DataFrame, accepted: DataFrame, rejected: DataFrame) -> None:
+    """Log how a validation divided its input, and raise unless the two parts add up to it."""
+    total, kept, set_aside = received.count(), accepted.count(), rejected.count()
+    log.info("%s: %d accepted and %d rejected of %d", label, kept, set_aside, total)
+    if kept + set_aside != total:
+        raise RuntimeError(f"{label}: {kept} accepted and {set_aside} rejected of {total}")
+
+
 def preview(rows: DataFrame, label: str, count: int = 5) -> list[Row]:
     """Log a few rows, in no particular order, and return them."""
     shown = rows.take(count)

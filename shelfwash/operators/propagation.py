@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 
 from shelfwash.operators.skew import HotKeys
 from shelfwash.session import shuffle_partitions
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
-TRIPS_PER_CHECKPOINT = 2
+TRIPS_PER_SAVE = 2
 
 
 @dataclass(frozen=True)
@@ -31,14 +31,14 @@ def propagate(edges: DataFrame, values: DataFrame, home: Side, away: Side, trips
     """The `home` nodes' values after they have gone to the `away` nodes and back `trips` times.
 
     The edges are shuffled once for each direction and then stay put, with those of a hot node
-    spread over many partitions. Only node values move after that. Checkpoint `edges` beforehand:
+    spread over many partitions. Only node values move after that. Materialize `edges` beforehand:
     a lost executor's share of them is then rebuilt from there.
     """
     with _Adjacency(edges, home.key) as outward, _Adjacency(edges, away.key) as homeward:
         for trip in range(1, trips + 1):
             values = home.gather(homeward.with_values(away.gather(outward.with_values(values))))
-            if trip % TRIPS_PER_CHECKPOINT == 0 or trip == trips:
-                values = checkpoint(values)
+            if trip % TRIPS_PER_SAVE == 0 or trip == trips:
+                values = materialize(values)
     return values
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwash.operators.columns import named
 from shelfwash.operators.skew import PIECES_PER_PARTITION, HotKeys, Key, scatter
 from shelfwash.session import shuffle_partitions
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -77,8 +77,8 @@ def _in_slices(
     rows: DataFrame, group: Column, order: Order, totals: Mapping[str, Running], slices: int
 ) -> DataFrame:
     slice_key = ["_group", "_slice"]
-    # Range bounds differ from run to run. The checkpoint makes both uses below see the same ones.
-    sliced = checkpoint(
+    # Range bounds differ from run to run. Both uses below must see the same ones.
+    sliced = materialize(
         rows.withColumns({"_group": group, "_tie": scatter(rows)})
         .repartitionByRange(slices, "_group", *order, "_tie")
         .select(*rows.columns, "_group", F.spark_partition_id().alias("_slice"))

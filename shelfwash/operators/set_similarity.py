@@ -17,7 +17,7 @@ from shelfwash.operators.joins import salted_join, with_group_totals
 from shelfwash.operators.running import running_count, with_running
 from shelfwash.operators.skew import HotKeys
 from shelfwash.session import shuffle_partitions
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 SETS_PER_TILE = 1_000
 
@@ -32,11 +32,11 @@ def similar_sets(
     """The pairs `owner_a` < `owner_b` with their `shared` elements and their `similarity`.
 
     Sets of fewer than `min_size` elements take no part. `links` must be distinct and without
-    nulls. It is read several times, so checkpoint it.
+    nulls. It is read several times, so materialize it.
     """
     links = links.select(F.col(owner).alias("owner"), F.col(element).alias("element"))
-    members = checkpoint(_rank_elements(links, min_size))
-    candidates = checkpoint(_candidates(members, threshold, min_size))
+    members = materialize(_rank_elements(links, min_size))
+    candidates = materialize(_candidates(members, threshold, min_size))
     shared, sizes = F.col("shared"), F.col("small_size") + F.col("large_size")
     return (
         _count_shared(candidates, members)
@@ -53,7 +53,7 @@ def similar_sets(
 def _rank_elements(links: DataFrame, min_size: int) -> DataFrame:
     """Each link with its set's `size` and its `rank` in the set, 1 for the most common element."""
     hot_owners = HotKeys.find(links, "owner")
-    sized = checkpoint(
+    sized = materialize(
         with_group_totals(links, hot_owners, size=F.count("*")).where(F.col("size") >= min_size)
     )
     counted = with_group_totals(sized, "element", owners=F.count("*"))
@@ -88,11 +88,10 @@ def _candidates(members: DataFrame, threshold: Fraction, min_size: int) -> DataF
     """
     size, rank = F.col("size"), F.col("rank")
     smallest_partner = F.greatest(_scaled_up(size, threshold), F.lit(min_size))
-    prefixes = with_group_totals(
-        members.where(rank >= _lowest_rank(size + smallest_partner, threshold)),
-        "element",
-        tiles=F.ceil(F.count("*") / SETS_PER_TILE),
-    )
+    in_prefix = members.where(rank >= _lowest_rank(size + smallest_partner, threshold))
+    tiles = F.ceil(F.count("*") / SETS_PER_TILE)
+    prefixes = materialize(with_group_totals(in_prefix, "element", tiles=tiles))
+    tile = ["element", "small_tile", "large_tile"]
 
     def tiled(rows: DataFrame, role: str, other_role: str) -> DataFrame:
         return rows.select(
@@ -104,7 +103,6 @@ def _candidates(members: DataFrame, threshold: Fraction, min_size: int) -> DataF
             F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(f"{other_role}_tile"),
         ).repartition(shuffle_partitions(rows.sparkSession), *tile)
 
-    tile = ["element", "small_tile", "large_tile"]
     smaller = tiled(prefixes.where(rank >= _lowest_rank(2 * size, threshold)), "small", "large")
     sizes = F.col("small_size") + F.col("large_size")
     return (
@@ -123,7 +121,7 @@ def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     larger = members.select(F.col("owner").alias("large"), "element")
     # The element of the last meeting is looked up again, so that every candidate keeps a row.
     return (
-        salted_join(candidates, smaller, "small")
+        salted_join(smaller, candidates, "small")
         .where(F.col("rank") <= F.col("met_down_to"))
         .join(larger, ["large", "element"], "semi")
         .groupBy("small", "large", "small_size", "large_size")

@@ -5,23 +5,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
-from shelfwash.session import shuffle_partitions
+from shelfwash.session import planned_bytes, shuffle_partitions
 
 SALT = "_salt"
 
 MOST_HOT_KEYS = 1_000
 ESTIMATE_FRACTION = 0.02
 FEWEST_HOT_ROWS = 1_000
+FEWEST_BYTES_TO_INSPECT = 128 * 1024
 PIECES_PER_PARTITION = 4
 
+_EXACT_TYPES = (IntegralType, StringType, DateType, TimestampType)
+
 
 def scatter(rows: DataFrame) -> Column:
     """A hash that tells apart the rows of one key, even exact copies in different partitions.
 
-    It does not depend on row order or chance, so a retried task routes each row as before.
+    A retried task must route each row as before. So nothing that depends on chance or on row order
+    goes into it, which also rules out floating-point sums and collected arrays.
     """
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
+    exact = (field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES))
+    return F.xxhash64(*exact, F.spark_partition_id())
 
 
 @dataclass(frozen=True)
@@ -38,9 +44,15 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, columns: str | Sequence[str]) -> "HotKeys":
-        """Estimate which keys would fill more than half a shuffle partition on their own."""
+        """Estimate which keys would fill more than half a shuffle partition on their own.
+
+        Only this estimate works on a sample. The operators that use it process every row.
+        """
         columns = (columns,) if isinstance(columns, str) else tuple(columns)
         partitions = shuffle_partitions(rows.sparkSession)
+        pieces = PIECES_PER_PARTITION * partitions
+        if planned_bytes(rows) < FEWEST_BYTES_TO_INSPECT:
+            return cls(columns, (), pieces)
         counts = (
             rows.sample(ESTIMATE_FRACTION, seed=0)
             .select(F.xxhash64(*columns).alias("key"))
@@ -51,7 +63,7 @@ class HotKeys:
         total = largest.pop(None, 0)
         bound = max(total / (2 * partitions), FEWEST_HOT_ROWS)
         hashes = tuple(key for key, size in largest.items() if size >= bound)
-        return cls(columns, hashes, PIECES_PER_PARTITION * partitions)
+        return cls(columns, hashes, pieces)
 
     @classmethod
     def of(cls, rows: DataFrame, key: "Key") -> "HotKeys":

@@ -167,7 +167,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = data.rating_feed
     for deliveries in split_by_landing(feed, landing_cuts(feed, MERGE_RUNS)):
         upserts.merge_ratings(warehouse, deliveries)
-    ratings = warehouse.read(upserts.sharded_by_reader(warehouse, upserts.CURRENT_RATINGS))
+    ratings = warehouse.read(upserts.CURRENT_RATINGS)
     return ratings.select("user_id", "isbn", "book_rating", "rated_at", "origin")
 
 

@@ -9,7 +9,8 @@ SELECT
         CASE WHEN o.year IS DISTINCT FROM n.year THEN 'year' END,
         CASE WHEN o.publisher IS DISTINCT FROM n.publisher THEN 'publisher' END,
         CASE WHEN o.image_url_small IS DISTINCT FROM n.image_url_small THEN 'image_url_small' END,
-        CASE WHEN o.image_url_medium IS DISTINCT FROM n.image_url_medium THEN 'image_url_medium' END,
+        CASE WHEN o.image_url_medium IS DISTINCT FROM n.image_url_medium
+            THEN 'image_url_medium' END,
         CASE WHEN o.image_url_large IS DISTINCT FROM n.image_url_large THEN 'image_url_large' END
     ) END AS changed_columns,
     o.title AS old_title,

@@ -19,8 +19,12 @@ from shelfwash.warehouse.merge import merge
 from shelfwash.warehouse.tables import DECADES
 
 CURRENT_BOOKS = Table("books_current", partition=DECADES, cluster_by="author")
-CURRENT_USERS = Table("users_current", cluster_by="user_id")
-CURRENT_RATINGS = Table("ratings_current", cluster_by="user_id")
+CURRENT_USERS = Table("users_current")
+CURRENT_RATINGS = Table("ratings_current")
+
+BOOK_KEY = ("isbn",)
+USER_KEY = ("user_id",)
+RATING_KEY = ("user_id", "isbn")
 
 CHANGE_VERSION = ("changed_at", "feed_id")
 RATING_VERSION = ("rated_at", "feed_id")
@@ -35,7 +39,7 @@ def start_books(warehouse: Warehouse, book_dimension: DataFrame) -> None:
 def merge_books(warehouse: Warehouse, book_feed: DataFrame) -> None:
     """Clean catalogue changes and merge them. A book whose decade changes moves partition."""
     changes = _with_wide_year(_book_changes(book_feed))
-    merge(warehouse, CURRENT_BOOKS, changes, keys=["isbn"], version=CHANGE_VERSION)
+    merge(warehouse, CURRENT_BOOKS, changes, keys=BOOK_KEY, version=CHANGE_VERSION)
 
 
 def books_load_diff(book_dimension: DataFrame, book_feed: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def books_load_diff(book_dimension: DataFrame, book_feed: DataFrame) -> DataFram
     def as_struct(books: DataFrame, name: str) -> DataFrame:
         return books.select("isbn", F.struct(*BOOK_ATTRIBUTES).alias(name))
 
-    winners = latest_per_key(_book_changes(book_feed), ["isbn"], CHANGE_VERSION)
+    winners = latest_per_key(_book_changes(book_feed), BOOK_KEY, CHANGE_VERSION)
     old, new = F.col("old"), F.col("new")
     differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in BOOK_ATTRIBUTES)
     return (
@@ -66,7 +70,7 @@ def books_load_diff(book_dimension: DataFrame, book_feed: DataFrame) -> DataFram
 
 def start_users(warehouse: Warehouse, user_dimension: DataFrame) -> None:
     """Load the current readers from the snapshot."""
-    shards = HashShards.sized_for("user_id", user_dimension.count())
+    shards = HashShards.sized_for(USER_KEY, user_dimension.count())
     users = _unchanged(user_dimension.select(*USER_COLUMNS), "changed_at")
     warehouse.replace(replace(CURRENT_USERS, partition=shards), users)
 
@@ -74,16 +78,16 @@ def start_users(warehouse: Warehouse, user_dimension: DataFrame) -> None:
 def merge_users(warehouse: Warehouse, user_feed: DataFrame, spellings: DataFrame) -> None:
     """Clean profile changes and merge them into the shards of the readers concerned."""
     changes = clean_users(user_feed.where(F.col("user_id").isNotNull()), spellings)
-    table = sharded_by_reader(warehouse, CURRENT_USERS)
-    merge(warehouse, table, changes, keys=["user_id"], version=CHANGE_VERSION)
+    table = _as_sharded(warehouse, CURRENT_USERS, USER_KEY)
+    merge(warehouse, table, changes, keys=USER_KEY, version=CHANGE_VERSION)
 
 
 def start_ratings(warehouse: Warehouse, raw_ratings: DataFrame) -> None:
     """Load the current ratings from the snapshot: the greatest valid one per reader and book."""
-    shards = HashShards.sized_for("user_id", raw_ratings.count())
+    shards = HashShards.sized_for(RATING_KEY, raw_ratings.count())
     ratings = (
         _usable_ratings(raw_ratings)
-        .groupBy("user_id", "isbn")
+        .groupBy(*RATING_KEY)
         .agg(F.max("book_rating").alias("book_rating"), F.lit("kept").alias("origin"))
     )
     warehouse.replace(replace(CURRENT_RATINGS, partition=shards), _unchanged(ratings, "rated_at"))
@@ -94,22 +98,23 @@ def merge_ratings(warehouse: Warehouse, rating_feed: DataFrame) -> None:
     in_snapshot = F.col("stored.origin") != "inserted"
     merge(
         warehouse,
-        sharded_by_reader(warehouse, CURRENT_RATINGS),
+        _as_sharded(warehouse, CURRENT_RATINGS, RATING_KEY),
         _usable_ratings(rating_feed),
-        keys=["user_id", "isbn"],
+        keys=RATING_KEY,
         version=RATING_VERSION,
         derive={"origin": F.when(in_snapshot, "updated").otherwise("inserted")},
     )
 
 
-def sharded_by_reader(warehouse: Warehouse, table: Table) -> Table:
-    """The readers or ratings table with the shards that it was given when it was started."""
-    return replace(table, partition=HashShards.named("user_id", warehouse.partition_column(table)))
+def _as_sharded(warehouse: Warehouse, table: Table, key: tuple[str, ...]) -> Table:
+    """The table with the shards that it was given when it was started."""
+    return replace(table, partition=HashShards.named(key, warehouse.partition_column(table)))
 
 
 def _unchanged(rows: DataFrame, sender_time: str) -> DataFrame:
     """Snapshot rows with the null version, which every change outranks."""
-    return rows.withColumns({sender_time: F.lit(None).cast(TIME), "feed_id": F.lit(None).cast(LONG)})
+    null = F.lit(None)
+    return rows.withColumns({sender_time: null.cast(TIME), "feed_id": null.cast(LONG)})
 
 
 def _book_changes(book_feed: DataFrame) -> DataFrame:

@@ -1,22 +1,19 @@
 """Checking unparsed CSV records for the damage that a lenient read would hide."""
 
-import logging
 import posixpath
 from enum import IntEnum
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwash.functions.numbers import DECIMAL_NUMBER, strict_integer
 from shelfwash.functions.text import count_occurrences, matches_whole
-from shelfwash.operators.profile import report_rows
+from shelfwash.operators.profile import reconcile, report_rows
 from shelfwash.schemas import RAW_SCHEMAS, as_text
-from shelfwash.sources.csv_files import DIALECT
+from shelfwash.sources.csv_files import parse_record
 from shelfwash.sources.parquet_files import read_parquet, write_parquet
 
-log = logging.getLogger(__name__)
-
 # The typed columns, and the reason given when a field does not fit one.
 NUMBER_FAULTS = {"user_id": "bad_user_id", "book_rating": "bad_rating"}
 
@@ -38,12 +35,10 @@ def field_count(record: Column) -> Column:
 
 def with_fields(records: DataFrame, schema: StructType) -> DataFrame:
     """Add each record's leading fields, as text, under the schema's names."""
-    fields = F.from_csv("csv_text", as_text(schema).toDDL(), DIALECT)
-    # As a generator the parser runs once per record, however many filters read its fields.
-    return records.select("*", F.inline(F.array(fields)))
+    return records.select("*", parse_record(F.col("csv_text"), as_text(schema)))
 
 
-def judge_records(records: DataFrame, schema: StructType) -> DataFrame:
+def check_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Add the fields, their number and the first `reason` to reject the record, null if sound."""
     faults = {
         "too_few_fields": F.col("field_count") < len(schema),
@@ -59,25 +54,22 @@ def judge_records(records: DataFrame, schema: StructType) -> DataFrame:
     return with_fields(counted, schema).withColumn("reason", reason)
 
 
-def quarantine_records(
-    records: DataFrame, source: str, staging_folder: str, quarantine_folder: str
-) -> DataFrame:
+def quarantine_records(records: DataFrame, source: str, staging: str, quarantine: str) -> DataFrame:
     """Stage a source's sound records as typed rows, quarantine the others, and read those back."""
-    schema, tally = RAW_SCHEMAS[source], Observation()
-    judged = judge_records(records, schema)
-    is_sound = F.col("reason").isNull()
+    spark, schema = records.sparkSession, RAW_SCHEMAS[source]
+    staged, quarantined = (posixpath.join(root, source) for root in (staging, quarantine))
+    checked, is_sound = check_records(records, schema), F.col("reason").isNull()
 
-    counted = judged.observe(tally, F.count("*").alias("read"), F.count("reason").alias("rejected"))
     typed = (F.col(column.name).try_cast(column.dataType) for column in schema)
-    write_parquet(counted.where(is_sound).select(*typed), posixpath.join(staging_folder, source))
-
-    rejected = judged.where(~is_sound).select(
+    write_parquet(checked.where(is_sound).select(*typed), staged)
+    rejected = checked.where(~is_sound).select(
         F.lit(source).alias("source"), "record_id", "reason", "field_count", "csv_text"
     )
-    quarantine = posixpath.join(quarantine_folder, source)
-    write_parquet(rejected, quarantine)
-    log.info("%s records: %s", source, tally.get)
-    return read_parquet(records.sparkSession, quarantine)
+    write_parquet(rejected, quarantined)
+
+    rejected = read_parquet(spark, quarantined)
+    reconcile(f"{source} records", records, read_parquet(spark, staged), rejected)
+    return rejected
 
 
 def infer_field_types(records: DataFrame, schema: StructType) -> DataFrame:

@@ -7,10 +7,11 @@ from shelfwash.functions.isbn import is_well_formed, isbn_code, standard_isbn
 from shelfwash.functions.scores import has_reader_and_book, valid_rating
 from shelfwash.marts.dimensions import join_dimensions
 from shelfwash.operators.joins import salted_join
+from shelfwash.operators.profile import reconcile
 from shelfwash.sources.parquet_files import read_parquet, write_parquet
 from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.warehouse.layout import Table
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 ACCEPTED_RATINGS = Table("ratings_accepted")
 
@@ -40,7 +41,7 @@ def isbn_validation(raw_books: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def orphan_isbn_recovery(raw_books: DataFrame, ratings: DataFrame) -> DataFrame:
     """The rated ISBNs that the catalogue lacks, with its spellings of the same book, if any."""
-    isbns = checkpoint(isbn_validation(raw_books, ratings).drop("status"))
+    isbns = materialize(isbn_validation(raw_books, ratings).drop("status"))
     listed = F.col("book_rows") > 0
     spellings = (
         isbns.where(listed)
@@ -54,7 +55,7 @@ def orphan_isbn_recovery(raw_books: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def judge_ratings(ratings: DataFrame, raw_books: DataFrame, raw_users: DataFrame) -> DataFrame:
+def check_ratings(ratings: DataFrame, raw_books: DataFrame, raw_users: DataFrame) -> DataFrame:
     """Every rating with the first `reason` to reject it, null if it is sound."""
     books = raw_books.select("isbn").distinct().withColumn("book_found", F.lit(True))
     users = raw_users.select("user_id").distinct().withColumn("user_found", F.lit(True))
@@ -68,9 +69,11 @@ def judge_ratings(ratings: DataFrame, raw_books: DataFrame, raw_users: DataFrame
     return joined.select(*ratings.columns, reason.alias("reason"))
 
 
-def quarantine_ratings(judged: DataFrame, warehouse: Warehouse, quarantine_folder: str) -> DataFrame:
+def quarantine_ratings(checked: DataFrame, warehouse: Warehouse, quarantine: str) -> DataFrame:
     """Load the sound ratings into `ACCEPTED_RATINGS`, quarantine the rest, and read those back."""
-    judged, is_sound = checkpoint(judged), F.col("reason").isNull()
-    warehouse.replace(ACCEPTED_RATINGS, judged.where(is_sound).drop("reason"))
-    write_parquet(judged.where(~is_sound), quarantine_folder)
-    return read_parquet(judged.sparkSession, quarantine_folder)
+    checked, is_sound = materialize(checked), F.col("reason").isNull()
+    accepted = warehouse.replace(ACCEPTED_RATINGS, checked.where(is_sound).drop("reason"))
+    write_parquet(checked.where(~is_sound), quarantine)
+    rejected = read_parquet(checked.sparkSession, quarantine)
+    reconcile("ratings", checked, accepted, rejected)
+    return rejected

@@ -124,9 +124,9 @@ def orphan_isbn_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound ratings into a table, and return the quarantined ones with their reason."""
     data = Dataset(spark, data_dir)
-    judged = keys.judge_ratings(data.raw_ratings, data.raw_books, data.raw_users)
+    checked = keys.check_ratings(data.raw_ratings, data.raw_books, data.raw_users)
     quarantine_folder = new_run_folder(spark, "quarantine")
-    return keys.quarantine_ratings(judged, Warehouse.for_one_run(spark), quarantine_folder)
+    return keys.quarantine_ratings(checked, Warehouse.for_one_run(spark), quarantine_folder)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH counted(table_name, key_name, copies) AS (
     UNION ALL SELECT 'users', 'user_id', count(*) FROM raw_users GROUP BY user_id
     UNION ALL SELECT 'ratings', 'user_id', count(*) FROM raw_ratings GROUP BY user_id
     UNION ALL SELECT 'ratings', 'isbn', count(*) FROM $cleaned_ratings GROUP BY isbn
-    UNION ALL SELECT 'ratings', 'user_id+isbn', count(*) FROM $cleaned_ratings GROUP BY user_id, isbn
+    UNION ALL SELECT 'ratings', 'user_id+isbn', count(*)
+    FROM $cleaned_ratings GROUP BY user_id, isbn
 )
 SELECT
     table_name, key_name, sum(copies)::BIGINT AS row_count, count(*) AS distinct_keys,

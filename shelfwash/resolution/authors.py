@@ -7,13 +7,13 @@ from shelfwash.functions.encoding import redecode_if_misread
 from shelfwash.functions.names import name_key, natural_order, shorter_forms
 from shelfwash.functions.text import empty_to_null
 from shelfwash.operators.joins import salted_join, with_group_totals
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 
 def author_name_variants(books: DataFrame) -> DataFrame:
     """Map spellings that differ only in case, spacing or punctuation to the most used of them."""
     key = F.trim(F.regexp_replace(F.lower("author"), r'[\s."\\]+', " "))
-    spellings = checkpoint(_spellings(books).withColumn("name_key", key))
+    spellings = materialize(_spellings(books).withColumn("name_key", key))
     return with_group_totals(
         spellings,
         "name_key",
@@ -27,14 +27,14 @@ def author_identities(books: DataFrame) -> DataFrame:
 
     Spellings are one name if they agree once their encoding, accents, case, punctuation and word
     order are set aside (`same_name`). A name with initials, or without middle names, then joins the
-    fuller name that it abbreviates if there is just one (`only_fuller_name`), or just one with which
-    it shares a title (`shared_title`). Otherwise it stays on its own (`ambiguous`). Two full names
-    never merge, so `J. Ito` cannot become a bridge between `Jun Ito` and `Joy Ito`.
+    fuller name that it abbreviates, if there is just one (`only_fuller_name`) or just one that
+    shares a title with it (`shared_title`). Otherwise it stays on its own (`ambiguous`). Two full
+    names never merge, so `J. Ito` cannot become a bridge between `Jun Ito` and `Joy Ito`.
     """
     spellings = _spellings(books).withColumn("shown", F.col("author"))
     for tidy in (redecode_if_misread, redecode_if_misread, natural_order):
         spellings = spellings.withColumn("shown", tidy(F.col("shown")))
-    spellings = checkpoint(spellings.withColumn("name", name_key(F.col("shown"))))
+    spellings = materialize(spellings.withColumn("name", name_key(F.col("shown"))))
 
     evidence = _fuller_name_evidence(books, spellings)
     matched_by = (
@@ -44,14 +44,15 @@ def author_identities(books: DataFrame) -> DataFrame:
         .otherwise("ambiguous")
     )
     identity = F.coalesce("only_fuller_name", "shared_title", "name")
-    resolved = checkpoint(
+    resolved = materialize(
         salted_join(spellings, evidence, "name", "left").select(
             *spellings.columns, identity.alias("identity"), matched_by.alias("matched_by")
         )
     )
     shown = F.col("shown")
     is_one_case = (shown == F.upper(shown)) | (shown == F.lower(shown))
-    preference = F.struct(F.col("name") != F.col("identity"), is_one_case, -F.col("book_rows"), shown)
+    is_abbreviated = F.col("name") != F.col("identity")
+    preference = F.struct(is_abbreviated, is_one_case, -F.col("book_rows"), shown)
     totals = {
         "canonical_author": F.min_by(shown, preference),
         "identity_spellings": F.count("*"),
@@ -70,13 +71,13 @@ def _spellings(books: DataFrame) -> DataFrame:
 def _fuller_name_evidence(books: DataFrame, spellings: DataFrame) -> DataFrame:
     """For each `name` that abbreviates full names: how many, and the one that is singled out."""
     names = spellings.select("name").distinct()
-    abbreviations = checkpoint(_with_shorter_forms(names).join(names, "name", "semi"))
+    abbreviations = materialize(salted_join(_with_shorter_forms(names), names, "name", "semi"))
     abbreviated = abbreviations.select(F.col("name").alias("fuller")).distinct()
     options = abbreviations.join(abbreviated, "fuller", "anti")
 
     involved = abbreviations.select(F.explode(F.array("name", "fuller")).alias("name")).distinct()
     titled = books.select("author", F.lower(empty_to_null(F.col("title"))).alias("title"))
-    titles = checkpoint(
+    titles = materialize(
         salted_join(titled, spellings.join(involved, "name", "semi"), "author")
         .select("name", "title")
         .distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwash.cleaning.users import country_lookup, split_location
 from shelfwash.functions.places import UNKNOWN, is_noise
 from shelfwash.operators.joins import lookup_join, salted_join
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 
 def unmatched_country_spellings(
@@ -48,7 +48,7 @@ def unmatched_country_spellings(
 def infer_missing_country(cleaned_users: DataFrame) -> DataFrame:
     """For each row without a country, the one in which most readers of a like-named city live."""
     has_country = F.col("country") != UNKNOWN
-    users = checkpoint(cleaned_users.select("user_id", "location", "city", "country"))
+    users = materialize(cleaned_users.select("user_id", "location", "city", "country"))
     winners = (
         users.where(has_country & (F.col("city") != UNKNOWN))
         .groupBy("city", "country")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwash.functions.isbn import isbn_code, standard_isbn
 from shelfwash.operators.components import connected_components
 from shelfwash.operators.joins import with_group_totals
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 
 def edition_clusters(books: DataFrame) -> DataFrame:
@@ -14,14 +14,14 @@ def edition_clusters(books: DataFrame) -> DataFrame:
     title, author = F.col("title"), F.col("author")
     same_number = F.when(F.col("isbn13").isNotNull(), F.array("isbn13"))
     same_text = F.when((title != "") & (author != ""), F.array(F.lower(title), F.lower(author)))
-    described = checkpoint(
+    described = materialize(
         books.where(F.col("isbn").isNotNull())
         .withColumn("code", isbn_code(F.col("isbn")))
         .withColumn("isbn13", standard_isbn(F.col("code")))
         .select("isbn", F.array(same_number, same_text).alias("traits"))
     )
     links = described.select("isbn", F.explode("traits").alias("trait")).dropna()
-    placed = checkpoint(
+    placed = materialize(
         described.select("isbn")
         .distinct()
         .join(connected_components(links, "isbn", "trait"), "isbn", "left")

@@ -11,7 +11,7 @@ from shelfwash.functions.encoding import redecode_if_misread
 from shelfwash.functions.text import delete_characters, piece_at, strip_quotes
 from shelfwash.operators.joins import lookup_join, salted_join
 from shelfwash.operators.picks import first_per_key
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 PARTS = ("city", "region", "country")
 
@@ -42,7 +42,7 @@ def resolve_places(raw_users: DataFrame, spellings: DataFrame) -> DataFrame:
     share. A part that stays open is `Unknown`, so a region never just stands in for a missing one.
     """
     locations = raw_users.groupBy("location").agg(F.count("*").alias("readers"))
-    readings = checkpoint(_read_locations(locations, spellings))
+    readings = materialize(_read_locations(locations, spellings))
     is_complete = F.concat(*PARTS).isNotNull()
     completions = _complete(readings.where(~is_complete), _gazetteer(readings.where(is_complete)))
 
@@ -54,7 +54,8 @@ def resolve_places(raw_users: DataFrame, spellings: DataFrame) -> DataFrame:
         F.when(is_complete, "stated").otherwise(F.col("clue")).alias("resolved_by"),
         "confidence",
     )
-    return salted_join(raw_users.select("user_id", "location"), resolved, "location", "left").select(
+    readers = raw_users.select("user_id", "location")
+    return salted_join(readers, resolved, "location", "left").select(
         "user_id",
         "location",
         places.display_name(F.col("city")).alias("city"),
@@ -72,7 +73,7 @@ def _read_locations(locations: DataFrame, spellings: DataFrame) -> DataFrame:
     the city, which stands only if the gazetteer knows no better.
     """
     text = F.lower(strip_quotes(redecode_if_misread(F.col("location"))))
-    text = F.trim(F.regexp_replace(text, r"[\s ]+", " "))
+    text = F.trim(F.regexp_replace(text, r"[\s\xA0]+", " "))
     text = F.regexp_replace(text, " ?, ?", ",")
     for clutter in (_NOISE_AT_END, _STREET_ADDRESS, _POSTAL_CODE):
         text = F.regexp_replace(text, clutter, "")

@@ -1,16 +1,25 @@
 """Headered CSV in which quoted fields may hold commas, line feeds and doubled quotes."""
 
+import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfwash.schemas import TEXT
+from shelfwash.session import planned_bytes, shuffle_partitions
+from shelfwash.sources.csv_records import split_into_records
+
+log = logging.getLogger(__name__)
 
 # Spark's parser gives up on a record with more fields than `maxColumns`, even when lenient.
 DIALECT = {"quote": '"', "escape": '"', "maxColumns": "1000000"}
 
+# A file is worth splitting if it exceeds both this size and this many tasks' shares of the input.
+LARGEST_UNSPLIT_BYTES = 1024**3
+LARGEST_UNSPLIT_SHARES = 3
+
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 1 << 33
 
@@ -20,18 +29,40 @@ def read_csv(
 ) -> DataFrame:
     """Read by position. Bad or missing values are null, and extra fields are dropped.
 
-    A file whose records may span lines cannot be split, so each file is one task. Deliver large
-    inputs as many files, or pass `multi_line=False` if no value holds a line feed.
+    When records may span lines, Spark gives each file to one task. If one file would hold up the
+    job that way, its records are found in parallel first, at the cost of a shuffle. Inputs of many
+    files need none, and neither does `multi_line=False`, which suits data without line feeds.
     """
     reader = spark.read.options(**DIALECT)
-    return reader.csv(path, schema, header=True, multiLine=multi_line, mode="PERMISSIVE")
+    file_by_file = reader.csv(path, schema, header=True, multiLine=multi_line, mode="PERMISSIVE")
+    if not multi_line or not _has_outsized_file(spark, path, planned_bytes(file_by_file)):
+        return file_by_file
+    records = split_into_records(spark, path)
+    if records is None:
+        log.warning("%s has broken quoting, so each of its files is read by a single task", path)
+        return file_by_file
+    return records.select(parse_record(F.col("csv_text"), schema))
+
+
+def parse_record(record: Column, schema: StructType) -> Column:
+    """One unparsed record as the schema's columns, read as leniently as `read_csv` does."""
+    # As a generator the parser runs once per record, however many filters read its fields.
+    return F.inline(F.array(F.from_csv(record, schema.toDDL(), DIALECT)))
+
+
+def _has_outsized_file(spark: SparkSession, path: str, total_bytes: int) -> bool:
+    fair_share = total_bytes / shuffle_partitions(spark)
+    bound = max(LARGEST_UNSPLIT_BYTES, LARGEST_UNSPLIT_SHARES * fair_share)
+    if total_bytes <= bound:
+        return False
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where(F.col("length") > bound).isEmpty()
 
 
 def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
     """Names from the header, and types from one full pass over the data."""
-    return spark.read.options(**DIALECT).csv(
-        path, header=True, multiLine=True, inferSchema=True
-    ).schema
+    reader = spark.read.options(**DIALECT)
+    return reader.csv(path, header=True, multiLine=True, inferSchema=True).schema
 
 
 def read_csv_inferred(

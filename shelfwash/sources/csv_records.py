@@ -1,0 +1,78 @@
+"""Finding the records of a very large CSV file in parallel, although they may span lines.
+
+Spark reads such a file in one task, because a task that starts midway cannot tell whether it is
+inside a quoted field. In well-quoted CSV it is inside one exactly when an odd number of quotes
+precedes it. So the file is read as plain lines in splits, and only each split's count of quotes is
+carried over to the splits after it.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shelfwash.functions.text import count_occurrences, matches_whole
+from shelfwash.operators.joins import lookup_join
+from shelfwash.workspace import materialize
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r]*+)'
+_WELL_QUOTED_RECORD = rf"{_FIELD}(?:,{_FIELD})*+\r?"
+
+
+def split_into_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The `csv_text` of every record after the headers, or `None` if any quoting is broken."""
+    lines = _lines_in_context(spark, path)
+    starts_inside = F.col("flips_before") % 2 == 1
+    ends_inside = (F.col("flips_before") + F.col("flips")) % 2 == 1
+    if not lines.where(~_is_sound(starts_inside, ends_inside)).isEmpty():
+        return None
+
+    is_fragment = starts_inside | ends_inside
+    fragments = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
+    joined = (
+        lines.where(is_fragment)
+        .groupBy("file", F.floor(F.col("flips_before") / 2))
+        .agg(F.array_join(fragments, "\n").alias("value"))
+    )
+    records = lines.where(~is_fragment & ~F.col("is_header")).select("value")
+    return (
+        records.union(joined.select("value"))
+        .select(_with_unix_line_ends(F.col("value")).alias("csv_text"))
+        .where(F.col("csv_text") != "")
+    )
+
+
+def _lines_in_context(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with `flips`, 1 if its quotes are odd, and the flips before it and in its file."""
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    lines = materialize(
+        spark.read.text(path, lineSep="\n")
+        .select(
+            "value",
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            (count_occurrences(F.col("value"), '"') % 2).alias("flips"),
+        )
+        .withColumn("line", F.monotonically_increasing_id())
+        .withColumn("earlier_in_split", F.sum("flips").over(in_split) - F.col("flips"))
+        .withColumn("is_header", (F.col("split") == 0) & (F.row_number().over(in_split) == 1))
+    )
+    in_file, flips = Window.partitionBy("file"), F.sum("flips")
+    splits = lines.groupBy("file", "split").agg(
+        (F.sum(flips).over(in_file.orderBy("split")) - flips).alias("in_earlier_splits"),
+        F.sum(flips).over(in_file).alias("flips_in_file"),
+    )
+    return lookup_join(lines, materialize(splits), ["file", "split"]).withColumn(
+        "flips_before", F.col("in_earlier_splits") + F.col("earlier_in_split")
+    )
+
+
+def _is_sound(starts_inside: Column, ends_inside: Column) -> Column:
+    """Whether a line's quotes only enclose fields or are doubled, so that they can be counted."""
+    closed = F.concat_ws("", F.when(starts_inside, '"'), "value", F.when(ends_inside, '"'))
+    is_odd_header = F.col("is_header") & (ends_inside | F.col("value").isin("", "\r"))
+    file_is_closed = F.col("flips_in_file") % 2 == 0
+    return matches_whole(closed, _WELL_QUOTED_RECORD) & file_is_closed & ~is_odd_header
+
+
+def _with_unix_line_ends(record: Column) -> Column:
+    from_windows = record.endswith("\r")
+    return F.when(from_windows, F.regexp_replace(record, r"\r(?=\n|\z)", "")).otherwise(record)

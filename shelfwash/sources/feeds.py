@@ -6,10 +6,10 @@ from pyspark.sql.types import StructType
 
 
 def landing_cuts(feed: DataFrame, parts: int) -> list[int]:
-    """The instants, in epoch microseconds, that divide the feed's time span into equal parts."""
-    landed = F.unix_micros("landed_at")
-    first, last = feed.agg(F.zeroifnull(F.min(landed)), F.zeroifnull(F.max(landed))).first()
-    return [first + (last - first) * part // parts for part in range(1, parts)]
+    """The landing times, in epoch microseconds, that divide the feed into parts of like size."""
+    fractions = [part / parts for part in range(1, parts + 1)]
+    ends = feed.agg(F.percentile_approx(F.unix_micros("landed_at"), fractions)).first()[0]
+    return ends[:-1] if ends else []
 
 
 def split_by_landing(feed: DataFrame, cuts: list[int]) -> list[DataFrame]:

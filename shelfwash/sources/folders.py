@@ -1,12 +1,18 @@
 """Looking into folders on whichever file system the session can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` that serves a URI, and the URI as a Hadoop `Path`."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folder's entries, without hidden ones. A missing folder has none."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(path))

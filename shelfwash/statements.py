@@ -23,4 +23,5 @@ def statement_names() -> list[str]:
 def statement(name: str) -> str:
     """A statement that needs nothing but the dataset's tables, as views under their own names."""
     template = Template(_files()[name].read_text(encoding="utf-8"))
-    return template.substitute({part: f"({statement(part)})" for part in template.get_identifiers()})
+    subqueries = {part: f"({statement(part)})" for part in template.get_identifiers()}
+    return template.substitute(subqueries)

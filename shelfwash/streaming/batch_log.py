@@ -1,16 +1,21 @@
 """Parquet output of a stream that is filed under the batch that produced it."""
 
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelfwash.schemas import LONG
+from shelfwash.functions.times import utc_date
+from shelfwash.operators.joins import narrow_to
+from shelfwash.schemas import DATE, LONG
 from shelfwash.sources.folders import list_folder
+from shelfwash.workspace import materialize
 
 BATCH = "batch_id"
+DAY = "event_day"
 
 
 @dataclass(frozen=True)
@@ -48,3 +53,32 @@ class BatchLog:
     def batch_ids(self) -> list[int]:
         """The batches that have written, in order."""
         return sorted(int(name.split("=")[1]) for name in list_folder(self.spark, self.folder))
+
+
+class DistinctLog:
+    """Every distinct row that a stream has seen, filed by the UTC day of its `time` column.
+
+    When no row is too late to count, no watermark applies, and `dropDuplicates` would keep all rows
+    ever seen on the executors. Here they rest in shared storage, and a batch opens only the days
+    that its own rows belong to.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, time: str) -> None:
+        self._log = BatchLog(spark, folder, StructType([*schema, StructField(DAY, DATE)]), (DAY,))
+        self._day = utc_date(F.col(time))
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record the batch's rows that no earlier batch held, each once, and return them."""
+        new = materialize(batch.subtract(self.like(batch, batch.columns, last=batch_id - 1)))
+        self._log.write(new.withColumn(DAY, self._day), batch_id)
+        return new
+
+    def like(self, rows: DataFrame, keys: Sequence[str], last: int) -> DataFrame:
+        """The log up to batch `last`, narrowed to the rows' keys, which must include the time."""
+        days = rows.agg(F.collect_set(self._day)).first()[0]
+        same_days = self._log.read(last=last).where(F.col(DAY).isin(days)).drop(DAY)
+        return narrow_to(same_days, rows, keys)
+
+    def read(self) -> DataFrame:
+        """All distinct rows so far."""
+        return self._log.read().drop(DAY)

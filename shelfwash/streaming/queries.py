@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwash.cleaning.users import USER_COLUMNS
 from shelfwash.marts.dimensions import user_dimension
 from shelfwash.plans import upserts
 from shelfwash.sources.dataset import Dataset
@@ -34,7 +35,7 @@ def stream_dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, target = Dataset(spark, data_dir).rating_feed, new_run_folder(spark, "first_copies")
     undated = new_run_folder(spark, "undated_ratings")
     replay(partial(staging.dedupe_ratings, target=target, undated_target=undated), feed)
-    return _read_back(target, like=staging.first_copies(feed))
+    return staging.distinct_ratings(spark, target).read()
 
 
 def stream_upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,7 @@ def stream_upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = data.country_spellings
     upserts.start_users(warehouse, user_dimension(data.raw_users, spellings))
     replay(partial(staging.upsert_users, warehouse=warehouse, spellings=spellings), data.user_feed)
-    table = upserts.sharded_by_reader(warehouse, upserts.CURRENT_USERS)
-    return warehouse.read(table).drop("changed_at", table.partition.name)
+    return warehouse.read(upserts.CURRENT_USERS).select(*USER_COLUMNS, "feed_id")
 
 
 def stream_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:

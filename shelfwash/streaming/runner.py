@@ -1,4 +1,4 @@
-"""Starting streaming queries with their checkpoints, trigger and state store."""
+"""Starting streaming queries with their checkpoint and trigger."""
 
 import posixpath
 from collections.abc import Callable, Iterable
@@ -7,17 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfwash.session import default_settings
-from shelfwash.workspace import checkpoint
-
-# No row is too late to count, so no state may expire. It is kept on disk rather than on the heap,
-# and each batch uploads only its own changes to it.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from shelfwash.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -37,7 +27,7 @@ class StreamRunner:
         return posixpath.join(self.folder, name)
 
     def append(self, name: str, rows: DataFrame, target: str, *partition_by: str) -> StreamingQuery:
-        """Append to a Parquet folder, whose commit log shows Spark readers each row exactly once."""
+        """Append to a Parquet folder, whose commit log shows Spark readers each row just once."""
         writer = rows.writeStream.format("parquet").option("path", target)
         return self._start(name, writer.partitionBy(*partition_by))
 
@@ -45,23 +35,19 @@ class StreamRunner:
         self,
         name: str,
         rows: DataFrame,
-        handle: Callable[[DataFrame, int], None],
+        handle: Callable[[DataFrame, int], object],
         mode: str = "append",
     ) -> StreamingQuery:
         """Pass each batch and its id to `handle`, which must be safe to repeat for the same id.
 
-        The batch is computed once beforehand, so `handle` may read it any number of times.
+        What `handle` materializes is removed after each batch, so a long run leaves no clutter.
         """
-        writer = rows.writeStream.outputMode(mode).foreachBatch(
-            lambda batch, batch_id: handle(checkpoint(batch), batch_id)
-        )
+        writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(handle))
         return self._start(name, writer)
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", self.path(name))
-        with default_settings(self.spark, STATE_SETTINGS):
-            return writer.start()
+        return writer.trigger(**trigger).option("checkpointLocation", self.path(name)).start()
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

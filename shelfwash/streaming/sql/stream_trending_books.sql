@@ -2,7 +2,8 @@
 WITH windowed AS (
     SELECT
         user_id, isbn,
-        to_timestamp((floor(epoch(rated_at) / 21600) - unnest([0, 1, 2, 3])) * 21600) AS window_start
+        to_timestamp((floor(epoch(rated_at) / 21600) - unnest([0, 1, 2, 3])) * 21600)
+            AS window_start
     FROM rating_feed
     WHERE user_id IS NOT NULL AND isbn IS NOT NULL AND rated_at IS NOT NULL
 ),

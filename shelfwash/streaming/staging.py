@@ -1,6 +1,6 @@
 """Streams that pass deliveries on: staged, cleaned, deduplicated or merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,17 +8,24 @@ from shelfwash.cleaning.books import clean_books
 from shelfwash.functions.times import utc_date
 from shelfwash.operators.columns import stamp_ingested_at
 from shelfwash.plans.upserts import merge_users
+from shelfwash.schemas import INT, LONG, TEXT, TIME, schema_of
+from shelfwash.streaming.batch_log import DistinctLog
 from shelfwash.streaming.runner import StreamRunner
 from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.warehouse.tables import DECADES
 
 # A re-sent rating differs from the first only in `feed_id` and `landed_at`.
-RATING_IDENTITY = ("user_id", "isbn", "book_rating", "rated_at")
+RATING_IDENTITY = schema_of(user_id=LONG, isbn=TEXT, book_rating=INT, rated_at=TIME)
 
 
-def first_copies(ratings: DataFrame) -> DataFrame:
-    """Each dated rating once, however long after the first a copy of it lands."""
-    return ratings.where(F.col("rated_at").isNotNull()).select(*RATING_IDENTITY).dropDuplicates()
+def dated_ratings(ratings: DataFrame) -> DataFrame:
+    """The rows that have a `rated_at`, in the columns by which copies are recognised."""
+    return ratings.where(F.col("rated_at").isNotNull()).select(*RATING_IDENTITY.names)
+
+
+def distinct_ratings(spark: SparkSession, folder: str) -> DistinctLog:
+    """The log in which `dated_ratings` are kept once each."""
+    return DistinctLog(spark, folder, RATING_IDENTITY, "rated_at")
 
 
 def ratings_for_staging(ratings: DataFrame) -> DataFrame:
@@ -47,8 +54,9 @@ def dedupe_ratings(
 ) -> list[StreamingQuery]:
     """Append each rating once. Undated rows cannot be told from their copies and are set aside."""
     undated = ratings.where(F.col("rated_at").isNull())
+    passed_on = distinct_ratings(runner.spark, target)
     return [
-        runner.append("first_copies", first_copies(ratings), target),
+        runner.for_each_batch("first_copies", dated_ratings(ratings), passed_on.add),
         runner.append("undated_ratings", undated, undated_target),
     ]
 

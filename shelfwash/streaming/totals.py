@@ -9,15 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwash.functions.places import or_unknown
 from shelfwash.functions.scores import VALID_RATINGS, score
 from shelfwash.functions.times import plus_elapsed
-from shelfwash.operators.joins import lookup_join
+from shelfwash.operators.joins import narrow_to
 from shelfwash.operators.picks import top_per_group
 from shelfwash.operators.profile import null_count
+from shelfwash.streaming.batch_log import DistinctLog
 from shelfwash.streaming.runner import StreamRunner
-from shelfwash.streaming.staging import first_copies
+from shelfwash.streaming.staging import dated_ratings, distinct_ratings
 from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.warehouse.layout import Days, Table
 from shelfwash.warehouse.merge import merge
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 LATE_AFTER = timedelta(hours=24)
 NULL_COUNTS = {
@@ -66,18 +67,17 @@ def total_daily_ratings(
     sums = ("ratings", "scores", "score_total")
     added = {name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in sums}
     added["mean_score"] = F.try_divide(added["score_total"], added["scores"])
+    seen = distinct_ratings(runner.spark, runner.path("counted_ratings"))
 
-    def add(new_ratings: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new_ratings = seen.add(batch, batch_id)
         day_start = F.window("rated_at", "1 day")["start"].alias("day_start")
-        per_reader = checkpoint(
-            new_ratings.groupBy("user_id", day_start).agg(
-                F.count("*").alias("ratings"),
-                F.count(score()).alias("scores"),
-                F.zeroifnull(F.sum(score())).alias("score_total"),
-            )
+        per_reader = new_ratings.groupBy("user_id", day_start).agg(
+            F.count("*").alias("ratings"),
+            F.count(score()).alias("scores"),
+            F.zeroifnull(F.sum(score())).alias("score_total"),
         )
-        active = per_reader.select("user_id").distinct()
-        countries = lookup_join(users.select("user_id", "country"), active, "user_id", "semi")
+        countries = narrow_to(users.select("user_id", "country"), new_ratings, ["user_id"])
         increments = (
             per_reader.join(countries, "user_id", "left")
             .groupBy("day_start", or_unknown(F.col("country")).alias("country"))
@@ -88,7 +88,7 @@ def total_daily_ratings(
         keys = ["day_start", "country"]
         merge(warehouse, DAILY_TOTALS, increments, keys=keys, version=["batch_id"], derive=added)
 
-    return [runner.for_each_batch("daily_totals", first_copies(ratings), add)]
+    return [runner.for_each_batch("daily_totals", dated_ratings(ratings), add)]
 
 
 def rank_trending_books(
@@ -101,19 +101,18 @@ def rank_trending_books(
     """
     book_in_window = ["window_start", "isbn"]
     window_start = F.window("rated_at", "24 hours", "6 hours")["start"].alias("window_start")
-    audiences = (
-        ratings.dropna(subset=["user_id", "isbn", "rated_at"])
-        .select(window_start, "isbn", "user_id")
-        .dropDuplicates()
-        .groupBy(*book_in_window)
-        .agg(F.count("*").alias("readers"))
+    readings = ratings.dropna(subset=["user_id", "isbn", "rated_at"]).select(
+        window_start, "isbn", "user_id"
     )
+    seen = DistinctLog(runner.spark, runner.path("readings"), readings.schema, "window_start")
 
     def leaders(books: DataFrame) -> DataFrame:
         return top_per_group(books, ["window_start"], [F.desc("readers"), "isbn"], count)
 
-    def rerank(changed: DataFrame, _: int) -> None:
-        risen = checkpoint(TRENDING_BOOKS.shape(leaders(changed)))
+    def rerank(batch: DataFrame, batch_id: int) -> None:
+        touched = seen.like(seen.add(batch, batch_id), book_in_window, last=batch_id)
+        recounted = touched.groupBy(*book_in_window).agg(F.count("*").alias("readers"))
+        risen = materialize(TRENDING_BOOKS.shape(leaders(recounted)))
         if not warehouse.has(TRENDING_BOOKS):
             warehouse.replace(TRENDING_BOOKS, risen)
             return
@@ -122,4 +121,4 @@ def rank_trending_books(
         current = contenders.groupBy(*book_in_window).agg(F.max("readers").alias("readers"))
         warehouse.replace_partitions(TRENDING_BOOKS, leaders(current))
 
-    return [runner.for_each_batch("trending_books", audiences, rerank, mode="update")]
+    return [runner.for_each_batch("trending_books", readings, rerank)]

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfwash.functions.times import plus_elapsed, seconds_between
-from shelfwash.operators.joins import lookup_join, salted_join
+from shelfwash.operators.joins import narrow_to, salted_join
 from shelfwash.operators.picks import first_per_key
 from shelfwash.schemas import LONG, TEXT, TIME, schema_of
 from shelfwash.streaming.batch_log import BatchLog
 from shelfwash.streaming.runner import StreamRunner
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 PATIENCE = timedelta(hours=72)
 
@@ -49,37 +49,36 @@ class WaitingRoom:
         return [runner.for_each_batch("waiting_room", landings.dropna(subset="isbn"), self._admit)]
 
     def settle(self) -> None:
-        """At the end of the feeds, judge the ratings that still wait as if no book will follow.
+        """At the end of the feeds, decide the ratings that still wait as if no book will follow.
 
         These verdicts take the place of the next batch, which replaces them if the feeds resume.
         """
         last = max(self._waiting.batch_ids(), default=-1)
-        self._announce(self._judge(self._waiting.read(last, last), last), last + 1)
+        self._announce(self._decide(self._waiting.read(last, last), last), last + 1)
 
     def verdicts(self) -> DataFrame:
-        """Every rating that has been judged, released or quarantined."""
+        """Every rating that has been decided, released or quarantined."""
         return self._released.read().unionByName(self._quarantine.read())
 
     def _admit(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.write(_first_landings(batch.where("is_book")), batch_id)
         newcomers = self._unlisted(batch.where(~F.col("is_book")).drop("is_book"))
         waiting = self._waiting.read(batch_id - 1, batch_id - 1).unionByName(newcomers)
-        judged = self._judge(checkpoint(waiting), batch_id)
+        decided = self._decide(materialize(waiting), batch_id)
 
         clock = self._arrivals.read(last=batch_id).agg(F.max(F.unix_micros("landed_at"))).first()[0]
         open_until = F.unix_micros(F.least("book_landed_at", _deadline()))
         is_final = F.lit(False) if clock is None else open_until < clock
-        self._announce(judged.where(is_final), batch_id)
-        self._waiting.write(judged.where(~is_final), batch_id)
+        self._announce(decided.where(is_final), batch_id)
+        self._waiting.write(decided.where(~is_final), batch_id)
 
     def _unlisted(self, ratings: DataFrame) -> DataFrame:
-        """Narrowing the catalogue to the batch's books first keeps the rest of it out of shuffles."""
-        rated = checkpoint(ratings.select("isbn").distinct())
-        listed = lookup_join(self._catalogue, rated, "isbn", "semi").distinct()
+        listed = narrow_to(self._catalogue, ratings, ["isbn"]).distinct()
         return salted_join(ratings, listed, "isbn", "anti")
 
-    def _judge(self, ratings: DataFrame, batch_id: int) -> DataFrame:
-        books = _first_landings(self._arrivals.read(last=batch_id)).withColumnsRenamed(
+    def _decide(self, ratings: DataFrame, batch_id: int) -> DataFrame:
+        arrivals = narrow_to(self._arrivals.read(last=batch_id), ratings, ["isbn"])
+        books = _first_landings(arrivals).withColumnsRenamed(
             {"feed_id": "book_feed_id", "landed_at": "book_landed_at"}
         )
         landed, book_landed = F.col("landed_at"), F.col("book_landed_at")
@@ -91,12 +90,12 @@ class WaitingRoom:
             "book_feed_id": F.when(in_time, F.col("book_feed_id")),
             "wait_seconds": F.when(in_time, waited),
         }
-        return checkpoint(salted_join(ratings, books, "isbn", "left").withColumns(verdict))
+        return materialize(salted_join(ratings, books, "isbn", "left").withColumns(verdict))
 
-    def _announce(self, judged: DataFrame, batch_id: int) -> None:
+    def _announce(self, decided: DataFrame, batch_id: int) -> None:
         is_orphan = F.col("status") == "orphan"
-        self._released.write(judged.where(~is_orphan), batch_id)
-        self._quarantine.write(judged.where(is_orphan), batch_id)
+        self._released.write(decided.where(~is_orphan), batch_id)
+        self._quarantine.write(decided.where(is_orphan), batch_id)
 
 
 def _first_landings(books: DataFrame) -> DataFrame:

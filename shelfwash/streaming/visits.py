@@ -17,7 +17,7 @@ from shelfwash.operators.sessions import with_session_start
 from shelfwash.schemas import DATE, INT, LONG, TEXT, TIME, schema_of
 from shelfwash.streaming.batch_log import BatchLog
 from shelfwash.streaming.runner import StreamRunner
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -34,7 +34,7 @@ _EVENTS = schema_of(user_id=LONG, rated_at=TIME, isbn=TEXT, rating_day=DATE)
 
 def rating_sessions(ratings: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The sessions among a batch of ratings that all have a reader and a time."""
-    events = checkpoint(ratings.groupBy("user_id", "rated_at", "isbn").count())
+    events = materialize(ratings.groupBy("user_id", "rated_at", "isbn").count())
     return (
         with_session_start(events, "user_id", "rated_at", gap, tie_break=["isbn"])
         .groupBy("user_id", "session_start")
@@ -46,7 +46,9 @@ def rating_sessions(ratings: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     )
 
 
-def track_sessions(runner: StreamRunner, ratings: DataFrame, *, target: str) -> list[StreamingQuery]:
+def track_sessions(
+    runner: StreamRunner, ratings: DataFrame, *, target: str
+) -> list[StreamingQuery]:
     """Keep the session log in `target` current. `read_sessions` gives its present state."""
     events = BatchLog(runner.spark, runner.path("session_events"), _EVENTS, ("rating_day",))
     changes = _change_log(runner.spark, target)
@@ -55,12 +57,12 @@ def track_sessions(runner: StreamRunner, ratings: DataFrame, *, target: str) ->
         events.write(batch.withColumn("rating_day", utc_date(F.col("rated_at"))), batch_id)
 
         # A session is reopened unless it ends more than a gap before its reader's first new row.
-        reach = checkpoint(_earliest(batch, plus_elapsed(F.col("rated_at"), -SESSION_GAP)))
+        reach = materialize(_earliest(batch, plus_elapsed(F.col("rated_at"), -SESSION_GAP)))
         earlier = changes.read(last=batch_id - 1)
-        reopened = checkpoint(_standing(_rows_since(earlier, reach, "session_end", "end_day")))
+        reopened = materialize(_standing(_rows_since(earlier, reach, "session_end", "end_day")))
 
         starts = reach.union(reopened.select("user_id", "session_start"))
-        redo = checkpoint(_earliest(starts, F.col("since")))
+        redo = materialize(_earliest(starts, F.col("since")))
         affected = _rows_since(events.read(last=batch_id), redo, "rated_at", "rating_day")
         revisions = (
             rating_sessions(affected)

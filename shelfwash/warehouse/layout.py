@@ -39,6 +39,11 @@ class RangeBuckets:
         """The name of the partition column."""
         return f"{self.column}_bucket"
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that decide a row's partition."""
+        return (self.column,)
+
     def assign(self, value: Column) -> Column:
         """The bucket of a value. It never falls as the value rises."""
         offset = value.cast("long") - self.start
@@ -55,28 +60,28 @@ class HashShards:
 
     PREFIX = "shard_of_"
 
-    column: str
+    columns: tuple[str, ...]
     count: int
 
     @classmethod
-    def sized_for(cls, column: str, row_count: int) -> "HashShards":
+    def sized_for(cls, columns: tuple[str, ...], row_count: int) -> "HashShards":
         """Enough shards that rewriting one is cheap, and few enough for a catalog to list."""
         wanted = math.ceil(row_count / ROWS_PER_SHARD)
-        return cls(column, min(max(wanted, FEWEST_SHARDS), MOST_SHARDS))
+        return cls(columns, min(max(wanted, FEWEST_SHARDS), MOST_SHARDS))
 
     @classmethod
-    def named(cls, column: str, partition_column: str) -> "HashShards":
+    def named(cls, columns: tuple[str, ...], partition_column: str) -> "HashShards":
         """The shards that a stored table's partition column stands for."""
-        return cls(column, int(partition_column.removeprefix(cls.PREFIX)))
+        return cls(columns, int(partition_column.removeprefix(cls.PREFIX)))
 
     @property
     def name(self) -> str:
         """The name of the partition column."""
         return f"{self.PREFIX}{self.count}"
 
-    def assign(self, value: Column) -> Column:
+    def assign(self, *key: Column) -> Column:
         """The shard of a key."""
-        return F.pmod(F.xxhash64(value), F.lit(self.count))
+        return F.pmod(F.xxhash64(*key), F.lit(self.count))
 
 
 @dataclass(frozen=True)
@@ -86,6 +91,11 @@ class Days:
     column: str
     name: str
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that decide a row's partition."""
+        return (self.column,)
+
     def assign(self, value: Column) -> Column:
         """The day of an instant."""
         return utc_date(value)
@@ -106,18 +116,19 @@ class Table:
             rows = conform(rows, self.columns)
         if not self.partition:
             return rows
-        assigned = self.partition.assign(F.col(self.partition.column))
+        assigned = self.partition.assign(*map(F.col, self.partition.columns))
         return rows.drop(self.partition.name).withColumn(self.partition.name, assigned)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """The shaped rows in writing order.
+        """The shaped rows, shuffled so that they make few files and overload no task.
 
-        Each task gets one range of partition and cluster key, so files are few and their key
-        ranges do not overlap. A large partition, or one hot key, runs on through adjacent files.
+        With a cluster key, each task gets one range of partition and key, so the files' key ranges
+        do not overlap. A large partition, or one hot key, runs on through adjacent files.
         """
         rows = self.shape(rows)
-        order = [name for name in (self.partition and self.partition.name, self.cluster_by) if name]
-        if not order:
-            return rows
+        partition = [self.partition.name] if self.partition else []
+        if not self.cluster_by:
+            return rows.hint("rebalance", *partition) if partition else rows
+        order = [*partition, self.cluster_by]
         spread = rows.withColumn("_tie", scatter(rows)).repartitionByRange(*order, "_tie")
         return spread.drop("_tie").sortWithinPartitions(*order)

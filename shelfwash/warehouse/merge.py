@@ -9,9 +9,10 @@ from shelfwash.operators.joins import fits_broadcast
 from shelfwash.operators.picks import latest_per_key
 from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.warehouse.layout import Table
-from shelfwash.workspace import checkpoint
+from shelfwash.workspace import materialize, scratch_scope
 
 
+@scratch_scope()
 def merge(
     warehouse: Warehouse,
     table: Table,
@@ -34,7 +35,7 @@ def merge(
     if not warehouse.has(table):
         warehouse.replace(table, latest)
         return
-    incoming = checkpoint(table.shape(latest))
+    incoming = materialize(table.shape(latest))
     few_keys = fits_broadcast(incoming.select(*keys))
 
     def keys_of(rows: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def merge(
 
     matches = _rows_in_reach(warehouse, table, incoming, keys).join(keys_of(incoming), keys, "semi")
     stored_version = F.struct(*(F.col("stored")[name].alias(name) for name in version))
-    winners = checkpoint(
+    winners = materialize(
         incoming.join(matches.select(*keys, F.struct("*").alias("stored")), keys, "left")
         .where(F.col("stored").isNull() | (F.struct(*version) > stored_version))
         .withColumns(dict(derive or {}))
@@ -65,7 +66,7 @@ def _rows_in_reach(
     warehouse: Warehouse, table: Table, incoming: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """The stored rows that could match. If the key decides the partition, most cannot."""
-    if table.partition.column not in keys:
+    if not set(table.partition.columns) <= set(keys):
         return warehouse.read(table)
     return warehouse.read_partitions(table, _partitions_in(incoming, table.partition.name)[0])
 

@@ -1,4 +1,4 @@
-"""The shared folder that holds checkpoints and the output of ad-hoc runs."""
+"""The shared folder that holds intermediate tables and the output of ad-hoc runs."""
 
 import atexit
 import logging
@@ -6,13 +6,20 @@ import posixpath
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwash.sources.folders import hadoop_path
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
@@ -44,23 +51,27 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and cut their lineage."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
-def checkpoint_measured(rows: DataFrame) -> DataFrame:
-    """Checkpoint the rows together with their true size.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a table in the shared folder, and return a scan of that table.
 
-    A plain checkpoint inherits the optimiser's estimate, which every self-join squares. In a loop
-    that number soon takes longer to compute than the data. Passing through the cache resets it.
+    This cuts the lineage and survives the loss of any executor. Unlike `DataFrame.checkpoint`, it
+    also lets later steps skip columns and tells the optimiser the rows' true size. The table is
+    removed at the end of the enclosing `scratch_scope`, or else when the application ends.
     """
-    rows.persist()
-    try:
-        return checkpoint(rows)
-    finally:
-        rows.unpersist()
+    spark = rows.sparkSession
+    folder = posixpath.join(shared_folder(spark), unique_name("intermediate"))
+    file_system, path = hadoop_path(spark, folder)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder, mode="error")
+    if scope := _scope.get():
+        scope.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that this thread materializes in the block when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -15,6 +15,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
@@ -32,6 +33,7 @@ def as_if_large(monkeypatch) -> None:
     """Shrink every size bound, so that a few rows take the paths that are meant for billions."""
     monkeypatch.setattr(skew, "ESTIMATE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "FEWEST_HOT_ROWS", 2)
+    monkeypatch.setattr(skew, "FEWEST_BYTES_TO_INSPECT", 0)
     monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", -1)
     monkeypatch.setattr(cooccurrence, "ITEMS_PER_PIECE", 4)
     monkeypatch.setattr(cooccurrence, "BASKETS_PER_LANE", 5)

@@ -32,24 +32,25 @@ UNLISTED_ISBNS = ["0 306 40615 2", "978-0-8044-2957-3", *(f"new-{number}" for nu
 TITLES = [
     "Tides", "TIDES", "CafÃ© NiÃ±o", "PÃ?Â¨re dÃ?Â©jÃ?Â", "CrÃ¨me SÃO perí²", 'Tides\\";Kim Ito"',
     'a";b";c', '";', '"', "\\", "A &amp;amp; B &lt;", "Up/Down / Out", "  two\nlines\t here\x0b",
-    "a\r\nb\r", "no break", "Ãé mixed", "Ã© ж", "#1, 📘", " ", "", None,
+    "a\r\nb\r", "no\xa0break", "Ãé mixed", "Ã© ж", "#1, 📘", " ", "", None,
 ]
 AUTHORS = [
     "Kim Ito", "KIM  ITO", "Ito, Kim", "K. Ito", 'Kim Ito"', "RenÃ©e Roy", "RenÃ?Â©e Roy", "1999",
     "2005", "1999 ", "1999\n", "١٩٩٩", ".", "\t", "", None,
 ]
 YEARS = [
-    "1985", "1994", "1995", "2000", "2001", "0", "-5", "+1990", " 2010\t", "01999", "1999.0", "1799",
-    "1800", "2029", "2030", "2147483647", "-2147483648", "2147483648", "n.d.", "", None,
+    "1985", "1994", "1995", "2000", "2001", "0", "-5", "+1990", " 2010\t", "01999", "1999.0",
+    "1799", "1800", "2029", "2030", "2147483647", "-2147483648", "2147483648", "n.d.", "", None,
 ]
 PUBLISHERS = ["Acme", "acme", "Bolt, Ltd.", " Cask ", "", None]
 URLS = ["s", "m", " l", "", None]
 USER_IDS = [*range(1, 40), -5, 0, 2**63 - 1, -(2**63), None]
 LOCATIONS = [
-    "oldtown, north, aland", "oldtown, north, B.L.", "oldtown, north,", "oldtown, alnd", "nyc,ny,bl",
-    "12 high st, newport, south, aland", "5 rue neuve, newport, éire", "101 newport, aland", "aland",
-    "n/a, none, eire", ' winston-salem , nc, \\"aland\\"', "la  paz,\t\n, bl\t", "o'x, y, zzzzzzzzz",
-    "montrÃ©al, north, aland", "ÉVORA, ÉIRE", ",", " ", "", None,
+    "oldtown, north, aland", "oldtown, north, B.L.", "oldtown, north,", "oldtown, alnd",
+    "nyc,ny,bl", "12 high st, newport, south, aland", "5 rue neuve, newport, éire",
+    "101 newport, aland", "aland", "n/a, none, eire", ' winston-salem , nc, \\"aland\\"',
+    "la  paz,\t\n, bl\t", "o'x, y, zzzzzzzzz", "montrÃ©al, north, aland", "ÉVORA, ÉIRE",
+    ",", " ", "", None,
 ]
 AGES = [
     "25", "34.0", "44.9", "45", "4.9", "5", "100.0", "101", "-0.5", "-3", " 30.0 ", "2.7e1", "3e19",

@@ -111,7 +111,8 @@ def test_a_book_on_every_shelf_brings_no_readers_together(spark):
 
 
 def test_frequent_itemsets_of_any_size(spark, as_if_large):
-    links = random_links(4) + [(100 + reader, 100 + book) for reader in range(5) for book in range(6)]
+    circle = [(100 + reader, 100 + book) for reader in range(5) for book in range(6)]
+    links = random_links(4) + circle
     sets = frequent_itemsets(frame(spark, links, LINKS), "reader", "book", 5)
     assert_same_rows(sets, brute_force_itemsets(links, 5))
 

@@ -12,12 +12,11 @@ from shelfwash.marts.dimensions import book_dimension
 from shelfwash.plans import exports, upserts
 from shelfwash.plans.refresh import refresh
 from shelfwash.plans.staging import Staging
-from shelfwash.session import default_settings
 from shelfwash.sources.dataset import Dataset
 from shelfwash.statements import statement
 from shelfwash.warehouse.tables import DECLARED_TABLES
 from shelfwash.workspace import unique_name
-from tests.support import assert_matches_sql, assert_same_rows, at, duckdb_over, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, at, duckdb_over, rows_of, settings
 
 BOOKS_HEADER = (
     "ISBN,Book-Title,Book-Author,Year-Of-Publication,Publisher,Image-URL-S,Image-URL-M,Image-URL-L"
@@ -59,11 +58,15 @@ def test_a_missing_source_does_not_stop_the_others(spark, tmp_path):
     staging = Staging(spark, raw, str(tmp_path / "staging"))
     assert_same_rows(
         staging.summary(staging.stage_all()),
-        [("books", "failed", None, None, None), ("users", "ok", 2, 2, 2), ("ratings", "ok", 2, 2, 0)],
+        [
+            ("books", "failed", None, None, None),
+            ("users", "ok", 2, 2, 2),
+            ("ratings", "ok", 2, 2, 0),
+        ],
     )
 
 
-def test_a_failed_refresh_keeps_the_old_table_and_a_restart_completes_it(spark, warehouse, tmp_path):
+def test_a_failed_refresh_keeps_the_old_table_until_the_restart(spark, warehouse, tmp_path):
     def run(export: str, **content) -> None:
         raw = raw_folder(tmp_path / export, **content)
         refresh(Staging(spark, raw, str(tmp_path / "staging")), warehouse)
@@ -84,7 +87,8 @@ def test_a_failed_refresh_keeps_the_old_table_and_a_restart_completes_it(spark,
 
 def test_books_export_follows_the_header_and_ignores_numeric_inference(spark, tmp_path):
     header = ",".join(reversed(BOOKS_HEADER.split(",")))
-    (tmp_path / "in.csv").write_text(f"{header}\nl,m,s,07,1999.0,Ito,Tides,001\nl,m,s,8,2001,,1,002")
+    records = ["l,m,s,07,1999.0,Ito,Tides,001", "l,m,s,8,2001,,1,002"]
+    (tmp_path / "in.csv").write_text("\n".join([header, *records]))
     assert_same_rows(
         exports.export_books_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out")),
         [
@@ -96,7 +100,7 @@ def test_books_export_follows_the_header_and_ignores_numeric_inference(spark, tm
 
 def test_author_counts_read_in_order_across_files(spark, given_data, tmp_path):
     books = clean_books(Dataset(spark, given_data).raw_books)
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = exports.export_author_counts(books, str(tmp_path))
 
     files = sorted(tmp_path.glob("*.csv"))

@@ -58,10 +58,10 @@ def test_every_new_pair_gets_one_predicted_score(spark, data_dir):
 
 def test_predicted_scores_beat_the_mean(spark, given_data):
     predicted = queries.predict_ratings(spark, given_data).toPandas()
-    judged = held_out_scores(given_data).merge(predicted, on=PAIR)
+    compared = held_out_scores(given_data).merge(predicted, on=PAIR)
     mean = table(given_data, f"FROM raw_ratings WHERE {IS_SCORE}").book_rating.mean()
-    baseline = error(mean, judged.book_rating)
-    assert error(judged.predicted_score, judged.book_rating) <= 0.92 * baseline
+    baseline = error(mean, compared.book_rating)
+    assert error(compared.predicted_score, compared.book_rating) <= 0.92 * baseline
 
 
 def test_later_scores_do_not_leak_into_predictions(spark, given_data):

@@ -10,8 +10,7 @@ from shelfwash.operators import joins, picks, running
 from shelfwash.operators.columns import conform
 from shelfwash.operators.skew import HotKeys
 from shelfwash.schemas import LONG, TEXT, schema_of
-from shelfwash.session import default_settings
-from tests.support import assert_same_rows, frame, physical_plan, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings
 
 SHUFFLES_AS_PLANNED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -50,7 +49,7 @@ def test_joins_match_a_plain_join(spark, events, either_size, join, how):
 def test_salted_join_spreads_even_exact_copies(spark):
     copies = spark.range(0, 64_000, 1, 64).select(F.floor(F.col("id") / 64_000).alias("key"))
     lookup = spark.range(10).select(F.col("id").alias("key"))
-    with default_settings(spark, SHUFFLES_AS_PLANNED):
+    with settings(spark, SHUFFLES_AS_PLANNED):
         assert largest_partition_share(copies.join(lookup, "key")) == 1
         assert largest_partition_share(joins.salted_join(copies, lookup, "key")) < 0.5
 
@@ -67,7 +66,7 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, events):
         text = F.repeat(F.lit("x"), text_length).alias("text")
         return spark.range(1_000).select(F.col("id").cast("int").alias("step"), text)
 
-    with default_settings(spark, SHUFFLES_AS_PLANNED):
+    with settings(spark, SHUFFLES_AS_PLANNED):
         assert "Broadcast" in physical_plan(joins.lookup_join(events, lookup(10), "step"))
         assert "Broadcast" not in physical_plan(joins.lookup_join(events, lookup(50_000), "step"))
 

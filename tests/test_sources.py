@@ -1,12 +1,18 @@
+import csv
+from itertools import product
 from pathlib import Path
 
+import pytest
+
 from shelfwash import schemas
 from shelfwash.sources import csv_files, parquet_files
 from shelfwash.sources.feeds import landing_cuts, split_by_landing
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, physical_plan, rows_of, settings
 
 # Made-up values that tend to break CSV writers and readers.
-HARD_VALUES = [" x ", '"', '""', '\\"', "a\\", "#x", "\n", "a\r\nb", "\r", ",", ' "a" ', "null", "📘"]
+HARD_VALUES = [
+    " x ", '"', '""', '\\"', "a\\", "#x", "\n", "a\r\nb", "\r", ",", ' "a" ', "null", "📘",
+]
 
 
 def test_csv_round_trip_keeps_values_intact(spark, tmp_path):
@@ -42,6 +48,42 @@ def test_damaged_records_are_read_leniently_from_several_files(spark, tmp_path):
     assert_same_rows(scanned, expected.values())
 
 
+@pytest.fixture
+def read_in_splits(spark, monkeypatch):
+    """Read a folder both ways, with files counting as outsized and cut every 300 bytes."""
+    schema = schemas.schema_of(number=schemas.LONG, first=schemas.TEXT, last=schemas.TEXT)
+
+    def read(folder: Path):
+        file_by_file = rows_of(csv_files.read_csv(spark, str(folder), schema))
+        monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_BYTES", 0)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+            return csv_files.read_csv(spark, str(folder), schema), file_by_file
+
+    return read
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_an_outsized_file_reads_the_same_in_splits(read_in_splits, tmp_path, line_end):
+    looks_like_records = "1,a,b\n" * 150
+    pairs = [*product([*HARD_VALUES, "a\n\nb"], repeat=2), (looks_like_records, "end")]
+    records = [(number, *pair) for number, pair in enumerate(pairs)] + [(), ("x",), ("", "", "")]
+    for name, rows in {"large.csv": records, "small.csv": records[:3]}.items():
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("n", "a", "b"), *rows])
+
+    in_splits, file_by_file = read_in_splits(tmp_path)
+    assert "FileScan csv" not in physical_plan(in_splits)
+    assert_same_rows(in_splits, file_by_file)
+
+
+@pytest.mark.parametrize("records", ['1,12" single,a\n2,b,c\n3,7" single,d', '1,a,b\n2,"open,c\n3'])
+def test_broken_quoting_is_left_to_the_lenient_parser(read_in_splits, tmp_path, records):
+    (tmp_path / "in.csv").write_text(f"n,a,b\n{records}")
+    result, file_by_file = read_in_splits(tmp_path)
+    assert "FileScan csv" in physical_plan(result)
+    assert_same_rows(result, file_by_file)
+
+
 def test_inference_can_spare_a_code_its_leading_zeros(spark, tmp_path):
     (tmp_path / "in.csv").write_text("code,amount,price\n007,3,1.5\n")
     read = csv_files.read_csv_inferred(spark, str(tmp_path), keep_as_text=["code"])
@@ -63,7 +105,8 @@ def test_parquet_scan_ignores_other_files(spark, tmp_path):
 
 
 def test_a_feed_splits_into_consecutive_landing_periods(spark):
-    feed = frame(spark, [(hour, at(hours=hour)) for hour in range(10)], "n int, landed_at timestamp")
+    deliveries = [(hour, at(hours=hour)) for hour in range(10)]
+    feed = frame(spark, deliveries, "n int, landed_at timestamp")
     pieces = split_by_landing(feed, landing_cuts(feed, 3))
     hours = [sorted(row[0] for row in rows_of(piece)) for piece in pieces]
     assert hours == [[0, 1, 2, 3], [4, 5, 6], [7, 8, 9]]

@@ -48,7 +48,10 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(
             feeds[0].where(f"feed_id % 3 = {part}").write.parquet(inboxes[0], mode="append")
         for inbox, feed in zip(inboxes[1:], feeds[1:]):
             feed.write.parquet(inbox)
-        streams = [read_feed_stream(spark, box, feed.schema, 1) for box, feed in zip(inboxes, feeds)]
+        streams = [
+            read_feed_stream(spark, inbox, feed.schema, files_per_batch=1)
+            for inbox, feed in zip(inboxes, feeds)
+        ]
         runner = StreamRunner(spark, str(tmp_path / "state"))
         while failures:
             with pytest.raises(StreamingQueryException, match="lost before the commit"):
@@ -73,7 +76,8 @@ def test_ratings_are_staged_once_each_in_several_batches(spark, data_dir):
 
 def test_undated_ratings_are_set_aside(spark, awkward_data, tmp_path):
     feed, aside = Dataset(spark, awkward_data).rating_feed, str(tmp_path / "aside")
-    replay(partial(staging.dedupe_ratings, target=str(tmp_path / "out"), undated_target=aside), feed)
+    job = partial(staging.dedupe_ratings, target=str(tmp_path / "out"), undated_target=aside)
+    replay(job, feed)
     undated = "FROM rating_feed WHERE rated_at IS NULL"
     assert_matches_sql(spark.read.parquet(aside), duckdb_over(awkward_data), undated)
 

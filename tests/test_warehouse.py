@@ -8,13 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfwash.session import default_settings
 from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.warehouse.layout import HashShards, RangeBuckets, Table
 from shelfwash.warehouse.merge import merge
 from shelfwash.warehouse.tables import DECADES, SINGLE_YEARS
 from shelfwash.workspace import unique_name
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, settings
 
 BOOKS = Table("books", partition=DECADES, cluster_by="author")
 COLUMNS = "isbn string, author string, year int, version int"
@@ -67,7 +66,7 @@ def test_shards_grow_with_the_table_within_bounds():
 def test_files_are_sorted_and_a_hot_cluster_key_runs_through_several(spark, warehouse):
     author = F.when(F.col("id") % 3 > 0, "m").otherwise(F.char(F.col("id") % 26 + ord("a")))
     books = spark.range(3_000).select("id", author.alias("author"), F.lit(1999).alias("year"))
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         warehouse.replace(BOOKS, books)
 
     files = sorted(data_files(warehouse))

@@ -1,10 +1,10 @@
 from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pytest
 
-from shelfwash.session import default_settings
-from shelfwash.workspace import new_run_folder, shared_folder
+from shelfwash.workspace import materialize, new_run_folder, scratch_scope, shared_folder
 
 
 def session_stub(master: str, setting: str | None) -> MagicMock:
@@ -34,9 +34,12 @@ def test_a_local_session_gets_a_temporary_folder():
     assert Path(folder).is_dir()
 
 
-def test_default_settings_give_way_to_the_session_and_are_taken_back(spark):
-    chosen, open_setting = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    before = spark.conf.get(chosen)
-    with default_settings(spark, {chosen: "99", open_setting: "7"}):
-        assert (spark.conf.get(chosen), spark.conf.get(open_setting)) == (before, "7")
-    assert (spark.conf.get(chosen), spark.conf.get(open_setting)) == (before, "0")
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    def exists(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(outside)
+        assert inside.count() == 3
+    assert exists(outside) and not exists(inside)
