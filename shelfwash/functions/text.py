@@ -16,8 +16,8 @@ def replace_text(text: Column, find: str, replacement: str) -> Column:
 
 def count_occurrences(text: Column, find: str) -> Column:
     """How many times `replace_text` would replace the literal."""
-    removed = F.length(text) - F.length(replace_text(text, find, ""))
-    return (removed / len(find)).cast("int")
+    removed = F.octet_length(text) - F.octet_length(replace_text(text, find, ""))
+    return (removed / len(find.encode())).cast("int")
 
 
 def delete_characters(text: Column, characters: str) -> Column:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.graph.links import book_audiences
-from shelfwash.operators.components import connected_components
+from shelfwash.operators.components import with_components
 from shelfwash.operators.dense_core import dense_core
 from shelfwash.operators.joins import with_group_totals
 from shelfwash.operators.propagation import Side, propagate
-from shelfwash.workspace import materialize
 
 
 def reader_components(links: DataFrame) -> DataFrame:
@@ -20,13 +19,8 @@ def reader_components(links: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count("isbn").alias("credited_books"))
     )
-    placed = materialize(
-        readers.join(connected_components(links, "user_id", "isbn"), "user_id", "left").withColumn(
-            "component", F.coalesce("component", "user_id")
-        )
-    )
     return with_group_totals(
-        placed,
+        with_components(readers, links, "user_id", "isbn"),
         "component",
         component_id=F.min("user_id"),
         component_readers=F.count("*"),

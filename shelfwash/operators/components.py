@@ -7,6 +7,12 @@ from shelfwash.operators.joins import salted_join
 from shelfwash.workspace import materialize
 
 
+def with_components(members: DataFrame, links: DataFrame, member: str, group: str) -> DataFrame:
+    """Materialize one row per member with its `component`, which for a lone member is itself."""
+    placed = members.join(connected_components(links, member, group), member, "left")
+    return materialize(placed.withColumn("component", F.coalesce("component", member)))
+
+
 def connected_components(links: DataFrame, member: str, group: str) -> DataFrame:
     """The `component` of every member that shares a group, named after one of its members.
 

@@ -1,45 +1,88 @@
-"""The k-core of a graph with two kinds of node."""
+"""The k-core of a graph with two kinds of node.
+
+Only the nodes' degrees are carried from pass to pass, in rows that set one of the two key columns.
+Each pass removes the nodes that have become too weak and lowers their neighbours' degrees. Those
+nodes soon are few enough to broadcast, and from then on the links are scanned but never shuffled.
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwash.operators.joins import fits_broadcast, salted_join
+from shelfwash.operators.components import with_components
+from shelfwash.operators.joins import fits_broadcast, salted_join, with_group_totals
 from shelfwash.operators.skew import HotKeys
 from shelfwash.workspace import materialize
 
+SIDES = ("left", "right")
+PASSES_PER_SHORTCUT = 12
+
 
 def dense_core(links: DataFrame, left: str, right: str, min_links: int) -> DataFrame:
     """The largest set of links in which every node has `min_links`, with both ends' link counts.
 
     `links` must be distinct and without nulls. It is read many times, so materialize it.
-
-    Only the nodes' degrees are carried from pass to pass. Each pass removes the nodes that have
-    become too weak and lowers their neighbours' degrees. Those nodes soon are few enough to
-    broadcast, and from then on the links are scanned but never shuffled or rewritten.
     """
-    hot = {side: HotKeys.find(links, side) for side in (left, right)}
-    degree = F.col("degree")
-    # A node is a row in which one of the two key columns is set.
-    degrees = materialize(
-        links.groupingSets([[left], [right]], left, right).agg(F.count("*").alias("degree"))
-    )
-
-    def links_of(nodes: DataFrame, side: str, few: bool) -> DataFrame:
-        keys = nodes.select(side).dropna()
-        if few:
-            return links.join(F.broadcast(keys), side, "semi")
-        return salted_join(links, keys, hot[side], "semi")
-
-    while not (weak := degrees.where(degree < min_links)).isEmpty():
-        few, remaining = fits_broadcast(weak), degrees.where(degree >= min_links)
-        for side, other in ((left, right), (right, left)):
-            losses = links_of(weak, side, few).select(other, F.lit(-1).alias("degree"))
-            remaining = remaining.unionByName(losses, allowMissingColumns=True)
-        degrees = materialize(
-            remaining.groupBy(left, right).agg(F.sum(degree).alias("degree")).where(degree > 0)
-        )
+    graph = _Peeling(links.select(left, right).toDF(*SIDES), min_links)
+    degrees = materialize(graph.degrees())
+    for pass_no in count(1):
+        if degrees.where(F.col("degree") < min_links).isEmpty():
+            break
+        if pass_no % PASSES_PER_SHORTCUT == 0:
+            degrees = materialize(graph.weaken_chains(degrees))
+        degrees = materialize(graph.remove_weak(degrees))
+    return graph.links_among(degrees).toDF(left, right, "left_links", "right_links")
+
+
+class _Peeling:
+    def __init__(self, links: DataFrame, min_links: int) -> None:
+        self._links, self._min_links = links, min_links
+        self._hot = {side: HotKeys.find(links, side) for side in SIDES}
 
-    core = links
-    for side, name in ((left, "left_links"), (right, "right_links")):
-        core = salted_join(core, degrees.select(side, degree.alias(name)).dropna(), hot[side])
-    return core.select(left, right, "left_links", "right_links")
+    def degrees(self) -> DataFrame:
+        by_node = self._links.groupingSets([[side] for side in SIDES], *SIDES)
+        return by_node.agg(F.count("*").alias("degree"))
+
+    def links_among(self, degrees: DataFrame) -> DataFrame:
+        """The links with both ends among the nodes, and those ends' degrees."""
+        links = self._links
+        for side in SIDES:
+            ends = degrees.select(side, F.col("degree").alias(f"{side}_links")).dropna()
+            links = salted_join(links, ends, self._hot[side])
+        return links.select(*SIDES, "left_links", "right_links")
+
+    def remove_weak(self, degrees: DataFrame) -> DataFrame:
+        """The degrees without the weak nodes. A node that was gone already sums below zero."""
+        is_weak = F.col("degree") < self._min_links
+        weak, changes = degrees.where(is_weak), degrees.where(~is_weak)
+        are_few = fits_broadcast(weak)
+        for side, other_side in (SIDES, SIDES[::-1]):
+            ends = weak.select(side).dropna()
+            if are_few:
+                lost = self._links.join(F.broadcast(ends), side, "semi")
+            else:
+                lost = salted_join(self._links, ends, self._hot[side], "semi")
+            losses = lost.select(other_side, F.lit(-1).alias("degree"))
+            changes = changes.unionByName(losses, allowMissingColumns=True)
+        summed = changes.groupBy(*SIDES).agg(F.sum("degree").alias("degree"))
+        return summed.where(F.col("degree") > 0)
+
+    def weaken_chains(self, degrees: DataFrame) -> DataFrame:
+        """Mark as weak, all at once, what would otherwise fall one node per pass.
+
+        A node with no link to spare falls with any neighbour. So a connected group of such nodes
+        is as weak as its weakest member, however long it is.
+        """
+        has_spare = F.col("degree") > self._min_links
+        fragile = degrees.where(~has_spare).withColumn("node", F.struct(*SIDES))
+        ends = (
+            F.struct(*(F.when(F.lit(side == kept), F.col(side)).alias(side) for side in SIDES))
+            for kept in SIDES
+        )
+        incidence = self.links_among(fragile).select(
+            F.struct(*SIDES).alias("link"), F.explode(F.array(*ends)).alias("node")
+        )
+        groups = with_components(fragile, materialize(incidence), "node", "link")
+        weakened = with_group_totals(groups, "component", weakest=F.min("degree"))
+        return degrees.where(has_spare).union(weakened.select(*SIDES, "weakest"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from shelfwash.operators.skew import HotKeys
-from shelfwash.session import shuffle_partitions
+from shelfwash.session import partitions_for
 from shelfwash.workspace import materialize
 
 TRIPS_PER_SAVE = 2
@@ -46,12 +46,10 @@ class _Adjacency:
     """Edges held partitioned and sorted by one end, for as long as the block lasts."""
 
     def __init__(self, edges: DataFrame, key: str) -> None:
-        self._hot = HotKeys.find(edges, key)
-        self._edges = (
-            self._hot.salt(edges)
-            .repartition(shuffle_partitions(edges.sparkSession), *self._hot.join_columns)
-            .sortWithinPartitions(*self._hot.join_columns)
-        )
+        self._hot, self._partitions = HotKeys.find(edges, key), partitions_for(edges)
+        self._on = self._hot.join_columns
+        partitioned = self._hot.salt(edges).repartition(self._partitions, *self._on)
+        self._edges = partitioned.sortWithinPartitions(*self._on)
 
     def __enter__(self) -> "_Adjacency":
         self._edges.persist()
@@ -61,4 +59,6 @@ class _Adjacency:
         self._edges.unpersist()
 
     def with_values(self, values: DataFrame) -> DataFrame:
-        return self._edges.join(self._hot.replicate(values).hint("merge"), self._hot.join_columns)
+        """The edges, each with the `value` of the end by which they are held."""
+        aligned = self._hot.replicate(values).repartition(self._partitions, *self._on)
+        return self._edges.join(aligned.hint("merge"), self._on)

@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwash.operators.columns import named
-from shelfwash.operators.skew import PIECES_PER_PARTITION, HotKeys, Key, scatter
-from shelfwash.session import shuffle_partitions
+from shelfwash.operators.skew import HotKeys, Key, scatter
+from shelfwash.session import partitions_for
 from shelfwash.workspace import materialize
 
+# Slices are hashed to tasks for their windows, so more of them than tasks spread more evenly.
+SLICES_PER_PARTITION = 2
+
 Order = Sequence[Column | str]
 
 
@@ -63,24 +66,23 @@ def with_running(rows: DataFrame, key: Key, order: Order, **totals: Running) ->
     windows = {name: total.over(hot.columns, order) for name, total in totals.items()}
     if not hot.hashes:
         return rows.withColumns(windows)
-    sliced = _in_slices(rows.where(hot.is_hot()), F.struct(*hot.columns), order, totals, hot.pieces)
+    sliced = _in_slices(rows.where(hot.is_hot()), F.struct(*hot.columns), order, totals)
     return rows.where(~hot.is_hot()).withColumns(windows).unionByName(sliced)
 
 
 def with_running_overall(rows: DataFrame, order: Order, **totals: Running) -> DataFrame:
     """Add running aggregates over the whole table, without moving it into one partition."""
-    slices = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    return _in_slices(rows, F.lit(0), order, totals, slices)
+    return _in_slices(rows, F.lit(0), order, totals)
 
 
 def _in_slices(
-    rows: DataFrame, group: Column, order: Order, totals: Mapping[str, Running], slices: int
+    rows: DataFrame, group: Column, order: Order, totals: Mapping[str, Running]
 ) -> DataFrame:
     slice_key = ["_group", "_slice"]
     # Range bounds differ from run to run. Both uses below must see the same ones.
     sliced = materialize(
         rows.withColumns({"_group": group, "_tie": scatter(rows)})
-        .repartitionByRange(slices, "_group", *order, "_tie")
+        .repartitionByRange(SLICES_PER_PARTITION * partitions_for(rows), "_group", *order, "_tie")
         .select(*rows.columns, "_group", F.spark_partition_id().alias("_slice"))
     )
     subtotals = sliced.groupBy(*slice_key).agg(

@@ -16,7 +16,7 @@ from shelfwash.functions.numbers import whole_division
 from shelfwash.operators.joins import salted_join, with_group_totals
 from shelfwash.operators.running import running_count, with_running
 from shelfwash.operators.skew import HotKeys
-from shelfwash.session import shuffle_partitions
+from shelfwash.session import partitions_for
 from shelfwash.workspace import materialize
 
 SETS_PER_TILE = 1_000
@@ -101,7 +101,7 @@ def _candidates(members: DataFrame, threshold: Fraction, min_size: int) -> DataF
             rank.alias(f"{role}_rank"),
             F.pmod(F.xxhash64("owner"), "tiles").alias(f"{role}_tile"),
             F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(f"{other_role}_tile"),
-        ).repartition(shuffle_partitions(rows.sparkSession), *tile)
+        ).repartition(partitions_for(members), *tile)
 
     smaller = tiled(prefixes.where(rank >= _lowest_rank(2 * size, threshold)), "small", "large")
     sizes = F.col("small_size") + F.col("large_size")

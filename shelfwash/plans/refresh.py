@@ -47,22 +47,25 @@ def raise_failures(outcomes: list[Outcome]) -> None:
 def refresh_summary(
     warehouse: Warehouse, outcomes: list[Outcome], tables: Mapping[str, Table] = DECLARED_TABLES
 ) -> DataFrame:
-    """One row per source with its status and the measurements of its table as it now stands."""
+    """One row per source with its status and its table's measurements, null if it has no table."""
 
     def summary_row(outcome: Outcome) -> DataFrame:
         table = tables[outcome.source]
+        labels = F.lit(table.name), F.lit(outcome.status)
+        if not warehouse.has(table):
+            return warehouse.spark.range(1).select(*labels, *[F.lit(None).cast("long")] * 4)
         stored = warehouse.read(table)
         partition = table.partition and table.partition.name
         return stored.agg(
-            F.lit(table.name).alias("table_name"),
-            F.lit(outcome.status).alias("status"),
-            F.count("*").alias("row_count"),
-            _distinct_or_zero(partition).alias("partition_count"),
-            _distinct_or_zero(table.cluster_by).alias("cluster_keys"),
-            null_cells([name for name in stored.columns if name != partition]).alias("null_cells"),
+            *labels,
+            F.count("*"),
+            _distinct_or_zero(partition),
+            _distinct_or_zero(table.cluster_by),
+            null_cells([name for name in stored.columns if name != partition]),
         )
 
-    return union_all(summary_row(outcome) for outcome in outcomes)
+    names = ("table_name", "status", "row_count", "partition_count", "cluster_keys", "null_cells")
+    return union_all(summary_row(outcome).toDF(*names) for outcome in outcomes)
 
 
 def partition_summary(warehouse: Warehouse, table: Table) -> DataFrame:

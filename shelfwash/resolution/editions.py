@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.functions.isbn import isbn_code, standard_isbn
-from shelfwash.operators.components import connected_components
+from shelfwash.operators.components import with_components
 from shelfwash.operators.joins import with_group_totals
 from shelfwash.workspace import materialize
 
@@ -21,11 +21,6 @@ def edition_clusters(books: DataFrame) -> DataFrame:
         .select("isbn", F.array(same_number, same_text).alias("traits"))
     )
     links = described.select("isbn", F.explode("traits").alias("trait")).dropna()
-    placed = materialize(
-        described.select("isbn")
-        .distinct()
-        .join(connected_components(links, "isbn", "trait"), "isbn", "left")
-        .withColumn("component", F.coalesce("component", "isbn"))
-    )
+    placed = with_components(described.select("isbn").distinct(), links, "isbn", "trait")
     works = with_group_totals(placed, "component", work_id=F.min("isbn"), work_isbns=F.count("*"))
     return works.drop("component")

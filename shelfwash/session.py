@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+PLANNED_BYTES_PER_PARTITION = 4 * 1024 * 1024
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -35,6 +37,13 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """A width for a shuffle that Spark may not narrow: the session's, or less for few rows."""
+    spark = rows.sparkSession
+    by_size = planned_bytes(rows) // PLANNED_BYTES_PER_PARTITION
+    return min(shuffle_partitions(spark), max(by_size, spark.sparkContext.defaultParallelism))
+
+
 def run_side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -16,9 +16,10 @@ log = logging.getLogger(__name__)
 # Spark's parser gives up on a record with more fields than `maxColumns`, even when lenient.
 DIALECT = {"quote": '"', "escape": '"', "maxColumns": "1000000"}
 
-# A file is worth splitting if it exceeds both this size and this many tasks' shares of the input.
+# Splitting takes about seven times the work of a plain read. So it pays only for a file that
+# exceeds both this size and this many tasks' shares of the input.
 LARGEST_UNSPLIT_BYTES = 1024**3
-LARGEST_UNSPLIT_SHARES = 3
+LARGEST_UNSPLIT_SHARES = 8
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 1 << 33

@@ -67,10 +67,12 @@ def _lines_in_context(spark: SparkSession, path: str) -> DataFrame:
 
 def _is_sound(starts_inside: Column, ends_inside: Column) -> Column:
     """Whether a line's quotes only enclose fields or are doubled, so that they can be counted."""
-    closed = F.concat_ws("", F.when(starts_inside, '"'), "value", F.when(ends_inside, '"'))
-    is_odd_header = F.col("is_header") & (ends_inside | F.col("value").isin("", "\r"))
+    line = F.col("value")
+    closed = F.concat_ws("", F.when(starts_inside, '"'), line, F.when(ends_inside, '"'))
+    is_plain = ~line.contains('"') & ~line.contains("\r")
+    is_odd_header = F.col("is_header") & (ends_inside | line.isin("", "\r"))
     file_is_closed = F.col("flips_in_file") % 2 == 0
-    return matches_whole(closed, _WELL_QUOTED_RECORD) & file_is_closed & ~is_odd_header
+    return (is_plain | matches_whole(closed, _WELL_QUOTED_RECORD)) & file_is_closed & ~is_odd_header
 
 
 def _with_unix_line_ends(record: Column) -> Column:

@@ -10,6 +10,12 @@ def hadoop_path(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def absolute_uri(spark: SparkSession, uri: str) -> str:
+    """The URI with its scheme and its full path, as Spark's readers and writers resolve it."""
+    file_system, path = hadoop_path(spark, uri)
+    return file_system.makeQualified(path).toString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folder's entries, without hidden ones. A missing folder has none."""
     file_system, path = hadoop_path(spark, folder)

@@ -51,7 +51,7 @@ def stream_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each rating delivery as it lands: its rows, nulls, bad values and lateness."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.for_one_run(spark)
     replay(partial(totals.profile_deliveries, warehouse=warehouse), data.rating_feed)
-    return warehouse.read(totals.DELIVERY_PROFILES).drop("landed_day")
+    return warehouse.read(totals.DELIVERY_PROFILES).drop("batch_id", "landed_day")
 
 
 def stream_daily_country_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

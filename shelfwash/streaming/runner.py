@@ -32,18 +32,13 @@ class StreamRunner:
         return self._start(name, writer.partitionBy(*partition_by))
 
     def for_each_batch(
-        self,
-        name: str,
-        rows: DataFrame,
-        handle: Callable[[DataFrame, int], object],
-        mode: str = "append",
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
         """Pass each batch and its id to `handle`, which must be safe to repeat for the same id.
 
         What `handle` materializes is removed after each batch, so a long run leaves no clutter.
         """
-        writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(handle))
-        return self._start(name, writer)
+        return self._start(name, rows.writeStream.foreachBatch(scratch_scope()(handle)))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -9,7 +9,7 @@ from shelfwash.functions.times import utc_date
 from shelfwash.operators.columns import stamp_ingested_at
 from shelfwash.plans.upserts import merge_users
 from shelfwash.schemas import INT, LONG, TEXT, TIME, schema_of
-from shelfwash.streaming.batch_log import DistinctLog
+from shelfwash.streaming.logs import DailyLog
 from shelfwash.streaming.runner import StreamRunner
 from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.warehouse.tables import DECADES
@@ -23,9 +23,9 @@ def dated_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rated_at").isNotNull()).select(*RATING_IDENTITY.names)
 
 
-def distinct_ratings(spark: SparkSession, folder: str) -> DistinctLog:
+def distinct_ratings(spark: SparkSession, folder: str) -> DailyLog:
     """The log in which `dated_ratings` are kept once each."""
-    return DistinctLog(spark, folder, RATING_IDENTITY, "rated_at")
+    return DailyLog(spark, folder, RATING_IDENTITY, "rated_at")
 
 
 def ratings_for_staging(ratings: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def dedupe_ratings(
     undated = ratings.where(F.col("rated_at").isNull())
     passed_on = distinct_ratings(runner.spark, target)
     return [
-        runner.for_each_batch("first_copies", dated_ratings(ratings), passed_on.add),
+        runner.for_each_batch("first_copies", dated_ratings(ratings), passed_on.write_new),
         runner.append("undated_ratings", undated, undated_target),
     ]
 

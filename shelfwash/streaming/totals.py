@@ -1,18 +1,20 @@
 """Streams that keep a table of totals current. A batch rewrites only the days that it touches."""
 
+from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwash.functions.places import or_unknown
 from shelfwash.functions.scores import VALID_RATINGS, score
 from shelfwash.functions.times import plus_elapsed
+from shelfwash.operators.columns import named
 from shelfwash.operators.joins import narrow_to
 from shelfwash.operators.picks import top_per_group
 from shelfwash.operators.profile import null_count
-from shelfwash.streaming.batch_log import DistinctLog
+from shelfwash.streaming.logs import DailyLog
 from shelfwash.streaming.runner import StreamRunner
 from shelfwash.streaming.staging import dated_ratings, distinct_ratings
 from shelfwash.warehouse.catalog import Warehouse
@@ -38,39 +40,40 @@ def profile_deliveries(
 ) -> list[StreamingQuery]:
     """Keep `DELIVERY_PROFILES`: the size, nulls, bad values and lateness of each delivery."""
     is_late = F.col("landed_at") > plus_elapsed(F.col("rated_at"), LATE_AFTER)
-    profiles = (
-        ratings.groupBy("landed_at")
-        .agg(
-            F.count("*").alias("row_count"),
-            *(null_count(column).alias(name) for name, column in NULL_COUNTS.items()),
-            F.count_if(~F.col("book_rating").between(*VALID_RATINGS)).alias("bad_ratings"),
-            F.count_if(is_late).alias("late_rows"),
-            F.min("rated_at").alias("oldest_rated_at"),
-        )
-        .withColumn("warn", F.greatest(*NULL_COUNTS) > 0)
-    )
+    counts = {
+        "row_count": F.count("*"),
+        **{name: null_count(column) for name, column in NULL_COUNTS.items()},
+        "bad_ratings": F.count_if(~F.col("book_rating").between(*VALID_RATINGS)),
+        "late_rows": F.count_if(is_late),
+    }
+    combined = {
+        **_added_to_stored(counts),
+        "oldest_rated_at": F.least("oldest_rated_at", "stored.oldest_rated_at"),
+        "warn": F.greatest("warn", "stored.warn"),
+    }
 
-    def store(changed: DataFrame, _: int) -> None:
-        # A delivery's profile only ever grows, so its row count serves as its version.
-        merge(warehouse, DELIVERY_PROFILES, changed, keys=["landed_at"], version=["row_count"])
+    def add(batch: DataFrame, batch_id: int) -> None:
+        increments = (
+            batch.groupBy("landed_at")
+            .agg(*named(counts), F.min("rated_at").alias("oldest_rated_at"))
+            .withColumn("warn", F.greatest(*NULL_COUNTS) > 0)
+        )
+        _accumulate(warehouse, DELIVERY_PROFILES, increments, batch_id, combined)
 
-    return [runner.for_each_batch("delivery_profiles", profiles, store, mode="update")]
+    return [runner.for_each_batch("delivery_profiles", ratings, add)]
 
 
 def total_daily_ratings(
     runner: StreamRunner, ratings: DataFrame, *, warehouse: Warehouse, users: DataFrame
 ) -> list[StreamingQuery]:
-    """Keep `DAILY_TOTALS` per UTC day and reader country, adding late ratings to their own day.
-
-    Each total records the last batch that added to it, so a repeated batch adds nothing.
-    """
+    """Keep `DAILY_TOTALS` per UTC day and country, adding late ratings to their own day."""
     sums = ("ratings", "scores", "score_total")
-    added = {name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in sums}
-    added["mean_score"] = F.try_divide(added["score_total"], added["scores"])
+    combined = _added_to_stored(sums)
+    combined["mean_score"] = F.try_divide(combined["score_total"], combined["scores"])
     seen = distinct_ratings(runner.spark, runner.path("counted_ratings"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        new_ratings = seen.add(batch, batch_id)
+        new_ratings = seen.write_new(batch, batch_id)
         day_start = F.window("rated_at", "1 day")["start"].alias("day_start")
         per_reader = new_ratings.groupBy("user_id", day_start).agg(
             F.count("*").alias("ratings"),
@@ -83,10 +86,8 @@ def total_daily_ratings(
             .groupBy("day_start", or_unknown(F.col("country")).alias("country"))
             .agg(*(F.sum(name).alias(name) for name in sums))
             .withColumn("mean_score", F.try_divide("score_total", "scores"))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
-        keys = ["day_start", "country"]
-        merge(warehouse, DAILY_TOTALS, increments, keys=keys, version=["batch_id"], derive=added)
+        _accumulate(warehouse, DAILY_TOTALS, increments, batch_id, combined)
 
     return [runner.for_each_batch("daily_totals", dated_ratings(ratings), add)]
 
@@ -104,13 +105,13 @@ def rank_trending_books(
     readings = ratings.dropna(subset=["user_id", "isbn", "rated_at"]).select(
         window_start, "isbn", "user_id"
     )
-    seen = DistinctLog(runner.spark, runner.path("readings"), readings.schema, "window_start")
+    seen = DailyLog(runner.spark, runner.path("readings"), readings.schema, "window_start")
 
     def leaders(books: DataFrame) -> DataFrame:
         return top_per_group(books, ["window_start"], [F.desc("readers"), "isbn"], count)
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
-        touched = seen.like(seen.add(batch, batch_id), book_in_window, last=batch_id)
+        touched = seen.read_like(seen.write_new(batch, batch_id), book_in_window, last=batch_id)
         recounted = touched.groupBy(*book_in_window).agg(F.count("*").alias("readers"))
         risen = materialize(TRENDING_BOOKS.shape(leaders(recounted)))
         if not warehouse.has(TRENDING_BOOKS):
@@ -122,3 +123,23 @@ def rank_trending_books(
         warehouse.replace_partitions(TRENDING_BOOKS, leaders(current))
 
     return [runner.for_each_batch("trending_books", readings, rerank)]
+
+
+def _added_to_stored(columns: Iterable[str]) -> dict[str, Column]:
+    return {name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in columns}
+
+
+def _accumulate(
+    warehouse: Warehouse,
+    table: Table,
+    increments: DataFrame,
+    batch_id: int,
+    combined: dict[str, Column],
+) -> None:
+    """Fold a batch's `combined` columns into the stored totals. The other columns are the key.
+
+    Each total records the last batch that added to it, so a repeated batch adds nothing.
+    """
+    keys = [name for name in increments.columns if name not in combined]
+    stamped = increments.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    merge(warehouse, table, stamped, keys=keys, version=["batch_id"], derive=combined)

@@ -12,7 +12,7 @@ from shelfwash.functions.times import plus_elapsed, seconds_between
 from shelfwash.operators.joins import narrow_to, salted_join
 from shelfwash.operators.picks import first_per_key
 from shelfwash.schemas import LONG, TEXT, TIME, schema_of
-from shelfwash.streaming.batch_log import BatchLog
+from shelfwash.streaming.logs import BatchLog
 from shelfwash.streaming.runner import StreamRunner
 from shelfwash.workspace import materialize
 

@@ -5,7 +5,7 @@ rows into one task. So this job keeps two logs instead, both partitioned by day:
 the sessions that each batch opened and withdrew.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwash.functions.times import plus_elapsed, utc_date
 from shelfwash.operators.joins import lookup_join
 from shelfwash.operators.sessions import with_session_start
-from shelfwash.schemas import DATE, INT, LONG, TEXT, TIME, schema_of
-from shelfwash.streaming.batch_log import BatchLog
+from shelfwash.schemas import INT, LONG, TEXT, TIME, schema_of
+from shelfwash.streaming.logs import DailyLog
 from shelfwash.streaming.runner import StreamRunner
 from shelfwash.workspace import materialize
 
@@ -28,8 +28,8 @@ _SESSION = {
     "feed_rows": LONG,
     "books": LONG,
 }
-_CHANGES = schema_of(**_SESSION, change=INT, end_day=DATE)
-_EVENTS = schema_of(user_id=LONG, rated_at=TIME, isbn=TEXT, rating_day=DATE)
+_CHANGES = schema_of(**_SESSION, change=INT)
+_EVENTS = schema_of(user_id=LONG, rated_at=TIME, isbn=TEXT)
 
 
 def rating_sessions(ratings: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -50,26 +50,25 @@ def track_sessions(
     runner: StreamRunner, ratings: DataFrame, *, target: str
 ) -> list[StreamingQuery]:
     """Keep the session log in `target` current. `read_sessions` gives its present state."""
-    events = BatchLog(runner.spark, runner.path("session_events"), _EVENTS, ("rating_day",))
+    events = DailyLog(runner.spark, runner.path("session_events"), _EVENTS, "rated_at")
     changes = _change_log(runner.spark, target)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        events.write(batch.withColumn("rating_day", utc_date(F.col("rated_at"))), batch_id)
+        events.write(batch, batch_id)
 
         # A session is reopened unless it ends more than a gap before its reader's first new row.
         reach = materialize(_earliest(batch, plus_elapsed(F.col("rated_at"), -SESSION_GAP)))
-        earlier = changes.read(last=batch_id - 1)
-        reopened = materialize(_standing(_rows_since(earlier, reach, "session_end", "end_day")))
+        reopened = materialize(_standing(_rows_since(changes, reach, last=batch_id - 1)))
 
         starts = reach.union(reopened.select("user_id", "session_start"))
         redo = materialize(_earliest(starts, F.col("since")))
-        affected = _rows_since(events.read(last=batch_id), redo, "rated_at", "rating_day")
+        affected = _rows_since(events, redo, last=batch_id)
         revisions = (
             rating_sessions(affected)
             .withColumn("change", F.lit(1))
             .unionByName(reopened.withColumn("change", F.lit(-1)))
         )
-        changes.write(revisions.withColumn("end_day", utc_date(F.col("session_end"))), batch_id)
+        changes.write(revisions, batch_id)
 
     usable = ratings.select("user_id", "rated_at", "isbn").dropna(subset=["user_id", "rated_at"])
     return [runner.for_each_batch("sessions", usable, revise)]
@@ -80,8 +79,8 @@ def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     return _standing(_change_log(spark, target).read())
 
 
-def _change_log(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, folder, _CHANGES, ("end_day",))
+def _change_log(spark: SparkSession, folder: str) -> DailyLog:
+    return DailyLog(spark, folder, _CHANGES, "session_end")
 
 
 def _standing(changes: DataFrame) -> DataFrame:
@@ -94,8 +93,8 @@ def _earliest(rows: DataFrame, time: Column) -> DataFrame:
     return rows.groupBy("user_id").agg(F.min(time).alias("since"))
 
 
-def _rows_since(log: DataFrame, readers: DataFrame, time: str, day: str) -> DataFrame:
+def _rows_since(log: DailyLog, readers: DataFrame, last: int) -> DataFrame:
     """The log's rows of the readers from each one's `since` on. Earlier days are not opened."""
-    first_day = readers.agg(utc_date(F.min("since"))).first()[0]
-    recent = log.where(F.col(day) >= F.lit(first_day))
-    return lookup_join(recent, readers, "user_id").where(F.col(time) >= F.col("since"))
+    first_day = readers.agg(utc_date(F.min("since"))).first()[0] or date.max
+    recent = log.read((day for day in log.days() if day >= first_day), last)
+    return lookup_join(recent, readers, "user_id").where(F.col(log.time) >= F.col("since"))

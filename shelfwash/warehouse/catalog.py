@@ -2,11 +2,12 @@
 
 import posixpath
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwash.sources.folders import list_folder
+from shelfwash.sources.folders import absolute_uri, list_folder
 from shelfwash.sources.parquet_files import write_parquet
 from shelfwash.warehouse.layout import RangeBuckets, Table
 from shelfwash.workspace import new_run_folder, unique_name
@@ -27,11 +28,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, folder: str) -> None:
         """Open the database, creating it in `folder` if the catalog does not know it yet."""
         spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=folder
+            f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}",
+            folder=absolute_uri(spark, folder),
         )
         self.spark = spark
         self.database = database
-        self.folder = spark.catalog.getDatabase(database).locationUri
+        self.folder = unquote(spark.catalog.getDatabase(database).locationUri)
 
     @classmethod
     def for_one_run(cls, spark: SparkSession) -> "Warehouse":

@@ -144,11 +144,15 @@ def test_rating_graph_components(spark, data_dir):
     assert_same_rows(queries.rating_graph_components(spark, data_dir), expected)
 
 
-def test_core_peels_a_chain_link_by_link(spark, either_size):
+@pytest.mark.parametrize(
+    ("either_size", "length"), [("small", 1_000), ("large", 8)], indirect=["either_size"]
+)
+def test_core_loses_a_loose_chain_and_keeps_a_ring(spark, either_size, length):
     block = [(reader, book) for reader in (-1, -2) for book in (0, -1)]
-    tail = [(reader, reader + step) for reader in range(8) for step in (0, 1)]
-    core = dense_core(frame(spark, block + tail, LINKS), "reader", "book", 2)
-    assert_same_rows(core, [(*link, 2, 2) for link in block])
+    ring = [(-10 - reader, -10 - (reader + step) % 9) for reader in range(9) for step in (0, 1)]
+    tail = [(reader, reader + step) for reader in range(length) for step in (0, 1)]
+    core = dense_core(frame(spark, block + ring + tail, LINKS), "reader", "book", 2)
+    assert_same_rows(core, [(*link, 2, 2) for link in block + ring])
 
 
 def test_rating_k_core(spark, data_dir):

@@ -10,7 +10,7 @@ from shelfwash import cli
 from shelfwash.cleaning.books import clean_books
 from shelfwash.marts.dimensions import book_dimension
 from shelfwash.plans import exports, upserts
-from shelfwash.plans.refresh import refresh
+from shelfwash.plans.refresh import refresh, refresh_summary
 from shelfwash.plans.staging import Staging
 from shelfwash.sources.dataset import Dataset
 from shelfwash.statements import statement
@@ -85,6 +85,19 @@ def test_a_failed_refresh_keeps_the_old_table_until_the_restart(spark, warehouse
     assert sizes() == [4, 4, 4]
 
 
+def test_a_first_refresh_can_report_a_failure_instead_of_raising(spark, warehouse, tmp_path):
+    raw = raw_folder(tmp_path / "raw", without="Users.csv")
+    staging = Staging(spark, raw, str(tmp_path / "staging"))
+    assert_same_rows(
+        refresh_summary(warehouse, refresh(staging, warehouse, raise_on_error=False)),
+        [
+            ("books_stg", "ok", 2, 2, 2, 3),
+            ("users_stg", "failed", None, None, None, None),
+            ("ratings_stg", "ok", 2, 0, 0, 0),
+        ],
+    )
+
+
 def test_books_export_follows_the_header_and_ignores_numeric_inference(spark, tmp_path):
     header = ",".join(reversed(BOOKS_HEADER.split(",")))
     records = ["l,m,s,07,1999.0,Ito,Tides,001", "l,m,s,8,2001,,1,002"]

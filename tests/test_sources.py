@@ -56,6 +56,7 @@ def read_in_splits(spark, monkeypatch):
     def read(folder: Path):
         file_by_file = rows_of(csv_files.read_csv(spark, str(folder), schema))
         monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_BYTES", 0)
+        monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_SHARES", 0)
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
             return csv_files.read_csv(spark, str(folder), schema), file_by_file
 

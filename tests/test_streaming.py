@@ -33,14 +33,14 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     """The first feed also arrives in no order of time, with its deliveries torn across batches."""
     for_each_batch, failures = StreamRunner.for_each_batch, {0, 1}
 
-    def failing_once(runner, name, rows, handle, **options):
+    def failing_once(runner, name, rows, handle):
         def handle_then_fail(batch, batch_id):
             handle(batch, batch_id)
             if batch_id in failures:
                 failures.remove(batch_id)
                 raise RuntimeError("lost before the commit")
 
-        return for_each_batch(runner, name, rows, handle_then_fail, **options)
+        return for_each_batch(runner, name, rows, handle_then_fail)
 
     def disorderly_replay(job, *feeds):
         inboxes = [str(tmp_path / f"inbox_{index}") for index in range(len(feeds))]

@@ -118,6 +118,14 @@ def test_tables_outlive_their_catalog(spark, loaded):
     assert len(data_files(again)) == 1
 
 
+def test_a_folder_name_may_need_escaping(spark, tmp_path):
+    folder = str(tmp_path / "reader's 100% tables")
+    for rows in (STORED, STORED[:1]):
+        warehouse = Warehouse(spark, unique_name("escaped"), folder)
+        warehouse.replace(BOOKS, frame(spark, rows, COLUMNS))
+        assert content(warehouse) == rows
+
+
 def test_merge_moves_rows_and_rewrites_only_what_it_must(loaded, either_size):
     untouched = {file for file in data_files(loaded) if file.parent.name == "year_bucket=0"}
     newer = [("a", "Ito", 1999, 1), ("c", "Lee", 2005, 2), ("e", "New", 1991, None)]
