@@ -15,7 +15,6 @@ from shelfwash.registry import all_queries
 from shelfwash.session import start_session
 from shelfwash.sources.countries import default_country_spellings
 from shelfwash.sources.feeds import read_feed_stream
-from shelfwash.sources.parquet_files import write_parquet
 from shelfwash.streaming import staging as streams
 from shelfwash.streaming.runner import StreamRunner, await_all
 from shelfwash.warehouse.catalog import Warehouse
@@ -81,7 +80,7 @@ def _query(arguments: Arguments) -> None:
     """Run a query on a dataset folder, and show or save its result."""
     result = all_queries()[arguments.name](start_session(), arguments.data)
     if arguments.output:
-        write_parquet(result, arguments.output)
+        result.write.parquet(arguments.output, mode="error")
     else:
         result.show(truncate=60)
 
@@ -131,5 +130,5 @@ def _parser() -> argparse.ArgumentParser:
 
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="the dataset folder")
-    query.add_argument("--output", help="a folder to replace with the result as Parquet")
+    query.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser

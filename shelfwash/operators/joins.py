@@ -57,6 +57,9 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def with_group_totals(rows: DataFrame, key: Key, **totals: Column) -> DataFrame:
-    """Set aggregates of each non-null key beside its rows, without gathering them in a window."""
+    """Set aggregates of each non-null key beside its rows, without gathering them in a window.
+
+    The rows are read more than once, so materialize any that are costly to compute.
+    """
     hot = HotKeys.of(rows, key)
     return salted_join(rows, rows.groupBy(*hot.columns).agg(*named(totals)), hot)

@@ -1,11 +1,10 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfwash.operators import cooccurrence, joins, set_similarity, skew
 from shelfwash.session import start_session
 from shelfwash.warehouse.catalog import Warehouse
 from tests import made_up_data
-from tests.support import dataset_dir
+from tests.support import dataset_dir, shrink_size_bounds
 
 # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
 QUICK_STARTING_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -33,14 +32,8 @@ def warehouse(spark) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(monkeypatch) -> None:
-    """Shrink every size bound, so that a few rows take the paths that are meant for billions."""
-    monkeypatch.setattr(skew, "ESTIMATE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "FEWEST_HOT_ROWS", 2)
-    monkeypatch.setattr(skew, "FEWEST_BYTES_TO_INSPECT", 0)
-    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(cooccurrence, "ITEMS_PER_PIECE", 4)
-    monkeypatch.setattr(cooccurrence, "BASKETS_PER_LANE", 5)
-    monkeypatch.setattr(set_similarity, "SETS_PER_TILE", 4)
+    """Make a few rows take the paths that are meant for billions."""
+    shrink_size_bounds(monkeypatch)
 
 
 @pytest.fixture(params=["small", "large"])

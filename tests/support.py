@@ -9,10 +9,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfwash.operators import cooccurrence, joins, set_similarity, skew
+
 START = datetime(2024, 3, 4, tzinfo=UTC)
 
 
@@ -56,6 +59,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def shrink_size_bounds(patch: pytest.MonkeyPatch) -> None:
+    """Have small groups count as hot or large, and no table as small enough to broadcast."""
+    patch.setattr(skew, "ESTIMATE_FRACTION", 1.0)
+    patch.setattr(skew, "FEWEST_HOT_ROWS", 2)
+    patch.setattr(skew, "FEWEST_BYTES_TO_INSPECT", 0)
+    patch.setattr(joins, "MOST_BROADCAST_BYTES", -1)
+    patch.setattr(cooccurrence, "ITEMS_PER_PIECE", 4)
+    patch.setattr(cooccurrence, "BASKETS_PER_LANE", 5)
+    patch.setattr(set_similarity, "SETS_PER_TILE", 4)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
@@ -69,9 +83,12 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(
+    result: DataFrame | pyarrow.Table, connection: duckdb.DuckDBPyConnection, sql: str
+) -> None:
     """The result has the statement's columns, types and rows."""
-    actual, expected = result.toArrow(), pyarrow.table(connection.sql(sql))
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = pyarrow.table(connection.sql(sql))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(_tuples(actual), _tuples(expected))
 

@@ -5,6 +5,7 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shelfwash import cli
 from shelfwash.cleaning.books import clean_books
@@ -171,7 +172,11 @@ def test_stage_command_fails_if_a_source_does(command, tmp_path):
 
 
 def test_query_and_list_commands(spark, command, given_data, tmp_path, capsys):
-    command("query", "key_profile", "--data", given_data, "--output", tmp_path)
-    assert spark.read.parquet(str(tmp_path)).count() == 5
+    arguments = ("query", "key_profile", "--data", given_data, "--output", tmp_path / "result")
+    command(*arguments)
+    with pytest.raises(AnalysisException, match="already exists"):
+        command(*arguments)
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 5
+
     command("list")
     assert "\nkey_profile: " in capsys.readouterr().out
