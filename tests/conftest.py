@@ -6,9 +6,6 @@ from shelfwash.warehouse.catalog import Warehouse
 from tests import made_up_data
 from tests.support import dataset_dir, shrink_size_bounds
 
-# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
-QUICK_STARTING_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,7 +14,6 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_STARTING_JVM,
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
