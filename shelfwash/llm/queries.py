@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfwash.llm import packing, sharding, token_files, warc_reader, warc_writer
 from shelfwash.llm.corpus import Corpus, text_or_empty
+from shelfwash.llm.decontamination import with_leaks
+from shelfwash.llm.licenses import with_licenses
+from shelfwash.llm.near_duplicates import near_duplicate_classes
 from shelfwash.llm.tokens import read_tokenizer
+from shelfwash.llm.toxicity import THRESHOLD, fit_toxicity, is_held_out
 from shelfwash.workspace import materialize, new_run_folder
 
 SHARDS = 16
@@ -63,3 +67,43 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    corpus, held_out = Corpus(spark, data_dir), is_held_out(F.col("doc_id"))
+    model = fit_toxicity(corpus.documents, corpus.labels.where(~held_out))
+    return model.with_scores(corpus.documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, judged by its pairs of consecutive words."""
+    return near_duplicate_classes(Corpus(spark, data_dir).documents, width=2)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away a benchmark item, and which one it covers best."""
+    corpus = Corpus(spark, data_dir)
+    return with_leaks(corpus.documents, corpus.benchmark).select(
+        "doc_id", "contaminated", "leaked_items", "item_id", "coverage", "tiles"
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where its base phrases stand."""
+    base = F.col("base_matches")
+    return with_licenses(Corpus(spark, data_dir).documents).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
