@@ -6,7 +6,6 @@ other folds, and are calibrated on texts that they have not seen either.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
