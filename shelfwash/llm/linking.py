@@ -1,6 +1,6 @@
 """Finding which members of a group are linked, exactly, without ever listing a group's pairs.
 
-A task compares a bounded tile of members in memory, and passes on only a spanning forest of the
+A task searches a bounded tile of members in memory, and passes on only a spanning forest of the
 links that it finds. A small group is a single tile. A large one is cut into blocks, and each block
 meets the same small panel of central members. Whoever connects to the panel's core is connected to
 all others who do, so a flood of near copies costs linear work. Only the remaining strays are then
@@ -17,16 +17,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.llm.tasks import Batches, groups, map_batches
-from shelfwash.operators.joins import lookup_join, salted_join
+from shelfwash.operators.components import connected_components
+from shelfwash.operators.joins import lookup_join, salted_join, with_group_totals
 from shelfwash.session import partitions_for
 from shelfwash.workspace import materialize
 
-MEMBERS_PER_BLOCK = 192
+MEMBERS_PER_BLOCK = 2048
 BYTES_PER_BLOCK = 3 * 1024 * 1024
 PANEL_SIZE = 16
+PAIRS_PER_COMPARISON = 32_768
 
-# Given the payloads of a tile and a number n: is each of the first n linked with each of all?
-Judge = Callable[[pa.Array, int], np.ndarray]
+# So many links take 32 MB. More are joined up by passes over the whole cluster instead.
+MOST_LINKS_PER_TASK = 2_000_000
+
+# Whether each of some members of a tile, given by their positions, is linked with each of others.
+Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+# Prepares the comparison for the payloads of a tile.
+Judge = Callable[[pa.Array], Comparison]
 
 
 def spanning_links(members: DataFrame, payloads: DataFrame, judge: Judge) -> DataFrame:
@@ -37,31 +45,42 @@ def spanning_links(members: DataFrame, payloads: DataFrame, judge: Judge) -> Dat
     only picks the panel: it changes the work, never the result.
     """
     large = members.groupBy("group").agg(_blocks_needed().alias("blocks")).where("blocks > 1")
-    placed = lookup_join(members, materialize(large), "group", "left").fillna(1, "blocks")
-    panel = (
-        placed.where("blocks > 1")
-        .groupBy("group", "blocks", _share_of(F.lit(PANEL_SIZE)))
-        .agg(F.max(F.struct("centrality", "id"))["id"].alias("id"))
+    if (large := materialize(large)).isEmpty():
+        return _searched(_seats(members, F.lit(0)), payloads, judge).select("id", "root")
+
+    placed, blocks = lookup_join(members, large, "group", "left"), F.col("blocks")
+    panel = materialize(
+        lookup_join(members, large, "group", "semi")
+        .groupBy("group", _share_of(F.lit(PANEL_SIZE)).alias("chair"))
+        .agg(F.max(F.struct("centrality", "id", "bytes")).alias("member"))
+        .select("group", "member.*")
     )
-    seats = _seats(placed, _share_of(F.col("blocks")), leads=False).union(
-        _seats(panel, F.explode(_all_of(F.col("blocks"))), leads=True)
+    seats = _seats(placed, _share_of(F.coalesce(blocks, F.lit(1)))).union(
+        _seats(lookup_join(panel, large, "group"), F.explode(_all_of(blocks)), on_panel=True)
     )
-    met = materialize(_judged(seats, payloads, partial(_meet_panel, judge=judge)))
-    links = met.where("id != root").select("id", "root")
-    strays = met.where("is_stray").select("group", "id")
+    met = _searched(seats, payloads, judge)
+    links, strays = met.select("id", "root"), met.where("is_stray")
     if strays.isEmpty():
         return links
 
-    strays = materialize(strays.join(placed, ["group", "id"]))
-    rows = materialize(strays.groupBy("group").agg(_blocks_needed().alias("rows")))
-    blocks, row = F.col("blocks"), _share_of(F.col("rows"))
-    across = F.transform(_all_of(blocks), lambda block: row * blocks + block)
-    down = F.transform(_all_of(F.col("rows")), lambda each: each * blocks + _share_of(blocks))
-    seats = _seats(lookup_join(strays, rows, "group"), F.explode(across), leads=True).union(
-        _seats(lookup_join(placed, rows, "group"), F.explode(down), leads=False)
+    grids = strays.groupBy("group").agg(_blocks_needed().alias("rows"))
+    grids, rows = materialize(lookup_join(grids, large, "group")), F.col("rows")
+    across = F.transform(_all_of(blocks), lambda block: _share_of(rows) * blocks + block)
+    down = F.transform(_all_of(rows), lambda row: row * blocks + _share_of(blocks))
+    seats = _seats(lookup_join(strays, grids, "group"), F.explode(across)).union(
+        _seats(lookup_join(members, grids, "group"), F.explode(down))
     )
-    more = _judged(seats, payloads, partial(_meet_strays, judge=judge))
-    return links.union(more.select("id", "root"))
+    return links.union(_searched(seats, payloads, judge).select("id", "root"))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Each `id` of the links with its `component`, which is the smallest id that it reaches."""
+    if links.count() <= MOST_LINKS_PER_TASK:
+        return materialize(map_batches(links.repartition(1), _join_up, "id long, component long"))
+    stars = links.select(F.explode(F.array("id", "root")).alias("id"), "root").distinct()
+    components = materialize(connected_components(materialize(stars), "id", "root"))
+    named = with_group_totals(components, "component", smallest=F.min("id"))
+    return materialize(named.select("id", F.col("smallest").alias("component")))
 
 
 def _blocks_needed() -> Column:
@@ -77,66 +96,63 @@ def _all_of(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
 
-def _seats(members: DataFrame, tile: Column, leads: bool) -> DataFrame:
-    return members.select("group", tile.alias("tile"), "id", F.lit(leads).alias("leads"))
+def _seats(members: DataFrame, tile: Column, on_panel: bool = False) -> DataFrame:
+    place = tile.alias("tile"), F.lit(on_panel).alias("panel")
+    return members.select("group", "id", "bytes", *place)
 
 
-def _judged(seats: DataFrame, payloads: DataFrame, meet: Callable) -> DataFrame:
+def _searched(seats: DataFrame, payloads: DataFrame, judge: Judge) -> DataFrame:
     tiles = (
         salted_join(seats, payloads, "id")
         .repartition(partitions_for(payloads), "group", "tile")
-        .sortWithinPartitions("group", "tile", F.desc("leads"), "id")
+        .sortWithinPartitions("group", "tile", F.desc("panel"), "id")
     )
-    schema = "group long, id long, root long, is_stray boolean"
-    return map_batches(tiles, partial(_each_tile, meet=meet), schema)
+    schema = "group long, id long, bytes int, root long, is_stray boolean"
+    return materialize(map_batches(tiles, partial(_search_tiles, judge=judge), schema))
 
 
-def _each_tile(batches: Batches, meet: Callable) -> Batches:
+def _search_tiles(batches: Batches, judge: Judge) -> Batches:
     def outcomes() -> Iterator[list[np.ndarray]]:
         for tile in groups(batches, "group", "tile"):
-            ids = tile["id"].to_numpy()
-            roots, is_stray = meet(ids, tile["payload"], tile["leads"].true_count)
+            group, ids, sizes = (tile[name].to_numpy() for name in ("group", "id", "bytes"))
+            compare, is_stray = judge(tile["payload"]), np.zeros(len(ids), bool)
+            roots = _roots(ids, compare)
+            if panel := tile["panel"].true_count:
+                # The core depends on the panel alone, so every block of the group agrees on it.
+                parts, members = np.unique(_roots(ids[:panel], compare), return_counts=True)
+                is_stray[panel:] = roots[panel:] != roots[np.argmax(ids == parts[members.argmax()])]
             told = (roots != ids) | is_stray
-            yield [column[told] for column in (tile["group"].to_numpy(), ids, roots, is_stray)]
+            yield [column[told] for column in (group, ids, sizes, roots, is_stray)]
 
     each = outcomes()
-    while some := list(islice(each, 1000)):
+    while some := list(islice(each, 500)):
         columns = [np.concatenate(parts) for parts in zip(*some)]
-        yield pa.record_batch(columns, ["group", "id", "root", "is_stray"])
-
-
-def _meet_panel(
-    ids: np.ndarray, payloads: pa.Array, panel: int, judge: Judge
-) -> tuple[np.ndarray, np.ndarray]:
-    linked = judge(payloads, len(ids))
-    roots = _roots(ids, linked)
-    is_stray = np.zeros(len(ids), bool)
-    if panel:
-        # The core depends on the panel alone, so every block of the group agrees on it.
-        parts, sizes = np.unique(_roots(ids[:panel], linked[:panel, :panel]), return_counts=True)
-        core = np.argmax(ids == parts[sizes.argmax()])
-        is_stray[panel:] = roots[panel:] != roots[core]
-    return roots, is_stray
-
-
-def _meet_strays(
-    ids: np.ndarray, payloads: pa.Array, strays: int, judge: Judge
-) -> tuple[np.ndarray, np.ndarray]:
-    linked = np.zeros((len(ids), len(ids)), bool)
-    linked[:strays] = judge(payloads, strays)
-    return _roots(ids, linked | linked.T), np.zeros(len(ids), bool)
-
-
-def _roots(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """The smallest id that each member reaches in a symmetric matrix of links."""
-    if linked[0].all():
-        return np.full_like(ids, ids.min())
-    roots, unvisited = ids.copy(), linked.sum(axis=1) > linked.diagonal()
-    while unvisited.any():
-        reached = frontier = linked[unvisited.argmax()]
-        while frontier.any():
-            frontier = linked[frontier].any(axis=0) & ~reached
-            reached = reached | frontier
+        yield pa.record_batch(columns, ["group", "id", "bytes", "root", "is_stray"])
+
+
+def _roots(ids: np.ndarray, compare: Comparison) -> np.ndarray:
+    """The smallest id that each member reaches. Connected members are not compared again."""
+    roots, unreached = ids.copy(), np.arange(len(ids))
+    while len(unreached) > 1:
+        reached, unreached, searched = unreached[:1], unreached[1:], 0
+        while searched < len(reached) and len(unreached):
+            some = reached[searched:][: PAIRS_PER_COMPARISON // len(unreached) + 1]
+            is_linked = compare(some, unreached).any(axis=0)
+            reached, unreached = np.append(reached, unreached[is_linked]), unreached[~is_linked]
+            searched += len(some)
         roots[reached] = ids[reached].min()
-        unvisited &= ~reached
     return roots
+
+
+def _join_up(batches: Batches) -> Batches:
+    """Union-find on arrays: hook each root to its smallest neighbour, then flatten the trees."""
+    ends = [np.stack([batch["id"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
+    ids, links = np.unique(np.hstack([np.zeros((2, 0), np.int64), *ends]), return_inverse=True)
+    parents, links = np.arange(len(ids)), links.reshape(2, links.size // 2)
+    while links.size:
+        np.minimum.at(parents, links.max(axis=0), links.min(axis=0))
+        while (parents[parents] != parents).any():
+            parents = parents[parents]
+        links = parents[links]
+        links = links[:, links[0] != links[1]]
+    yield pa.record_batch({"id": ids, "component": ids[parents]})

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shelfwash.llm.tasks import offsets_of, run_bounds
+from shelfwash.llm.tasks import offsets_of, ranges, run_bounds
 from shelfwash.llm.words import Words, mix, window_hashes
 
-_SHINGLES_PER_PRODUCT = 4096
+_SHINGLES_PER_PRODUCT = 2048
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -28,23 +28,37 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def are_similar(sets: list[np.ndarray], leading: int, percent: int) -> np.ndarray:
-    """Whether each of the first sets has at least that Jaccard similarity with each of all."""
-    sizes = np.array([len(one) for one in sets])
-    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_shared = holders[shingle] > 1
-    row = np.repeat(np.arange(len(sets)), sizes)[is_shared]
-    column = (np.cumsum(holders > 1) - 1)[shingle[is_shared]]
-    columns = np.count_nonzero(holders > 1)
+class SetComparison:
+    """Tells which of some shingle sets have a Jaccard similarity of at least `percent`."""
 
-    common = np.zeros((leading, len(sets)), np.int64)
-    for first in range(0, columns, _SHINGLES_PER_PRODUCT):
-        holds = np.zeros((len(sets), min(columns - first, _SHINGLES_PER_PRODUCT)), np.float32)
-        inside = (column >= first) & (column < first + _SHINGLES_PER_PRODUCT)
-        holds[row[inside], column[inside] - first] = 1
-        common += (holds[:leading] @ holds.T).astype(np.int64)
-    either = sizes[:leading, None] + sizes - common
-    return (common > 0) & (100 * common >= percent * either)
+    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
+        self._percent = percent
+        self._sizes = np.array([len(one) for one in sets])
+        self._starts = offsets_of(self._sizes)
+        distinct, self._numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self._distinct = len(distinct)
+
+    def __call__(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether each of some sets, given by their positions, is similar to each of the others."""
+        sides = [self._entries(some), self._entries(others)]
+        in_both = np.logical_and(*(np.bincount(held, None, self._distinct) for _, held in sides))
+        column_of = np.where(in_both, np.cumsum(in_both) - 1, -1)
+
+        common, columns = np.zeros((len(some), len(others)), np.int64), np.count_nonzero(in_both)
+        for first in range(0, columns, _SHINGLES_PER_PRODUCT):
+            width, holds = min(columns - first, _SHINGLES_PER_PRODUCT), []
+            for (row, held), height in zip(sides, common.shape):
+                column = column_of[held] - first
+                inside = (column >= 0) & (column < width)
+                holds.append(np.zeros((height, width), np.float32))
+                holds[-1][row[inside], column[inside]] = 1
+            common += (holds[0] @ holds[1].T).astype(np.int64)
+        either = self._sizes[some, None] + self._sizes[others] - common
+        return (common > 0) & (100 * common >= self._percent * either)
+
+    def _entries(self, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self._sizes[sets]
+        return np.arange(len(sets)).repeat(sizes), self._numbers[ranges(self._starts[sets], sizes)]
 
 
 @dataclass(frozen=True)
@@ -88,11 +102,11 @@ class Signatures:
         symbols = (mix(minima.T) >> 64 - self.bits).astype(np.int64)
         return (symbols.reshape(len(sets), self.chunks, self.symbols) << self._shifts).sum(axis=2)
 
-    def are_close(self, signatures: np.ndarray, leading: int) -> np.ndarray:
-        """Whether each of the first signatures lies within the radius of each of all."""
+    def are_close(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether each of some signatures lies within the radius of each of the others."""
         top_bits = sum(1 << shift + self.bits - 1 for shift in self._shifts)
         low_bits = (1 << self.symbols * self.bits) - 1 - top_bits
-        differences = signatures[:leading, None] ^ signatures
+        differences = some[:, None] ^ others
         # The addition carries into a symbol's top bit if any of its other bits is set.
         differences |= (differences & low_bits) + low_bits
         differences &= top_bits

@@ -12,7 +12,6 @@ Steps 3 and 4 both pass on spanning forests, so no group of copies is ever expan
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -20,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.llm.corpus import id_and_text
-from shelfwash.llm.linking import spanning_links
-from shelfwash.llm.minhash import Signatures, are_similar, shingle_sets
+from shelfwash.llm.linking import Comparison, linked_components, spanning_links
+from shelfwash.llm.minhash import SetComparison, Signatures, shingle_sets
 from shelfwash.llm.tasks import Batches, map_batches, text_slices
-from shelfwash.operators.components import connected_components
-from shelfwash.operators.joins import lookup_join, salted_join, with_group_totals
+from shelfwash.operators.joins import lookup_join, salted_join
 from shelfwash.session import shuffle_partitions
 from shelfwash.workspace import materialize
 
@@ -56,12 +54,11 @@ def near_duplicate_classes(
     neighbours = _neighbourhoods(distinct, signatures)
     texts = id_and_text(documents).toDF("id", "payload")
     texts = materialize(lookup_join(texts, neighbours.select("id"), "id", "semi").distinct())
-    confirmed = spanning_links(neighbours, texts, partial(_confirm, width=width, percent=percent))
+    judge = partial(_compare_texts, width=width, percent=percent)
+    confirmed = spanning_links(neighbours, texts, judge)
 
-    named = with_group_totals(_components(confirmed), "component", smallest=F.min("id"))
-    classes = distinct.join(named, "id", "left").select(
-        "digest", F.coalesce("smallest", "id").alias("class")
-    )
+    classes = lookup_join(distinct, linked_components(confirmed), "id", "left")
+    classes = classes.select("digest", F.coalesce("component", "id").alias("class"))
     component = F.coalesce("class", "doc_id")
     rows = salted_join(sketches.select("doc_id", "n_shingles", "digest"), classes, "digest", "left")
     return rows.select(
@@ -93,37 +90,37 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
 
 def _neighbourhoods(distinct: DataFrame, signatures: Signatures) -> DataFrame:
     """The documents that have a signature within the radius of another's, as linkable members."""
-    masks = F.lit(signatures.error_masks).cast("array<long>")
-    masked = F.col("chunk").bitwiseAND(F.col("mask"))
-    index = (
-        distinct.repartition(shuffle_partitions(distinct.sparkSession), "id")
-        .select("id", F.posexplode("signature").alias("place", "chunk"))
-        .withColumn("mask", F.explode(masks))
-        .select("id", F.xxhash64("place", "mask", masked).alias("group"))
-    )
+    spread = distinct.repartition(shuffle_partitions(distinct.sparkSession), "id")
     # Close signatures share most of their buckets. Of buckets with the same members, one will do.
     buckets = (
-        index.groupBy("group")
+        _index(spread, signatures)
+        .groupBy("group")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("roll"))
         .where("size > 1")
         .groupBy("size", "roll")
         .agg(F.min("group").alias("group"), F.sum("size").alias("company"))
     )
-    seated = lookup_join(index, materialize(buckets.select("group", "company")), "group")
-    seated = materialize(seated)
+    buckets = materialize(buckets.select("group", "company"))
+    seated = materialize(lookup_join(_index(distinct, signatures), buckets, "group"))
     close = spanning_links(
         seated.withColumns({"centrality": F.hash("id"), "bytes": F.lit(8 * signatures.chunks)}),
         distinct.select("id", F.col("signature").alias("payload")),
-        partial(_are_close, signatures=signatures),
+        partial(_compare_signatures, signatures=signatures),
     )
-    centrality = seated.groupBy("id").agg(F.sum("company").alias("centrality"))
-    members = _components(close).join(centrality, "id").join(distinct.select("id", "bytes"), "id")
-    return materialize(members.withColumnRenamed("component", "group"))
+    members = seated.groupBy("id").agg(
+        F.sum("company").alias("centrality"), F.max("bytes").alias("bytes")
+    )
+    return materialize(lookup_join(members, linked_components(close).toDF("id", "group"), "id"))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    stars = links.select(F.explode(F.array("id", "root")).alias("id"), "root").distinct()
-    return materialize(connected_components(materialize(stars), "id", "root"))
+def _index(distinct: DataFrame, signatures: Signatures) -> DataFrame:
+    """Each document once for each of its buckets, which is its `group`."""
+    masked = F.col("chunk").bitwiseAND(F.col("mask"))
+    return (
+        distinct.select("id", "bytes", F.posexplode("signature").alias("place", "chunk"))
+        .withColumn("mask", F.explode(F.lit(signatures.error_masks).cast("array<long>")))
+        .select("id", "bytes", F.xxhash64("place", "mask", masked).alias("group"))
+    )
 
 
 def _sketch(batches: Batches, width: int, signatures: Signatures) -> Batches:
@@ -144,9 +141,10 @@ def _sketch(batches: Batches, width: int, signatures: Signatures) -> Batches:
         )
 
 
-def _are_close(payloads: pa.Array, leading: int, signatures: Signatures) -> np.ndarray:
-    return signatures.are_close(payloads.flatten().to_numpy().reshape(len(payloads), -1), leading)
+def _compare_signatures(payloads: pa.Array, signatures: Signatures) -> Comparison:
+    chunks = payloads.flatten().to_numpy().reshape(len(payloads), -1)
+    return lambda some, others: signatures.are_close(chunks[some], chunks[others])
 
 
-def _confirm(texts: pa.Array, leading: int, width: int, percent: int) -> np.ndarray:
-    return are_similar(shingle_sets(texts, width), leading, percent)
+def _compare_texts(texts: pa.Array, width: int, percent: int) -> Comparison:
+    return SetComparison(shingle_sets(texts, width), percent)
