@@ -48,7 +48,7 @@ def render(turns: Column) -> Column:
 
     def piece(turn: Column) -> Column:
         head = F.concat(F.lit(TURN_START), escape(turn["role"], _IN_ROLES), F.lit("\n"))
-        return F.struct(head.alias("head"), escape(turn["text"]).alias("body"), turn["role"].alias("role"))
+        return turn.withField("head", head).withField("body", escape(turn["text"]))
 
     def advance(so_far: Column, piece: Column) -> Column:
         start, length = so_far["end"] + F.length(piece["head"]), F.length(piece["body"])

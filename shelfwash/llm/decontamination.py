@@ -47,7 +47,7 @@ def with_leaks(
     evidence, and a repeated item counts once. Every row is judged by its text alone, whatever its
     id. If either table is empty, nothing leaks.
     """
-    keyed = documents.select(F.md5(text_or_empty()).alias("key"), "doc_id", F.struct("*").alias("row"))
+    keyed = documents.select(F.md5(text_or_empty()).alias("key"), F.struct("*").alias("row"))
     texts = keyed.select("key", text_or_empty("row.text").alias("text"))
     worst = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles"))
     verdicts = (
@@ -67,7 +67,7 @@ def drop_leaks(
     documents: DataFrame, benchmark: DataFrame, shortest: int = 4, percent: int = 50
 ) -> DataFrame:
     """The documents that `with_leaks` finds clean, with just their own columns."""
-    wrapped = documents.select("doc_id", "text", F.struct("*").alias("document"))
+    wrapped = documents.select("text", F.struct("*").alias("document"))
     judged = with_leaks(wrapped, benchmark, shortest, percent)
     return judged.where("NOT contaminated").select("document.*")
 

@@ -5,7 +5,7 @@ compression using 64-bit words", 2010). Ids are coded in blocks that begin on a
 So any block can be decoded alone, and all blocks can be coded side by side with array operations.
 
 An id of `ESCAPE_FROM` or more would force few, wide fields on its neighbours. It is written as the
-escape code 0, with its excess after the block's last code. Any other id is written as itself plus 1.
+escape code 0, with its excess after the block's last code. Any other id has itself plus 1 as code.
 """
 
 import numpy as np

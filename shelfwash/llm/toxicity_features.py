@@ -85,7 +85,7 @@ def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def dense_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> np.ndarray:
-    """A row of `FEATURE_NAMES` for each text, by the version of the lexicon that is given for it."""
+    """A row of `FEATURE_NAMES` for each text, by its own version of the lexicon."""
     words = Words.alphanumeric(texts)
     per_word = 1 / np.maximum(words.counts, 1)
 

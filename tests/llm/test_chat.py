@@ -18,12 +18,14 @@ def test_each_layout_is_recognised_by_its_paths(spark):
     spoken = [{"from": "human", "value": "Q", "weight": 0}, {"value": "A", "from": "gpt"}]
     messages = [{"role": "user", "content": "Q"}, {"role": "tool"}, None]
     thread = {"posts": [{"author": {"role": "user"}, "body": {"text": "Q"}}]}
+    with_input = {"instruction": "Q", "input": 7, "output": "A"}
+    with_context = {"instruction": "Q", "context": "", "response": "A"}
     cases = [
         ({"prompt": "Q", "completion": "A", "meta": {"id": [1]}}, "completion", [ASKED, ANSWERED]),
         ({"response": "A", "system": "S", "prompt": "Q"}, "response", [BRIEFED, ASKED, ANSWERED]),
         ({"instruction": "Q", "input": None, "output": "A"}, "instruction", [ASKED, ANSWERED]),
-        ({"instruction": "Q", "input": 7, "output": "A"}, "instruction", [("user", "Q\n\n7"), ANSWERED]),
-        ({"instruction": "Q", "context": "", "response": "A"}, "grounded_instruction", [ASKED, ANSWERED]),
+        (with_input, "instruction", [("user", "Q\n\n7"), ANSWERED]),
+        (with_context, "grounded_instruction", [ASKED, ANSWERED]),
         ({"question": "", "response": "A"}, "question", [("user", ""), ANSWERED]),
         ({"system": "S", "conversations": spoken}, "speakers", [BRIEFED, ASKED, ANSWERED]),
         ({"messages": messages}, "messages", [ASKED, ("tool", ""), ("", "")]),
@@ -68,8 +70,8 @@ def test_any_turns_come_back_from_the_template(spark):
     chats = [[turn() for _ in range(n % 6)] for n in range(600)]
     chats += [[("assistant", "long " * 300_000)], [(None, None), ("assistant", None)]]
     rows = frame(spark, [(chat,) for chat in [*chats, None]], TURNS)
-    formatted = rows.withColumn("out", chat_template.render(F.col("turns"))).select("turns", "out.*")
-    formatted = formatted.withColumns(
+    formatted = rows.withColumn("out", chat_template.render(F.col("turns")))
+    formatted = formatted.select("turns", "out.*").withColumns(
         {
             "parsed": chat_template.parse(F.col("text")),
             "masked": chat_template.masked_text(F.col("text"), F.col("loss_mask")),

@@ -68,7 +68,8 @@ def test_the_most_specific_detection_wins(spark):
 
 def test_gating_and_local_suppression_lose_nothing(spark):
     draw = random.Random(0)
-    parts = [*NOTICES, *"gnu lesser under the mit license cc by nc version 2 0 3 bsd clause".split()]
+    scraps = "gnu lesser under the mit license cc by nc version 2 0 3 bsd clause"
+    parts = [*NOTICES, *scraps.split()]
     texts = [" ".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(150)]
     for row in with_licenses(documents(spark, [(0, text) for text in texts])).collect():
         assert sorted(map(tuple, row.detections)) == plain_detections(row.text)

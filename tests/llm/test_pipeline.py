@@ -20,7 +20,7 @@ def test_each_stage_takes_effect_and_the_rest_is_packed(spark, tmp_path):
     clean = [(n, prose(150, n, 400)) for n in range(100, 200)]
     toxic = [(n, prose(150, n, 400) + " you stupid idiot") for n in range(200, 240)]
     item = prose(30, seed=999)
-    planted = [(300, clean[0][1]), (301, clean[1][1] + " more"), (302, f"{prose(80, 5, 400)} {item}")]
+    planted = enumerate([clean[0][1], clean[1][1] + " more", f"{prose(80, 5, 400)} {item}"], 300)
     labels = [(n, int(n >= 200)) for n in range(120, 230)]
     rows = [*ODD_DOCUMENTS, *clean, *toxic, *planted]
 

@@ -28,6 +28,11 @@ def plain_ids(name: str, texts: list[str | None], end: tuple = (1,)) -> list[lis
     return [[*encoding.ids, *end] for encoding in encodings]
 
 
+def ids_and_texts(folder: str) -> list[tuple]:
+    rows = duckdb_over(folder).sql("SELECT doc_id, text FROM documents ORDER BY doc_id")
+    return list(zip(*rows.fetchall()))
+
+
 def packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
@@ -45,7 +50,8 @@ def test_cached_chunks_give_the_ids_of_whole_texts(name, monkeypatch):
     assert found == plain_ids(name, texts)
 
 
-RUNS = st.tuples(st.sampled_from([0, 1, 2, 14, 254, 32_766, 32_767, 2**32 - 1]), st.integers(1, 600))
+EDGE_IDS = [0, 1, 2, 14, 254, 32_766, 32_767, 2**32 - 1]
+RUNS = st.tuples(st.sampled_from(EDGE_IDS), st.integers(1, 600))
 
 
 @settings(deadline=None, database=None)
@@ -84,7 +90,7 @@ def test_token_files_hold_odd_rows_in_order(spark, tmp_path, rows):
 
 
 def test_stored_token_ids_query(spark, given_data):
-    doc_ids, texts = zip(*duckdb_over(given_data).sql("FROM documents SELECT #1, #2 ORDER BY 1").fetchall())
+    doc_ids, texts = ids_and_texts(given_data)
     ids = plain_ids(WORDS, texts)
     sums = (zlib.crc32(packed(own)) for own in ids)
     expected = zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), sums)
@@ -113,7 +119,8 @@ def test_instructions_are_packed_within_all_three_limits(spark, monkeypatch):
     monkeypatch.setattr(packing, "BYTES_PER_POOL", 100_000)
     rows = [(n, prose(n % 23, n) if n % 9 else None, prose(n * n % 17, -n)) for n in range(400)]
     rows.append((400, prose(100, 0), prose(100, 1)))
-    examples, limits = frame(spark, rows, "doc_id long, ask string, text string"), Limits(128, 3, 60)
+    examples = frame(spark, rows, "doc_id long, ask string, text string")
+    limits = Limits(tokens=128, segments=3, loss_tokens=60)
     pieces = pack_examples(examples, read_tokenizer(BYTES), 1, limits, prompt="ask").cache()
     found = sorted(pieces.collect(), key=lambda piece: piece.start)
 
@@ -150,10 +157,11 @@ def test_odd_rows_are_packed_whole(spark, rows):
 
 def test_packed_documents_query_pads_little(spark, given_data):
     pieces = queries.packed_documents(spark, given_data).collect()
-    doc_ids, texts = zip(*duckdb_over(given_data).sql("SELECT doc_id, text FROM documents").fetchall())
+    doc_ids, texts = ids_and_texts(given_data)
     ids = dict(zip(doc_ids, plain_ids(BYTES, texts)))
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(packed(ids[piece.doc_id][piece.start :][: piece.length]))
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(packed(own))
     total = sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == total
     assert sequences_within(pieces, Limits()) * 2048 < 1.02 * total

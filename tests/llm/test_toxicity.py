@@ -52,7 +52,7 @@ def test_without_two_kinds_of_label_all_texts_score_alike(spark, labels, score):
 
 
 def test_query_is_accurate_and_calibrated_on_held_out_documents(spark):
-    """Some junk texts are labelled toxic although no abuse is left in them, so recall skips junk."""
+    """Some junk is labelled toxic although no abuse is left in it, so recall leaves junk out."""
     folder = dataset_dir("sf0.1")
     labels = duckdb_over(folder).sql("SELECT doc_id, [toxic, quality] FROM labels")
     truth, rows = dict(labels.fetchall()), queries.toxicity_scores(spark, folder).where("held_out")

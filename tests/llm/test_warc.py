@@ -76,7 +76,7 @@ def test_faulty_segments_are_reported_and_sound_ones_restored(spark, tmp_path):
 @pytest.mark.parametrize(
     ("response", "payload"),
     [
-        (CHUNKED + b"A;note=1\r\n0123456789\r\n1 \r\n\n\r\n0\r\nTrailer: x\r\n\r\n", b"0123456789\n"),
+        (CHUNKED + b"A;n=1\r\n0123456789\r\n1 \r\n\n\r\n0\r\nTrailer: x\r\n\r\n", b"0123456789\n"),
         (CHUNKED + b"5\r\nab\r\n0\r\n\r\n", None),
         (CHUNKED + b"2\r\nab\r\n", None),
         (CHUNKED + b"xyz\r\n", None),
