@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.operators.joins import salted_join
-from shelfwash.workspace import materialize
+from shelfwash.workspace import materialize, supersede
 
 
 def with_components(members: DataFrame, links: DataFrame, member: str, group: str) -> DataFrame:
@@ -24,12 +24,13 @@ def connected_components(links: DataFrame, member: str, group: str) -> DataFrame
     group of any size costs one row per member, never one per pair.
     """
     graph = links.select(F.col(member).alias("member"), F.col(group).alias("group"))
-    merges = []
-    while not (spokes := materialize(_spokes(graph))).isEmpty():
+    spokes, merges = materialize(_spokes(graph)), []
+    while not spokes.isEmpty():
         parents = materialize(spokes.groupBy("member").agg(_chosen("hub").alias("parent")))
         merges.append(parents)
         merged = salted_join(spokes, parents, "member").select("parent", "hub").distinct()
-        graph = materialize(merged.toDF("member", "group"))
+        graph = supersede(spokes, merged.toDF("member", "group"))
+        spokes = supersede(graph, _spokes(graph))
 
     components = merges.pop() if merges else spokes
     for parents in reversed(merges):

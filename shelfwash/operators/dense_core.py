@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwash.operators.components import with_components
 from shelfwash.operators.joins import fits_broadcast, salted_join, with_group_totals
 from shelfwash.operators.skew import HotKeys
-from shelfwash.workspace import materialize
+from shelfwash.workspace import materialize, supersede
 
 SIDES = ("left", "right")
 PASSES_PER_SHORTCUT = 12
@@ -30,8 +30,8 @@ def dense_core(links: DataFrame, left: str, right: str, min_links: int) -> DataF
         if degrees.where(F.col("degree") < min_links).isEmpty():
             break
         if pass_no % PASSES_PER_SHORTCUT == 0:
-            degrees = materialize(graph.weaken_chains(degrees))
-        degrees = materialize(graph.remove_weak(degrees))
+            degrees = supersede(degrees, graph.weaken_chains(degrees))
+        degrees = supersede(degrees, graph.remove_weak(degrees))
     return graph.links_among(degrees).toDF(left, right, "left_links", "right_links")
 
 

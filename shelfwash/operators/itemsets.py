@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwash.operators.columns import union_all
 from shelfwash.operators.cooccurrence import shared_baskets
 from shelfwash.operators.joins import lookup_join, salted_join
-from shelfwash.workspace import materialize
+from shelfwash.workspace import materialize, supersede
 
 
 def frequent_itemsets(links: DataFrame, basket: str, item: str, min_support: int) -> DataFrame:
@@ -27,7 +27,7 @@ def frequent_itemsets(links: DataFrame, basket: str, item: str, min_support: int
     levels = [materialize(_frequent_pairs(links, min_support))]
     projections = materialize(_descend(_baskets(links, levels[0])))
     while not levels[-1].isEmpty():
-        projections = materialize(_descend(_prune(projections, levels[-1])))
+        projections = supersede(projections, _descend(_prune(projections, levels[-1])))
         levels.append(materialize(_frequent_extensions(projections, min_support)))
     items = F.sort_array(F.array_append("prefix", F.col("item")))
     return union_all(levels).select(items.alias("items"), "support")

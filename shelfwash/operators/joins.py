@@ -10,6 +10,7 @@ from shelfwash.operators.skew import SALT, HotKeys, Key
 
 MOST_BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_CELL = 16
+MOST_BITMAP_CELLS = 2**21
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -45,15 +46,17 @@ def lookup_join(
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, rows whose keys do not occur in `wanted`, null matching null.
+    """Drop, without shuffling them, rows whose keys do not occur in `wanted`, null matching null.
 
-    This only saves work for an exact step that follows: a few other rows may stay, and all do if
-    the hashes of the wanted keys measure too large to broadcast.
+    The wanted keys are broadcast as a bitmap of bounded size, however many they are. This only
+    saves work for an exact step that follows, since a few other rows may stay.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
-    if not fits_broadcast(hashes):
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
+    hashed = F.xxhash64(*keys)
+    cell = F.pmod(F.shiftright(hashed, 6), F.lit(MOST_BITMAP_CELLS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, "semi")
 
 
 def with_group_totals(rows: DataFrame, key: Key, **totals: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from shelfwash.operators.skew import HotKeys
 from shelfwash.session import partitions_for
-from shelfwash.workspace import materialize
+from shelfwash.workspace import materialize, supersede
 
 TRIPS_PER_SAVE = 2
 
@@ -34,11 +34,12 @@ def propagate(edges: DataFrame, values: DataFrame, home: Side, away: Side, trips
     spread over many partitions. Only node values move after that. Materialize `edges` beforehand:
     a lost executor's share of them is then rebuilt from there.
     """
+    saved = None
     with _Adjacency(edges, home.key) as outward, _Adjacency(edges, away.key) as homeward:
         for trip in range(1, trips + 1):
             values = home.gather(homeward.with_values(away.gather(outward.with_values(values))))
             if trip % TRIPS_PER_SAVE == 0 or trip == trips:
-                values = materialize(values)
+                values = saved = supersede(saved, values) if saved else materialize(values)
     return values
 
 

@@ -64,7 +64,7 @@ def with_running(rows: DataFrame, key: Key, order: Order, **totals: Running) ->
     """Add running aggregates within each key. Only hot keys pay for being sliced."""
     hot = HotKeys.of(rows, key)
     windows = {name: total.over(hot.columns, order) for name, total in totals.items()}
-    if not hot.hashes:
+    if not hot.pieces:
         return rows.withColumns(windows)
     sliced = _in_slices(rows.where(hot.is_hot()), F.struct(*hot.columns), order, totals)
     return rows.where(~hot.is_hot()).withColumns(windows).unionByName(sliced)

@@ -1,4 +1,4 @@
-"""Approximate profiles from fixed-size summaries, for inputs too large to shuffle for a look."""
+"""Profiles from small summaries, for inputs too large to shuffle for a look."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfwash.operators.columns import union_all
 from shelfwash.operators.profile import report_rows
+from shelfwash.operators.running import running_sum, with_running
+from shelfwash.workspace import materialize
 
 # 2^14 registers take 8 KB and give a standard error of 0.8%.
 HLL_BITS = 14
-QUANTILE_ACCURACY = 5_000
 TRACKED_VALUES = 10_000
 MERGE_TASKS = 256
 
@@ -40,24 +41,24 @@ def distinct_profile(rows: DataFrame) -> DataFrame:
 
 
 def quantile_profile(measures: Mapping[str, DataFrame], percents: Sequence[int]) -> DataFrame:
-    """Estimated percentiles of each one-column table of integers. Nulls are left out."""
+    """Percentiles of each of a few one-column tables of integers. Nulls are left out.
+
+    They are read from a histogram, whose values are merged in parallel.
+    """
     values = union_all(
         rows.select(F.lit(name).alias("measure"), rows[0].cast("long").alias("value"))
         for name, rows in measures.items()
     )
-    fractions = [percent / 100 for percent in percents]
-    summaries = (
-        values.dropna()
-        .groupBy("measure")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.lit(list(percents)).alias("percent"),
-            F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("approx_value"),
-        )
+    histogram = materialize(values.dropna().groupBy("measure", "value").count())
+    ranked = with_running(histogram, "measure", ["value"], rank=running_sum(F.col("count")))
+    totals = histogram.groupBy("measure").agg(F.sum("count").alias("value_count"))
+    return (
+        ranked.join(F.broadcast(totals), "measure")
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(100 * F.col("rank") >= F.col("percent") * F.col("value_count"))
+        .groupBy("measure", "percent", "value_count")
+        .agg(F.min("value").alias("approx_value"))
     )
-    return summaries.select(
-        "measure", "value_count", F.inline(F.arrays_zip("percent", "approx_value"))
-    ).select("measure", "percent", "value_count", "approx_value")
 
 
 def heavy_values(rows: DataFrame, column: str, share: float) -> DataFrame:

@@ -1,6 +1,8 @@
 """Finding the keys that would overload a task, and spreading their rows."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +13,13 @@ from shelfwash.session import planned_bytes, shuffle_partitions
 
 SALT = "_salt"
 
-MOST_HOT_KEYS = 1_000
 ESTIMATE_FRACTION = 0.02
 FEWEST_HOT_ROWS = 1_000
-FEWEST_BYTES_TO_INSPECT = 128 * 1024
 PIECES_PER_PARTITION = 4
 
+# Even one row repeated over and over fills this much Parquet within what a single task can take.
+FEWEST_BYTES_TO_INSPECT = 32 * 1024
+
 _EXACT_TYPES = (IntegralType, StringType, DateType, TimestampType)
 
 
@@ -27,43 +30,52 @@ def scatter(rows: DataFrame) -> Column:
     goes into it, which also rules out floating-point sums and collected arrays.
     """
     exact = (field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES))
-    return F.xxhash64(*exact, F.spark_partition_id())
+    return F.xxhash64(*map(_quoted, exact), F.spark_partition_id())
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of some key columns whose rows are to be spread over `pieces` tasks.
+    """The hot values of some key columns, each with the number of `pieces` to spread it over.
 
     The choice affects only the balance of a job, never its result. Values are held as hashes, so
-    null and compound keys need no special care and the list stays small.
+    null and compound keys need no special care.
     """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
-    pieces: int
+    pieces: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, columns: str | Sequence[str]) -> "HotKeys":
         """Estimate which keys would fill more than half a shuffle partition on their own.
 
-        Only this estimate works on a sample. The operators that use it process every row.
+        There are at most two for each partition, and each is split in proportion to its size. Only
+        this estimate works on a sample. The operators that use it process every row.
         """
-        columns = (columns,) if isinstance(columns, str) else tuple(columns)
-        partitions = shuffle_partitions(rows.sparkSession)
-        pieces = PIECES_PER_PARTITION * partitions
+        return cls.find_each(rows, columns)[0]
+
+    @classmethod
+    def find_each(cls, rows: DataFrame, *keys: str | Sequence[str]) -> list["HotKeys"]:
+        """What `find` gives for each of several keys, in one pass over the rows."""
+        keys = [(key,) if isinstance(key, str) else tuple(key) for key in keys]
         if planned_bytes(rows) < FEWEST_BYTES_TO_INSPECT:
-            return cls(columns, (), pieces)
-        counts = (
+            return [cls(columns, {}) for columns in keys]
+        partitions = shuffle_partitions(rows.sparkSession)
+        hashes = F.array(*(F.xxhash64(*columns) for columns in keys), F.lit(None))
+        largest = (
             rows.sample(ESTIMATE_FRACTION, seed=0)
-            .select(F.xxhash64(*columns).alias("key"))
-            .rollup("key")
+            .select(F.posexplode(hashes).alias("key", "value"))
+            .groupBy("key", "value")
             .agg((F.count("*") / ESTIMATE_FRACTION).alias("rows"))
+            .orderBy(F.desc("rows"))
+            .take(len(keys) * 2 * partitions + 1)
         )
-        largest = dict(counts.orderBy(F.desc("rows")).take(MOST_HOT_KEYS + 1))
-        total = largest.pop(None, 0)
-        bound = max(total / (2 * partitions), FEWEST_HOT_ROWS)
-        hashes = tuple(key for key, size in largest.items() if size >= bound)
-        return cls(columns, hashes, pieces)
+        fair_share = largest[0].rows / partitions if largest else 0
+        pieces = [{} for _ in keys]
+        for key, value, size in largest:
+            if value is not None and size >= max(fair_share / 2, FEWEST_HOT_ROWS):
+                wanted = PIECES_PER_PARTITION * size / fair_share
+                pieces[key][value] = 2 ** math.ceil(math.log2(wanted))
+        return list(map(cls, keys, pieces))
 
     @classmethod
     def of(cls, rows: DataFrame, key: "Key") -> "HotKeys":
@@ -72,26 +84,42 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether the row's key is one of the hot ones. Never null."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return self._is_among(list(self.pieces)) if self.pieces else F.lit(False)
 
     @property
     def join_columns(self) -> list[str]:
         """The columns on which salted rows meet replicated ones."""
-        return [*self.columns, SALT] if self.hashes else list(self.columns)
+        return [*self.columns, SALT] if self.pieces else list(self.columns)
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Assign each row of a hot key to one of the key's pieces."""
-        if not self.hashes:
+        if not self.pieces:
             return rows
-        piece = F.pmod(scatter(rows), F.lit(self.pieces)).cast("int")
+        piece = F.pmod(scatter(rows), self._piece_count()).cast("int")
         return rows.withColumn(SALT, F.when(self.is_hot(), piece).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once for each of the key's pieces."""
-        if not self.hashes:
+        if not self.pieces:
             return rows
-        last_piece = F.when(self.is_hot(), self.pieces - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
+
+    def _piece_count(self) -> Column:
+        """Counts are powers of two, so a few set lookups serve any number of keys."""
+        by_count = defaultdict(list)
+        for value, count in self.pieces.items():
+            by_count[count].append(value)
+        cases = (F.when(self._is_among(values), count) for count, values in by_count.items())
+        return F.coalesce(*cases, F.lit(1))
+
+    def _is_among(self, hashes: Sequence[int]) -> Column:
+        # One expression in SQL spares a call into the JVM for every literal.
+        columns, values = ", ".join(map(_quoted, self.columns)), "L, ".join(map(str, hashes))
+        return F.expr(f"xxhash64({columns}) IN ({values}L)")
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 # Key columns by name, or together with their hot values. Finding those takes a pass over the key

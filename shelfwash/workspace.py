@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,14 +53,15 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once into a table in the shared folder, and return a scan of that table.
 
     This cuts the lineage and survives the loss of any executor. Unlike `DataFrame.checkpoint`, it
     also lets later steps skip columns and tells the optimiser the rows' true size. The table is
-    removed at the end of the enclosing `scratch_scope`, or else when the application ends.
+    removed at the end of the enclosing `scratch_scope`, or else when the application ends. The
+    scan belongs to the session `spark`, by default that of the rows.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = posixpath.join(shared_folder(spark), unique_name("intermediate"))
     file_system, path = hadoop_path(spark, folder)
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder, mode="error")
@@ -66,7 +69,23 @@ def materialize(rows: DataFrame) -> DataFrame:
         scope.callback(file_system.delete, path, True)
     else:
         file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _materialized[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        file_system, path = hadoop_path(table.sparkSession, _materialized.pop(table))
+        file_system.delete(path, True)
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and release the `table` that held the last one."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 @contextmanager

@@ -21,6 +21,8 @@ START = datetime(2024, 3, 4, tzinfo=UTC)
 
 def dataset_dir(scale: str) -> str:
     """The folder of one of the given datasets, such as `sf0.001`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

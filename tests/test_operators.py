@@ -38,6 +38,24 @@ def test_only_heavy_keys_are_hot_and_null_can_be_one(spark):
     assert_same_rows(rows.where(hot.is_hot()).distinct(), [(-1,), (None,)])
 
 
+def test_every_hot_key_is_split_in_proportion_to_its_size(spark, as_if_large):
+    key = F.when(F.col("id") < 15_000, F.col("id") % 1_500).otherwise(-1)
+    rows = spark.range(20_000).select(key.alias("key"), "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        by_key, by_id = HotKeys.find_each(rows, "key", "id")
+    copies = by_key.replicate(spark.range(-1, 1_501).toDF("key")).groupBy("key").count()
+    assert dict(rows_of(copies)) == {-1: 2_048, **dict.fromkeys(range(1_500), 4), 1_500: 1}
+    assert not by_id.pieces
+
+
+def test_narrowing_keeps_the_wanted_rows_and_never_shuffles_the_table(spark, as_if_large):
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(7)).alias("key"))
+    with settings(spark, SHUFFLES_AS_PLANNED):
+        narrowed = joins.narrow_to(rows, frame(spark, [(3,), (None,)], "key long"), ["key"])
+        assert_same_rows(narrowed, [(3,), (None,)])
+        assert "Exchange" not in physical_plan(narrowed).partition("Range")[0]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("join", [joins.salted_join, joins.lookup_join])
 def test_joins_match_a_plain_join(spark, events, either_size, join, how):

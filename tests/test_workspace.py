@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from shelfwash.workspace import materialize, new_run_folder, scratch_scope, shared_folder
+from shelfwash.workspace import materialize, new_run_folder, scratch_scope, shared_folder, supersede
 
 
 def session_stub(master: str, setting: str | None) -> MagicMock:
@@ -34,10 +34,17 @@ def test_a_local_session_gets_a_temporary_folder():
     assert Path(folder).is_dir()
 
 
-def test_a_scope_removes_its_own_tables_and_no_others(spark):
-    def exists(rows) -> bool:
-        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+def exists(rows) -> bool:
+    return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    first = materialize(spark.range(3))
+    second = supersede(first, first.where("id > 0"))
+    assert second.count() == 2 and not exists(first)
 
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():
         inside = materialize(outside)
