@@ -1,8 +1,8 @@
 """Suggesting less obvious books from who read what, scored or not.
 
-The model is a short list of neighbours for each book, by the cosine of their audiences. A reader's
-candidates come from the lists of their own books, so no reader is scored against the whole
-catalogue, and the work grows with the links.
+Readers are sorted into circles of like taste, and a book's affinity is the share of the circle that
+has read it. Every link counts, and yet the work grows only with the links: no pair of books is
+formed, and no reader is scored against the whole catalogue.
 """
 
 import logging
@@ -11,19 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwash.graph.affinity import book_neighbours
 from shelfwash.graph.links import book_audiences, reading_links, shelf_sizes
 from shelfwash.operators.joins import salted_join
 from shelfwash.operators.picks import top_per_group
-from shelfwash.operators.running import running_count, with_running_overall
+from shelfwash.operators.running import running_count, with_running, with_running_overall
+from shelfwash.operators.skew import HotKeys
 from shelfwash.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-NEIGHBOURS_PER_BOOK = 10
-
-# Added to the cosine's denominator, so that two tiny audiences cannot look alike by luck.
-COSINE_SHRINKAGE = 20.0
+# Each pass of voting merges circles. After too many, all readers would be in the same one.
+VOTING_PASSES = 2
 
 
 class Hits(NamedTuple):
@@ -51,19 +49,25 @@ class Discovery:
         self._readers = materialize(shelf_sizes(links).where(F.col("books") >= min_books))
         self._links = materialize(salted_join(links, self._books, "isbn").drop("isbn"))
         self._shelves = materialize(salted_join(self._links, self._readers, "user_id"))
-        self._popular = materialize(self._most_popular_unread())
+        past_bestsellers = self._shelves.withColumn("place", F.col("rank") - bestsellers)
+        popular = self._first_unread(past_bestsellers.where("place > 0"))
+        popular = popular.select("user_id", (F.col("place") + bestsellers).alias("rank"))
+        self._popular = materialize(popular.where(F.col("rank") <= self._books.count()))
 
     def suggestions(self) -> DataFrame:
         """Each reader's best books by `affinity`, filled up with popular ones at affinity 0."""
-        votes = salted_join(self._shelves.drop("books"), self._neighbours(), "rank").select(
-            "user_id", F.col("neighbour").alias("rank"), "affinity"
-        )
-        fillers = self._popular.select("user_id", "rank", F.lit(0.0).alias("affinity"))
+        links = self._links.where(F.col("rank") > self._bestsellers)
+        circles = materialize(_circles(links))
+        lists = materialize(_reading_lists(links, circles))
+        shelves = materialize(salted_join(self._shelves, circles, "user_id"))
+        unread = self._first_unread(materialize(salted_join(shelves, lists, ["circle", "rank"])))
+        wanted = materialize(unread.join(circles, "user_id"))
+        liked = salted_join(wanted, lists, ["circle", "place"])
         candidates = (
-            votes.unionByName(fillers)
+            liked.select("user_id", "rank", "affinity")
+            .unionByName(self._popular.withColumn("affinity", F.lit(0.0)))
             .groupBy("user_id", "rank")
-            .agg(F.sum("affinity").alias("affinity"))
-            .join(self._shelves, ["user_id", "rank"], "anti")
+            .agg(F.max("affinity").alias("affinity"))
         )
         best = top_per_group(candidates, ["user_id"], [F.desc("affinity"), "rank"], self._count)
         named = salted_join(materialize(best), self._books, "rank")
@@ -81,32 +85,51 @@ class Discovery:
         log.info("Suggestions: %s", hits)
         return hits
 
-    def _neighbours(self) -> DataFrame:
-        audiences = F.sqrt(F.col("readers").cast("double") * F.col("neighbour_readers"))
-        cosine = F.col("shared_readers") / (audiences + COSINE_SHRINKAGE)
-        scored = (
-            book_neighbours(self._links, "rank")
-            .where(F.col("neighbour") > self._bestsellers)
-            .select("rank", "neighbour", cosine.alias("affinity"))
-        )
-        order = [F.desc("affinity"), "neighbour"]
-        return top_per_group(scored, ["rank"], order, NEIGHBOURS_PER_BOOK).drop("position")
+    def _first_unread(self, read: DataFrame) -> DataFrame:
+        """Each reader's first places in a list, from 1, that are not among those they have `read`.
 
-    def _most_popular_unread(self) -> DataFrame:
-        """Each reader's first unread books after the bestsellers.
-
-        Each of those closely follows either the bestsellers or a book that the reader has read,
-        and none lies further down than the reader has books to skip.
+        Each of those closely follows either the top of the list or a place that was read, and none
+        lies further down than the reader has books to skip.
         """
-        rank, first = F.col("rank"), F.lit(self._bestsellers).cast("long")
-        last = F.least(first + F.col("books") + self._count, F.lit(self._books.count()))
-        already_read = self._shelves.where(rank > first)
-        after = self._readers.withColumn("rank", first).unionByName(already_read)
-        following = F.sequence(rank + 1, F.least(rank + self._count, last))
+        place, last = F.col("place"), F.col("books") + self._count
+        tops = self._readers.withColumn("place", F.lit(0).cast("long"))
+        following = F.sequence(place + 1, F.least(place + self._count, last))
         unread = (
-            after.where(rank < last)
-            .select("user_id", F.explode(following).alias("rank"))
+            tops.unionByName(read.select(*tops.columns))
+            .where(place < last)
+            .select("user_id", F.explode(following).alias("place"))
             .distinct()
-            .join(self._shelves, ["user_id", "rank"], "anti")
+            .join(read, ["user_id", "place"], "anti")
         )
-        return top_per_group(unread, ["user_id"], ["rank"], self._count)
+        return top_per_group(unread, ["user_id"], ["place"], self._count).drop("position")
+
+
+def _circles(links: DataFrame) -> DataFrame:
+    """Each reader's `circle`, at first named after their most-read book.
+
+    Then each book joins the circle of most of its readers, and each reader that of most of their
+    books.
+    """
+
+    def vote(circles: DataFrame, voter: HotKeys, subject: str) -> DataFrame:
+        votes = salted_join(links, circles, voter).groupBy(subject, "circle").count()
+        winner = F.min_by("circle", F.struct(-F.col("count"), "circle"))
+        return votes.groupBy(subject).agg(winner.alias("circle"))
+
+    readers, books = HotKeys.find_each(links, "user_id", "rank")
+    circles = links.groupBy("user_id").agg(F.min("rank").alias("circle"))
+    for _ in range(VOTING_PASSES):
+        circles = vote(vote(circles, readers, "rank"), books, "user_id")
+    return circles
+
+
+def _reading_lists(links: DataFrame, circles: DataFrame) -> DataFrame:
+    """Every book that a circle has read, with its `affinity` and its `place` in their order."""
+    readers = salted_join(links, circles, "user_id").groupBy("circle", "rank").count()
+    members = circles.groupBy("circle").agg(F.count("*").alias("members"))
+    readers = materialize(readers)
+    large = HotKeys.find(readers, "circle")
+    shares = salted_join(readers, members, large).select(
+        "circle", "rank", (F.col("count") / F.col("members")).alias("affinity")
+    )
+    return with_running(shares, large, [F.desc("affinity"), "rank"], place=running_count())

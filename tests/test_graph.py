@@ -7,14 +7,15 @@ from random import Random
 
 import pytest
 
-from shelfwash.graph import queries
+from shelfwash.graph import affinity, queries
+from shelfwash.operators import cooccurrence
 from shelfwash.operators.components import connected_components
 from shelfwash.operators.cooccurrence import shared_baskets
 from shelfwash.operators.dense_core import dense_core
 from shelfwash.operators.itemsets import frequent_itemsets
 from shelfwash.operators.set_similarity import similar_sets
 from shelfwash.statements import statement
-from tests.support import assert_same_rows, duckdb_over, frame, rows_of
+from tests.support import assert_same_rows, duckdb_over, frame, physical_plan, rows_of
 
 LINKS = "reader long, book long"
 
@@ -85,6 +86,25 @@ def test_one_huge_basket_costs_no_pair_work(spark):
     assert_same_rows(pairs, [(book, book + 1, 2, 2, 2) for book in range(0, size, 2)])
 
 
+def test_nearest_books_are_picked_before_any_pair_is_written(spark, monkeypatch):
+    """Two readers share 2,000 books, which form two million pairs."""
+    stored, materialize = [], cooccurrence.materialize
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(cooccurrence, "materialize", watched)
+    links = [(reader, f"{book:04}") for reader in (1, 2) for book in range(2_000)]
+    nearest = affinity.similar_books(frame(spark, links, "user_id long, isbn string"))
+
+    assert max(table.count() for table in stored) <= len(links)
+    in_the_lane = physical_plan(nearest).split("Exchange")[1]
+    assert all(step in in_the_lane for step in ("WindowGroupLimit", "HashAggregate", "partners"))
+    found = rows_of(nearest)
+    assert len(found) == 20_000 and {row[2] for row in found} == {f"{n:04}" for n in range(11)}
+
+
 @pytest.mark.parametrize(
     ("threshold", "min_size"), [(Fraction(1, 3), 5), (Fraction(1, 5), 1), (Fraction(1), 1)]
 )
