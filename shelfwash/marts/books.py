@@ -19,21 +19,17 @@ def book_rating_stats(ratings: DataFrame) -> DataFrame:
     """Counts, mean, exact median and spread of each rated ISBN.
 
     A score has only ten values, so a book's ratings reduce to ten counts before the shuffle, and
-    every statistic follows from those. No book's scores are ever gathered.
+    every statistic follows from those. Only the readers are counted from bare pairs of keys.
     """
     values = range(SCORES[0], SCORES[1] + 1)
     rating = F.col("book_rating")
-    counted = (
-        ratings.where(F.col("isbn").isNotNull())
-        .groupBy("isbn")
-        .agg(
-            F.count("*").alias("ratings"),
-            F.count_distinct("user_id").alias("readers"),
-            F.count_if(rating == 0).alias("unscored"),
-            F.count(score()).alias("scores"),
-            *(F.count_if(rating == value).alias(f"given_{value}") for value in values),
-        )
-    )
+    by_book = ratings.where(F.col("isbn").isNotNull()).groupBy("isbn")
+    counted = by_book.agg(
+        F.count("*").alias("ratings"),
+        F.count_if(rating == 0).alias("unscored"),
+        F.count(score()).alias("scores"),
+        *(F.count_if(rating == value).alias(f"given_{value}") for value in values),
+    ).join(by_book.agg(F.count_distinct("user_id").alias("readers")), "isbn")
     scores = F.col("scores")
     histogram = {value: F.col(f"given_{value}") for value in values}
     mean = F.try_divide(sum(value * times for value, times in histogram.items()), scores)

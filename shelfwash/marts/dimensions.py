@@ -46,9 +46,12 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def join_dimensions(ratings: DataFrame, books: DataFrame, users: DataFrame, how: str) -> DataFrame:
-    """Ratings with the columns of both dimensions, with hot books and hot readers spread out."""
-    with_books = salted_join(ratings, books, "isbn", how)
-    return salted_join(with_books, users, HotKeys.find(ratings, "user_id"), how)
+    """Ratings with the columns of both dimensions, with hot books and hot readers spread out.
+
+    The narrow reader side comes first, so the books' long texts pass through no second shuffle.
+    """
+    hot_readers, hot_books = HotKeys.find_each(ratings, "user_id", "isbn")
+    return salted_join(salted_join(ratings, users, hot_readers, how), books, hot_books, how)
 
 
 def ratings_enriched(ratings: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
