@@ -1,6 +1,8 @@
 """Cleaning the readers: typed and flagged ages, and a city, region and country for each."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.functions import places
@@ -10,6 +12,8 @@ from shelfwash.operators.joins import lookup_join
 
 USER_COLUMNS = ("user_id", "location", "age", "age_anomaly", "country", "city", "region")
 
+Display = Callable[[Column], Column]
+
 
 def country_lookup(spellings: DataFrame) -> DataFrame:
     """One row per lower-case `spelling`, so that a join to it never multiplies readers."""
@@ -38,20 +42,22 @@ def standardize_country(users: DataFrame, spellings: DataFrame) -> DataFrame:
     return matched.withColumn("country", places.or_unknown(F.col("country")))
 
 
-def describe_users(users: DataFrame) -> DataFrame:
+def describe_users(users: DataFrame, display: Display = places.display_name) -> DataFrame:
     """Add `age_anomaly`, `city` and `region` to rows with a typed age and a split location."""
     return users.withColumns(
         {
             "age_anomaly": age_anomaly(F.col("age")),
-            "city": places.display_name(F.col("city_part")),
-            "region": places.display_name(F.col("region_part")),
+            "city": display(F.col("city_part")),
+            "region": display(F.col("region_part")),
         }
     )
 
 
-def clean_users(raw_users: DataFrame, spellings: DataFrame) -> DataFrame:
-    """All rows with `USER_COLUMNS`, followed by any other columns of the input."""
+def clean_users(
+    raw_users: DataFrame, spellings: DataFrame, display: Display = places.display_name
+) -> DataFrame:
+    """All rows with `USER_COLUMNS`, and then any others. `display` spells cities and regions."""
     located = standardize_country(split_location(empty_text_to_null(raw_users)), spellings)
-    cleaned = describe_users(located.withColumn("age", parse_age(F.col("age"))))
+    cleaned = describe_users(located.withColumn("age", parse_age(F.col("age"))), display)
     others = [name for name in raw_users.columns if name not in USER_COLUMNS]
     return cleaned.select(*USER_COLUMNS, *others)

@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,8 @@ import shelfwash
 from shelfwash import schemas
 from shelfwash.plans import exports
 from shelfwash.plans.refresh import raise_failures, refresh
-from shelfwash.plans.staging import RAW_FILES, Staging
+from shelfwash.plans.settings import RAW_FILES, Settings
+from shelfwash.plans.staging import Staging
 from shelfwash.registry import all_queries
 from shelfwash.session import start_session
 from shelfwash.sources.countries import default_country_spellings
@@ -86,7 +88,9 @@ def _query(arguments: Arguments) -> None:
 
 
 def _staging(spark: SparkSession, arguments: Arguments) -> Staging:
-    return Staging(spark, arguments.raw, arguments.staging, _spellings(spark, arguments))
+    text = arguments.settings.read_text(encoding="utf-8") if arguments.settings else ""
+    settings = Settings.from_toml(text, arguments.raw, arguments.staging)
+    return Staging(spark, settings, _spellings(spark, arguments))
 
 
 def _spellings(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -110,8 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
 
     for job in (stage, reload):
-        job.add_argument("--raw", required=True, help=f"holds {', '.join(RAW_FILES.values())}")
-        job.add_argument("--staging", required=True, help="gets one Parquet folder per source")
+        job.add_argument("--raw", help=f"holds {', '.join(RAW_FILES.values())}")
+        job.add_argument("--staging", help="gets one Parquet folder per source")
+        job.add_argument("--settings", type=Path, help="TOML with paths, dialects and rules")
     reload.add_argument("--warehouse", required=True, help="the folder of a new database")
     reload.add_argument("--database", default="shelfwash", help="its name in the catalog")
     reload.add_argument(

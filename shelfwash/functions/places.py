@@ -1,5 +1,7 @@
 """Reading free-text locations of the form `city, region, country`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,15 +43,17 @@ def country_token(parts: Column) -> Column:
     return normalize_token(piece_at(parts, -1))
 
 
-def is_noise(token: Column) -> Column:
+def is_noise(token: Column, noise: Sequence[str] = NOISE) -> Column:
     """Whether a normalised part names no place. Never null."""
-    return token.isNull() | token.isin(*NOISE)
+    return token.isNull() | token.isin(list(noise))
 
 
-def display_name(token: Column) -> Column:
+def display_name(
+    token: Column, noise: Sequence[str] = NOISE, abbreviations: Sequence[str] = ABBREVIATIONS
+) -> Column:
     """A normalised part as it is shown: `Unknown`, an abbreviation in capitals, or title case."""
-    spelled = F.when(token.isin(*ABBREVIATIONS), F.upper(token)).otherwise(F.initcap(token))
-    return or_unknown(F.when(~is_noise(token), spelled))
+    spelled = F.when(token.isin(list(abbreviations)), F.upper(token)).otherwise(F.initcap(token))
+    return or_unknown(F.when(~is_noise(token, noise), spelled))
 
 
 def or_unknown(label: Column) -> Column:

@@ -14,6 +14,7 @@ from shelfwash.operators.profile import Profiler, preview
 from shelfwash.operators.running import running_count, with_running_overall
 from shelfwash.sources.csv_files import infer_csv_schema, read_csv, write_csv
 from shelfwash.sources.parquet_files import read_parquet, write_single_parquet_file
+from shelfwash.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,15 +23,16 @@ def export_books_csv(spark: SparkSession, source: str, target: str) -> DataFrame
     """Clean a catalogue CSV, matched by its header, into fully quoted CSV, and read that back.
 
     The inferred types are reported, but the values are read as text: a numeric type would cost an
-    ISBN its leading zeros, and would let one file's dirt decide how its years are parsed.
+    ISBN its leading zeros, and would let one file's dirt decide how its years are parsed. After
+    the inference, the source is parsed only once.
     """
     inferred = infer_csv_schema(spark, source)
     log.info("%s holds %s", source, inferred.simpleString())
     raw = rename_columns(read_csv(spark, source, schemas.as_text(inferred)), schemas.BOOK_HEADERS)
+    raw = materialize(raw)
 
-    marked = raw.where(has_shift_mark())
-    preview(marked, "before the repair")
-    preview(repair_shifted_rows(marked), "after the repair")
+    marked = raw.where(has_shift_mark()).withColumn("before_the_repair", F.struct("*"))
+    preview(repair_shifted_rows(marked), "repaired")
 
     profiler = Profiler("books", raw)
     cleaned = clean_books(profiler.rows)

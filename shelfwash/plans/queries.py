@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from shelfwash import schemas
 from shelfwash.cleaning.books import clean_books
 from shelfwash.cleaning.users import clean_users
-from shelfwash.functions.places import UNKNOWN
+from shelfwash.functions.encoding import CORRECTED_TITLE_RULES
+from shelfwash.functions.places import NOISE, UNKNOWN
 from shelfwash.marts.dimensions import book_dimension
 from shelfwash.operators.columns import empty_text_to_null, stamp_ingested_at, union_all
 from shelfwash.operators.profile import distinct_values
-from shelfwash.plans import exports, upserts
-from shelfwash.plans.refresh import partition_summary, refresh, refresh_summary
-from shelfwash.plans.staging import RAW_FILES, Staging, land
-from shelfwash.sources.csv_files import write_csv
+from shelfwash.plans import deliveries, exports, upserts
+from shelfwash.plans.refresh import partition_summary, refresh, refresh_summary, value_counts
+from shelfwash.plans.settings import RAW_FILES, Cleaning, Settings, Source
+from shelfwash.plans.staging import Staging, land
+from shelfwash.sources.csv_files import CsvDialect, write_csv
 from shelfwash.sources.dataset import Dataset
 from shelfwash.sources.feeds import landing_cuts, split_by_landing
 from shelfwash.sources.parquet_files import read_parquet, write_parquet
@@ -111,6 +113,44 @@ def refresh_warehouse_file_schema(spark: SparkSession, data_dir: str) -> DataFra
     return union_all(partition_summary(warehouse, table) for table in chosen.values())
 
 
+def refresh_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh with paths, CSV dialects and cleaning rules of one's own, and count loaded values."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.for_one_run(spark)
+
+    def source(name: str, **dialect: object) -> Source:
+        export, staging = (new_run_folder(spark, f"{name}_{use}") for use in ("export", "staging"))
+        paths = posixpath.join(export, f"{name}.txt"), posixpath.join(staging, "clean")
+        return Source(*paths, CsvDialect(**dialect))
+
+    sources = {
+        "books": source("catalogue"),
+        "users": source("readers", quote="'", escape="'"),
+        "ratings": source("votes", header=False),
+    }
+    cleaning = Cleaning(
+        title_rules=CORRECTED_TITLE_RULES,
+        realign_urls=True,
+        noise_words=(*NOISE, "eu"),
+        abbreviations=("dc", "ny", "nyc"),
+    )
+    settings = Settings(sources, cleaning)
+    land(spark, {name: data.raw(name) for name in sources}, settings)
+    refresh(Staging(spark, settings, data.country_spellings), warehouse)
+    counted = [
+        (tables.BOOKS, ["title", "image_url_small"]),
+        (tables.USERS, ["city", "region"]),
+        (tables.RATINGS, ["book_rating"]),
+    ]
+    return union_all(value_counts(warehouse, table, columns) for table, columns in counted)
+
+
+def compact_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files that hourly deliveries left in past days, without changing any row."""
+    warehouse = Warehouse.for_one_run(spark)
+    deliveries.load_deliveries(warehouse, Dataset(spark, data_dir).rating_feed)
+    return deliveries.compact_closed_days(warehouse)
+
+
 def replace_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change the books table from yearly to ten-year partitions, and measure the new ones."""
     staged = _staged(clean_books(Dataset(spark, data_dir).raw_books))
@@ -154,9 +194,10 @@ def upsert_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the catalogue feed, in several runs, into the partitioned table of current books."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.for_one_run(spark)
     upserts.start_books(warehouse, book_dimension(data.raw_books))
-    for deliveries in split_by_landing(data.book_feed, landing_cuts(data.book_feed, MERGE_RUNS)):
-        upserts.merge_books(warehouse, deliveries)
-    books = warehouse.read(upserts.CURRENT_BOOKS)
+    for changes in split_by_landing(data.book_feed, landing_cuts(data.book_feed, MERGE_RUNS)):
+        upserts.merge_books(warehouse, changes)
+    upserts.CURRENT_BOOKS.compact(warehouse)
+    books = upserts.CURRENT_BOOKS.read(warehouse)
     return books.select("isbn", *schemas.BOOK_ATTRIBUTES, "year_bucket", "feed_id")
 
 
@@ -165,9 +206,9 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.for_one_run(spark)
     upserts.start_ratings(warehouse, data.raw_ratings)
     feed = data.rating_feed
-    for deliveries in split_by_landing(feed, landing_cuts(feed, MERGE_RUNS)):
-        upserts.merge_ratings(warehouse, deliveries)
-    ratings = warehouse.read(upserts.CURRENT_RATINGS)
+    for changes in split_by_landing(feed, landing_cuts(feed, MERGE_RUNS)):
+        upserts.merge_ratings(warehouse, changes)
+    ratings = upserts.CURRENT_RATINGS.read(warehouse)
     return ratings.select("user_id", "isbn", "book_rating", "rated_at", "origin")
 
 
@@ -180,10 +221,10 @@ def books_load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def _landed(data: Dataset, *sources: str) -> Staging:
     """A staging run whose raw folder holds the given sources as CSV."""
     folder = new_run_folder(data.spark, "load")
-    raw_folder, staging_folder = posixpath.join(folder, "raw"), posixpath.join(folder, "staging")
-    land(data.spark, {source: data.raw(source) for source in sources}, raw_folder)
+    settings = Settings.for_folders(*(posixpath.join(folder, name) for name in ("raw", "staging")))
+    land(data.spark, {source: data.raw(source) for source in sources}, settings)
     spellings = data.country_spellings if "users" in sources else None
-    return Staging(data.spark, raw_folder, staging_folder, spellings)
+    return Staging(data.spark, settings, spellings)
 
 
 def _staged_from_csv(data: Dataset, source: str) -> DataFrame:

@@ -81,5 +81,15 @@ def partition_summary(warehouse: Warehouse, table: Table) -> DataFrame:
     )
 
 
+def value_counts(warehouse: Warehouse, table: Table, columns: list[str]) -> DataFrame:
+    """How many of the table's rows hold each value of the columns, as text. Null is a value."""
+    texts = warehouse.read(table).select(*(F.col(name).cast("string") for name in columns))
+    return (
+        texts.unpivot([], columns, "column_name", "value")
+        .groupBy(F.lit(table.name).alias("table_name"), "column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def _distinct_or_zero(column: str | None) -> Column:
     return distinct_values(column) if column else F.lit(0).cast("long")

@@ -4,10 +4,10 @@ Each input is parsed once: its profile is gathered on the way into the write.
 """
 
 import logging
-import posixpath
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from shelfwash import schemas
 from shelfwash.cleaning.books import clean_books, has_shift_mark
 from shelfwash.cleaning.users import clean_users
+from shelfwash.functions.places import display_name
 from shelfwash.operators.columns import stamp_ingested_at, union_all
 from shelfwash.operators.profile import Profiler, TableProfile, null_cells, preview
+from shelfwash.plans.settings import RAW_FILES, Cleaning, Settings, Source
 from shelfwash.session import run_side_by_side
 from shelfwash.sources.countries import default_country_spellings
 from shelfwash.sources.csv_files import read_csv, write_csv
@@ -24,55 +26,56 @@ from shelfwash.sources.parquet_files import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
-# Each source's place in the raw folder: one file, or a folder of files, of this name.
-RAW_FILES = {"books": "Books.csv", "users": "Users.csv", "ratings": "Ratings.csv"}
 
+def land(spark: SparkSession, tables: Mapping[str, DataFrame], settings: Settings) -> None:
+    """Write tables, keyed by source name, as the CSV files that the settings describe."""
 
-def land(spark: SparkSession, tables: Mapping[str, DataFrame], raw_folder: str) -> None:
-    """Write tables, keyed by source name, to where `Staging` expects their CSV files."""
-
-    def land_one(source: str) -> None:
-        write_csv(tables[source], posixpath.join(raw_folder, RAW_FILES[source]))
+    def land_one(name: str) -> None:
+        write_csv(tables[name], settings.sources[name].path, settings.sources[name].dialect)
 
     run_side_by_side(spark, land_one, tables)
 
 
 def stage_books(
-    spark: SparkSession, source: str, target: str, run_time: datetime | None = None
+    spark: SparkSession, source: Source, cleaning: Cleaning, run_time: datetime | None = None
 ) -> TableProfile:
-    """Clean the catalogue into the target folder, and return the profile of the raw rows."""
-    raw = read_csv(spark, source, schemas.RAW_BOOKS)
+    """Clean the catalogue into its staging folder, and return the profile of the raw rows."""
+    raw = read_csv(spark, source.path, schemas.RAW_BOOKS, source.dialect)
     preview(raw, "raw books")
     profiler = Profiler("books", raw, marked_titles=F.count_if(has_shift_mark()))
-    write_parquet(stamp_ingested_at(clean_books(profiler.rows), run_time), target)
+    cleaned = clean_books(
+        profiler.rows, rules=cleaning.title_rules, realign_urls=cleaning.realign_urls
+    )
+    write_parquet(stamp_ingested_at(cleaned, run_time), source.staging)
     # Cleaning leaves the key alone, so one staged column can stand in for a second CSV pass.
-    distinct_isbns = read_parquet(spark, target).select("isbn").distinct().count()
+    distinct_isbns = read_parquet(spark, source.staging).select("isbn").distinct().count()
     return profiler.report(distinct_isbns=distinct_isbns)
 
 
 def stage_users(
     spark: SparkSession,
-    source: str,
-    target: str,
+    source: Source,
+    cleaning: Cleaning,
     spellings: DataFrame,
     run_time: datetime | None = None,
 ) -> TableProfile:
-    """Clean the readers into the target folder, and return the profile of the cleaned rows."""
-    raw = read_csv(spark, source, schemas.RAW_USERS)
-    profiler = Profiler("users", stamp_ingested_at(clean_users(raw, spellings), run_time))
-    write_parquet(profiler.rows, target)
-    preview(read_parquet(spark, target), "clean users", count=10)
+    """Clean the readers into their staging folder, and return the profile of the cleaned rows."""
+    raw = read_csv(spark, source.path, schemas.RAW_USERS, source.dialect)
+    shown = partial(display_name, noise=cleaning.noise_words, abbreviations=cleaning.abbreviations)
+    profiler = Profiler("users", stamp_ingested_at(clean_users(raw, spellings, shown), run_time))
+    write_parquet(profiler.rows, source.staging)
+    preview(read_parquet(spark, source.staging), "clean users", count=10)
     return profiler.report()
 
 
 def stage_ratings(
-    spark: SparkSession, source: str, target: str, run_time: datetime | None = None
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> TableProfile:
-    """Type and stamp the ratings into the target folder, and return their profile."""
-    raw = read_csv(spark, source, schemas.RAW_RATINGS)
+    """Type and stamp the ratings into their staging folder, and return their profile."""
+    raw = read_csv(spark, source.path, schemas.RAW_RATINGS, source.dialect)
     preview(raw, "raw ratings")
     profiler = Profiler("ratings", raw)
-    write_parquet(stamp_ingested_at(profiler.rows, run_time), target)
+    write_parquet(stamp_ingested_at(profiler.rows, run_time), source.staging)
     return profiler.report()
 
 
@@ -105,26 +108,25 @@ def for_each_source(spark: SparkSession, job: Callable[[str], TableProfile]) ->
 
 @dataclass(frozen=True)
 class Staging:
-    """One run from a raw folder to a staging folder. All its rows are stamped `run_time`.
+    """One run from CSV sources to staging folders. All its rows are stamped `run_time`.
 
     Without `spellings`, countries are matched against the built-in vocabulary.
     """
 
     spark: SparkSession
-    raw_folder: str
-    staging_folder: str
+    settings: Settings
     spellings: DataFrame | None = None
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def stage(self, source: str) -> TableProfile:
         """Stage `books`, `users` or `ratings`."""
-        paths = posixpath.join(self.raw_folder, RAW_FILES[source]), self._target(source)
+        files, cleaning = self.settings.sources[source], self.settings.cleaning
         if source == "books":
-            return stage_books(self.spark, *paths, self.run_time)
+            return stage_books(self.spark, files, cleaning, self.run_time)
         if source == "users":
             spellings = self.spellings or default_country_spellings(self.spark)
-            return stage_users(self.spark, *paths, spellings, self.run_time)
-        return stage_ratings(self.spark, *paths, self.run_time)
+            return stage_users(self.spark, files, cleaning, spellings, self.run_time)
+        return stage_ratings(self.spark, files, self.run_time)
 
     def stage_all(self) -> list[Outcome]:
         """Stage all three sources, each whatever happens to the others."""
@@ -132,7 +134,7 @@ class Staging:
 
     def read(self, source: str) -> DataFrame:
         """The staged rows of a source."""
-        return read_parquet(self.spark, self._target(source))
+        return read_parquet(self.spark, self.settings.sources[source].staging)
 
     def summary(self, outcomes: list[Outcome]) -> DataFrame:
         """One row per source that sets the rows read beside what its staging folder now holds."""
@@ -147,6 +149,3 @@ class Staging:
         return rows.select(
             F.lit(outcome.source), F.lit(outcome.status), *(count.cast("long") for count in counts)
         ).toDF("table_name", "status", "rows_read", "rows_staged", "null_cells")
-
-    def _target(self, source: str) -> str:
-        return posixpath.join(self.staging_folder, source)

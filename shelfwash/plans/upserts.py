@@ -3,9 +3,7 @@
 In each of them the change with the latest sender time wins, and the greater `feed_id` breaks a tie.
 """
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.cleaning.books import clean_books
@@ -14,32 +12,36 @@ from shelfwash.functions.scores import has_reader_and_book, valid_rating
 from shelfwash.operators.picks import latest_per_key
 from shelfwash.schemas import BOOK_ATTRIBUTES, LONG, TIME
 from shelfwash.warehouse.catalog import Warehouse
-from shelfwash.warehouse.layout import HashShards, Table
-from shelfwash.warehouse.merge import merge
+from shelfwash.warehouse.layout import Table
+from shelfwash.warehouse.merge import KeyedTable
 from shelfwash.warehouse.tables import DECADES
 
-CURRENT_BOOKS = Table("books_current", partition=DECADES, cluster_by="author")
-CURRENT_USERS = Table("users_current")
-CURRENT_RATINGS = Table("ratings_current")
+CHANGE_VERSION = ("changed_at", "feed_id")
 
-BOOK_KEY = ("isbn",)
-USER_KEY = ("user_id",)
-RATING_KEY = ("user_id", "isbn")
 
-CHANGE_VERSION = ("changed_at", "feed_id")
-RATING_VERSION = ("rated_at", "feed_id")
+def _origin() -> dict[str, Column]:
+    in_snapshot = F.col("stored.origin") != "inserted"
+    return {"origin": F.when(in_snapshot, "updated").otherwise("inserted")}
+
+
+CURRENT_BOOKS = KeyedTable(
+    Table("books_current", partition=DECADES, cluster_by="author"), ("isbn",), CHANGE_VERSION
+)
+CURRENT_USERS = KeyedTable(Table("users_current"), ("user_id",), CHANGE_VERSION)
+CURRENT_RATINGS = KeyedTable(
+    Table("ratings_current"), ("user_id", "isbn"), ("rated_at", "feed_id"), _origin
+)
 
 
 def start_books(warehouse: Warehouse, book_dimension: DataFrame) -> None:
     """Load the current books from the snapshot."""
     books = _with_wide_year(book_dimension.select("isbn", *BOOK_ATTRIBUTES))
-    warehouse.replace(CURRENT_BOOKS, _unchanged(books, "changed_at"))
+    CURRENT_BOOKS.start(warehouse, _unchanged(books, "changed_at"))
 
 
 def merge_books(warehouse: Warehouse, book_feed: DataFrame) -> None:
-    """Clean catalogue changes and merge them. A book whose decade changes moves partition."""
-    changes = _with_wide_year(_book_changes(book_feed))
-    merge(warehouse, CURRENT_BOOKS, changes, keys=BOOK_KEY, version=CHANGE_VERSION)
+    """Clean catalogue changes and merge them. Compaction moves a book to its new decade's files."""
+    CURRENT_BOOKS.merge(warehouse, _with_wide_year(_book_changes(book_feed)))
 
 
 def books_load_diff(book_dimension: DataFrame, book_feed: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def books_load_diff(book_dimension: DataFrame, book_feed: DataFrame) -> DataFram
     def as_struct(books: DataFrame, name: str) -> DataFrame:
         return books.select("isbn", F.struct(*BOOK_ATTRIBUTES).alias(name))
 
-    winners = latest_per_key(_book_changes(book_feed), BOOK_KEY, CHANGE_VERSION)
+    winners = latest_per_key(_book_changes(book_feed), CURRENT_BOOKS.keys, CHANGE_VERSION)
     old, new = F.col("old"), F.col("new")
     differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in BOOK_ATTRIBUTES)
     return (
@@ -70,45 +72,28 @@ def books_load_diff(book_dimension: DataFrame, book_feed: DataFrame) -> DataFram
 
 def start_users(warehouse: Warehouse, user_dimension: DataFrame) -> None:
     """Load the current readers from the snapshot."""
-    shards = HashShards.sized_for(USER_KEY, user_dimension.count())
-    users = _unchanged(user_dimension.select(*USER_COLUMNS), "changed_at")
-    warehouse.replace(replace(CURRENT_USERS, partition=shards), users)
+    CURRENT_USERS.start(warehouse, _unchanged(user_dimension.select(*USER_COLUMNS), "changed_at"))
 
 
 def merge_users(warehouse: Warehouse, user_feed: DataFrame, spellings: DataFrame) -> None:
-    """Clean profile changes and merge them into the shards of the readers concerned."""
+    """Clean profile changes and merge them."""
     changes = clean_users(user_feed.where(F.col("user_id").isNotNull()), spellings)
-    table = _as_sharded(warehouse, CURRENT_USERS, USER_KEY)
-    merge(warehouse, table, changes, keys=USER_KEY, version=CHANGE_VERSION)
+    CURRENT_USERS.merge(warehouse, changes)
 
 
 def start_ratings(warehouse: Warehouse, raw_ratings: DataFrame) -> None:
     """Load the current ratings from the snapshot: the greatest valid one per reader and book."""
-    shards = HashShards.sized_for(RATING_KEY, raw_ratings.count())
     ratings = (
         _usable_ratings(raw_ratings)
-        .groupBy(*RATING_KEY)
+        .groupBy(*CURRENT_RATINGS.keys)
         .agg(F.max("book_rating").alias("book_rating"), F.lit("kept").alias("origin"))
     )
-    warehouse.replace(replace(CURRENT_RATINGS, partition=shards), _unchanged(ratings, "rated_at"))
+    CURRENT_RATINGS.start(warehouse, _unchanged(ratings, "rated_at"))
 
 
 def merge_ratings(warehouse: Warehouse, rating_feed: DataFrame) -> None:
     """Merge new and revised ratings. `origin` tells them apart relative to the snapshot."""
-    in_snapshot = F.col("stored.origin") != "inserted"
-    merge(
-        warehouse,
-        _as_sharded(warehouse, CURRENT_RATINGS, RATING_KEY),
-        _usable_ratings(rating_feed),
-        keys=RATING_KEY,
-        version=RATING_VERSION,
-        derive={"origin": F.when(in_snapshot, "updated").otherwise("inserted")},
-    )
-
-
-def _as_sharded(warehouse: Warehouse, table: Table, key: tuple[str, ...]) -> Table:
-    """The table with the shards that it was given when it was started."""
-    return replace(table, partition=HashShards.named(key, warehouse.partition_column(table)))
+    CURRENT_RATINGS.merge(warehouse, _usable_ratings(rating_feed))
 
 
 def _unchanged(rows: DataFrame, sender_time: str) -> DataFrame:

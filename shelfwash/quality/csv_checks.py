@@ -13,6 +13,7 @@ from shelfwash.operators.profile import reconcile, report_rows
 from shelfwash.schemas import RAW_SCHEMAS, as_text
 from shelfwash.sources.csv_files import parse_record
 from shelfwash.sources.parquet_files import read_parquet, write_parquet
+from shelfwash.workspace import materialize
 
 # The typed columns, and the reason given when a field does not fit one.
 NUMBER_FAULTS = {"user_id": "bad_user_id", "book_rating": "bad_rating"}
@@ -58,10 +59,13 @@ def quarantine_records(records: DataFrame, source: str, staging: str, quarantine
     """Stage a source's sound records as typed rows, quarantine the others, and read those back."""
     spark, schema = records.sparkSession, RAW_SCHEMAS[source]
     staged, quarantined = (posixpath.join(root, source) for root in (staging, quarantine))
-    checked, is_sound = check_records(records, schema), F.col("reason").isNull()
-
+    is_sound = F.col("reason").isNull()
     typed = (F.col(column.name).try_cast(column.dataType) for column in schema)
-    write_parquet(checked.where(is_sound).select(*typed), staged)
+    damaged_text = F.when(~is_sound, F.col("csv_text")).alias("csv_text")
+    findings = "record_id", "reason", "field_count", damaged_text
+    checked = materialize(check_records(records, schema).select(*typed, *findings))
+
+    write_parquet(checked.where(is_sound).select(*schema.names), staged)
     rejected = checked.where(~is_sound).select(
         F.lit(source).alias("source"), "record_id", "reason", "field_count", "csv_text"
     )

@@ -69,11 +69,18 @@ def check_ratings(ratings: DataFrame, raw_books: DataFrame, raw_users: DataFrame
     return joined.select(*ratings.columns, reason.alias("reason"))
 
 
-def quarantine_ratings(checked: DataFrame, warehouse: Warehouse, quarantine: str) -> DataFrame:
+def quarantine_ratings(
+    ratings: DataFrame,
+    raw_books: DataFrame,
+    raw_users: DataFrame,
+    warehouse: Warehouse,
+    quarantine: str,
+) -> DataFrame:
     """Load the sound ratings into `ACCEPTED_RATINGS`, quarantine the rest, and read those back."""
-    checked, is_sound = materialize(checked), F.col("reason").isNull()
+    checked = materialize(check_ratings(ratings, raw_books, raw_users))
+    is_sound = F.col("reason").isNull()
     accepted = warehouse.replace(ACCEPTED_RATINGS, checked.where(is_sound).drop("reason"))
     write_parquet(checked.where(~is_sound), quarantine)
     rejected = read_parquet(checked.sparkSession, quarantine)
-    reconcile("ratings", checked, accepted, rejected)
+    reconcile("ratings", ratings, accepted, rejected)
     return rejected

@@ -14,8 +14,10 @@ from shelfwash.operators.columns import empty_text_to_null, stamp_ingested_at, u
 from shelfwash.quality import audits, csv_checks, keys, profiles
 from shelfwash.schemas import RAW_SCHEMAS
 from shelfwash.session import run_side_by_side
+from shelfwash.sources import large_csv
 from shelfwash.sources.csv_files import read_csv, write_csv_records
 from shelfwash.sources.dataset import Dataset
+from shelfwash.sources.folders import folder_bytes, list_folder
 from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.workspace import new_run_folder
 
@@ -40,6 +42,15 @@ def csv_scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan_export(Dataset(spark, data_dir), "users")
 
 
+def csv_scan_one_large_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the catalogue export from a single multi-line file, in shares of an eighth or less."""
+    folder, schema = new_run_folder(spark, "books_file"), RAW_SCHEMAS["books"]
+    write_csv_records(Dataset(spark, data_dir).csv_records("books").coalesce(1), folder, schema)
+    [file] = (posixpath.join(folder, name) for name in list_folder(spark, folder))
+    share_bytes = min(max(folder_bytes(spark, file) // 8, 1), large_csv.SHARE_BYTES)
+    return large_csv.read_large_csv(spark, file, schema, share_bytes)
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the sound records of the three exports, and return the quarantined ones."""
     data, folder = Dataset(spark, data_dir), new_run_folder(spark, "csv_checks")
@@ -124,9 +135,8 @@ def orphan_isbn_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound ratings into a table, and return the quarantined ones with their reason."""
     data = Dataset(spark, data_dir)
-    checked = keys.check_ratings(data.raw_ratings, data.raw_books, data.raw_users)
-    quarantine_folder = new_run_folder(spark, "quarantine")
-    return keys.quarantine_ratings(checked, Warehouse.for_one_run(spark), quarantine_folder)
+    targets = Warehouse.for_one_run(spark), new_run_folder(spark, "quarantine")
+    return keys.quarantine_ratings(data.raw_ratings, data.raw_books, data.raw_users, *targets)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,7 @@ USER_FEED = _feed_of(RAW_USERS, "changed_at")
 RATING_FEED = _feed_of(RAW_RATINGS, "rated_at")
 
 COUNTRY_SPELLINGS = schema_of(spelling=TEXT, country=TEXT)
+AUTHOR_CREDITS = schema_of(credit_id=LONG, author=TEXT, title=TEXT, publisher=TEXT)
 CSV_RECORDS = schema_of(record_id=LONG, csv_text=TEXT)
 
 BOOK_ATTRIBUTES = tuple(RAW_BOOKS.names[1:])

@@ -1,88 +1,103 @@
-"""Headered CSV in which quoted fields may hold commas, line feeds and doubled quotes."""
+"""CSV in which quoted fields may hold commas, line feeds and doubled quotes."""
 
-import logging
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfwash.schemas import TEXT
-from shelfwash.session import planned_bytes, shuffle_partitions
-from shelfwash.sources.csv_records import split_into_records
 
-log = logging.getLogger(__name__)
+# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
+_IDS_PER_PARTITION = 1 << 33
 
-# Spark's parser gives up on a record with more fields than `maxColumns`, even when lenient.
-DIALECT = {"quote": '"', "escape": '"', "maxColumns": "1000000"}
+_UNPARSED = "_unparsed_record"
 
-# Splitting takes about seven times the work of a plain read. So it pays only for a file that
-# exceeds both this size and this many tasks' shares of the input.
-LARGEST_UNSPLIT_BYTES = 1024**3
-LARGEST_UNSPLIT_SHARES = 8
 
-# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
-_IDS_PER_PARTITION = 1 << 33
+@dataclass(frozen=True)
+class CsvDialect:
+    """How a source writes CSV.
+
+    With `multi_line`, Spark gives each file to one task. Turn it off for large files whose fields
+    hold no line feeds, and they are read in parallel.
+    """
+
+    header: bool = True
+    quote: str = '"'
+    escape: str = '"'
+    multi_line: bool = True
+
+    @property
+    def field_options(self) -> dict[str, str]:
+        """Spark's options for the fields of a record."""
+        # The parser gives up on a record with more fields than `maxColumns`, even when lenient.
+        return {"quote": self.quote, "escape": self.escape, "maxColumns": "1000000"}
+
+
+STANDARD = CsvDialect()
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = True
+    spark: SparkSession, path: str, schema: StructType, dialect: CsvDialect = STANDARD
 ) -> DataFrame:
     """Read by position. Bad or missing values are null, and extra fields are dropped.
 
-    When records may span lines, Spark gives each file to one task. If one file would hold up the
-    job that way, its records are found in parallel first, at the cost of a shuffle. Inputs of many
-    files need none, and neither does `multi_line=False`, which suits data without line feeds.
+    A record of nothing but white space gives no row, unless it is the value of the only column.
     """
-    reader = spark.read.options(**DIALECT)
-    file_by_file = reader.csv(path, schema, header=True, multiLine=multi_line, mode="PERMISSIVE")
-    if not multi_line or not _has_outsized_file(spark, path, planned_bytes(file_by_file)):
-        return file_by_file
-    records = split_into_records(spark, path)
-    if records is None:
-        log.warning("%s has broken quoting, so each of its files is read by a single task", path)
-        return file_by_file
-    return records.select(parse_record(F.col("csv_text"), schema))
+    rows = spark.read.options(**dialect.field_options).csv(
+        path,
+        StructType([*schema, StructField(_UNPARSED, TEXT)]),
+        header=dialect.header,
+        multiLine=dialect.multi_line,
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord=_UNPARSED,
+    )
+    # Spark refuses to read the unparsed record alone, so the test names the last field as well.
+    has_content = rows[len(schema) - 1].isNotNull() | F.col(_UNPARSED).rlike(r"\S")
+    return rows.where(F.col(_UNPARSED).isNull() | has_content).drop(_UNPARSED)
 
 
 def parse_record(record: Column, schema: StructType) -> Column:
     """One unparsed record as the schema's columns, read as leniently as `read_csv` does."""
     # As a generator the parser runs once per record, however many filters read its fields.
-    return F.inline(F.array(F.from_csv(record, schema.toDDL(), DIALECT)))
-
+    return F.inline(F.array(F.from_csv(record, schema.toDDL(), STANDARD.field_options)))
 
-def _has_outsized_file(spark: SparkSession, path: str, total_bytes: int) -> bool:
-    fair_share = total_bytes / shuffle_partitions(spark)
-    bound = max(LARGEST_UNSPLIT_BYTES, LARGEST_UNSPLIT_SHARES * fair_share)
-    if total_bytes <= bound:
-        return False
-    files = spark.read.format("binaryFile").load(path)
-    return not files.where(F.col("length") > bound).isEmpty()
 
-
-def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
+def infer_csv_schema(spark: SparkSession, path: str, dialect: CsvDialect = STANDARD) -> StructType:
     """Names from the header, and types from one full pass over the data."""
-    reader = spark.read.options(**DIALECT)
-    return reader.csv(path, header=True, multiLine=True, inferSchema=True).schema
+    reader = spark.read.options(**dialect.field_options, inferSchema=True)
+    return reader.csv(path, header=dialect.header, multiLine=dialect.multi_line).schema
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, *, keep_as_text: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    dialect: CsvDialect = STANDARD,
+    *,
+    keep_as_text: Collection[str] = (),
 ) -> DataFrame:
     """Read by header with inferred types, except for columns such as codes with leading zeros."""
     fields = [
         StructField(field.name, TEXT) if field.name in keep_as_text else field
-        for field in infer_csv_schema(spark, path)
+        for field in infer_csv_schema(spark, path, dialect)
     ]
-    return read_csv(spark, path, StructType(fields))
+    return read_csv(spark, path, StructType(fields), dialect)
 
 
-def write_csv(rows: DataFrame, path: str, *, quote_all: bool = False, trim: bool = False) -> None:
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    dialect: CsvDialect = STANDARD,
+    *,
+    quote_all: bool = False,
+    trim: bool = False,
+) -> None:
     """Replace the folder with the rows. Values stay intact unless `trim` removes their padding."""
-    rows.write.options(**DIALECT).csv(
+    rows.write.options(**dialect.field_options).csv(
         path,
         mode="overwrite",
-        header=True,
+        header=dialect.header,
         quoteAll=quote_all,
         ignoreLeadingWhiteSpace=trim,
         ignoreTrailingWhiteSpace=trim,
@@ -90,13 +105,8 @@ def write_csv(rows: DataFrame, path: str, *, quote_all: bool = False, trim: bool
 
 
 def write_csv_records(records: DataFrame, path: str, schema: StructType) -> None:
-    """Write unparsed `csv_text` records as they are, under a header in every file.
-
-    Blank records are left out, since they describe no row.
-    """
+    """Write unparsed `csv_text` records as they are, under a header in every file."""
     header = ",".join(schema.names) + "\n"
     opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    lines = records.where(F.col("csv_text").rlike(r"\S")).select(
-        F.concat(F.when(opens_file, header).otherwise(""), "csv_text")
-    )
+    lines = records.select(F.concat(F.when(opens_file, header).otherwise(""), "csv_text"))
     lines.write.option("maxRecordsPerFile", 0).mode("overwrite").text(path)

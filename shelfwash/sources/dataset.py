@@ -36,6 +36,11 @@ class Dataset:
         """The country vocabulary."""
         return self._read("country_spellings", schemas.COUNTRY_SPELLINGS)
 
+    @property
+    def author_credits(self) -> DataFrame:
+        """How the lists of shops and libraries name the authors of books."""
+        return self._read("author_credits", schemas.AUTHOR_CREDITS)
+
     @property
     def book_feed(self) -> DataFrame:
         """Catalogue changes, each the whole new state of a book."""

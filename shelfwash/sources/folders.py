@@ -23,3 +23,9 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(path))
     return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, path = hadoop_path(spark, folder)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0

@@ -1,103 +1,63 @@
-"""Parquet output of a stream, filed under the batch that produced it.
+"""Rows that a stream must be able to look up again, however late a later row comes."""
 
-A batch that is run again replaces its own files and can read a log as it stood before. So it does
-the same work on the same state, and nothing is counted twice.
-"""
-
-import posixpath
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfwash.functions.times import utc_date
-from shelfwash.operators.joins import narrow_to
 from shelfwash.schemas import LONG
-from shelfwash.sources.folders import list_folder
-from shelfwash.sources.parquet_files import write_parquet
-from shelfwash.workspace import materialize
+from shelfwash.warehouse.catalog import Warehouse
+from shelfwash.warehouse.compaction import compact_partitions
+from shelfwash.warehouse.layout import Days, Table
 
 BATCH = "batch_id"
-DAY = "event_day"
+BATCHES_PER_COMPACTION = 24
+SPARE_FILES = 16
 
 
 @dataclass(frozen=True)
-class _Log:
-    spark: SparkSession
-    folder: str
-    schema: StructType
-
-    def _partitions(self) -> list[str]:
-        return [name.partition("=")[2] for name in list_folder(self.spark, self.folder)]
-
-    def _scan(self, column: str, values: Iterable) -> DataFrame:
-        """The rows of some top-level partitions, with their batch. No others are even listed."""
-        paths = [posixpath.join(self.folder, f"{column}={value}") for value in values]
-        stored = StructType([*self.schema, StructField(BATCH, LONG)])
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stored)
-            return self.spark.range(0).select(*nulls)
-        return self.spark.read.schema(stored).option("basePath", self.folder).parquet(*paths)
-
-
-class BatchLog(_Log):
-    """A folder with one partition per batch."""
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Make the rows the batch's whole contribution."""
-        target = posixpath.join(self.folder, f"{BATCH}={batch_id}")
-        write_parquet(rows.select(*self.schema.names), target)
-
-    def batch_ids(self) -> list[int]:
-        """The batches that have written, in order."""
-        return sorted(map(int, self._partitions()))
-
-    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The rows of the batches from `first` to `last`, by default of all."""
-        wanted = (n for n in self.batch_ids() if first <= n and (last is None or n <= last))
-        return self._scan(BATCH, wanted).select(*self.schema.names)
+class DailyLog:
+    """A table that batches append to, partitioned by the UTC day of a non-null `time` column.
 
-
-@dataclass(frozen=True)
-class DailyLog(_Log):
-    """A folder partitioned by the UTC day of a non-null `time` column, and then by batch.
-
-    When no row is too late to count, no watermark applies, and Spark's own stateful operators would
-    keep everything ever seen on the executors. Here it rests in shared storage, and a batch opens
-    only the days that it concerns.
+    Rows are stamped with their batch. A batch that is run again must bring the same ones, and no
+    batch may bring a row twice. Then `distinct` on what is read undoes any repeat, and a batch can
+    read the log as it stood before.
     """
 
+    warehouse: Warehouse
+    name: str
+    schema: StructType
     time: str
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the batch's rows. A batch that is run again must bring the same ones."""
-        place = {DAY: utc_date(F.col(self.time)), BATCH: F.lit(batch_id)}
-        placed = rows.select(*self.schema.names).withColumns(place).hint("rebalance", DAY)
-        writer = placed.write.option("partitionOverwriteMode", "dynamic").partitionBy(*place)
-        writer.parquet(self.folder, mode="overwrite")
-
-    def write_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add those of the rows that no earlier batch added, each once, and return them."""
-        rows = rows.select(*self.schema.names)
-        new = materialize(rows.subtract(self.read_like(rows, rows.columns, last=batch_id - 1)))
-        self.write(new, batch_id)
-        return new
-
-    def days(self) -> list[date]:
-        """The days that have rows."""
-        return list(map(date.fromisoformat, self._partitions()))
-
-    def read(self, days: Iterable[date] | None = None, last: int | None = None) -> DataFrame:
-        """The rows of the given days up to batch `last`, by default all rows."""
-        rows = self._scan(DAY, self.days() if days is None else set(self.days()) & set(days))
-        if last is not None:
-            rows = rows.where(F.col(BATCH) <= last)
-        return rows.select(*self.schema.names)
-
-    def read_like(self, rows: DataFrame, keys: Sequence[str], last: int) -> DataFrame:
-        """The log up to batch `last`, narrowed to the rows' keys, which must include the time."""
-        days = rows.agg(F.collect_set(utc_date(F.col(self.time)))).first()[0]
-        return narrow_to(self.read(days, last), rows, keys)
+    @property
+    def table(self) -> Table:
+        """The stored table."""
+        columns = StructType([*self.schema, StructField(BATCH, LONG)])
+        return Table(self.name, columns, Days(self.time, "log_day"))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. Every so often, merge the small files of the days that have many."""
+        self.warehouse.append(self.table, rows.withColumn(BATCH, F.lit(batch_id)))
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact_partitions(self.warehouse, self.table, F.lit(True), spare_files=SPARE_FILES)
+
+    def read(self, days: Collection[date] | None = None, last: int | None = None) -> DataFrame:
+        """The rows of the given days up to batch `last`, by default all, with their batch."""
+        table, columns = self.table, self.table.columns
+        if not self.warehouse.has(table):
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in columns)
+            return self.warehouse.spark.range(0).select(*nulls)
+        if days is None:
+            rows = self.warehouse.read(table)
+        else:
+            rows = self.warehouse.read_partitions(table, days)
+        return (rows if last is None else rows.where(F.col(BATCH) <= last)).select(*columns.names)
+
+
+def days_of(rows: DataFrame, time: Column) -> list[date]:
+    """The UTC days on which the rows' times fall."""
+    return rows.agg(F.collect_set(utc_date(time))).first()[0]

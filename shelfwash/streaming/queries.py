@@ -35,7 +35,7 @@ def stream_dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, target = Dataset(spark, data_dir).rating_feed, new_run_folder(spark, "first_copies")
     undated = new_run_folder(spark, "undated_ratings")
     replay(partial(staging.dedupe_ratings, target=target, undated_target=undated), feed)
-    return staging.distinct_ratings(spark, target).read()
+    return staging.read_distinct_ratings(spark, target)
 
 
 def stream_upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = data.country_spellings
     upserts.start_users(warehouse, user_dimension(data.raw_users, spellings))
     replay(partial(staging.upsert_users, warehouse=warehouse, spellings=spellings), data.user_feed)
-    return warehouse.read(upserts.CURRENT_USERS).select(*USER_COLUMNS, "feed_id")
+    return upserts.CURRENT_USERS.read(warehouse).select(*USER_COLUMNS, "feed_id")
 
 
 def stream_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +74,15 @@ def stream_trending_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each reader's streamed ratings into visits, split by over half an hour of silence."""
-    target = new_run_folder(spark, "sessions")
-    replay(partial(visits.track_sessions, target=target), Dataset(spark, data_dir).rating_feed)
-    return visits.read_sessions(spark, target)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.for_one_run(spark)
+    replay(partial(visits.track_sessions, warehouse=warehouse), data.rating_feed)
+    return visits.read_sessions(warehouse)
 
 
 def stream_ratings_awaiting_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold ratings of unlisted books until the book is delivered, for three days at most."""
     data = Dataset(spark, data_dir)
-    room = WaitingRoom(data.raw_books, new_run_folder(spark, "waiting_room"))
+    room = WaitingRoom(data.raw_books, Warehouse.for_one_run(spark))
     replay(room.start, data.rating_feed, data.book_feed)
     room.settle()
     return room.verdicts()

@@ -28,7 +28,8 @@ class StreamRunner:
 
     def append(self, name: str, rows: DataFrame, target: str, *partition_by: str) -> StreamingQuery:
         """Append to a Parquet folder, whose commit log shows Spark readers each row just once."""
-        writer = rows.writeStream.format("parquet").option("path", target)
+        writer = rows.hint("rebalance", *partition_by).writeStream.option("path", target)
+        writer = writer.format("parquet")
         return self._start(name, writer.partitionBy(*partition_by))
 
     def for_each_batch(
@@ -36,9 +37,11 @@ class StreamRunner:
     ) -> StreamingQuery:
         """Pass each batch and its id to `handle`, which must be safe to repeat for the same id.
 
+        Of an aggregation, a batch holds the groups that it changed, and `handle` must read it all.
         What `handle` materializes is removed after each batch, so a long run leaves no clutter.
         """
-        return self._start(name, rows.writeStream.foreachBatch(scratch_scope()(handle)))
+        writer = rows.writeStream.outputMode("update")
+        return self._start(name, writer.foreachBatch(scratch_scope()(handle)))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -1,5 +1,7 @@
 """Streams that pass deliveries on: staged, cleaned, deduplicated or merged."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from shelfwash.functions.times import utc_date
 from shelfwash.operators.columns import stamp_ingested_at
 from shelfwash.plans.upserts import merge_users
 from shelfwash.schemas import INT, LONG, TEXT, TIME, schema_of
-from shelfwash.streaming.logs import DailyLog
+from shelfwash.sources.parquet_files import write_parquet
 from shelfwash.streaming.runner import StreamRunner
 from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.warehouse.tables import DECADES
@@ -23,9 +25,20 @@ def dated_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rated_at").isNotNull()).select(*RATING_IDENTITY.names)
 
 
-def distinct_ratings(spark: SparkSession, folder: str) -> DailyLog:
-    """The log in which `dated_ratings` are kept once each."""
-    return DailyLog(spark, folder, RATING_IDENTITY, "rated_at")
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Of a stream, each distinct row in the first batch that has it, however late that is.
+
+    The rows seen so far rest in Spark's state store, so a batch moves only its own. Unlike
+    `dropDuplicates`, an aggregation merges the copies of a row before they are shuffled.
+    """
+    batch_time = F.current_timestamp()
+    seen = rows.withColumn("_seen", batch_time).groupBy(*rows.columns)
+    return seen.agg((F.min("_seen") == F.max("_seen")).alias("_new")).where("_new").drop("_new")
+
+
+def read_distinct_ratings(spark: SparkSession, target: str) -> DataFrame:
+    """The ratings that `dedupe_ratings` has passed on."""
+    return spark.read.schema(RATING_IDENTITY).parquet(target).select(*RATING_IDENTITY.names)
 
 
 def ratings_for_staging(ratings: DataFrame) -> DataFrame:
@@ -52,11 +65,17 @@ def stage_books(runner: StreamRunner, books: DataFrame, *, target: str) -> list[
 def dedupe_ratings(
     runner: StreamRunner, ratings: DataFrame, *, target: str, undated_target: str
 ) -> list[StreamingQuery]:
-    """Append each rating once. Undated rows cannot be told from their copies and are set aside."""
+    """Pass each rating on once, in a subfolder for its batch, which a repeated batch replaces.
+
+    Undated rows cannot be told from their copies and are set aside.
+    """
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        write_parquet(batch, posixpath.join(target, f"batch_id={batch_id}"))
+
     undated = ratings.where(F.col("rated_at").isNull())
-    passed_on = distinct_ratings(runner.spark, target)
     return [
-        runner.for_each_batch("first_copies", dated_ratings(ratings), passed_on.write_new),
+        runner.for_each_batch("first_copies", first_sightings(dated_ratings(ratings)), pass_on),
         runner.append("undated_ratings", undated, undated_target),
     ]
 

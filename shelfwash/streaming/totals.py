@@ -12,14 +12,14 @@ from shelfwash.functions.scores import VALID_RATINGS, score
 from shelfwash.functions.times import plus_elapsed
 from shelfwash.operators.columns import named
 from shelfwash.operators.joins import narrow_to
-from shelfwash.operators.picks import top_per_group
+from shelfwash.operators.picks import latest_per_key, top_per_group
 from shelfwash.operators.profile import null_count
-from shelfwash.streaming.logs import DailyLog
+from shelfwash.schemas import LONG, TEXT, TIME, schema_of
+from shelfwash.streaming.logs import DailyLog, days_of
 from shelfwash.streaming.runner import StreamRunner
-from shelfwash.streaming.staging import dated_ratings, distinct_ratings
+from shelfwash.streaming.staging import dated_ratings, first_sightings
 from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.warehouse.layout import Days, Table
-from shelfwash.warehouse.merge import merge
 from shelfwash.workspace import materialize
 
 LATE_AFTER = timedelta(hours=24)
@@ -30,10 +30,15 @@ NULL_COUNTS = {
     "null_times": "rated_at",
 }
 
+WINDOW_STEP = timedelta(hours=6)
+STEPS_PER_WINDOW = 4
+
 DELIVERY_PROFILES = Table("delivery_profiles", partition=Days("landed_at", "landed_day"))
 DAILY_TOTALS = Table("daily_country_ratings", partition=Days("day_start", "rating_day"))
 TRENDING_BOOKS = Table("trending_books", partition=Days("window_start", "window_day"))
 
+_GAINS = schema_of(window_start=TIME, isbn=TEXT, readers=LONG)
+
 
 def profile_deliveries(
     runner: StreamRunner, ratings: DataFrame, *, warehouse: Warehouse
@@ -70,10 +75,9 @@ def total_daily_ratings(
     sums = ("ratings", "scores", "score_total")
     combined = _added_to_stored(sums)
     combined["mean_score"] = F.try_divide(combined["score_total"], combined["scores"])
-    seen = distinct_ratings(runner.spark, runner.path("counted_ratings"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        new_ratings = seen.write_new(batch, batch_id)
+        new_ratings = materialize(batch)
         day_start = F.window("rated_at", "1 day")["start"].alias("day_start")
         per_reader = new_ratings.groupBy("user_id", day_start).agg(
             F.count("*").alias("ratings"),
@@ -89,7 +93,7 @@ def total_daily_ratings(
         )
         _accumulate(warehouse, DAILY_TOTALS, increments, batch_id, combined)
 
-    return [runner.for_each_batch("daily_totals", dated_ratings(ratings), add)]
+    return [runner.for_each_batch("daily_totals", first_sightings(dated_ratings(ratings)), add)]
 
 
 def rank_trending_books(
@@ -97,32 +101,56 @@ def rank_trending_books(
 ) -> list[StreamingQuery]:
     """Keep `TRENDING_BOOKS`: the most-read books of each 24-hour window, one every six hours.
 
-    Reader counts only grow, so a window's new leaders are among its old ones and the books whose
-    count has just changed. No other book needs to be looked at.
+    A batch logs how many readers each book has gained, and adds up the gains of just those books.
+    Counts only grow, so a window's new leaders are among these and its old ones.
     """
     book_in_window = ["window_start", "isbn"]
-    window_start = F.window("rated_at", "24 hours", "6 hours")["start"].alias("window_start")
-    readings = ratings.dropna(subset=["user_id", "isbn", "rated_at"]).select(
-        window_start, "isbn", "user_id"
-    )
-    seen = DailyLog(runner.spark, runner.path("readings"), readings.schema, "window_start")
+    gains = DailyLog(warehouse, "reader_gains", _GAINS, "window_start")
 
     def leaders(books: DataFrame) -> DataFrame:
         return top_per_group(books, ["window_start"], [F.desc("readers"), "isbn"], count)
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
-        touched = seen.read_like(seen.write_new(batch, batch_id), book_in_window, last=batch_id)
-        recounted = touched.groupBy(*book_in_window).agg(F.count("*").alias("readers"))
-        risen = materialize(TRENDING_BOOKS.shape(leaders(recounted)))
+        gained = materialize(batch.groupBy(*book_in_window).agg(F.count("*").alias("readers")))
+        gains.append(gained, batch_id)
+        days = days_of(gained, F.col("window_start"))
+        touched = narrow_to(gains.read(days, batch_id), gained, book_in_window).distinct()
+        recounted = touched.groupBy(*book_in_window).agg(F.sum("readers").alias("readers"))
+        risen = TRENDING_BOOKS.shape(leaders(recounted))
         if not warehouse.has(TRENDING_BOOKS):
             warehouse.replace(TRENDING_BOOKS, risen)
             return
-        days = [row.window_day for row in risen.select("window_day").distinct().collect()]
+        warehouse.recover(TRENDING_BOOKS)
         contenders = warehouse.read_partitions(TRENDING_BOOKS, days).unionByName(risen)
         current = contenders.groupBy(*book_in_window).agg(F.max("readers").alias("readers"))
         warehouse.replace_partitions(TRENDING_BOOKS, leaders(current))
 
-    return [runner.for_each_batch("trending_books", readings, rerank)]
+    return [runner.for_each_batch("trending_books", _new_readers(ratings), rerank)]
+
+
+def _new_readers(ratings: DataFrame) -> DataFrame:
+    """A row of `window_start` and `isbn` whenever a reader first counts for a book in a window.
+
+    The state is one entry per reader and book: the steps of time in which they met, by batch.
+    """
+    step_seconds = int(WINDOW_STEP.total_seconds())
+    step = F.floor(F.unix_seconds("rated_at") / step_seconds).alias("step")
+    met = (
+        ratings.dropna(subset=["user_id", "isbn", "rated_at"])
+        .withColumn("meeting", F.struct(F.current_timestamp().alias("batch_time"), step))
+        .groupBy("user_id", "isbn")
+        .agg(F.collect_set("meeting").alias("meetings"))
+        .withColumn("now", F.array_max("meetings")["batch_time"])
+    )
+
+    def windows(meetings: Column) -> Column:
+        firsts = F.transform(meetings["step"], lambda to: F.sequence(to - STEPS_PER_WINDOW + 1, to))
+        return F.flatten(firsts)
+
+    earlier = F.filter("meetings", lambda meeting: meeting["batch_time"] < F.col("now"))
+    new = F.explode(F.array_except(windows(F.col("meetings")), windows(earlier)))
+    start = F.timestamp_seconds(F.col("first_step") * step_seconds).alias("window_start")
+    return met.withColumn("first_step", new).select(start, "isbn")
 
 
 def _added_to_stored(columns: Iterable[str]) -> dict[str, Column]:
@@ -142,4 +170,17 @@ def _accumulate(
     """
     keys = [name for name in increments.columns if name not in combined]
     stamped = increments.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    merge(warehouse, table, stamped, keys=keys, version=["batch_id"], derive=combined)
+    if not warehouse.has(table):
+        warehouse.replace(table, stamped)
+        return
+    warehouse.recover(table)
+    stamped = materialize(table.shape(stamped))
+    stored = warehouse.read_partitions(table, days_of(stamped, F.col(table.partition.column)))
+    added = (
+        stamped.join(stored.select(*keys, F.struct("*").alias("stored")), keys, "left")
+        .where(F.col("stored").isNull() | (F.col("stored.batch_id") < batch_id))
+        .withColumns(combined)
+        .drop("stored")
+    )
+    totals = latest_per_key(stored.unionByName(added), keys, ["batch_id"])
+    warehouse.replace_partitions(table, totals)

@@ -1,43 +1,45 @@
 """Holding ratings of books that the catalogue lacks until the book is delivered."""
 
-import posixpath
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from shelfwash.functions.times import plus_elapsed, seconds_between
 from shelfwash.operators.joins import narrow_to, salted_join
-from shelfwash.operators.picks import first_per_key
+from shelfwash.operators.picks import first_per_key, latest_per_key
 from shelfwash.schemas import LONG, TEXT, TIME, schema_of
-from shelfwash.streaming.logs import BatchLog
+from shelfwash.streaming.logs import BATCH, DailyLog
 from shelfwash.streaming.runner import StreamRunner
+from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.workspace import materialize
 
 PATIENCE = timedelta(hours=72)
 
 _LANDINGS = schema_of(feed_id=LONG, isbn=TEXT, landed_at=TIME)
-_VERDICTS = schema_of(feed_id=LONG, isbn=TEXT, status=TEXT, book_feed_id=LONG, wait_seconds=LONG)
+_VERDICTS = schema_of(
+    feed_id=LONG, isbn=TEXT, status=TEXT, book_feed_id=LONG, wait_seconds=LONG, landed_at=TIME
+)
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 class WaitingRoom:
     """Matches ratings of unlisted books with the first delivery of their book.
 
-    A rating is `known` if the book landed no later than it did, `resolved` if the book followed
-    within `PATIENCE`, and otherwise an `orphan`, which goes to the quarantine. A verdict is given
-    only when the book stream has moved past the last moment that could change it. So either stream
-    may run ahead of the other, as long as books are read in the order in which they landed.
+    A rating is `known` if the book landed no later than it did, and `resolved` if the book followed
+    within `PATIENCE`. It is an `orphan`, and goes to the quarantine, once either feed has moved
+    past that deadline. Deliveries may be read in any order: a book that turns out to have landed
+    earlier than was known revises the verdicts on its ratings.
     """
 
-    def __init__(self, catalogue: DataFrame, folder: str) -> None:
-        def log(name: str, schema: StructType) -> BatchLog:
-            return BatchLog(catalogue.sparkSession, posixpath.join(folder, name), schema)
-
+    def __init__(self, catalogue: DataFrame, warehouse: Warehouse) -> None:
         self._catalogue = catalogue.select("isbn")
-        self._arrivals, self._waiting = log("arrivals", _LANDINGS), log("waiting", _LANDINGS)
-        self._released, self._quarantine = log("released", _VERDICTS), log("quarantine", _VERDICTS)
+        self._clock = DailyLog(warehouse, "latest_landings", schema_of(landed_at=TIME), "landed_at")
+        self._arrivals = DailyLog(warehouse, "book_arrivals", _LANDINGS, "landed_at")
+        self._held = DailyLog(warehouse, "unlisted_ratings", _LANDINGS, "landed_at")
+        self._released = DailyLog(warehouse, "released_ratings", _VERDICTS, "landed_at")
+        self._quarantine = DailyLog(warehouse, "quarantined_ratings", _VERDICTS, "landed_at")
 
     def start(
         self, runner: StreamRunner, ratings: DataFrame, books: DataFrame
@@ -46,43 +48,60 @@ class WaitingRoom:
         landings = ratings.select(*_LANDINGS.names, F.lit(False).alias("is_book")).union(
             books.select(*_LANDINGS.names, F.lit(True))
         )
-        return [runner.for_each_batch("waiting_room", landings.dropna(subset="isbn"), self._admit)]
+        return [runner.for_each_batch("waiting_room", landings, self._admit)]
 
     def settle(self) -> None:
-        """At the end of the feeds, decide the ratings that still wait as if no book will follow.
+        """At the end of the feeds, quarantine the ratings that still wait.
 
-        These verdicts take the place of the next batch, which replaces them if the feeds resume.
+        These verdicts rank before all others, so they are revised if the feeds resume.
         """
-        last = max(self._waiting.batch_ids(), default=-1)
-        self._announce(self._decide(self._waiting.read(last, last), last), last + 1)
+        waiting = self._held.read().drop(BATCH).join(self.verdicts(), "feed_id", "anti")
+        self._quarantine.append(self._decide(materialize(waiting.distinct()), None), -1)
 
     def verdicts(self) -> DataFrame:
-        """Every rating that has been decided, released or quarantined."""
-        return self._released.read().unionByName(self._quarantine.read())
+        """The latest verdict on every rating that has been released or quarantined."""
+        announced = self._released.read().unionByName(self._quarantine.read())
+        return latest_per_key(announced, ["feed_id"], [BATCH]).drop("landed_at", BATCH)
 
     def _admit(self, batch: DataFrame, batch_id: int) -> None:
-        self._arrivals.write(_first_landings(batch.where("is_book")), batch_id)
-        newcomers = self._unlisted(batch.where(~F.col("is_book")).drop("is_book"))
-        waiting = self._waiting.read(batch_id - 1, batch_id - 1).unionByName(newcomers)
-        decided = self._decide(materialize(waiting), batch_id)
-
-        clock = self._arrivals.read(last=batch_id).agg(F.max(F.unix_micros("landed_at"))).first()[0]
-        open_until = F.unix_micros(F.least("book_landed_at", _deadline()))
-        is_final = F.lit(False) if clock is None else open_until < clock
-        self._announce(decided.where(is_final), batch_id)
-        self._waiting.write(decided.where(~is_final), batch_id)
-
-    def _unlisted(self, ratings: DataFrame) -> DataFrame:
-        listed = narrow_to(self._catalogue, ratings, ["isbn"]).distinct()
-        return salted_join(ratings, listed, "isbn", "anti")
-
-    def _decide(self, ratings: DataFrame, batch_id: int) -> DataFrame:
-        arrivals = narrow_to(self._arrivals.read(last=batch_id), ratings, ["isbn"])
+        self._clock.append(batch.agg(F.max("landed_at").alias("landed_at")).dropna(), batch_id)
+        listed = narrow_to(self._catalogue, batch, ["isbn"]).distinct()
+        unlisted = materialize(salted_join(batch.dropna(subset="isbn"), listed, "isbn", "anti"))
+        ratings = unlisted.where("NOT is_book").select(*_LANDINGS.names)
+        books = materialize(self._earlier_than_known(unlisted.where("is_book"), batch_id))
+        self._held.append(ratings, batch_id)
+        self._arrivals.append(books, batch_id)
+
+        before, now = self._expired_until(batch_id - 1), self._expired_until(batch_id)
+        revised = narrow_to(self._held.read(last=batch_id - 1), books, ["isbn"])
+        if before:
+            days = [before.date() + timedelta(n) for n in range((now - before).days + 2)]
+            expired = self._held.read(days, batch_id - 1)
+            revised = revised.union(expired.where(F.col("landed_at").between(before, now)))
+        open_cases = materialize(ratings.unionByName(revised.drop(BATCH)).distinct())
+
+        decided, is_orphan = self._decide(open_cases, batch_id), F.col("status") == "orphan"
+        self._released.append(decided.where(~is_orphan), batch_id)
+        is_overdue = F.col("landed_at") < F.lit(now)
+        self._quarantine.append(decided.where(is_orphan & is_overdue), batch_id)
+
+    def _earlier_than_known(self, books: DataFrame, batch_id: int) -> DataFrame:
+        known = narrow_to(self._arrivals.read(last=batch_id - 1), books, ["isbn"])
+        both = known.unionByName(books.select(*_LANDINGS.names), allowMissingColumns=True)
+        return _first_landings(both).where(F.col(BATCH).isNull())
+
+    def _expired_until(self, batch_id: int) -> datetime | None:
+        """The landing time before which all deadlines had passed after the batch."""
+        latest = self._clock.read(last=batch_id).agg(F.unix_micros(F.max("landed_at"))).first()[0]
+        return None if latest is None else _EPOCH + timedelta(microseconds=latest) - PATIENCE
+
+    def _decide(self, ratings: DataFrame, batch_id: int | None) -> DataFrame:
+        arrivals = narrow_to(self._arrivals.read(last=batch_id), ratings, ["isbn"]).drop(BATCH)
         books = _first_landings(arrivals).withColumnsRenamed(
             {"feed_id": "book_feed_id", "landed_at": "book_landed_at"}
         )
         landed, book_landed = F.col("landed_at"), F.col("book_landed_at")
-        in_time = book_landed <= _deadline()
+        in_time = book_landed <= plus_elapsed(landed, PATIENCE)
         status = F.when(book_landed <= landed, "known").when(in_time, "resolved")
         waited = seconds_between(landed, F.greatest(landed, book_landed))
         verdict = {
@@ -92,15 +111,6 @@ class WaitingRoom:
         }
         return materialize(salted_join(ratings, books, "isbn", "left").withColumns(verdict))
 
-    def _announce(self, decided: DataFrame, batch_id: int) -> None:
-        is_orphan = F.col("status") == "orphan"
-        self._released.write(decided.where(~is_orphan), batch_id)
-        self._quarantine.write(decided.where(is_orphan), batch_id)
-
 
 def _first_landings(books: DataFrame) -> DataFrame:
     return first_per_key(books, ["isbn"], ["landed_at", "feed_id"])
-
-
-def _deadline() -> Column:
-    return plus_elapsed(F.col("landed_at"), PATIENCE)

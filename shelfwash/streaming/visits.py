@@ -1,22 +1,24 @@
 """Readers' visits, kept exact when a late rating extends one or joins two.
 
 Spark's session windows need a watermark, which would drop late rows, and they put all of a reader's
-rows into one task. So this job keeps two logs instead, both partitioned by day: the ratings, and
-the sessions that each batch opened and withdrew.
+rows into one task. So this job keeps two logs instead: the ratings, and the sessions that each
+batch opened and withdrew. A session is filed under every day that it spans. A batch therefore opens
+only the days of its own rows and of the sessions that they touch, and redoes just those sessions.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwash.functions.times import plus_elapsed, utc_date
-from shelfwash.operators.joins import lookup_join
+from shelfwash.functions.times import SECONDS_PER_DAY, plus_elapsed, utc_date
+from shelfwash.operators.joins import narrow_to, salted_join
 from shelfwash.operators.sessions import with_session_start
 from shelfwash.schemas import INT, LONG, TEXT, TIME, schema_of
-from shelfwash.streaming.logs import DailyLog
+from shelfwash.streaming.logs import BATCH, DailyLog
 from shelfwash.streaming.runner import StreamRunner
+from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.workspace import materialize
 
 SESSION_GAP = timedelta(minutes=30)
@@ -28,73 +30,81 @@ _SESSION = {
     "feed_rows": LONG,
     "books": LONG,
 }
-_CHANGES = schema_of(**_SESSION, change=INT)
-_EVENTS = schema_of(user_id=LONG, rated_at=TIME, isbn=TEXT)
-
-
-def rating_sessions(ratings: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The sessions among a batch of ratings that all have a reader and a time."""
-    events = materialize(ratings.groupBy("user_id", "rated_at", "isbn").count())
-    return (
-        with_session_start(events, "user_id", "rated_at", gap, tie_break=["isbn"])
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("rated_at").alias("session_end"),
-            F.sum("count").alias("feed_rows"),
-            F.count_distinct("isbn").alias("books"),
-        )
-    )
+_CHANGES = schema_of(**_SESSION, change=INT, filed_at=TIME)
+_EVENTS = schema_of(user_id=LONG, rated_at=TIME, isbn=TEXT, copies=LONG)
+_READER_DAY = ["user_id", "day"]
 
 
 def track_sessions(
-    runner: StreamRunner, ratings: DataFrame, *, target: str
+    runner: StreamRunner, ratings: DataFrame, *, warehouse: Warehouse, gap: timedelta = SESSION_GAP
 ) -> list[StreamingQuery]:
-    """Keep the session log in `target` current. `read_sessions` gives its present state."""
-    events = DailyLog(runner.spark, runner.path("session_events"), _EVENTS, "rated_at")
-    changes = _change_log(runner.spark, target)
+    """Keep the warehouse's session log current. `read_sessions` gives its present state."""
+    events = DailyLog(warehouse, "session_events", _EVENTS, "rated_at")
+    changes = _change_log(warehouse)
+    time, start, end = F.col("rated_at"), F.col("session_start"), F.col("session_end")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        events.write(batch, batch_id)
-
-        # A session is reopened unless it ends more than a gap before its reader's first new row.
-        reach = materialize(_earliest(batch, plus_elapsed(F.col("rated_at"), -SESSION_GAP)))
-        reopened = materialize(_standing(_rows_since(changes, reach, last=batch_id - 1)))
-
-        starts = reach.union(reopened.select("user_id", "session_start"))
-        redo = materialize(_earliest(starts, F.col("since")))
-        affected = _rows_since(events, redo, last=batch_id)
-        revisions = (
-            rating_sessions(affected)
-            .withColumn("change", F.lit(1))
-            .unionByName(reopened.withColumn("change", F.lit(-1)))
+        new = materialize(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies")))
+        events.append(new, batch_id)
+
+        before, after = plus_elapsed(time, -gap), plus_elapsed(time, gap)
+        reach = materialize(
+            _on_each_day(new, before, after)
+            .groupBy(*_READER_DAY)
+            .agg(F.min(before).alias("since"), F.max(after).alias("until"))
+        )
+        reopened = materialize(_standing(_within(changes, reach, start, end, batch_id - 1)))
+        spans = _on_each_day(reopened, start, end).select(*_READER_DAY, start, end)
+        earlier = _within(events, spans.toDF(*reach.columns), time, time, batch_id - 1)
+
+        redone = _sessions(earlier.distinct().drop(BATCH).unionByName(new), gap)
+        revisions = redone.withColumn("change", F.lit(1)).unionByName(
+            reopened.withColumn("change", F.lit(-1))
         )
-        changes.write(revisions, batch_id)
+        midnight = F.timestamp_seconds(F.unix_date("day").cast("long") * SECONDS_PER_DAY)
+        filed = _on_each_day(revisions, start, end).withColumn("filed_at", midnight)
+        changes.append(filed, batch_id)
 
     usable = ratings.select("user_id", "rated_at", "isbn").dropna(subset=["user_id", "rated_at"])
     return [runner.for_each_batch("sessions", usable, revise)]
 
 
-def read_sessions(spark: SparkSession, target: str) -> DataFrame:
+def read_sessions(warehouse: Warehouse) -> DataFrame:
     """All sessions so far, open ones included."""
-    return _standing(_change_log(spark, target).read())
+    return _standing(_change_log(warehouse).read())
+
+
+def _change_log(warehouse: Warehouse) -> DailyLog:
+    return DailyLog(warehouse, "session_changes", _CHANGES, "filed_at")
 
 
-def _change_log(spark: SparkSession, folder: str) -> DailyLog:
-    return DailyLog(spark, folder, _CHANGES, "session_end")
+def _sessions(events: DataFrame, gap: timedelta) -> DataFrame:
+    merged = events.groupBy("user_id", "rated_at", "isbn").agg(F.sum("copies").alias("copies"))
+    return (
+        with_session_start(materialize(merged), "user_id", "rated_at", gap, tie_break=["isbn"])
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max("rated_at").alias("session_end"),
+            F.sum("copies").alias("feed_rows"),
+            F.count_distinct("isbn").alias("books"),
+        )
+    )
 
 
 def _standing(changes: DataFrame) -> DataFrame:
-    """The sessions that were opened more often than withdrawn."""
-    balances = changes.groupBy(*_SESSION).agg(F.sum("change").alias("balance"))
-    return balances.where(F.col("balance") > 0).drop("balance")
+    """The sessions whose latest change opened them."""
+    latest = F.max(F.struct(BATCH, "change"))["change"].alias("change")
+    return changes.groupBy(*_SESSION).agg(latest).where("change > 0").drop("change")
 
 
-def _earliest(rows: DataFrame, time: Column) -> DataFrame:
-    return rows.groupBy("user_id").agg(F.min(time).alias("since"))
+def _on_each_day(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    days = F.sequence(F.unix_date(utc_date(first)), F.unix_date(utc_date(last)))
+    return rows.withColumn("day", F.explode(days)).withColumn("day", F.date_from_unix_date("day"))
 
 
-def _rows_since(log: DailyLog, readers: DataFrame, last: int) -> DataFrame:
-    """The log's rows of the readers from each one's `since` on. Earlier days are not opened."""
-    first_day = readers.agg(utc_date(F.min("since"))).first()[0] or date.max
-    recent = log.read((day for day in log.days() if day >= first_day), last)
-    return lookup_join(recent, readers, "user_id").where(F.col(log.time) >= F.col("since"))
+def _within(log: DailyLog, spans: DataFrame, start: Column, end: Column, last: int) -> DataFrame:
+    """The log's rows that touch a span, from `since` to `until`, of their reader and day."""
+    logged = log.read(spans.agg(F.collect_set("day")).first()[0], last)
+    nearby = narrow_to(logged.withColumn("day", utc_date(F.col(log.time))), spans, _READER_DAY)
+    touches = (start <= F.col("until")) & (end >= F.col("since"))
+    return salted_join(nearby, spans, _READER_DAY).where(touches).select(*logged.columns)

@@ -1,28 +1,25 @@
 """Loading and reading the tables of one database."""
 
 import posixpath
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwash.sources.folders import absolute_uri, list_folder
-from shelfwash.sources.parquet_files import write_parquet
 from shelfwash.warehouse.layout import RangeBuckets, Table
-from shelfwash.workspace import new_run_folder, unique_name
+from shelfwash.warehouse.standby import Scope, Standby
+from shelfwash.workspace import new_run_folder
 
-# Stored with each table, so that an insert replaces only the partitions that it has rows for.
-_PARTITION_WISE = {"partitionOverwriteMode": "dynamic"}
-_WHOLE_FOLDER = {"partitionOverwriteMode": "static"}
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+Arrangement = Callable[[DataFrame], DataFrame]
 
 
 class Warehouse:
     """A database of Parquet tables, each in the subfolder that bears its name.
 
-    Without a metastore the catalog ends with the application, while the files stay. A later
-    application picks such tables up as external ones, which it can only replace in place.
+    All that matters is in the folders, so a later application carries on where an earlier one
+    stopped, with or without a metastore. A table may have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, database: str, folder: str) -> None:
@@ -47,26 +44,24 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table has been loaded, by this application or an earlier one."""
-        return self._in_catalog(table) or bool(list_folder(self.spark, self.location(table.name)))
-
-    def partition_column(self, table: Table) -> str:
-        """The column by which a partitioned table was stored."""
-        if self._in_catalog(table):
-            return self.read(table).columns[-1]
-        return list_folder(self.spark, self.location(table.name))[0].partition("=")[0]
+        is_stored = self._in_catalog(table) or list_folder(self.spark, self.location(table.name))
+        return bool(is_stored or self._standby(table).scope())
 
     def read(self, table: Table) -> DataFrame:
-        """The table's present rows, with its partition column."""
-        if not self._in_catalog(table):
-            self._attach(table)
-        self.spark.catalog.refreshTable(self._qualified(table.name))
-        return self.spark.table(self._qualified(table.name))
+        """The table's present rows, with its partition column, even after a load broke off."""
+        standby = self._standby(table)
+        if not (scope := standby.scope()):
+            return self._stored(table)
+        newer = standby.read()
+        if scope is Scope.TABLE:
+            return newer
+        replaced = [row[0] for row in newer.select(table.partition.name).distinct().collect()]
+        others = self.spark.read.schema(newer.schema).parquet(self.location(table.name))
+        return newer.unionByName(others.where(~_is_in(table, replaced)))
 
     def read_partitions(self, table: Table, values: Collection) -> DataFrame:
         """The rows of the named partitions. `None` names the null partition."""
-        partition = F.col(table.partition.name)
-        wanted = partition.isin([value for value in values if value is not None])
-        return self.read(table).where(wanted | partition.isNull() if None in values else wanted)
+        return self.read(table).where(_is_in(table, values))
 
     def read_range(self, table: Table, low: int, high: int) -> DataFrame:
         """The rows whose bucketed column lies from `low` to `high`, opening no other partitions.
@@ -80,86 +75,95 @@ class Warehouse:
         overlapping = self.read(table).where(F.col(buckets.name).between(first, last))
         return overlapping.where(F.col(buckets.column).between(low, high)).drop(buckets.name)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content, in its present layout, and read them back.
+    def replace(
+        self, table: Table, rows: DataFrame, arrange: Arrangement | None = None
+    ) -> DataFrame:
+        """Make the rows the table's whole content, and read them back.
 
-        An existing table is dropped only once its successor is complete, so a failed load leaves
-        it as it was, and a finished one leaves nothing of it.
+        Wherever this breaks off, `read` gives either all of the old rows or all of the new ones.
+        `arrange` may deal the shaped rows out to files in another way than the table's own.
         """
-        writer = table.arrange(rows).write.format("parquet")
-        if table.partition:
-            writer = writer.partitionBy(table.partition.name).options(**_PARTITION_WISE)
-        if not self.has(table):
-            writer.saveAsTable(self._qualified(table.name))
-        elif self._is_managed(table):
-            self._swap_in(table, writer)
+        standby, arrange = self._standby(table), arrange or table.arrange
+        if standby.has_table():
+            self._by_way_of_standby(table, rows, Scope.TABLE, arrange)
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table.name)}")
-            writer.save(self.location(table.name), mode="overwrite", **_WHOLE_FOLDER)
-        return self.read(table)
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in. They change only when the job commits."""
-        columns = self.read(table).columns
-        arranged = table.arrange(rows).select(*columns)
-        arranged.write.insertInto(self._qualified(table.name), overwrite=True)
-
-    def drop_partitions(self, table: Table, values: Collection) -> None:
-        """Drop the named partitions. `None` names the null partition."""
-        for value in values:
-            if not self._is_managed(table):
-                self._empty_partition(table, value)
-            literal = "NULL" if value is None else f"'{value}'"
-            self.spark.sql(
-                f"ALTER TABLE {self._qualified(table.name)} "
-                f"DROP IF EXISTS PARTITION (`{table.partition.name}` = {literal})"
-            )
-
-    def _empty_partition(self, table: Table, value: object) -> None:
-        """An external table's files survive a drop, and the next application would find them."""
-        subfolder = f"{table.partition.name}={_NULL_PARTITION if value is None else value}"
-        no_rows = self.read(table).drop(table.partition.name).limit(0)
-        write_parquet(no_rows, posixpath.join(self.location(table.name), subfolder))
-
-    def _swap_in(self, table: Table, writer: DataFrameWriter) -> None:
-        incoming, retired = unique_name(f"{table.name}_new"), unique_name(f"{table.name}_old")
-        writer.saveAsTable(self._qualified(incoming))
-        self._rename(table.name, retired)
-        try:
-            self._rename(incoming, table.name)
-        except Exception:
-            self._rename(retired, table.name)
-            raise
-        self.spark.sql(f"DROP TABLE {self._qualified(retired)}")
-
-    def _rename(self, old: str, new: str) -> None:
-        renamed = self._qualified(new)
-        self.spark.sql(f"ALTER TABLE {self._qualified(old)} RENAME TO {renamed}")
-        # Spark's built-in catalog moves the files but leaves partitions pointing at the old folder.
-        built_in = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        if built_in and any("=" in entry for entry in list_folder(self.spark, self.location(new))):
-            self.spark.sql(f"REPAIR TABLE {renamed} SYNC PARTITIONS")
-
-    def _attach(self, table: Table) -> None:
-        name, folder = self._qualified(table.name), self.location(table.name)
-        columns = table.shape(self.spark.read.parquet(folder)).schema.toDDL()
-        layout = ""
-        if table.partition:
-            options = ", ".join(f"{option} '{value}'" for option, value in _PARTITION_WISE.items())
-            layout = f"OPTIONS ({options}) PARTITIONED BY (`{table.partition.name}`)"
+            self._write(table, arrange(table.shape(rows)), standby.folder, Scope.TABLE)
+            standby.become_table()
+            self._register(table, like=rows)
+        return self._stored(table)
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, arrange: Arrangement | None = None
+    ) -> None:
+        """Like `replace`, for just the partitions that the rows fall in: all of them or none."""
+        self._by_way_of_standby(table, rows, Scope.PARTITIONS, arrange or table.arrange)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows, creating the table if need be. If this breaks off, some may be there."""
+        if not self.has(table):
+            self.replace(table, rows)
+            return
+        self.recover(table)
+        arranged = table.arrange(rows).select(*self._stored(table).columns)
+        arranged.write.insertInto(self._qualified(table))
+
+    def recover(self, table: Table) -> None:
+        """Finish a replacement that broke off after its rows were safe.
+
+        Every write starts with this. Call it yourself before reading rows to write them back.
+        """
+        if scope := self._standby(table).scope():
+            self._take_over(table, scope, table.arrange)
+
+    def _by_way_of_standby(
+        self, table: Table, rows: DataFrame, scope: Scope, arrange: Arrangement
+    ) -> None:
+        self.recover(table)
+        with self._standby(table).holding(table.shape(rows), scope):
+            self._take_over(table, scope, arrange)
+
+    def _take_over(self, table: Table, scope: Scope, arrange: Arrangement) -> None:
+        standby = self._standby(table)
+        rows = standby.read()
+        self._write(table, arrange(rows), self.location(table.name), scope)
+        self._register(table, like=rows)
+        standby.stand_down(scope)
+
+    def _write(self, table: Table, rows: DataFrame, folder: str, scope: Scope) -> None:
+        writer = rows.write.option("partitionOverwriteMode", scope.value)
+        writer.parquet(folder, mode="overwrite", partitionBy=table.partition_columns)
+
+    def _stored(self, table: Table) -> DataFrame:
+        if not self._in_catalog(table):
+            self._register(table, like=self.spark.read.parquet(self.location(table.name)))
+        self.spark.catalog.refreshTable(self._qualified(table))
+        return self.spark.table(self._qualified(table))
+
+    def _register(self, table: Table, like: DataFrame) -> None:
+        """Enter the folder in the catalog as an external table, whose files a drop never takes."""
+        name = self._qualified(table)
+        if self._in_catalog(table) and self.spark.catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+        layout = f"PARTITIONED BY (`{table.partition.name}`)" if table.partition else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {{folder}}",
-            folder=folder,
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.shape(like).schema.toDDL()}) "
+            f"USING parquet {layout} LOCATION {{folder}}",
+            folder=self.location(table.name),
         )
         if table.partition:
-            self.spark.catalog.recoverPartitions(name)
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+
+    def _standby(self, table: Table) -> Standby:
+        return Standby(self.spark, self.location(table.name))
 
     def _in_catalog(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(self._qualified(table.name))
+        return self.spark.catalog.tableExists(self._qualified(table))
+
+    def _qualified(self, table: Table) -> str:
+        return f"`{self.database}`.`{table.name}`"
 
-    def _is_managed(self, table: Table) -> bool:
-        name = self._qualified(table.name)
-        return self._in_catalog(table) and self.spark.catalog.getTable(name).tableType == "MANAGED"
 
-    def _qualified(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
+def _is_in(table: Table, values: Collection) -> Column:
+    partition = F.col(table.partition.name)
+    is_named = partition.isNotNull() & partition.isin([v for v in values if v is not None])
+    return is_named | partition.isNull() if None in values else is_named

@@ -1,6 +1,5 @@
 """How a table's rows are divided into partitions and ordered within them."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +11,6 @@ from shelfwash.functions.times import utc_date
 from shelfwash.operators.columns import conform
 from shelfwash.operators.skew import scatter
 
-ROWS_PER_SHARD = 250_000
-FEWEST_SHARDS = 4
-MOST_SHARDS = 16_384
-
 
 @dataclass(frozen=True)
 class RangeBuckets:
@@ -54,36 +49,6 @@ class RangeBuckets:
         )
 
 
-@dataclass(frozen=True)
-class HashShards:
-    """Equal shares of a key. The count is part of the column's name, so the files record it."""
-
-    PREFIX = "shard_of_"
-
-    columns: tuple[str, ...]
-    count: int
-
-    @classmethod
-    def sized_for(cls, columns: tuple[str, ...], row_count: int) -> "HashShards":
-        """Enough shards that rewriting one is cheap, and few enough for a catalog to list."""
-        wanted = math.ceil(row_count / ROWS_PER_SHARD)
-        return cls(columns, min(max(wanted, FEWEST_SHARDS), MOST_SHARDS))
-
-    @classmethod
-    def named(cls, columns: tuple[str, ...], partition_column: str) -> "HashShards":
-        """The shards that a stored table's partition column stands for."""
-        return cls(columns, int(partition_column.removeprefix(cls.PREFIX)))
-
-    @property
-    def name(self) -> str:
-        """The name of the partition column."""
-        return f"{self.PREFIX}{self.count}"
-
-    def assign(self, *key: Column) -> Column:
-        """The shard of a key."""
-        return F.pmod(F.xxhash64(*key), F.lit(self.count))
-
-
 @dataclass(frozen=True)
 class Days:
     """One partition per UTC day of a timestamp column."""
@@ -107,9 +72,14 @@ class Table:
 
     name: str
     columns: StructType | None = None
-    partition: RangeBuckets | HashShards | Days | None = None
+    partition: RangeBuckets | Days | None = None
     cluster_by: str | None = None
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """The name of the partition column, if there is one."""
+        return [self.partition.name] if self.partition else []
+
     def shape(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's columns, with the partition column last."""
         if self.columns:
@@ -125,10 +95,13 @@ class Table:
         With a cluster key, each task gets one range of partition and key, so the files' key ranges
         do not overlap. A large partition, or one hot key, runs on through adjacent files.
         """
-        rows = self.shape(rows)
-        partition = [self.partition.name] if self.partition else []
+        rows, partition = self.shape(rows), self.partition_columns
         if not self.cluster_by:
             return rows.hint("rebalance", *partition) if partition else rows
-        order = [*partition, self.cluster_by]
-        spread = rows.withColumn("_tie", scatter(rows)).repartitionByRange(*order, "_tie")
-        return spread.drop("_tie").sortWithinPartitions(*order)
+        tied = rows.withColumn("_tie", scatter(rows))
+        return self.sort(tied.repartitionByRange(*partition, self.cluster_by, "_tie").drop("_tie"))
+
+    def sort(self, rows: DataFrame) -> DataFrame:
+        """The shaped rows of each task, in the order in which its files keep them."""
+        cluster = [self.cluster_by] if self.cluster_by else []
+        return rows.sortWithinPartitions(*self.partition_columns, *cluster)

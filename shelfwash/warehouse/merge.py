@@ -1,77 +1,84 @@
-"""Merging changes into a partitioned table, rewriting only the partitions that they alter."""
+"""Tables with one current row per key, into which a delivery is merged at the cost of its own rows.
 
-from collections.abc import Mapping, Sequence
+A merge only appends to a table of changes, and a read lays the latest change of each key over the
+base table. Compaction folds the changes into the base once they are worth a rewrite.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.operators.joins import fits_broadcast
 from shelfwash.operators.picks import latest_per_key
+from shelfwash.sources.folders import folder_bytes
 from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.warehouse.layout import Table
-from shelfwash.workspace import materialize, scratch_scope
+
+# Compaction is due when the changes exceed both. Over time it then rewrites at most six times the
+# bytes that were delivered.
+COMPACT_AT_SHARE = 0.2
+COMPACT_AT_BYTES = 64 * 1024 * 1024
 
 
-@scratch_scope()
-def merge(
-    warehouse: Warehouse,
-    table: Table,
-    changes: DataFrame,
-    *,
-    keys: Sequence[str],
-    version: Sequence[str],
-    derive: Mapping[str, Column] | None = None,
-) -> None:
-    """Insert each key's latest change, or let it replace a stored row of an earlier `version`.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A base table and its changes. Of a key's rows the one with the greatest `version` counts.
 
-    The version is stored with the row, so the order and grouping of merges do not matter, and
-    repeating one writes nothing. A merge that stopped midway is completed by running it again.
-    `derive` computes columns of a new row that depend on the row it replaces, which it sees as the
-    struct `stored`, null for an insert. Keys must not be null. A missing table is created from the
-    changes as they are.
+    So merges may come in any order and grouping, and one that broke off or is repeated does no
+    harm. Keys must not be null. `derive` gives columns of a changed row that depend on the base row
+    it replaces, which they see as the struct `stored`, null for an insert.
     """
-    keys, partition = list(keys), table.partition.name
-    latest = latest_per_key(changes, keys, version)
-    if not warehouse.has(table):
-        warehouse.replace(table, latest)
-        return
-    incoming = materialize(table.shape(latest))
-    few_keys = fits_broadcast(incoming.select(*keys))
 
-    def keys_of(rows: DataFrame) -> DataFrame:
-        return F.broadcast(rows.select(*keys)) if few_keys else rows.select(*keys)
+    base: Table
+    keys: tuple[str, ...]
+    version: tuple[str, ...]
+    derive: Callable[[], Mapping[str, Column]] = dict
 
-    matches = _rows_in_reach(warehouse, table, incoming, keys).join(keys_of(incoming), keys, "semi")
-    stored_version = F.struct(*(F.col("stored")[name].alias(name) for name in version))
-    winners = materialize(
-        incoming.join(matches.select(*keys, F.struct("*").alias("stored")), keys, "left")
-        .where(F.col("stored").isNull() | (F.struct(*version) > stored_version))
-        .withColumns(dict(derive or {}))
-        .withColumn("_from", F.nvl2("stored", F.col("stored")[partition], partition))
-        .drop("stored")
-    )
-    left, entered = _partitions_in(winners, "_from", partition)
-    if not entered:
-        return
+    @property
+    def changes(self) -> Table:
+        """The table of the changes since the last compaction."""
+        return Table(f"{self.base.name}_changes")
 
-    kept = warehouse.read_partitions(table, left | entered).join(keys_of(winners), keys, "anti")
-    emptied = left - entered
-    if emptied:
-        emptied -= _partitions_in(kept, partition)[0]
-    warehouse.replace_partitions(table, kept.unionByName(winners.select(*kept.columns)))
-    warehouse.drop_partitions(table, emptied)
+    def start(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Make the rows, one for each key, the whole content."""
+        warehouse.replace(self.base, rows)
+        if warehouse.has(self.changes):
+            warehouse.recover(self.changes)
+            warehouse.replace(self.changes, warehouse.read(self.changes).limit(0))
 
+    def merge(self, warehouse: Warehouse, delivery: DataFrame) -> None:
+        """Record the latest change of each key in the delivery, and compact if that is due."""
+        warehouse.append(self.changes, latest_per_key(delivery, self.keys, self.version))
+        base_bytes, change_bytes = (
+            folder_bytes(warehouse.spark, warehouse.location(table.name))
+            for table in (self.base, self.changes)
+        )
+        if change_bytes > max(COMPACT_AT_SHARE * base_bytes, COMPACT_AT_BYTES):
+            self.compact(warehouse)
 
-def _rows_in_reach(
-    warehouse: Warehouse, table: Table, incoming: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The stored rows that could match. If the key decides the partition, most cannot."""
-    if not set(table.partition.columns) <= set(keys):
-        return warehouse.read(table)
-    return warehouse.read_partitions(table, _partitions_in(incoming, table.partition.name)[0])
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current row of each key. While few keys have changed, the base is not shuffled."""
+        stored, keys = warehouse.read(self.base), list(self.keys)
+        if not warehouse.has(self.changes) or (changes := warehouse.read(self.changes)).isEmpty():
+            return stored
+        changed = changes.select(*keys)
+        changed = F.broadcast(changed) if fits_broadcast(changed) else changed.distinct()
+        replaced = stored.join(changed, keys, "semi").select(*stored.columns)
 
+        stored_version = F.struct(*(F.col("stored")[name].alias(name) for name in self.version))
+        wins = F.col("stored").isNull() | (F.struct(*self.version) > stored_version)
+        current = (
+            self.base.shape(latest_per_key(changes, keys, self.version))
+            .join(replaced.select(*keys, F.struct("*").alias("stored")), keys, "left")
+            .withColumns(dict(self.derive()))
+            .select(F.when(wins, F.struct(*stored.columns)).otherwise(F.col("stored")).alias("row"))
+        )
+        return current.select("row.*").unionByName(stored.join(changed, keys, "anti"))
 
-def _partitions_in(rows: DataFrame, *columns: str) -> list[set]:
-    """For each column, the partition values that occur in it. The layout bounds their number."""
-    found = rows.agg(*(F.collect_set(F.struct(column)) for column in columns)).first()
-    return [{wrapped[0] for wrapped in values} for values in found]
+    def compact(self, warehouse: Warehouse) -> None:
+        """Rewrite the base with every row in its right partition, and empty the changes."""
+        for table in (self.base, self.changes):
+            warehouse.recover(table)
+        self.start(warehouse, self.read(warehouse))

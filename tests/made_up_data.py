@@ -18,6 +18,7 @@ SCHEMAS = {
     **{f"raw_{source}": schema for source, schema in schemas.RAW_SCHEMAS.items()},
     **{f"{source}_csv": schemas.CSV_RECORDS for source in schemas.RAW_SCHEMAS},
     "country_spellings": schemas.COUNTRY_SPELLINGS,
+    "author_credits": schemas.AUTHOR_CREDITS,
     "book_feed": schemas.BOOK_FEED,
     "user_feed": schemas.USER_FEED,
     "rating_feed": schemas.RATING_FEED,
@@ -112,6 +113,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "user_feed": feed([user([*USER_IDS, 77]) for _ in range(120)]),
         "rating_feed": feed([rating() for _ in range(400)]),
         **{f"{source}_csv": export(len(schema)) for source, schema in schemas.RAW_SCHEMAS.items()},
+        "author_credits": [(n, skewed(AUTHORS), pick(TITLES), pick(PUBLISHERS)) for n in range(90)],
     }
 
 

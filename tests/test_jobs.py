@@ -10,8 +10,9 @@ from pyspark.errors import AnalysisException
 from shelfwash import cli
 from shelfwash.cleaning.books import clean_books
 from shelfwash.marts.dimensions import book_dimension
-from shelfwash.plans import exports, upserts
+from shelfwash.plans import exports, queries, upserts
 from shelfwash.plans.refresh import refresh, refresh_summary
+from shelfwash.plans.settings import Settings
 from shelfwash.plans.staging import Staging
 from shelfwash.sources.dataset import Dataset
 from shelfwash.statements import statement
@@ -39,7 +40,7 @@ def raw_folder(folder: Path, *, copies: int = 1, without: str = "") -> str:
 
 def test_staging_profiles_what_it_reads_and_warns_of_nulls(spark, tmp_path, caplog):
     raw, staged = raw_folder(tmp_path / "raw"), str(tmp_path / "staging")
-    staging = Staging(spark, raw, staged, run_time=at(hours=1))
+    staging = Staging(spark, Settings.for_folders(raw, staged), run_time=at(hours=1))
     staging.stage_all()
     caplog.clear()
     with caplog.at_level(logging.INFO, "shelfwash"):
@@ -56,7 +57,7 @@ def test_staging_profiles_what_it_reads_and_warns_of_nulls(spark, tmp_path, capl
 
 def test_a_missing_source_does_not_stop_the_others(spark, tmp_path):
     raw = raw_folder(tmp_path / "raw", without="Books.csv")
-    staging = Staging(spark, raw, str(tmp_path / "staging"))
+    staging = Staging(spark, Settings.for_folders(raw, str(tmp_path / "staging")))
     assert_same_rows(
         staging.summary(staging.stage_all()),
         [
@@ -70,7 +71,7 @@ def test_a_missing_source_does_not_stop_the_others(spark, tmp_path):
 def test_a_failed_refresh_keeps_the_old_table_until_the_restart(spark, warehouse, tmp_path):
     def run(export: str, **content) -> None:
         raw = raw_folder(tmp_path / export, **content)
-        refresh(Staging(spark, raw, str(tmp_path / "staging")), warehouse)
+        refresh(Staging(spark, Settings.for_folders(raw, str(tmp_path / "staging"))), warehouse)
 
     def sizes() -> list[int]:
         return [warehouse.read(table).count() for table in DECLARED_TABLES.values()]
@@ -88,7 +89,7 @@ def test_a_failed_refresh_keeps_the_old_table_until_the_restart(spark, warehouse
 
 def test_a_first_refresh_can_report_a_failure_instead_of_raising(spark, warehouse, tmp_path):
     raw = raw_folder(tmp_path / "raw", without="Users.csv")
-    staging = Staging(spark, raw, str(tmp_path / "staging"))
+    staging = Staging(spark, Settings.for_folders(raw, str(tmp_path / "staging")))
     assert_same_rows(
         refresh_summary(warehouse, refresh(staging, warehouse, raise_on_error=False)),
         [
@@ -112,6 +113,37 @@ def test_books_export_follows_the_header_and_ignores_numeric_inference(spark, tm
     )
 
 
+def test_books_export_parses_its_source_once_after_the_inference(spark, tmp_path, monkeypatch):
+    source, materialize = tmp_path / "in.csv", exports.materialize
+    source.write_text("\n".join(FILES["Books.csv"]))
+
+    def then_spoil_the_source(rows):
+        stored = materialize(rows)
+        source.write_text("")
+        return stored
+
+    monkeypatch.setattr(exports, "materialize", then_spoil_the_source)
+    assert exports.export_books_csv(spark, str(source), str(tmp_path / "out")).count() == 2
+
+
+def test_recent_books_reach_their_file(spark, given_data, tmp_path):
+    books = clean_books(Dataset(spark, given_data).raw_books)
+    exports.export_recent_books(books, str(tmp_path))
+    files = [file.open(newline="", encoding="utf-8") for file in tmp_path.glob("*.csv")]
+    exported = [(r["title"], r["author"], int(r["year"])) for f in files for r in csv.DictReader(f)]
+    expected = duckdb_over(given_data).sql(statement("recent_books_export")).fetchall()
+    assert_same_rows(exported, [(title or "", by or "", year) for title, by, year in expected])
+
+
+def test_closed_days_of_deliveries_end_up_in_one_file_each(spark, awkward_data):
+    report = queries.compact_rating_deliveries(spark, awkward_data).toArrow()
+    content = report.drop_columns(["bytes_before", "files_before", "files_after"])
+    assert_matches_sql(content, duckdb_over(awkward_data), statement("deliveries_per_day"))
+    for day in report.to_pylist():
+        assert day["files_before"] == day["deliveries"] and day["bytes_before"] > 0
+        assert day["files_after"] == (1 if day["closed"] else day["files_before"])
+
+
 def test_author_counts_read_in_order_across_files(spark, given_data, tmp_path):
     books = clean_books(Dataset(spark, given_data).raw_books)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -137,7 +169,7 @@ def test_book_merges_may_come_in_any_order_and_more_than_once(spark, warehouse,
     upserts.start_books(warehouse, book_dimension(data.raw_books))
     for deliveries in SHUFFLED_DELIVERIES:
         upserts.merge_books(warehouse, data.book_feed.where(deliveries))
-    assert_table_matches(warehouse.read(upserts.CURRENT_BOOKS), awkward_data, "upsert_books")
+    assert_table_matches(upserts.CURRENT_BOOKS.read(warehouse), awkward_data, "upsert_books")
 
 
 def test_rating_merges_may_come_in_any_order_and_more_than_once(spark, warehouse, awkward_data):
@@ -145,7 +177,7 @@ def test_rating_merges_may_come_in_any_order_and_more_than_once(spark, warehouse
     upserts.start_ratings(warehouse, data.raw_ratings)
     for deliveries in SHUFFLED_DELIVERIES:
         upserts.merge_ratings(warehouse, data.rating_feed.where(deliveries))
-    assert_table_matches(warehouse.read(upserts.CURRENT_RATINGS), awkward_data, "upsert_ratings")
+    assert_table_matches(upserts.CURRENT_RATINGS.read(warehouse), awkward_data, "upsert_ratings")
 
 
 @pytest.fixture
@@ -164,6 +196,31 @@ def test_refresh_command(spark, command, tmp_path):
     )
 
 
+def test_refresh_command_loads_a_corrected_books_table(spark, command, tmp_path):
+    # A made-up shifted row with a mis-decoded accent.
+    (tmp_path / "catalogue.txt").write_text("""7,'PÃ?Â¨re";Roy',2005,Acme,s,m,l""", "utf-8")
+    (tmp_path / "load.toml").write_text(
+        f"""
+        books = {{path = "{tmp_path}/catalogue.txt", header = false, quote = "'", escape = "'"}}
+        cleaning = {{title_rules = "corrected", realign_urls = true, abbreviations = ["leeds"]}}
+        """
+    )
+    database = unique_name("library")
+    folders = ["--raw", raw_folder(tmp_path / "raw"), "--staging", tmp_path / "staging"]
+    target = ["--warehouse", tmp_path / "tables", "--database", database]
+    command("refresh", *folders, *target, "--settings", tmp_path / "load.toml")
+
+    book = spark.table(f"{database}.books_stg").first()
+    assert book[:8] == ("7", "Père", "Roy", 2005, "Acme", "s", "m", "l")
+    assert spark.table(f"{database}.users_stg").where("city = 'LEEDS'").count() == 1
+
+
+@pytest.mark.parametrize("text", ["[book]", "books.path = 'in.csv'"])
+def test_incomplete_or_misspelled_settings_are_refused(text):
+    with pytest.raises(ValueError):
+        Settings.from_toml(text)
+
+
 def test_stage_command_fails_if_a_source_does(command, tmp_path):
     raw = raw_folder(tmp_path / "raw", without="Ratings.csv")
     with pytest.raises(ExceptionGroup, match="ratings"):

@@ -26,8 +26,7 @@ def test_sound_ratings_are_loaded_with_their_repeats(spark, warehouse, tmp_path)
     ratings = frame(spark, [*sound, (1, "", 5), (2, "b", 5)], schemas.RAW_RATINGS)
     books = frame(spark, [("a",), ("a",), ("",), (None,)], "isbn string")
     users = frame(spark, [(1,), (1,), (None,)], "user_id long")
-    checked = keys.check_ratings(ratings, books, users)
-    rejected = keys.quarantine_ratings(checked, warehouse, str(tmp_path))
+    rejected = keys.quarantine_ratings(ratings, books, users, warehouse, str(tmp_path))
 
     assert_same_rows(warehouse.read(keys.ACCEPTED_RATINGS), sound)
     assert_same_rows(rejected.select("reason"), [("missing_key",), ("unknown_user",)])
@@ -36,3 +35,11 @@ def test_sound_ratings_are_loaded_with_their_repeats(spark, warehouse, tmp_path)
 def test_rows_that_go_missing_fail_the_validation(spark):
     with pytest.raises(RuntimeError, match="of 5"):
         reconcile("rows", spark.range(5), spark.range(3), spark.range(1))
+
+
+def test_a_check_that_multiplies_ratings_is_caught(spark, warehouse, tmp_path, monkeypatch):
+    ratings = frame(spark, [(1, "a", 0)], schemas.RAW_RATINGS)
+    checked = keys.check_ratings(ratings, ratings, ratings)
+    monkeypatch.setattr(keys, "check_ratings", lambda *_: checked.union(checked))
+    with pytest.raises(RuntimeError, match="of 1"):
+        keys.quarantine_ratings(ratings, ratings, ratings, warehouse, str(tmp_path))

@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from shelfwash import schemas
-from shelfwash.sources import csv_files, parquet_files
+from shelfwash.sources import csv_files, large_csv, parquet_files
 from shelfwash.sources.feeds import landing_cuts, split_by_landing
-from tests.support import assert_same_rows, at, frame, physical_plan, rows_of, settings
+from tests.support import assert_same_rows, at, frame, rows_of, settings
 
 # Made-up values that tend to break CSV writers and readers.
 HARD_VALUES = [
@@ -44,45 +44,48 @@ def test_damaged_records_are_read_leniently_from_several_files(spark, tmp_path):
     csv_files.write_csv_records(records, str(tmp_path), schemas.RAW_RATINGS)
 
     assert len(list(tmp_path.glob("part-*"))) > 1
+    assert any("\n  \n" in file.read_text() for file in tmp_path.glob("part-*"))
     scanned = csv_files.read_csv(spark, str(tmp_path), schemas.RAW_RATINGS)
     assert_same_rows(scanned, expected.values())
+    assert scanned.count() == len(expected)
 
 
-@pytest.fixture
-def read_in_splits(spark, monkeypatch):
-    """Read a folder both ways, with files counting as outsized and cut every 300 bytes."""
-    schema = schemas.schema_of(number=schemas.LONG, first=schemas.TEXT, last=schemas.TEXT)
+@pytest.mark.parametrize(
+    "content",
+    [b"a,b,c\n1,x,5\r\n2,y,7\r\n", b"a,b,c\r\n1,x,5\n2,y,7\n", b'a,b,c\r\n1,x,5\r\n2,"p\r\nq"'],
+)
+def test_the_size_of_a_file_never_decides_how_it_reads(spark, tmp_path, content):
+    def read() -> list[tuple]:
+        return rows_of(csv_files.read_csv(spark, str(tmp_path), schemas.RAW_RATINGS))
+
+    (tmp_path / "in.csv").write_bytes(content)
+    as_small = read()
+    outsized = {"spark.sql.files.maxPartitionBytes": "4", "spark.sql.shuffle.partitions": "2000"}
+    with settings(spark, outsized):
+        assert read() == as_small != []
 
-    def read(folder: Path):
-        file_by_file = rows_of(csv_files.read_csv(spark, str(folder), schema))
-        monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_BYTES", 0)
-        monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_SHARES", 0)
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-            return csv_files.read_csv(spark, str(folder), schema), file_by_file
 
-    return read
+def test_a_source_without_line_feeds_in_its_fields_is_read_in_parallel(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("".join(f"{n},'it''s \"x\"',5\n \n" for n in range(50)))
+    dialect = csv_files.CsvDialect(header=False, quote="'", escape="'", multi_line=False)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        rows = csv_files.read_csv(spark, str(tmp_path), schemas.RAW_RATINGS, dialect)
+        assert rows.rdd.getNumPartitions() > 1
+        assert_same_rows(rows, [(n, 'it\'s "x"', 5) for n in range(50)])
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_an_outsized_file_reads_the_same_in_splits(read_in_splits, tmp_path, line_end):
-    looks_like_records = "1,a,b\n" * 150
+@pytest.mark.parametrize("share_bytes", [101, 10**6])
+def test_one_large_file_reads_the_same_in_shares(spark, tmp_path, share_bytes):
+    looks_like_records = "1,a,b\nn,a,b\n" * 40
     pairs = [*product([*HARD_VALUES, "a\n\nb"], repeat=2), (looks_like_records, "end")]
     records = [(number, *pair) for number, pair in enumerate(pairs)] + [(), ("x",), ("", "", "")]
-    for name, rows in {"large.csv": records, "small.csv": records[:3]}.items():
-        with open(tmp_path / name, "w", encoding="utf-8", newline="") as file:
-            csv.writer(file, lineterminator=line_end).writerows([("n", "a", "b"), *rows])
-
-    in_splits, file_by_file = read_in_splits(tmp_path)
-    assert "FileScan csv" not in physical_plan(in_splits)
-    assert_same_rows(in_splits, file_by_file)
+    path = str(tmp_path / "large.csv")
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("n", "a", "b"), *records, (" ",)])
 
-
-@pytest.mark.parametrize("records", ['1,12" single,a\n2,b,c\n3,7" single,d', '1,a,b\n2,"open,c\n3'])
-def test_broken_quoting_is_left_to_the_lenient_parser(read_in_splits, tmp_path, records):
-    (tmp_path / "in.csv").write_text(f"n,a,b\n{records}")
-    result, file_by_file = read_in_splits(tmp_path)
-    assert "FileScan csv" in physical_plan(result)
-    assert_same_rows(result, file_by_file)
+    schema = schemas.schema_of(number=schemas.LONG, first=schemas.TEXT, last=schemas.TEXT)
+    in_shares = large_csv.read_large_csv(spark, path, schema, share_bytes)
+    assert_same_rows(in_shares, rows_of(csv_files.read_csv(spark, path, schema)))
 
 
 def test_inference_can_spare_a_code_its_leading_zeros(spark, tmp_path):

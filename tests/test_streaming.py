@@ -1,24 +1,36 @@
 """The streams give the same result however they are batched and wherever they fail."""
 
 from functools import partial
+from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfwash import schemas
 from shelfwash.sources.dataset import Dataset
 from shelfwash.sources.feeds import read_feed_stream
 from shelfwash.statements import statement
-from shelfwash.streaming import queries, staging, visits
+from shelfwash.streaming import logs, queries, staging, visits
 from shelfwash.streaming.replay import replay
 from shelfwash.streaming.runner import StreamRunner, await_all
 from shelfwash.streaming.unlisted import WaitingRoom
-from tests.support import assert_matches_sql, assert_same_rows, at, duckdb_over, frame
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    duckdb_over,
+    frame,
+    physical_plan,
+)
 
 
 @pytest.mark.parametrize(
     "query",
     [
+        queries.stream_dedupe_ratings,
         queries.stream_upsert_users,
         queries.stream_delivery_profile,
         queries.stream_daily_country_ratings,
@@ -30,7 +42,7 @@ from tests.support import assert_matches_sql, assert_same_rows, at, duckdb_over,
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     spark, awkward_data, tmp_path, monkeypatch, query
 ):
-    """The first feed also arrives in no order of time, with its deliveries torn across batches."""
+    """The feeds also arrive in no order of time, with their deliveries torn across batches."""
     for_each_batch, failures = StreamRunner.for_each_batch, {0, 1}
 
     def failing_once(runner, name, rows, handle):
@@ -44,10 +56,8 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(
 
     def disorderly_replay(job, *feeds):
         inboxes = [str(tmp_path / f"inbox_{index}") for index in range(len(feeds))]
-        for part in range(3):
-            feeds[0].where(f"feed_id % 3 = {part}").write.parquet(inboxes[0], mode="append")
-        for inbox, feed in zip(inboxes[1:], feeds[1:]):
-            feed.write.parquet(inbox)
+        for part, (inbox, feed) in product(range(3), zip(inboxes, feeds)):
+            feed.where(f"feed_id % 3 = {part}").write.parquet(inbox, mode="append")
         streams = [
             read_feed_stream(spark, inbox, feed.schema, files_per_batch=1)
             for inbox, feed in zip(inboxes, feeds)
@@ -93,14 +103,14 @@ def deliver(spark, tmp_path):
     return land
 
 
-def test_a_late_rating_joins_two_sessions_across_midnight(spark, deliver, tmp_path):
-    runner, target = StreamRunner(spark, str(tmp_path / "state")), str(tmp_path / "sessions")
+def test_a_late_rating_joins_two_sessions_across_midnight(spark, deliver, warehouse, tmp_path):
+    runner = StreamRunner(spark, str(tmp_path / "state"))
 
     def rate(*ratings: tuple):
         rows = [(0, 1, isbn, 0, at(minutes=minute), at(days=9)) for isbn, minute in ratings]
         stream = deliver("ratings", schemas.RATING_FEED, rows)
-        await_all(visits.track_sessions(runner, stream, target=target))
-        return visits.read_sessions(spark, target)
+        await_all(visits.track_sessions(runner, stream, warehouse=warehouse))
+        return visits.read_sessions(warehouse)
 
     def session(first: float, last: float, feed_rows: int, books: int) -> tuple:
         return (1, at(minutes=first), at(minutes=last), feed_rows, books)
@@ -111,9 +121,33 @@ def test_a_late_rating_joins_two_sessions_across_midnight(spark, deliver, tmp_pa
     assert_same_rows(rate(("c", 0)), [session(-50, 30, 4, 3), later])
 
 
-def test_ratings_wait_until_the_book_stream_decides_them(spark, deliver, tmp_path):
+def test_logged_history_is_filtered_before_it_is_shuffled(spark, warehouse, as_if_large):
+    log = logs.DailyLog(warehouse, "events", staging.RATING_IDENTITY, "rated_at")
+    log.append(frame(spark, [(n % 50, "a", 0, at(hours=n)) for n in range(200)], log.schema), 0)
+    span = [(1, at(days=2).date(), at(days=2), at(days=3))]
+    spans = frame(spark, span, "user_id long, day date, since timestamp, until timestamp")
+    found = visits._within(log, spans, F.col("rated_at"), F.col("rated_at"), last=0)
+
+    assert_same_rows(found, [(1, "a", 0, at(hours=51), 0)])
+    above_the_scan = physical_plan(found).partition("FileScan")[0]
+    assert "LeftSemi" in above_the_scan.rpartition("Exchange")[2]
+
+
+def test_old_batches_of_a_log_are_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(logs, "BATCHES_PER_COMPACTION", 3)
+    monkeypatch.setattr(logs, "SPARE_FILES", 1)
+    log = logs.DailyLog(warehouse, "events", staging.RATING_IDENTITY, "rated_at")
+    for batch_id in range(3):
+        log.append(frame(spark, [(batch_id, "a", 0, at())], log.schema), batch_id)
+    assert len(list(Path(urlparse(warehouse.folder).path).rglob("*.parquet"))) == 1
+    assert_same_rows(log.read(last=1).select("user_id"), [(0,), (1,)])
+
+
+def test_ratings_wait_for_their_book_until_either_feed_passes_the_deadline(
+    spark, deliver, warehouse, tmp_path
+):
     runner = StreamRunner(spark, str(tmp_path / "state"))
-    room = WaitingRoom(frame(spark, [("listed",)], "isbn string"), str(tmp_path / "room"))
+    room = WaitingRoom(frame(spark, [("listed",)], "isbn string"), warehouse)
 
     def land(ratings: list[tuple], books: list[tuple]):
         rated = [(feed_id, 1, isbn, 0, None, at(hours=hour)) for feed_id, isbn, hour in ratings]
@@ -123,13 +157,17 @@ def test_ratings_wait_until_the_book_stream_decides_them(spark, deliver, tmp_pat
         return room.verdicts()
 
     ratings = [(1, "listed", 1), (2, "early", 1), (3, "just", 1), (4, "late", 1), (5, "last", 80)]
-    decided = [(2, "early", "known", 10, 0)]
-    assert_same_rows(land(ratings, [(10, "early", 0), (12, "just", 73)]), decided)
+    known, late = (2, "early", "known", 10, 0), (4, "late", "orphan", None, None)
+    while_books_are_silent = land(ratings, [(10, "early", 0)])
+    assert_same_rows(while_books_are_silent, [known, (3, "just", "orphan", None, None), late])
 
-    decided += [(3, "just", "resolved", 11, 72 * 3600), (4, "late", "orphan", None, None)]
+    decided = [known, (3, "just", "resolved", 11, 72 * 3600), late]
+    land([], [(12, "just", 73)])
     assert_same_rows(land([], [(11, "just", 73), (13, "late", 74)]), decided)
 
+    decided.append((5, "last", "orphan", None, None))
+    assert_same_rows(land([(6, "new", 900)], []), decided)
+
     room.settle()
-    assert_same_rows(room.verdicts(), [*decided, (5, "last", "orphan", None, None)])
-    resumed = land([], [(14, "last", 81), (15, "other", 82)])
-    assert_same_rows(resumed, [*decided, (5, "last", "resolved", 14, 3600)])
+    assert_same_rows(room.verdicts(), [*decided, (6, "new", "orphan", None, None)])
+    assert_same_rows(land([], [(14, "new", 901)]), [*decided, (6, "new", "resolved", 14, 3600)])

@@ -8,14 +8,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelfwash.warehouse import merge
 from shelfwash.warehouse.catalog import Warehouse
-from shelfwash.warehouse.layout import HashShards, RangeBuckets, Table
-from shelfwash.warehouse.merge import merge
+from shelfwash.warehouse.compaction import compact_partitions
+from shelfwash.warehouse.layout import RangeBuckets, Table
+from shelfwash.warehouse.standby import Standby
 from shelfwash.warehouse.tables import DECADES, SINGLE_YEARS
 from shelfwash.workspace import unique_name
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 BOOKS = Table("books", partition=DECADES, cluster_by="author")
+CURRENT = merge.KeyedTable(BOOKS, ("isbn",), ("version",))
 COLUMNS = "isbn string, author string, year int, version int"
 STORED = [("a", "Ito", 1985, None), ("b", "Roy", 1994, 1), ("c", None, None, 1), ("d", "Orr", 0, 1)]
 
@@ -34,20 +37,45 @@ def data_files(warehouse: Warehouse) -> set[Path]:
     return set(folder_of(warehouse).rglob("*.parquet"))
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a later application finds it."""
+    return Warehouse(warehouse.spark, unique_name("reopened"), warehouse.folder)
+
+
 def content(warehouse: Warehouse) -> list[tuple]:
-    return sorted(rows_of(warehouse.read(BOOKS).drop("year_bucket")))
+    return sorted(rows_of(CURRENT.read(warehouse).drop("year_bucket")), key=str)
 
 
 def merge_rows(warehouse: Warehouse, rows: list[tuple]) -> None:
-    changes = frame(warehouse.spark, rows, COLUMNS)
-    merge(warehouse, BOOKS, changes, keys=["isbn"], version=["version"])
+    CURRENT.merge(warehouse, frame(warehouse.spark, rows, COLUMNS))
+
+
+def doomed(rows):
+    """The rows, but any task that writes them fails."""
+    trap = F.when(F.spark_partition_id() >= 0, F.raise_error("lost")).otherwise(F.col("isbn"))
+    return rows.withColumn("isbn", trap)
 
 
 def fail_while_writing(monkeypatch) -> None:
-    """Make the tasks of the next table write fail, after all their input has been computed."""
+    """Make the tasks fail that write into a table's own folder."""
     arrange = Table.arrange
-    trap = F.when(F.spark_partition_id() >= 0, F.raise_error("lost")).otherwise(F.col("isbn"))
-    monkeypatch.setattr(Table, "arrange", lambda *args: arrange(*args).withColumn("isbn", trap))
+    monkeypatch.setattr(Table, "arrange", lambda *args: doomed(arrange(*args)))
+
+
+def stop_at(owner: type, step: str, call: int = 1):
+    """A way to break a job off just before one of its steps."""
+
+    def arm(monkeypatch) -> None:
+        original, calls = getattr(owner, step), iter(range(1, 100))
+
+        def stopping(*args, **options):
+            if next(calls) == call:
+                raise PySparkException("lost")
+            return original(*args, **options)
+
+        monkeypatch.setattr(owner, step, stopping)
+
+    return arm
 
 
 def test_range_buckets_give_every_value_a_place(spark):
@@ -58,11 +86,6 @@ def test_range_buckets_give_every_value_a_place(spark):
         RangeBuckets("year", 0, 10, 3)
 
 
-def test_shards_grow_with_the_table_within_bounds():
-    counts = [HashShards.sized_for("id", rows).count for rows in (0, 10**8, 10**13)]
-    assert counts == [4, 400, 16_384]
-
-
 def test_files_are_sorted_and_a_hot_cluster_key_runs_through_several(spark, warehouse):
     author = F.when(F.col("id") % 3 > 0, "m").otherwise(F.char(F.col("id") % 26 + ord("a")))
     books = spark.range(3_000).select("id", author.alias("author"), F.lit(1999).alias("year"))
@@ -97,25 +120,44 @@ def test_a_new_layout_leaves_nothing_of_the_old(spark, warehouse):
     assert [table.name for table in spark.catalog.listTables(warehouse.database)] == [BOOKS.name]
 
 
-def test_a_failed_load_leaves_the_table_as_it_was(spark, loaded, monkeypatch):
-    fail_while_writing(monkeypatch)
+def test_a_failed_reload_by_a_later_application_leaves_the_table_as_it_was(spark, loaded):
+    files, newer = data_files(loaded), frame(spark, STORED[:1], COLUMNS)
     with pytest.raises(PySparkException, match="lost"):
-        loaded.replace(BOOKS, frame(spark, STORED[:1], COLUMNS))
-    assert content(loaded) == STORED
+        reopened(loaded).replace(BOOKS, doomed(newer))
+    assert data_files(loaded) == files and content(reopened(loaded)) == STORED
 
+    reopened(loaded).replace(BOOKS, newer)
+    assert content(reopened(loaded)) == STORED[:1]
+    assert len(list(folder_of(loaded).parent.rglob("*.parquet"))) == 1
 
-def test_tables_outlive_their_catalog(spark, loaded):
-    reopened = Warehouse(spark, unique_name("reopened"), loaded.folder)
-    assert reopened.partition_column(BOOKS) == "year_bucket"
-    assert reopened.read(BOOKS).dtypes == loaded.read(BOOKS).dtypes
 
-    merge_rows(reopened, [("a", "Ito", 1999, 2)])
-    again = Warehouse(spark, unique_name("reopened"), loaded.folder)
-    assert content(again) == [("a", "Ito", 1999, 2), *STORED[1:]]
+@pytest.mark.parametrize("break_off", [fail_while_writing, stop_at(Standby, "stand_down")])
+def test_a_reload_that_stops_while_replacing_the_files_has_happened(spark, loaded, break_off):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PySparkException, match="lost"):
+        break_off(patch)
+        reopened(loaded).replace(BOOKS, frame(spark, STORED[:2], COLUMNS))
+    assert content(reopened(loaded)) == STORED[:2]
+
+    with pytest.raises(PySparkException, match="lost"):
+        reopened(loaded).replace(BOOKS, doomed(frame(spark, STORED, COLUMNS)))
+    assert content(reopened(loaded)) == STORED[:2]
+
+    reopened(loaded).replace(BOOKS, frame(spark, STORED[3:], COLUMNS))
+    assert content(reopened(loaded)) == STORED[3:]
+    assert len(list(folder_of(loaded).parent.rglob("*.parquet"))) == 1
+
+
+def test_a_first_load_that_fails_leaves_no_table(spark, warehouse):
+    with pytest.raises(PySparkException, match="lost"):
+        warehouse.replace(BOOKS, doomed(frame(spark, STORED, COLUMNS)))
+    assert not reopened(warehouse).has(BOOKS)
 
-    again.replace(BOOKS, frame(spark, STORED[:1], COLUMNS))
-    assert content(again) == STORED[:1]
-    assert len(data_files(again)) == 1
+
+def test_tables_outlive_their_catalog(loaded):
+    assert reopened(loaded).read(BOOKS).dtypes == loaded.read(BOOKS).dtypes
+    merge_rows(reopened(loaded), [("a", "Ito", 1998, 1)])
+    merge_rows(reopened(loaded), [("a", "Ito", 1999, 2)])
+    assert content(reopened(loaded)) == [("a", "Ito", 1999, 2), *STORED[1:]]
 
 
 def test_a_folder_name_may_need_escaping(spark, tmp_path):
@@ -126,22 +168,24 @@ def test_a_folder_name_may_need_escaping(spark, tmp_path):
         assert content(warehouse) == rows
 
 
-def test_merge_moves_rows_and_rewrites_only_what_it_must(loaded, either_size):
-    untouched = {file for file in data_files(loaded) if file.parent.name == "year_bucket=0"}
+def test_a_merge_writes_only_its_delivery_and_compaction_moves_the_rows(loaded, either_size):
+    base_files = data_files(loaded)
     newer = [("a", "Ito", 1999, 1), ("c", "Lee", 2005, 2), ("e", "New", 1991, None)]
     merge_rows(loaded, [*newer, ("a", "Older", 1950, 0), ("d", "Late", 2020, 0)])
-
+    assert data_files(loaded) == base_files and loaded.read(CURRENT.changes).count() == 4
     assert_same_rows(content(loaded), [*newer, STORED[1], STORED[3]])
-    assert untouched < data_files(loaded)
-    partitions = {file.parent.name.partition("=")[2] for file in data_files(loaded)}
-    assert partitions == {"0", "20", "21"}
 
+    CURRENT.compact(loaded)
+    assert_same_rows(loaded.read(BOOKS).drop("year_bucket"), [*newer, STORED[1], STORED[3]])
+    assert loaded.read(CURRENT.changes).isEmpty()
+    assert {file.parent.name.partition("=")[2] for file in data_files(loaded)} == {"0", "20", "21"}
 
-def test_repeating_a_merge_writes_nothing(loaded):
-    merge_rows(loaded, [("a", "Ito", None, 1)])
-    files = data_files(loaded)
+
+def test_a_merge_compacts_once_the_changes_are_worth_it(loaded, monkeypatch):
+    monkeypatch.setattr(merge, "COMPACT_AT_BYTES", 0)
     merge_rows(loaded, [("a", "Ito", None, 1)])
-    assert data_files(loaded) == files
+    assert loaded.read(CURRENT.changes).isEmpty()
+    assert content(loaded) == [("a", "Ito", None, 1), *STORED[1:]]
 
 
 def test_a_merge_that_fails_while_writing_changes_nothing_and_can_be_repeated(loaded):
@@ -151,15 +195,45 @@ def test_a_merge_that_fails_while_writing_changes_nothing_and_can_be_repeated(lo
         merge_rows(loaded, [change])
     assert content(loaded) == STORED
 
-    merge_rows(loaded, [change])
+    for _ in range(2):
+        merge_rows(loaded, [change])
     assert content(loaded) == [STORED[0], change, *STORED[2:]]
 
 
-def test_a_merge_that_stops_before_clearing_the_old_partition_can_be_repeated(loaded):
-    moved = ("a", "Ito", 2015, 1)
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Warehouse, "drop_partitions", lambda *_: None)
-        merge_rows(loaded, [moved])
+@pytest.mark.parametrize(
+    "break_off",
+    [
+        fail_while_writing,
+        stop_at(Standby, "stand_down"),
+        stop_at(Standby, "holding", call=2),
+        stop_at(Standby, "stand_down", call=2),
+    ],
+)
+def test_a_stop_at_any_step_and_then_a_newer_change_leave_one_row_per_key(loaded, break_off):
+    merge_rows(loaded, [("a", "Ito", 2015, 1)])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PySparkException, match="lost"):
+        break_off(patch)
+        CURRENT.compact(loaded)
+    later = reopened(loaded)
+    assert content(later) == [("a", "Ito", 2015, 1), *STORED[1:]]
 
-    merge_rows(loaded, [moved])
-    assert content(loaded) == [moved, *STORED[1:]]
+    merge_rows(later, [("a", "Ito", 2016, 2)])
+    CURRENT.compact(later)
+    assert content(later) == [("a", "Ito", 2016, 2), *STORED[1:]]
+
+
+def test_file_compaction_survives_a_stop_and_leaves_other_partitions_alone(spark, loaded):
+    for _ in range(2):
+        loaded.append(BOOKS, frame(spark, STORED[:3], COLUMNS))
+    expected, eighties = content(loaded), F.col("year_bucket") == 19
+    others = {file for file in data_files(loaded) if file.parent.name != "year_bucket=19"}
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PySparkException, match="lost"):
+        stop_at(Standby, "stand_down")(patch)
+        compact_partitions(loaded, BOOKS, eighties)
+    for file in data_files(loaded) - others:
+        file.write_text("overwritten by the test, as if the commit had got halfway")
+    assert content(reopened(loaded)) == expected
+
+    compact_partitions(reopened(loaded), BOOKS, eighties)
+    assert content(reopened(loaded)) == expected
+    assert others < data_files(loaded) and len(data_files(loaded) - others) == 1
