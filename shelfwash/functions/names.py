@@ -46,3 +46,8 @@ def shorter_forms(key: Column) -> Column:
         for between in ([middle], [middle_initials], [])
     ]
     return F.when(F.size(words) > 1, F.array_except(F.array(*forms), F.array(key)))
+
+
+def surname_first(key: Column) -> Column:
+    """The key as it reads when a list puts the family name first, without a comma."""
+    return F.regexp_replace(key, r"\A(.*) (\S+)\z", "$2 $1")

@@ -1,12 +1,13 @@
 """Which author names mean the same person. `books` are cleaned catalogue rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.functions.encoding import redecode_if_misread
-from shelfwash.functions.names import name_key, natural_order, shorter_forms
+from shelfwash.functions.names import name_key, natural_order, shorter_forms, surname_first
 from shelfwash.functions.text import empty_to_null
 from shelfwash.operators.joins import salted_join, with_group_totals
+from shelfwash.operators.skew import HotKeys
 from shelfwash.workspace import materialize
 
 
@@ -25,11 +26,12 @@ def author_name_variants(books: DataFrame) -> DataFrame:
 def author_identities(books: DataFrame) -> DataFrame:
     """Each spelling's `identity`, the name to show for it, and the evidence in `matched_by`.
 
-    Spellings are one name if they agree once their encoding, accents, case, punctuation and word
-    order are set aside (`same_name`). A name with initials, or without middle names, then joins the
-    fuller name that it abbreviates, if there is just one (`only_fuller_name`) or just one that
-    shares a title with it (`shared_title`). Otherwise it stays on its own (`ambiguous`). Two full
-    names never merge, so `J. Ito` cannot become a bridge between `Jun Ito` and `Joy Ito`.
+    Spellings are one name if they agree once their encoding, accents, case, punctuation and a comma
+    after the family name are set aside (`same_name`). A name that could be another with initials,
+    without middle names or in the other word order joins it only on evidence: if just one such name
+    has a title in common with it (`shared_title`). A name that begins or ends with an initial may
+    instead join the only such name that shares a publisher (`shared_publisher`). Otherwise it stays
+    on its own (`ambiguous`), so `J. Ito` cannot become a bridge between `Jun Ito` and `Joy Ito`.
     """
     spellings = _spellings(books).withColumn("shown", F.col("author"))
     for tidy in (redecode_if_misread, redecode_if_misread, natural_order):
@@ -37,13 +39,8 @@ def author_identities(books: DataFrame) -> DataFrame:
     spellings = materialize(spellings.withColumn("name", name_key(F.col("shown"))))
 
     evidence = _fuller_name_evidence(books, spellings)
-    matched_by = (
-        F.when(F.col("fuller_names").isNull(), "same_name")
-        .when(F.col("only_fuller_name").isNotNull(), "only_fuller_name")
-        .when(F.col("shared_title").isNotNull(), "shared_title")
-        .otherwise("ambiguous")
-    )
-    identity = F.coalesce("only_fuller_name", "shared_title", "name")
+    matched_by = F.coalesce("matched_by", F.lit("same_name"))
+    identity = F.coalesce("fuller", "name")
     resolved = materialize(
         salted_join(spellings, evidence, "name", "left").select(
             *spellings.columns, identity.alias("identity"), matched_by.alias("matched_by")
@@ -63,43 +60,106 @@ def author_identities(books: DataFrame) -> DataFrame:
     )
 
 
+def credit_identities(credits: DataFrame) -> DataFrame:
+    """The person behind each credit, which has a `credit_id`, `author`, `title` and `publisher`.
+
+    That is the identity of its spelling. But one spelling can stand for several people, so a credit
+    whose spelling is `ambiguous` goes to the only matching person who is credited with its title,
+    if there is one (`own_title`). A credit whose author has no letter gets no identity.
+    """
+    named = credits.where(F.col("author").rlike(r"\p{L}"))
+    person = F.struct("identity", "canonical_author").alias("person")
+    resolved = materialize(
+        salted_join(credits, author_identities(named), "author", "left").select(
+            "credit_id", "author", "matched_by", person, _comparable(F.col("title")).alias("title")
+        )
+    )
+    is_open, identity = F.col("matched_by") == "ambiguous", F.col("person.identity")
+    forms = F.when(is_open, F.array(identity)).otherwise(_other_forms(identity))
+    fuller = F.when(F.length(identity) > F.length("name"), F.col("person"))
+    most_credited = F.max_by("person", F.struct("count", identity == F.col("name")))
+    claimant = F.when(F.min(fuller) == F.max(fuller), F.min(fuller))
+    claims = (
+        resolved.withColumn("name", F.explode(forms))
+        .groupBy("name", "title", "person")
+        .count()
+        .groupBy("name", "title")
+        .agg(claimant.when(F.count(fuller) == 0, most_credited).alias("claimant"))
+    )
+    asked = resolved.withColumn("name", F.when(is_open, identity))
+    chosen = F.coalesce("claimant", "person")
+    by_title = F.when(chosen != F.col("person"), "own_title")
+    return salted_join(asked, claims, ["name", "title"], "left").select(
+        "credit_id",
+        "author",
+        *(chosen[name].alias(name) for name in ("identity", "canonical_author")),
+        by_title.otherwise(F.col("matched_by")).alias("matched_by"),
+    )
+
+
 def _spellings(books: DataFrame) -> DataFrame:
     named = books.where(F.col("author").isNotNull())
     return named.groupBy("author").agg(F.count("*").alias("book_rows"))
 
 
+def _comparable(text: Column) -> Column:
+    """A title or publisher without what spellings of it differ in, or null if nothing is left."""
+    key = name_key(redecode_if_misread(text))
+    return empty_to_null(F.regexp_replace(key, r"[^\p{L}\p{N}]+", ""))
+
+
+def _other_forms(name: Column) -> Column:
+    """The keys under which a name could appear: whole or shortened, and in either word order."""
+    natural = F.array_append(shorter_forms(name), name)
+    return F.array_union(natural, F.transform(natural, surname_first))
+
+
 def _fuller_name_evidence(books: DataFrame, spellings: DataFrame) -> DataFrame:
-    """For each `name` that abbreviates full names: how many, and the one that is singled out."""
-    names = spellings.select("name").distinct()
-    abbreviations = materialize(salted_join(_with_shorter_forms(names), names, "name", "semi"))
-    abbreviated = abbreviations.select(F.col("name").alias("fuller")).distinct()
-    options = abbreviations.join(abbreviated, "fuller", "anti")
-
-    involved = abbreviations.select(F.explode(F.array("name", "fuller")).alias("name")).distinct()
-    titled = books.select("author", F.lower(empty_to_null(F.col("title"))).alias("title"))
-    titles = materialize(
-        salted_join(titled, spellings.join(involved, "name", "semi"), "author")
-        .select("name", "title")
-        .distinct()
-    )
-    sharing_a_title = (
-        _with_shorter_forms(titles)
-        .join(titles, ["name", "title"], "semi")
-        .select("name", "fuller", F.col("fuller").alias("by_title"))
-        .distinct()
+    """For each `name` that could stand for others, `matched_by` and any `fuller` one it joins."""
+
+    def trace(kind: str, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+
+    clues = [trace(kind, _comparable(F.col(kind))) for kind in ("title", "publisher")]
+    traces = books.select("author", F.inline(F.array(trace("name", F.lit("")), *clues)))
+    names = with_group_totals(spellings, "name", name_rows=F.sum("book_rows"))
+    standing = F.struct(F.length("name").alias("letters"), "name_rows", "name").alias("standing")
+    traces = materialize(
+        salted_join(traces.dropna(), names, HotKeys.find(books, "author"))
+        .groupBy("name", standing, "kind", "value")
+        .count()
     )
-    return (
-        options.join(sharing_a_title, ["name", "fuller"], "left")
-        .groupBy("name")
-        .agg(
-            F.count("*").alias("fuller_names"),
-            F.when(F.count("*") == 1, F.min("fuller")).alias("only_fuller_name"),
-            F.when(F.count("by_title") == 1, F.min("by_title")).alias("shared_title"),
-        )
+    offered = traces.withColumnsRenamed({"standing": "fuller", "count": "fuller_count"})
+    offered = offered.withColumn("name", F.explode(_other_forms(F.col("name"))))
+    # `Kim Lee` is now and then listed as `Lee Kim`, and so shares a title with that namesake. Word
+    # order alone is bridged only if most of a name's rows have titles that the other has as often.
+    yielding = F.sum(F.when(F.col("fuller_count") >= F.col("count"), F.col("count")))
+    is_shorter = F.col("standing.letters") < F.col("fuller.letters")
+    links = materialize(
+        salted_join(offered, traces, ["name", "kind", "value"])
+        .where(F.col("standing") < F.col("fuller"))
+        .groupBy("name", "standing", "fuller", "kind")
+        .agg((is_shorter | (2 * yielding >= F.col("standing.name_rows"))).alias("holds"))
+        .where("holds")
+        .selectExpr("name", "fuller.name AS fuller", "fuller AS standing", "kind")
     )
+    # `A. Cole` may match both `Ada Cole` and `Ada Bea Cole`, who are one if they share a title too.
+    fullest = F.max_by("fuller", "standing")
+    onward = links.where("kind = 'title'").groupBy("name").agg(fullest).toDF("fuller", "fullest")
+    links = salted_join(links, onward, "fuller", "left")
 
+    def only(kind: str) -> Column:
+        option = F.when(F.col("kind") == kind, F.coalesce("fullest", "fuller"))
+        return F.when(F.min(option) == F.max(option), F.min(option))
 
-def _with_shorter_forms(rows: DataFrame) -> DataFrame:
-    """Each row once per shorter form of its name, as `name`, with the name itself as `fuller`."""
-    renamed = rows.withColumnRenamed("name", "fuller")
-    return renamed.withColumn("name", F.explode(shorter_forms(F.col("fuller"))))
+    has_initial = F.col("name").rlike(r"\A\S | \S\z")
+    lacks_titles = ~F.bool_or(F.col("kind") == "title")
+    by_title, by_publisher = only("title"), F.when(has_initial & lacks_titles, only("publisher"))
+    matched_by = (
+        F.when(by_title.isNotNull(), "shared_title")
+        .when(by_publisher.isNotNull(), "shared_publisher")
+        .otherwise("ambiguous")
+    )
+    return links.groupBy("name").agg(
+        F.coalesce(by_title, by_publisher).alias("fuller"), matched_by.alias("matched_by")
+    )

@@ -12,28 +12,15 @@ from shelfwash.workspace import materialize
 def unmatched_country_spellings(
     raw_users: DataFrame, spellings: DataFrame, max_distance: int = 2
 ) -> DataFrame:
-    """The location endings that miss the vocabulary, each with the nearest spelling if one is near.
-
-    An edit changes the length by at most one, so an ending meets only spellings of like length.
-    """
+    """The location endings that miss the vocabulary, each with the nearest spelling if any."""
     endings = (
         split_location(raw_users)
         .groupBy("last_part")
         .agg(F.count("*").alias("user_rows"))
         .where(~is_noise(F.col("last_part")))
-        .withColumn("length", F.length("last_part"))
-    )
-    length = F.length("spelling")
-    by_length = country_lookup(spellings).withColumn(
-        "length", F.explode(F.sequence(length - max_distance, length + max_distance))
     )
-    distance = F.col("distance")
-    match = F.when(distance <= max_distance, F.struct(distance, "spelling", "country"))
     return (
-        lookup_join(endings, by_length, "length", "left")
-        .withColumn("distance", F.levenshtein("last_part", "spelling"))
-        .groupBy("last_part", "user_rows")
-        .agg(F.min(match).alias("nearest"))
+        with_nearest_spelling(endings, spellings, max_distance)
         .where(~F.col("nearest.distance").eqNullSafe(0))
         .select(
             "last_part",
@@ -45,6 +32,26 @@ def unmatched_country_spellings(
     )
 
 
+def with_nearest_spelling(endings: DataFrame, spellings: DataFrame, max_distance: int) -> DataFrame:
+    """Add to each distinct `last_part` the `nearest` distance, spelling and country, if near.
+
+    An edit changes the length by at most one, so an ending meets only spellings of like length.
+    """
+    length = F.length("spelling")
+    by_length = country_lookup(spellings).withColumn(
+        "length", F.explode(F.sequence(length - max_distance, length + max_distance))
+    )
+    distance = F.col("distance")
+    match = F.when(distance <= max_distance, F.struct(distance, "spelling", "country"))
+    measured = endings.withColumn("length", F.length("last_part"))
+    return (
+        lookup_join(measured, by_length, "length", "left")
+        .withColumn("distance", F.levenshtein("last_part", "spelling"))
+        .groupBy(*endings.columns)
+        .agg(F.min(match).alias("nearest"))
+    )
+
+
 def infer_missing_country(cleaned_users: DataFrame) -> DataFrame:
     """For each row without a country, the one in which most readers of a like-named city live."""
     has_country = F.col("country") != UNKNOWN

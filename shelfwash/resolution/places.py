@@ -11,6 +11,7 @@ from shelfwash.functions.encoding import redecode_if_misread
 from shelfwash.functions.text import delete_characters, piece_at, strip_quotes
 from shelfwash.operators.joins import lookup_join, salted_join
 from shelfwash.operators.picks import first_per_key
+from shelfwash.resolution.countries import with_nearest_spelling
 from shelfwash.workspace import materialize
 
 PARTS = ("city", "region", "country")
@@ -19,6 +20,7 @@ PARTS = ("city", "region", "country")
 CLUES = {
     "city_and_region": ("city", "region"),
     "city_and_country": ("city", "country"),
+    "region_and_country": ("region", "country"),
     "region": ("region",),
     "city": ("city",),
 }
@@ -27,7 +29,12 @@ CLUES = {
 # few votes or only one part earns less confidence.
 DOUBT = 1.0
 
-_NOISE_AT_END = rf"(?:,(?:{'|'.join(map(re.escape, places.NOISE))})){{1,3}}\z"
+# An unknown last part of this many letters is read as a country that is so few edits away.
+FEWEST_LETTERS_TO_CORRECT = 5
+MOST_EDITS = 2
+
+_NOISE_PART = rf",(?:{'|'.join(map(re.escape, places.NOISE))})(?=,|\z)"
+_NOISE_AT_END = rf"(?:{_NOISE_PART})++\z"
 _STREET_ADDRESS = r"\A[^,0-9]*+[0-9][^,]*+,(?=[^,]*+,)"
 _POSTAL_CODE = r"\A[0-9]+ "
 
@@ -37,9 +44,10 @@ def resolve_places(raw_users: DataFrame, spellings: DataFrame) -> DataFrame:
 
     The complete locations form a gazetteer. An incomplete one takes its missing parts from the
     majority of the gazetteer's readers who agree with it. In `atlanta, georgia` the last part could
-    be the region or the country, and the reading that more readers bear out wins. `resolved_by`
-    names the clue that was used, or is `stated` or `unresolved`. `confidence` is the majority's
-    share. A part that stays open is `Unknown`, so a region never just stands in for a missing one.
+    be the region or the country, and the reading that more readers bear out wins. A first part
+    that is no known city may be a region, and a last part that is no known place may be a
+    misspelled country. `resolved_by` names the clue that was used, or is `stated` or `unresolved`.
+    `confidence` is the majority's share. A part that stays open is `Unknown`.
     """
     locations = raw_users.groupBy("location").agg(F.count("*").alias("readers"))
     readings = materialize(_read_locations(locations, spellings))
@@ -48,7 +56,7 @@ def resolve_places(raw_users: DataFrame, spellings: DataFrame) -> DataFrame:
 
     resolved = readings.join(completions, "location", "left").select(
         "location",
-        "city",
+        F.when(~F.col("lacks_city").eqNullSafe(True), F.col("city")).alias("city"),
         F.coalesce("region", "place.region", "echoed_region").alias("region"),
         F.coalesce("place.country", "country").alias("country"),
         F.when(is_complete, "stated").otherwise(F.col("clue")).alias("resolved_by"),
@@ -86,10 +94,11 @@ def _read_locations(locations: DataFrame, spellings: DataFrame) -> DataFrame:
     split = locations.withColumn("parts", F.split(text, ",")).withColumn(
         "spelling", delete_characters(part(-1), ".")
     )
+    split = materialize(lookup_join(split, country_lookup(undotted), "spelling", "left"))
     count, names_country = F.array_size("parts"), F.col("country").isNotNull()
     region = F.when(count > 2, part(-2)).when(~names_country, part(2))
     repeats_city = region.eqNullSafe(part(1))
-    return lookup_join(split, country_lookup(undotted), "spelling", "left").select(
+    return _with_misspelled_countries(split, undotted).select(
         "location",
         "readers",
         F.when((count > 1) | ~names_country, part(1)).alias("city"),
@@ -100,6 +109,19 @@ def _read_locations(locations: DataFrame, spellings: DataFrame) -> DataFrame:
     )
 
 
+def _with_misspelled_countries(split: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Fill in the `country` of a last `spelling` that is near one, and no known city or region."""
+    stated = split.where("country IS NOT NULL")
+    known_places = stated.select(F.explode("parts").alias("last_part"))
+    is_long = F.length("spelling") >= FEWEST_LETTERS_TO_CORRECT
+    endings = split.where(F.col("country").isNull() & is_long).selectExpr("spelling AS last_part")
+    unknown = endings.distinct().subtract(known_places.distinct())
+    near = with_nearest_spelling(unknown, spellings, MOST_EDITS)
+    meant = near.selectExpr("last_part AS spelling", "nearest.country AS meant").dropna()
+    corrected = salted_join(split, meant, "spelling", "left")
+    return corrected.withColumn("country", F.coalesce("country", "meant"))
+
+
 def _clue(name: str, **instead: Column) -> Column:
     """The named clue with the row's values for it, or null if the row lacks one of them."""
     values = [instead.get(part, F.col(part)) for part in CLUES[name]]
@@ -111,7 +133,8 @@ def _gazetteer(complete: DataFrame) -> DataFrame:
     """For each clue, the region and country that most of its votes go to, if they are a majority.
 
     Readers vote on their own city. On a region each city has one vote, since a city's readers all
-    tell the same thing about it.
+    tell the same thing about it. Countries often share the names of regions, so one city is not
+    enough to place a region.
     """
     by_region = F.col("clue") == "region"
     votes = (
@@ -124,11 +147,13 @@ def _gazetteer(complete: DataFrame) -> DataFrame:
     leaders = first_per_key(
         votes, ["clue", "values"], order, confidence=confidence, all_votes=F.sum("votes")
     )
-    return leaders.where(2 * F.col("votes") > F.col("all_votes")).drop("votes", "all_votes")
+    is_majority = 2 * F.col("votes") > F.col("all_votes")
+    is_lone_city = by_region & (F.col("votes") == 1)
+    return leaders.where(is_majority & ~is_lone_city).drop("votes", "all_votes")
 
 
 def _complete(partial: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """The `place` that each location's best clue leads to. Clues of one part must not disagree."""
+    """The `place` that each location's best clue leads to. A city tells more than a region."""
     lacks_country = F.col("country").isNull()
     region = F.coalesce("region", "or_region")
     clues = F.array(
@@ -137,9 +162,16 @@ def _complete(partial: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.when(lacks_country, _clue("region")),
         F.when(lacks_country, _clue("city")),
     )
-    asked = partial.select("location", F.inline(F.array_compact(clues)))
+    as_region = F.when(F.col("region").isNull(), F.col("city"))
+    clues_without_city = F.array(
+        _clue("region_and_country", region=as_region),
+        F.when(lacks_country, _clue("region", region=as_region)),
+    )
+    asked = partial.select("location", F.posexplode(F.array(clues, clues_without_city)))
+    asked = asked.select(
+        "location", (F.col("pos") == 1).alias("lacks_city"), F.inline(F.array_compact("col"))
+    )
     answers = salted_join(asked, gazetteer, ["clue", "values"])
-    order = [-F.size("values"), -F.col("confidence"), "clue"]
-    unanimous = F.min("place.country") == F.max("place.country")
-    best = first_per_key(answers, ["location"], order, unanimous=unanimous)
-    return best.where(F.col("unanimous") | (F.size("values") > 1)).drop("values", "unanimous")
+    is_region = F.col("clue") == "region"
+    order = [-F.size("values"), "lacks_city", is_region, -F.col("confidence"), "clue"]
+    return first_per_key(answers, ["location"], order).drop("values")

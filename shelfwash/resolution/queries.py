@@ -18,6 +18,11 @@ def resolve_author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.author_identities(clean_books(Dataset(spark, data_dir).raw_books))
 
 
+def resolve_author_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the person behind each outside credit, even where namesakes share a spelling."""
+    return authors.credit_identities(Dataset(spark, data_dir).author_credits)
+
+
 def edition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group ISBNs into works, through respelled ISBNs and editions of one title and author."""
     return editions.edition_clusters(clean_books(Dataset(spark, data_dir).raw_books))

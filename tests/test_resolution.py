@@ -1,6 +1,8 @@
 """Authors, countries and places. All names are made up, and some are corrupted on purpose."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,12 +11,14 @@ from shelfwash import schemas
 from shelfwash.cleaning.users import clean_users
 from shelfwash.functions.places import NOISE
 from shelfwash.resolution import queries
-from shelfwash.resolution.authors import author_identities
+from shelfwash.resolution.authors import author_identities, credit_identities
 from shelfwash.resolution.places import resolve_places
 from shelfwash.sources.dataset import Dataset
 from shelfwash.statements import statement
 from tests.support import assert_same_rows, dataset_dir, duckdb_over, frame, rows_of
 
+BOOKS = "author string, title string, publisher string"
+
 
 def edit_distance(left: str, right: str) -> int:
     costs = list(range(len(right) + 1))
@@ -50,11 +54,18 @@ def test_author_identities_merge_one_person_and_keep_namesakes_apart(spark, eith
         "Max B. Orr": {"Max B. Orr", "Max Orr"},
         "Lee Kim": {"Lee Kim"},
         "Kim Lee": {"Kim Lee"},
+        "Ann Lee": {"Ann Lee", "ANN LEE", "Lee Ann"},
+        "John Q. Smith": {"John Q. Smith"},
+        "John Smith": {"John Smith"},
         "Solo": {"Solo"},
     }
-    titles = {"Max B. Orr": "Tides", "Max Orr": "TIDES"}
-    rows = [(name, titles.get(name, f"By {name}")) for names in people.values() for name in names]
-    books = frame(spark, [*rows, (None, "Tides"), ("Solo", None)], "author string, title string")
+    titles = {"Max B. Orr": "Tides", "Max Orr": "TIDES", "Ann Lee": "Rain", "Lee Ann": "Rain"}
+    titles |= dict.fromkeys(people["Ada Bea Cole"], "Embers")
+    houses = dict.fromkeys([*people["Renée Roy"], "John Q. Smith", "John Smith"], "Acme")
+    houses |= dict.fromkeys(["Jun Ito", "Joy Ito", "J. Ito"], "Bolt")
+    names = set().union(*people.values())
+    rows = [(name, titles.get(name, f"By {name}"), houses.get(name)) for name in names]
+    books = frame(spark, [*rows, (None, "Tides", None), ("Solo", None, None)], BOOKS)
 
     found, evidence = defaultdict(set), {}
     for row in author_identities(books).collect():
@@ -62,10 +73,36 @@ def test_author_identities_merge_one_person_and_keep_namesakes_apart(spark, eith
         evidence[row.author] = row.matched_by
     assert found == people
     assert [evidence[name] for name in ("RENEE  ROY", "R. Roy", "Max Orr", "J. Ito")] == [
-        "same_name", "only_fuller_name", "shared_title", "ambiguous",
+        "same_name", "shared_publisher", "shared_title", "ambiguous",
     ]
 
 
+def test_credits_are_resolved_precisely_and_completely_on_planted_people(spark):
+    chance, people, credits = Random(3), [], []
+
+    def word() -> str:
+        return "".join(chance.choices("ka lo mi ne ru sa te vo".split(), k=4)).title()
+
+    for number in range(150):
+        first, last = word(), word()
+        namesakes = [(f"{first} Q.", last), (first[0] + word().lower(), last), (last, first)]
+        people += [(first, last), *namesakes[number % 6 :][:1]]
+    for person, (first, last) in enumerate(people):
+        usual = [f"{first} {last}"] * 3 + [f"{first[0]}. {last}", f"{last}, {first}"]
+        for author in [*chance.choices(usual, k=7), f"{last} {first}".upper()]:
+            title = f"Book {person}, part {chance.randrange(2)}"
+            credits.append((person, len(credits), author, title, f"House {person % 7}"))
+
+    table = frame(spark, [credit[1:] for credit in credits], schemas.AUTHOR_CREDITS)
+    identity = dict(rows_of(credit_identities(table).select("credit_id", "identity")))
+    pairs = Counter(
+        (one[0] == other[0], identity[one[1]] == identity[other[1]])
+        for one, other in combinations(credits, 2)
+    )
+    assert pairs[True, True] / (pairs[True, True] + pairs[True, False]) >= 0.9
+    assert pairs[True, True] / (pairs[True, True] + pairs[False, True]) >= 0.9
+
+
 def test_author_identities_cover_every_spelling_and_never_split_a_variant(spark, data_dir):
     identities = queries.resolve_author_identities(spark, data_dir)
     variants = duckdb_over(data_dir).sql(statement("author_name_variants")).fetchall()
@@ -88,7 +125,12 @@ def test_places_are_completed_from_their_context(spark, either_size):
         ("rome, n/a, usa", "Rome", "Georgia", "USA", "city_and_country"),
         ("rome, rome, italy", "Rome", "Lazio", "Italy", "city_and_country"),
         ('Rome , Lazio, \\"Italy.\\",', "Rome", "Lazio", "Italy", "stated"),
-        ("tivoli, lazio, itlay", "Tivoli", "Lazio", "Italy", "region"),
+        ("ostia, lazio, italy" + ", n/a," * 100, "Ostia", "Lazio", "Italy", "stated"),
+        ("tivoli, lazio, itlay", "Tivoli", "Lazio", "Italy", "stated"),
+        ("anzio, lazio", "Anzio", "Lazio", "Italy", "region"),
+        ("rome, itlay", "Rome", "Lazio", "Italy", "city_and_country"),
+        ("lazio, italy", "Unknown", "Lazio", "Italy", "region_and_country"),
+        ("lazio", "Unknown", "Lazio", "Italy", "region"),
         ("atlanta", "Atlanta", "Georgia", "USA", "city"),
         ("rome", "Rome", "Unknown", "Unknown", "unresolved"),
         ("italy", "Unknown", "Unknown", "Italy", "unresolved"),
@@ -108,12 +150,7 @@ def test_every_reader_row_is_resolved_once(spark, data_dir):
     assert_same_rows(resolved, raw.fetchall())
 
 
-TOO_FEW_READERS = pytest.mark.xfail(
-    strict=True, reason="With 900 readers most guesses rest on the region alone, and 81% are right"
-)
-
-
-@pytest.mark.parametrize("scale", [pytest.param("sf0.001", marks=TOO_FEW_READERS), "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_countries_that_are_held_out_are_recovered(spark, scale):
     data = Dataset(spark, dataset_dir(scale))
     users = clean_users(data.raw_users, data.country_spellings)
