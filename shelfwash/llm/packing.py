@@ -5,8 +5,8 @@ tokens. A sequence is filled by taking, again and again, the piece that fits and
 product with the room that is left (Panigrahy et al., "Heuristics for vector bin packing", 2011).
 That steers a sequence that is short of one resource towards pieces that need little of it.
 
-Examples are hashed into pools of a few megabytes, each packed on its own. The result depends on
-the rows alone, not on how they were partitioned, so a repeated task gives the same sequences.
+Examples are hashed into pools of a few megabytes, each packed on its own. Pools are sorted, so a
+repeated task gives the same sequences.
 """
 
 from collections.abc import Iterator
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfwash.llm.corpus import text_or_empty
 from shelfwash.llm.tasks import Batches, binary_array, groups, map_batches, offsets_of, text_slices
 from shelfwash.llm.tokens import TOKEN_ID, ChunkTokenizer, worker_tokenizer
+from shelfwash.operators.skew import HotKeys
 from shelfwash.session import shuffle_partitions
 
 BYTES_PER_POOL = 4 * 1024 * 1024
@@ -71,6 +72,7 @@ def pack_examples(
     )
     weight = F.octet_length("prompt").cast("long") + F.octet_length("text") + BYTES_PER_EXAMPLE
     pools = (rows.agg(F.sum(weight)).first()[0] or 0) // BYTES_PER_POOL + 1
+    rows = HotKeys.find(rows, "doc_id").salt(rows)
     pooled = (
         rows.withColumn("pool", F.pmod(F.xxhash64(*rows.columns), F.lit(pools)).cast("int"))
         .repartitionById(min(pools, shuffle_partitions(rows.sparkSession)), "pool")
@@ -111,7 +113,9 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
 
 
 def _pack_pools(batches: Batches, tokenizer: str, end_id: int, limits: Limits) -> Batches:
-    for pool in groups(batches, "pool"):
+    next_id = 0
+    # Identical rows all fall into one pool, which is then packed in portions.
+    for pool in groups(text_slices(batches), "pool", most_bytes=4 * BYTES_PER_POOL):
         examples, prompt_lengths = zip(*_tokenized(pool, worker_tokenizer(tokenizer), end_id))
         pieces = [
             (example, *piece)
@@ -125,9 +129,11 @@ def _pack_pools(batches: Batches, tokenizer: str, end_id: int, limits: Limits) -
         example, start, length, loss = pieces[:, np.concatenate(bins)]
         sizes, placed = [len(items) for items in bins], offsets_of(length)
         ids = [examples[one][at : at + size] for one, at, size in zip(example, start, length)]
+        first_id = max(next_id, pool["pool"][0].as_py() << 32)
+        next_id = first_id + len(bins)
         yield pa.record_batch(
             {
-                "sequence_id": pool["pool"][0].as_py() << 32 | np.arange(len(bins)).repeat(sizes),
+                "sequence_id": np.arange(first_id, next_id).repeat(sizes),
                 "offset": placed[:-1] - placed[offsets_of(sizes)[:-1]].repeat(sizes),
                 "doc_id": pool["doc_id"].take(example),
                 "start": start,

@@ -1,6 +1,7 @@
 """Running NumPy code over Arrow batches inside Spark tasks, in bounded memory."""
 
 import io
+import math
 import posixpath
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -64,8 +65,11 @@ def text_slices(batches: Batches, most_bytes: int = TEXT_BYTES_PER_SLICE) -> Bat
             yield batch.slice(start, stop - start)
 
 
-def groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:
-    """One batch for each run of rows that agree in some non-null integer columns."""
+def groups(batches: Batches, *keys: str, most_bytes: float = math.inf) -> Batches:
+    """One batch for each run of rows that agree in some non-null integer columns.
+
+    A run goes on in another batch once it has reached `most_bytes`.
+    """
 
     def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
         for batch in batches:
@@ -74,7 +78,13 @@ def groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:
                 yield [column[start] for column in values], batch.slice(start, stop - start)
 
     for _, run in groupby(runs(), key=itemgetter(0)):
-        parts = [part for _, part in run]
+        parts, size = [], 0
+        for _, part in run:
+            size += parts[-1].nbytes if parts else 0
+            if size >= most_bytes:
+                yield pa.concat_batches(parts)
+                parts, size = [], 0
+            parts.append(part)
         yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwash.llm import packing, queries, simple8b, token_files, tokens
@@ -155,6 +156,16 @@ def test_odd_rows_are_packed_whole(spark, rows):
     assert_same_rows([(p.doc_id, p.start, p.doc_tokens, p.token_ids) for p in pieces], expected)
 
 
+def test_a_flood_of_identical_rows_is_packed_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BYTES_PER_POOL", 100_000)
+    text = prose(150, seed=1)
+    flood = spark.range(0, 3_000, 1, 1).select(F.lit(1).alias("doc_id"), F.lit(text).alias("text"))
+    pieces = pack_examples(flood, read_tokenizer(BYTES), 1).drop("token_ids").collect()
+    per_sequence = 2048 // len(plain_ids(BYTES, [text])[0])
+    assert len(pieces) == 3_000
+    assert sequences_within(pieces, Limits()) < 3_000 / per_sequence + 4
+
+
 def test_packed_documents_query_pads_little(spark, given_data):
     pieces = queries.packed_documents(spark, given_data).collect()
     doc_ids, texts = ids_and_texts(given_data)
