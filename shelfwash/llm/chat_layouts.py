@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.llm.corpus import text_or_empty
-from shelfwash.llm.expressions import constant, let
+from shelfwash.llm.expressions import constant, let, unwrap, whole_row
 from shelfwash.operators.running import running_count, with_running
 
 DEEPEST_NESTING = 5
@@ -144,23 +144,22 @@ def with_turns(
     known = sorted({path for layout in layouts for paths in layout.path_sets() for path in paths})
 
     def convert(record: Column, fingerprint: Column) -> Column:
-        name = turns = F
-        for layout in layouts:
-            selected = (F.xxhash64(constant(one, "array<string>")) for one in layout.path_sets())
-            fits = fingerprint.isin(*selected)
-            name = name.when(fits, layout.name)
-            turns = turns.when(fits, F.concat(*(part.turns(record) for part in layout.parts)))
-        return F.struct(fingerprint.alias("hash"), name.alias("name"), turns.alias("turns"))
+        def if_selected(layout: Layout) -> Column:
+            selecting = (F.xxhash64(constant(one, "array<string>")) for one in layout.path_sets())
+            turns = F.concat(*(part.turns(record) for part in layout.parts)).alias("turns")
+            mapped = F.struct(F.lit(layout.name).alias("layout"), turns)
+            return F.when(fingerprint.isin(*selecting), mapped)
+
+        mapped = F.coalesce(*map(if_selected, layouts))
+        return F.struct(fingerprint.alias("schema_fingerprint"), mapped.alias("mapped"))
 
     def fingerprinted(record: Column) -> Column:
         paths = F.array_intersect(field_paths(record), constant(known, "array<string>"))
         return let(F.xxhash64(paths), lambda fingerprint: convert(record, fingerprint))
 
     converted = F.transform(F.array(F.try_parse_json(column)), fingerprinted)
-    row = F.col("row").withField("schema_fingerprint", F.col("hash"))
-    row = row.withField("layout", F.col("name")).withField("turns", F.col("turns"))
-    both = records.select(F.struct("*").alias("row"), F.inline(converted))
-    return both.select(row.alias("row")).select("row.*")
+    both = records.select(whole_row(), F.inline(converted))
+    return unwrap(both, "schema_fingerprint", "mapped.layout", "mapped.turns")
 
 
 def unknown_schemas(converted: DataFrame, column: str = "record") -> DataFrame:

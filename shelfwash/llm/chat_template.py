@@ -1,7 +1,7 @@
 """Writing turns as training text with a loss mask, and reading them back.
 
 A turn is `<|im_start|>`, its role, a line feed, its text, `<|im_end|>` and a line feed. A control
-string inside a role or text has its first character written as a numeric reference, so `</s>`
+string inside a role or text has its first character written as a numeric entity, so `</s>`
 becomes `&#60;/s>`. The same happens to `&#` itself, which makes the escape reversible. The text of
 a conversation is that of its turns end to end, so a long one can be formatted in parts.
 """
@@ -18,7 +18,7 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
-# The start of a reference, which must come first, and what opens a control token in this template
+# The start of an entity, which must come first, and what opens a control token in this template
 # and in other widespread ones.
 CONTROL_STRINGS = ("&#", "<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 _IN_ROLES = (*CONTROL_STRINGS, "\n")
@@ -28,14 +28,14 @@ def escape(text: Column, controls: Sequence[str] = CONTROL_STRINGS) -> Column:
     """The text without control strings. Null counts as empty."""
     text = text_or_empty(text)
     for control in controls:
-        text = F.replace(text, F.lit(control), F.lit(_reference(control[0]) + control[1:]))
+        text = F.replace(text, F.lit(control), F.lit(_entity(control[0]) + control[1:]))
     return text
 
 
 def unescape(text: Column) -> Column:
     """The text that `escape` was given."""
     for character in reversed(dict.fromkeys(control[0] for control in _IN_ROLES)):
-        text = F.replace(text, F.lit(_reference(character)), F.lit(character))
+        text = F.replace(text, F.lit(_entity(character)), F.lit(character))
     return text
 
 
@@ -84,5 +84,5 @@ def masked_text(text: Column, loss_mask: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: unescape(span)), "")
 
 
-def _reference(character: str) -> str:
+def _entity(character: str) -> str:
     return f"&#{ord(character)};"

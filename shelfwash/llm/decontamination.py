@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.llm.corpus import text_or_empty
+from shelfwash.llm.expressions import unwrap, whole_row
 from shelfwash.llm.tasks import Batches, map_batches, text_slices
 from shelfwash.llm.tiling import greedy_tiles
 from shelfwash.llm.words import Words
@@ -47,7 +48,7 @@ def with_leaks(
     evidence, and a repeated item counts once. Every row is judged by its text alone, whatever its
     id. If either table is empty, nothing leaks.
     """
-    keyed = documents.select(F.md5(text_or_empty()).alias("key"), F.struct("*").alias("row"))
+    keyed = documents.select(F.md5(text_or_empty()).alias("key"), whole_row())
     texts = keyed.select("key", text_or_empty("row.text").alias("text"))
     worst = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles"))
     verdicts = (
@@ -55,12 +56,11 @@ def with_leaks(
         .groupBy("key")
         .agg(F.count("*").alias("leaked_items"), worst.alias("worst"))
     )
-    row = F.col("row").withField("contaminated", F.col("worst").isNotNull())
-    row = row.withField("leaked_items", F.zeroifnull("leaked_items"))
-    for name in ("item_id", "coverage", "tiles"):
-        row = row.withField(name, F.col("worst")[name])
-    judged = lookup_join(keyed, materialize(verdicts), "key", "left")
-    return judged.select(row.alias("row")).select("row.*")
+    judged = lookup_join(keyed, materialize(verdicts), "key", "left").withColumns(
+        {"contaminated": F.col("worst").isNotNull(), "leaked_items": F.zeroifnull("leaked_items")}
+    )
+    described = "worst.item_id", "worst.coverage", "worst.tiles"
+    return unwrap(judged, "contaminated", "leaked_items", *described)
 
 
 def drop_leaks(

@@ -27,3 +27,16 @@ def spare_name(rows: DataFrame, wanted: str) -> str:
     while wanted in taken:
         wanted += "_"
     return wanted
+
+
+def whole_row() -> Column:
+    """All of a table's columns as the struct `row`, where no helper column can clash with them."""
+    return F.struct("*").alias("row")
+
+
+def unwrap(rows: DataFrame, *results: str) -> DataFrame:
+    """The columns that `whole_row` put away, with the named results added or in their place."""
+    row = F.col("row")
+    for result in results:
+        row = row.withField(result.rpartition(".")[2], F.col(result))
+    return rows.select(row.alias("row")).select("row.*")

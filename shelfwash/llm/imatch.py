@@ -62,21 +62,21 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> D
     Rows with equal keys and equal terms give one row, null keys are keys like any other, and other
     columns are ignored. Input that is partitioned by some of the keys is not shuffled again.
     """
-    term, entry, place, every = (spare_name(texts, name) for name in ("term", "entry", "at", "all"))
-    uses = texts.select(*keys, _terms().alias(every)).select(
-        *keys,
-        F.xxhash64(F.sort_array(every)).alias(f"{every}_hash"),
-        F.col(every),
+    helpers = ("terms", "all_terms_hash", "place", "term", "entry")
+    terms, of_all, place, term, entry = (spare_name(texts, name) for name in helpers)
+    uses = (
+        texts.select(*keys, _terms().alias(terms))
+        .withColumn(of_all, F.xxhash64(F.sort_array(terms)))
+        .select(*keys, of_all, F.posexplode_outer(terms).alias(place, term))
     )
-    uses = uses.select(*keys, f"{every}_hash", F.posexplode_outer(every).alias(place, term))
     kept = (
         lookup_join(uses, lexicon.toDF(term, entry), term, "left")
         .where(F.col(entry).isNotNull() | (F.zeroifnull(place) == 0))
-        .groupBy(*keys, f"{every}_hash")
+        .groupBy(*keys, of_all)
         .agg(F.sort_array(F.collect_set(entry)).alias(entry))
     )
     signatures = (_signature(F.col(entry), subset) for subset in range(len(SUBSET_SHARES)))
-    fallback = F.concat(_hex(F.col(f"{every}_hash")), F.lit(_SEPARATOR * (len(SUBSET_SHARES) - 1)))
+    fallback = F.concat(_hex(F.col(of_all)), F.lit(_SEPARATOR * (len(SUBSET_SHARES) - 1)))
     fingerprint = F.when(F.size(entry) < FEWEST_TERMS, fallback)
     fingerprint = fingerprint.otherwise(F.concat_ws(_SEPARATOR, *signatures))
     return kept.select(*keys, fingerprint.alias("fingerprint"))

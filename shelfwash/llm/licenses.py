@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.llm.corpus import text_or_empty
-from shelfwash.llm.expressions import constant, let
+from shelfwash.llm.expressions import constant, let, unwrap, whole_row
 
 # Phrases that are always reported, whatever suppresses them, and their labels.
 BASE_PHRASES = {
@@ -96,13 +96,10 @@ def with_licenses(
 
     scans = F.transform(F.array(_words(F.lower(text_or_empty()))), scan)
     labels = F.array_union(F.col("base_matches")["label"], F.col("detections")["label"])
-    row = F.col("row")
-    for name in ("n_words", "base_matches", "detections"):
-        row = row.withField(name, F.col(name))
-    row = row.withField("labels", F.sort_array(labels))
-    row = row.withField("score", F.zeroifnull(F.array_max(F.col("detections")["priority"])) / 100)
-    scanned = documents.select(F.struct("*").alias("row"), F.inline(scans))
-    return scanned.select(row.alias("row")).select("row.*")
+    score = F.zeroifnull(F.array_max(F.col("detections")["priority"])) / 100
+    scanned = documents.select(whole_row(), F.inline(scans))
+    scanned = scanned.withColumns({"labels": F.sort_array(labels), "score": score})
+    return unwrap(scanned, "n_words", "base_matches", "detections", "labels", "score")
 
 
 def _words(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwash.llm.corpus import text_or_empty
-from shelfwash.llm.expressions import constant
+from shelfwash.llm.expressions import constant, unwrap, whole_row
 from shelfwash.operators.joins import lookup_join
 from shelfwash.sources.folders import list_folder
 
@@ -117,14 +117,14 @@ def with_positions(sharded: DataFrame) -> DataFrame:
     The order is a fixed shuffle by `doc_id`. Null and repeated ids get positions of their own.
     """
     lane = F.pmod(F.hash("doc_id"), F.lit(LANES_PER_SHARD))
-    laned = sharded.select("shard", lane.alias("lane"), F.struct("*").alias("row"))
+    laned = sharded.select("shard", lane.alias("lane"), whole_row())
     up_to_lane = F.sum("count").over(Window.partitionBy("shard").orderBy("lane"))
     starts = laned.groupBy("shard", "lane").count()
     starts = starts.select("shard", "lane", (up_to_lane - F.col("count")).alias("start"))
     in_lane = Window.partitionBy("shard", "lane").orderBy("row.doc_id", "row.text_hash")
     position = F.col("start") + F.row_number().over(in_lane) - 1
     placed = lookup_join(laned, starts, ["shard", "lane"])
-    return placed.select(F.col("row").withField("position", position).alias("row")).select("row.*")
+    return unwrap(placed.withColumn("position", position), "position")
 
 
 def _slot(slots: int, spread_texts: tuple[int, ...]) -> Column:

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwash.session import shuffle_partitions
 from shelfwash.sources.folders import hadoop_path
 
-MANIFEST = "manifest"
-
 
 def new_folder_uri(spark: SparkSession, folder: str) -> str:
     """Create an output folder and return its full URI. An existing one is never touched."""

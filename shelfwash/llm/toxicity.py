@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.llm.corpus import id_and_text, text_or_empty
+from shelfwash.llm.expressions import unwrap, whole_row
 from shelfwash.llm.minhash import shingle_sets
 from shelfwash.llm.tasks import Batches, map_batches, run_bounds, ship_package, text_slices
 from shelfwash.llm.toxicity_features import FEATURE_NAMES, Lexicon, dense_features, terms_of
@@ -57,17 +58,14 @@ class ToxicityModel:
 
         Every row gets one, from its text alone and without a shuffle. Null counts as empty.
         """
-        scored = self._scored(documents)
-        return scored.select(F.col("row").withField("score", F.col("score")).alias("row")).select(
-            "row.*"
-        )
+        return unwrap(self._scored(documents), "score")
 
     def drop_toxic(self, documents: DataFrame) -> DataFrame:
         """The documents that score below `THRESHOLD`, with just their own columns."""
-        return self._scored(documents).where(F.col("score") < THRESHOLD).select("row.*")
+        return unwrap(self._scored(documents).where(F.col("score") < THRESHOLD))
 
     def _scored(self, documents: DataFrame) -> DataFrame:
-        row = F.struct("*").alias("row")
+        row = whole_row()
         if not self.trees:
             return documents.select(row, F.lit(self.base_rate).alias("score"))
         features = _features(text_or_empty(), F.lit(FOLDS), self.lexicon)
@@ -120,7 +118,9 @@ def _training_texts(documents: DataFrame, labels: DataFrame, most: int) -> DataF
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.max("toxic").cast("double").alias("label"))
     )
-    sample = materialize(known.orderBy(F.xxhash64("doc_id")).limit(most))
+    # Thinning first spares the task that picks the sample a contribution from every partition.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    sample = materialize(known.where(lot < 2 * most).orderBy(lot, "doc_id").limit(most))
     family = F.arrow_udf(_families, "long")
     return (
         lookup_join(id_and_text(documents), sample, "doc_id")
