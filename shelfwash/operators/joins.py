@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from shelfwash.operators.columns import named
 from shelfwash.operators.skew import SALT, HotKeys, Key
@@ -14,11 +15,15 @@ MOST_BITMAP_CELLS = 2**21
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a flat table and tell whether every executor can hold a copy of it."""
-    text_bytes = (
-        F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"
-    )
-    row_bytes = sum(text_bytes, F.lit(BYTES_PER_CELL * len(rows.columns)))
+    """Measure a table and tell whether every executor can hold a copy of it."""
+
+    def varying_bytes(field: StructField) -> Column:
+        if isinstance(field.dataType, StringType | BinaryType):
+            return F.zeroifnull(F.octet_length(field.name))
+        is_flat = isinstance(field.dataType, AtomicType)
+        return F.lit(0) if is_flat else F.zeroifnull(F.octet_length(F.to_json(field.name)))
+
+    row_bytes = sum(map(varying_bytes, rows.schema), F.lit(BYTES_PER_CELL * len(rows.columns)))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MOST_BROADCAST_BYTES
 
 

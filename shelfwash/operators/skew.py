@@ -17,6 +17,9 @@ ESTIMATE_FRACTION = 0.02
 FEWEST_HOT_ROWS = 1_000
 PIECES_PER_PARTITION = 4
 
+# If more keys than this are hot, a second pass fetches them all.
+KEYS_AT_FIRST_GLANCE = 200
+
 # Even one row repeated over and over fills this much Parquet within what a single task can take.
 FEWEST_BYTES_TO_INSPECT = 32 * 1024
 
@@ -61,18 +64,21 @@ class HotKeys:
             return [cls(columns, {}) for columns in keys]
         partitions = shuffle_partitions(rows.sparkSession)
         hashes = F.array(*(F.xxhash64(*columns) for columns in keys), F.lit(None))
-        largest = (
+        sizes = (
             rows.sample(ESTIMATE_FRACTION, seed=0)
             .select(F.posexplode(hashes).alias("key", "value"))
             .groupBy("key", "value")
             .agg((F.count("*") / ESTIMATE_FRACTION).alias("rows"))
-            .orderBy(F.desc("rows"))
-            .take(len(keys) * 2 * partitions + 1)
         )
+        # The null after the hashes counts all rows, and so comes first.
+        largest = sizes.orderBy(F.desc("rows")).take(KEYS_AT_FIRST_GLANCE)
         fair_share = largest[0].rows / partitions if largest else 0
+        bound = max(fair_share / 2, FEWEST_HOT_ROWS)
+        if len(largest) == KEYS_AT_FIRST_GLANCE and largest[-1].rows >= bound:
+            largest = sizes.where(F.col("rows") >= bound).collect()
         pieces = [{} for _ in keys]
         for key, value, size in largest:
-            if value is not None and size >= max(fair_share / 2, FEWEST_HOT_ROWS):
+            if value is not None and size >= bound:
                 wanted = PIECES_PER_PARTITION * size / fair_share
                 pieces[key][value] = 2 ** math.ceil(math.log2(wanted))
         return list(map(cls, keys, pieces))

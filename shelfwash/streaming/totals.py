@@ -140,14 +140,14 @@ def _new_readers(ratings: DataFrame) -> DataFrame:
         .withColumn("meeting", F.struct(F.current_timestamp().alias("batch_time"), step))
         .groupBy("user_id", "isbn")
         .agg(F.collect_set("meeting").alias("meetings"))
-        .withColumn("now", F.array_max("meetings")["batch_time"])
+        .withColumn("now", F.current_timestamp())
     )
 
     def windows(meetings: Column) -> Column:
         firsts = F.transform(meetings["step"], lambda to: F.sequence(to - STEPS_PER_WINDOW + 1, to))
         return F.flatten(firsts)
 
-    earlier = F.filter("meetings", lambda meeting: meeting["batch_time"] < F.col("now"))
+    earlier = F.filter("meetings", lambda meeting: meeting["batch_time"] != F.col("now"))
     new = F.explode(F.array_except(windows(F.col("meetings")), windows(earlier)))
     start = F.timestamp_seconds(F.col("first_step") * step_seconds).alias("window_start")
     return met.withColumn("first_step", new).select(start, "isbn")

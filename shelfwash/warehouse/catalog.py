@@ -83,6 +83,7 @@ class Warehouse:
         Wherever this breaks off, `read` gives either all of the old rows or all of the new ones.
         `arrange` may deal the shaped rows out to files in another way than the table's own.
         """
+        self.recover(table)
         standby, arrange = self._standby(table), arrange or table.arrange
         if standby.has_table():
             self._by_way_of_standby(table, rows, Scope.TABLE, arrange)
@@ -96,6 +97,7 @@ class Warehouse:
         self, table: Table, rows: DataFrame, arrange: Arrangement | None = None
     ) -> None:
         """Like `replace`, for just the partitions that the rows fall in: all of them or none."""
+        self.recover(table)
         self._by_way_of_standby(table, rows, Scope.PARTITIONS, arrange or table.arrange)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -118,7 +120,6 @@ class Warehouse:
     def _by_way_of_standby(
         self, table: Table, rows: DataFrame, scope: Scope, arrange: Arrangement
     ) -> None:
-        self.recover(table)
         with self._standby(table).holding(table.shape(rows), scope):
             self._take_over(table, scope, arrange)
 

@@ -12,7 +12,7 @@ from shelfwash.warehouse import merge
 from shelfwash.warehouse.catalog import Warehouse
 from shelfwash.warehouse.compaction import compact_partitions
 from shelfwash.warehouse.layout import RangeBuckets, Table
-from shelfwash.warehouse.standby import Standby
+from shelfwash.warehouse.standby import Scope, Standby
 from shelfwash.warehouse.tables import DECADES, SINGLE_YEARS
 from shelfwash.workspace import unique_name
 from tests.support import assert_same_rows, frame, rows_of, settings
@@ -147,6 +147,17 @@ def test_a_reload_that_stops_while_replacing_the_files_has_happened(spark, loade
     assert len(list(folder_of(loaded).parent.rglob("*.parquet"))) == 1
 
 
+def test_a_standby_is_never_overwritten_while_it_is_the_only_copy(spark, warehouse):
+    books = frame(spark, STORED, COLUMNS)
+    standby = Standby(spark, warehouse.location(BOOKS.name))
+    with pytest.raises(PySparkException), standby.holding(BOOKS.shape(books), Scope.TABLE):
+        raise PySparkException("lost after the old folder was removed")
+
+    with pytest.raises(PySparkException, match="lost"):
+        warehouse.replace(BOOKS, doomed(books))
+    assert content(reopened(warehouse)) == STORED
+
+
 def test_a_first_load_that_fails_leaves_no_table(spark, warehouse):
     with pytest.raises(PySparkException, match="lost"):
         warehouse.replace(BOOKS, doomed(frame(spark, STORED, COLUMNS)))
