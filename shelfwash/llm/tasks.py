@@ -25,12 +25,18 @@ Batches = Iterable[pa.RecordBatch]
 
 TEXT_BYTES_PER_SLICE = 1024 * 1024
 
+# Spark's default suits short rows. With whole documents, the JVM and Python would each hold several
+# batches of 64 MB for every task.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on every executor, those that join later included."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on every executor, and keep batches small unless that is set."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     with _shipping:
         if spark.sparkContext in _shipped_to:
             return
@@ -53,7 +59,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for a function of this library."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

@@ -7,14 +7,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shelfwash.llm.tasks import binary_array, offsets_of, ranges, utf8_bytes
+from shelfwash.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
 
-MOST_CACHED_CHUNKS = 1_200_000
-MOST_CACHED_IDS = 8_000_000
+# The cache starts afresh when its chunks have so many bytes. With their ids they take some 60 MB.
+MOST_CACHED_BYTES = 16 * 1024 * 1024
+CACHE_SLOTS = 1 << 22
 
 _CHUNKS_PER_CALL = 256
 _DIVIDER = " ^"
@@ -63,41 +66,39 @@ class ChunkTokenizer:
             is_cut[_safe_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()
-        spans = self._spans_of(chunks.dictionary.to_numpy(zero_copy_only=False))
-        spans = spans[chunks.indices.to_numpy()]
-        lengths = spans & 0xFFFFFFFF
-        ids = self._ids[ranges(spans >> 32, lengths)]
+        entries = self._entries_of(chunks.dictionary)
+        ids, lengths = self._ids.gather(entries[chunks.indices.to_numpy()])
         offsets = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _forget(self) -> None:
-        self._spans: dict[bytes, int] = {}
-        self._ids = np.empty(MOST_CACHED_IDS, TOKEN_ID)
-        self._used = 0
+        """Entry 0 is the empty chunk, to which all slots point at first."""
+        self._slots = np.zeros(CACHE_SLOTS, np.int32)
+        self._chunks, self._ids = _Ragged(np.dtype(np.uint8)), _Ragged(TOKEN_ID)
 
-    def _spans_of(self, chunks: np.ndarray) -> np.ndarray:
-        """Where each distinct chunk's ids lie in the cache, as `start << 32 | length`."""
-        if len(self._spans) > MOST_CACHED_CHUNKS or self._used > MOST_CACHED_IDS:
+    def _entries_of(self, chunks: pa.Array) -> np.ndarray:
+        """The cache entries of distinct chunks. A hash finds an entry, and its bytes confirm it."""
+        if self._chunks.size > MOST_CACHED_BYTES:
             self._forget()
-        known = self._spans.get
-        spans = np.array([known(chunk, -1) for chunk in chunks.tolist()], np.int64)
-        unseen = np.flatnonzero(spans < 0)
-        spaced = np.array([self._cuts and chunk[:1] == b" " for chunk in chunks[unseen]], bool)
+        data, offsets = utf8_bytes(chunks)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        hashes = Words(data.tobytes() + bytes(8), starts, lengths, offsets[[0, -1]]).hashes
+        slots = (hashes % CACHE_SLOTS).view(np.int64)
+        entries = self._slots[slots]
+        cached, sizes = self._chunks.gather(entries)
+        differs = pc.not_equal(binary_array(cached, offsets_of(sizes)), chunks)
+        unseen = np.flatnonzero(differs.to_numpy(zero_copy_only=False))
+
+        spaced = (data[starts[unseen]] == ord(" ")) & self._cuts
         for joinable, which in ((True, unseen[spaced]), (False, unseen[~spaced])):
             for at in range(0, len(which), _CHUNKS_PER_CALL):
                 some = which[at : at + _CHUNKS_PER_CALL]
-                spans[some] = self._store(*self._encode_new(chunks[some].tolist(), joinable))
-        self._spans.update(zip(chunks[unseen].tolist(), spans[unseen].tolist()))
-        return spans
-
-    def _store(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        start, self._used = self._used, self._used + len(ids)
-        if self._used > len(self._ids):
-            self._ids = np.resize(self._ids, self._used + self._used // 4)
-        self._ids[start : self._used] = ids
-        return (start + offsets_of(lengths)[:-1]) << 32 | lengths
+                encoded = self._encode_new(chunks.take(some).to_pylist(), joinable)
+                self._chunks.extend(data[ranges(starts[some], lengths[some])], lengths[some])
+                self._slots[slots[some]] = entries[some] = self._ids.extend(*encoded)
+        return entries
 
     def _encode_new(self, chunks: list[bytes], joinable: bool) -> tuple[np.ndarray, np.ndarray]:
         """The chunks' ids and their numbers. One text with dividers is cheaper than many texts."""
@@ -115,6 +116,41 @@ class ChunkTokenizer:
         return [encoding.ids for encoding in encodings]
 
 
+class _Ragged:
+    """A growing list of short arrays, kept end to end. Its first is empty."""
+
+    def __init__(self, kind: np.dtype) -> None:
+        self._values, self._offsets, self._count = np.empty(0, kind), np.zeros(2, np.int64), 1
+
+    @property
+    def size(self) -> int:
+        """The number of values in all arrays."""
+        return self._offsets[self._count]
+
+    def extend(self, values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Add arrays, and return their positions in the list."""
+        size, first = self.size, self._count
+        self._values = _written(self._values, size, values)
+        self._offsets = _written(self._offsets, first + 1, size + lengths.cumsum())
+        self._count += len(lengths)
+        return np.arange(first, self._count)
+
+    def gather(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The arrays at some positions end to end, and their lengths."""
+        starts = self._offsets[positions]
+        lengths = self._offsets[1:][positions] - starts
+        return self._values[ranges(starts, lengths)], lengths
+
+
+def _written(buffer: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    end = at + len(values)
+    if end > len(buffer):
+        kept, buffer = buffer[:at], np.empty(2 * end, buffer.dtype)
+        buffer[:at] = kept
+    buffer[at:end] = values
+    return buffer
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     before, here = data[:-1], data[1:]
     is_space = (here == ord(" ")) | (here == ord("\n"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwash.llm.corpus import id_and_text, text_or_empty
 from shelfwash.llm.expressions import unwrap, whole_row
 from shelfwash.llm.minhash import shingle_sets
-from shelfwash.llm.tasks import Batches, map_batches, run_bounds, ship_package, text_slices
+from shelfwash.llm.tasks import Batches, map_batches, prepare_workers, run_bounds, text_slices
 from shelfwash.llm.toxicity_features import FEATURE_NAMES, Lexicon, dense_features, terms_of
 from shelfwash.llm.words import Words
 from shelfwash.operators.joins import lookup_join
@@ -85,7 +85,7 @@ def fit_toxicity(
     Null labels and ids are skipped, and a document with both labels counts as toxic. Copies and
     near copies count as one text, so that a much-copied one cannot put its words in the lexicon.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = materialize(_training_texts(documents, labels, training.most_documents))
     base_rate, kinds = texts.agg(
         F.avg("label"), F.count_distinct(F.when(~F.col("calibrates"), F.col("label")))

@@ -40,7 +40,8 @@ def packed(ids: list[int]) -> bytes:
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_cached_chunks_give_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokens, "MOST_CACHED_IDS", 3_000)
+    monkeypatch.setattr(tokens, "MOST_CACHED_BYTES", 3_000)
+    monkeypatch.setattr(tokens, "CACHE_SLOTS", 64)
     parts = [*"   \n\n\t\r..,'^sa1Σéß漢́ \u0085 　\x1c\x00", "'ll", "<|endoftext|>"]
     draw, tokenizer = random.Random(0), ChunkTokenizer(Tokenizer.from_str(read_tokenizer(name)))
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(5_000)]
