@@ -18,6 +18,8 @@ BATCH = "batch_id"
 BATCHES_PER_COMPACTION = 24
 SPARE_FILES = 16
 
+_DAY = "log_day"
+
 
 @dataclass(frozen=True)
 class DailyLog:
@@ -37,7 +39,7 @@ class DailyLog:
     def table(self) -> Table:
         """The stored table."""
         columns = StructType([*self.schema, StructField(BATCH, LONG)])
-        return Table(self.name, columns, Days(self.time, "log_day"))
+        return Table(self.name, columns, Days(self.time, _DAY))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows. Every so often, merge the small files of the days that have many."""
@@ -47,14 +49,19 @@ class DailyLog:
 
     def read(self, days: Collection[date] | None = None, last: int | None = None) -> DataFrame:
         """The rows of the given days up to batch `last`, by default all, with their batch."""
+        return self._read(F.lit(True) if days is None else F.col(_DAY).isin(list(days)), last)
+
+    def read_span(self, since: Column, until: Column, last: int | None = None) -> DataFrame:
+        """Like `read`, for the rows between two constant times. No other days are opened."""
+        days = F.col(_DAY).between(utc_date(since), utc_date(until))
+        return self._read(days & F.col(self.time).between(since, until), last)
+
+    def _read(self, wanted: Column, last: int | None) -> DataFrame:
         table, columns = self.table, self.table.columns
         if not self.warehouse.has(table):
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in columns)
             return self.warehouse.spark.range(0).select(*nulls)
-        if days is None:
-            rows = self.warehouse.read(table)
-        else:
-            rows = self.warehouse.read_partitions(table, days)
+        rows = self.warehouse.read(table).where(wanted)
         return (rows if last is None else rows.where(F.col(BATCH) <= last)).select(*columns.names)
 
 

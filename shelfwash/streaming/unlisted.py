@@ -1,14 +1,14 @@
 """Holding ratings of books that the catalogue lacks until the book is delivered."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwash.functions.times import plus_elapsed, seconds_between
 from shelfwash.operators.joins import narrow_to, salted_join
-from shelfwash.operators.picks import first_per_key, latest_per_key
+from shelfwash.operators.picks import latest_per_key
 from shelfwash.schemas import LONG, TEXT, TIME, schema_of
 from shelfwash.streaming.logs import BATCH, DailyLog
 from shelfwash.streaming.runner import StreamRunner
@@ -21,7 +21,7 @@ _LANDINGS = schema_of(feed_id=LONG, isbn=TEXT, landed_at=TIME)
 _VERDICTS = schema_of(
     feed_id=LONG, isbn=TEXT, status=TEXT, book_feed_id=LONG, wait_seconds=LONG, landed_at=TIME
 )
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_KINDS = _RATING, _BOOK, _FIRST_BOOK = "rating", "book", "first_book"
 
 
 class WaitingRoom:
@@ -31,12 +31,14 @@ class WaitingRoom:
     within `PATIENCE`. It is an `orphan`, and goes to the quarantine, once either feed has moved
     past that deadline. Deliveries may be read in any order: a book that turns out to have landed
     earlier than was known revises the verdicts on its ratings.
+
+    Each book's first delivery is kept in Spark's state store. Of the held ratings, a batch opens
+    only the days that its new books can still reach and those whose deadline it has passed.
     """
 
     def __init__(self, catalogue: DataFrame, warehouse: Warehouse) -> None:
         self._catalogue = catalogue.select("isbn")
         self._clock = DailyLog(warehouse, "latest_landings", schema_of(landed_at=TIME), "landed_at")
-        self._arrivals = DailyLog(warehouse, "book_arrivals", _LANDINGS, "landed_at")
         self._held = DailyLog(warehouse, "unlisted_ratings", _LANDINGS, "landed_at")
         self._released = DailyLog(warehouse, "released_ratings", _VERDICTS, "landed_at")
         self._quarantine = DailyLog(warehouse, "quarantined_ratings", _VERDICTS, "landed_at")
@@ -45,18 +47,23 @@ class WaitingRoom:
         self, runner: StreamRunner, ratings: DataFrame, books: DataFrame
     ) -> list[StreamingQuery]:
         """Follow both streams as one query, so that they share a checkpoint."""
-        landings = ratings.select(*_LANDINGS.names, F.lit(False).alias("is_book")).union(
-            books.select(*_LANDINGS.names, F.lit(True))
+        landings = ratings.select(*_LANDINGS.names, F.lit(_RATING).alias("kind")).union(
+            books.select(*_LANDINGS.names, F.lit(_BOOK))
         )
-        return [runner.for_each_batch("waiting_room", landings, self._admit)]
+        # Ratings touch their book's state too, which brings its first delivery into their batch.
+        delivery = F.when(F.col("kind") == _BOOK, F.struct("landed_at", "feed_id"))
+        firsts = landings.groupBy("isbn").agg(F.min(delivery).alias("first"))
+        firsts = firsts.select("isbn", "first.*", F.lit(_FIRST_BOOK).alias("kind"))
+        return [runner.for_each_batch("waiting_room", landings.unionByName(firsts), self._admit)]
 
     def settle(self) -> None:
         """At the end of the feeds, quarantine the ratings that still wait.
 
         These verdicts rank before all others, so they are revised if the feeds resume.
         """
-        waiting = self._held.read().drop(BATCH).join(self.verdicts(), "feed_id", "anti")
-        self._quarantine.append(self._decide(materialize(waiting.distinct()), None), -1)
+        waiting = self._held.read().drop(BATCH).join(self.verdicts(), "feed_id", "anti").distinct()
+        without_book = _verdict(F.lit(None).cast(LONG), F.lit(None).cast(TIME))
+        self._quarantine.append(materialize(waiting.withColumns(without_book)), -1)
 
     def verdicts(self) -> DataFrame:
         """The latest verdict on every rating that has been released or quarantined."""
@@ -64,53 +71,57 @@ class WaitingRoom:
         return latest_per_key(announced, ["feed_id"], [BATCH]).drop("landed_at", BATCH)
 
     def _admit(self, batch: DataFrame, batch_id: int) -> None:
-        self._clock.append(batch.agg(F.max("landed_at").alias("landed_at")).dropna(), batch_id)
+        batch, landed, last = materialize(batch), F.col("landed_at"), batch_id - 1
         listed = narrow_to(self._catalogue, batch, ["isbn"]).distinct()
         unlisted = materialize(salted_join(batch.dropna(subset="isbn"), listed, "isbn", "anti"))
-        ratings = unlisted.where("NOT is_book").select(*_LANDINGS.names)
-        books = materialize(self._earlier_than_known(unlisted.where("is_book"), batch_id))
+        ratings, books, firsts = (
+            unlisted.where(F.col("kind") == kind).drop("kind") for kind in _KINDS
+        )
         self._held.append(ratings, batch_id)
-        self._arrivals.append(books, batch_id)
-
-        before, now = self._expired_until(batch_id - 1), self._expired_until(batch_id)
-        revised = narrow_to(self._held.read(last=batch_id - 1), books, ["isbn"])
-        if before:
-            days = [before.date() + timedelta(n) for n in range((now - before).days + 2)]
-            expired = self._held.read(days, batch_id - 1)
-            revised = revised.union(expired.where(F.col("landed_at").between(before, now)))
-        open_cases = materialize(ratings.unionByName(revised.drop(BATCH)).distinct())
+        self._clock.append(batch.agg(F.max(landed).alias("landed_at")).dropna(), batch_id)
 
-        decided, is_orphan = self._decide(open_cases, batch_id), F.col("status") == "orphan"
+        earlier = F.when(F.col(BATCH) <= last, landed)
+        before, now = _instants(self._clock.read(last=batch_id), F.max(earlier), F.max(landed))
+        overdue_from, overdue_until = (plus_elapsed(time, -PATIENCE) for time in (before, now))
+        expired = self._held.read_span(overdue_from, overdue_until, last).join(
+            self._released.read_span(overdue_from, overdue_until, last), "feed_id", "anti"
+        )
+        new_books = firsts.join(books, _LANDINGS.names, "semi")
+        (reach,) = _instants(new_books, plus_elapsed(F.min(landed), -PATIENCE))
+        reached = narrow_to(self._held.read_span(reach, now, last), new_books, ["isbn"])
+
+        # An earlier book can only release a rating. So just the others may become orphans.
+        cases = (
+            ratings.unionByName(expired.drop(BATCH))
+            .withColumn("is_open", F.lit(True))
+            .unionByName(reached.drop(BATCH), allowMissingColumns=True)
+            .groupBy(*_LANDINGS.names)
+            .agg(F.bool_or("is_open").alias("is_open"))
+        )
+        decided, is_orphan = _decide(materialize(cases), firsts), F.col("status") == "orphan"
         self._released.append(decided.where(~is_orphan), batch_id)
-        is_overdue = F.col("landed_at") < F.lit(now)
+        is_overdue = F.col("is_open") & (landed < overdue_until)
         self._quarantine.append(decided.where(is_orphan & is_overdue), batch_id)
 
-    def _earlier_than_known(self, books: DataFrame, batch_id: int) -> DataFrame:
-        known = narrow_to(self._arrivals.read(last=batch_id - 1), books, ["isbn"])
-        both = known.unionByName(books.select(*_LANDINGS.names), allowMissingColumns=True)
-        return _first_landings(both).where(F.col(BATCH).isNull())
 
-    def _expired_until(self, batch_id: int) -> datetime | None:
-        """The landing time before which all deadlines had passed after the batch."""
-        latest = self._clock.read(last=batch_id).agg(F.unix_micros(F.max("landed_at"))).first()[0]
-        return None if latest is None else _EPOCH + timedelta(microseconds=latest) - PATIENCE
+def _instants(rows: DataFrame, *aggregates: Column) -> list[Column]:
+    """Aggregated times as constants, by which Spark can skip partitions."""
+    values = rows.agg(*map(F.unix_micros, aggregates)).first()
+    return [F.timestamp_micros(F.lit(value).cast(LONG)) for value in values]
 
-    def _decide(self, ratings: DataFrame, batch_id: int | None) -> DataFrame:
-        arrivals = narrow_to(self._arrivals.read(last=batch_id), ratings, ["isbn"]).drop(BATCH)
-        books = _first_landings(arrivals).withColumnsRenamed(
-            {"feed_id": "book_feed_id", "landed_at": "book_landed_at"}
-        )
-        landed, book_landed = F.col("landed_at"), F.col("book_landed_at")
-        in_time = book_landed <= plus_elapsed(landed, PATIENCE)
-        status = F.when(book_landed <= landed, "known").when(in_time, "resolved")
-        waited = seconds_between(landed, F.greatest(landed, book_landed))
-        verdict = {
-            "status": status.otherwise("orphan"),
-            "book_feed_id": F.when(in_time, F.col("book_feed_id")),
-            "wait_seconds": F.when(in_time, waited),
-        }
-        return materialize(salted_join(ratings, books, "isbn", "left").withColumns(verdict))
-
-
-def _first_landings(books: DataFrame) -> DataFrame:
-    return first_per_key(books, ["isbn"], ["landed_at", "feed_id"])
+
+def _decide(ratings: DataFrame, books: DataFrame) -> DataFrame:
+    books = books.select("isbn", F.struct("feed_id", "landed_at").alias("book"))
+    verdict = _verdict(F.col("book.feed_id"), F.col("book.landed_at"))
+    return materialize(salted_join(ratings, books, "isbn", "left").withColumns(verdict))
+
+
+def _verdict(book_feed_id: Column, book_landed: Column) -> dict[str, Column]:
+    landed = F.col("landed_at")
+    in_time = book_landed <= plus_elapsed(landed, PATIENCE)
+    status = F.when(book_landed <= landed, "known").when(in_time, "resolved")
+    return {
+        "status": status.otherwise("orphan"),
+        "book_feed_id": F.when(in_time, book_feed_id),
+        "wait_seconds": F.when(in_time, seconds_between(landed, F.greatest(landed, book_landed))),
+    }

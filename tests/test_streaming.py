@@ -143,19 +143,27 @@ def test_old_batches_of_a_log_are_compacted(spark, warehouse, monkeypatch):
     assert_same_rows(log.read(last=1).select("user_id"), [(0,), (1,)])
 
 
-def test_ratings_wait_for_their_book_until_either_feed_passes_the_deadline(
-    spark, deliver, warehouse, tmp_path
-):
+@pytest.fixture
+def room(spark, warehouse) -> WaitingRoom:
+    return WaitingRoom(frame(spark, [("listed",)], "isbn string"), warehouse)
+
+
+@pytest.fixture
+def land(spark, room, deliver, tmp_path):
+    """Pass ratings and books, each an id, an ISBN and an hour, through the waiting room."""
     runner = StreamRunner(spark, str(tmp_path / "state"))
-    room = WaitingRoom(frame(spark, [("listed",)], "isbn string"), warehouse)
 
-    def land(ratings: list[tuple], books: list[tuple]):
+    def run_batch(ratings: list[tuple], books: list[tuple]):
         rated = [(feed_id, 1, isbn, 0, None, at(hours=hour)) for feed_id, isbn, hour in ratings]
         listed = [(feed_id, isbn, *[None] * 8, at(hours=hour)) for feed_id, isbn, hour in books]
         rating_stream = deliver("ratings", schemas.RATING_FEED, rated)
         await_all(room.start(runner, rating_stream, deliver("books", schemas.BOOK_FEED, listed)))
         return room.verdicts()
 
+    return run_batch
+
+
+def test_ratings_wait_for_their_book_until_either_feed_passes_the_deadline(room, land):
     ratings = [(1, "listed", 1), (2, "early", 1), (3, "just", 1), (4, "late", 1), (5, "last", 80)]
     known, late = (2, "early", "known", 10, 0), (4, "late", "orphan", None, None)
     while_books_are_silent = land(ratings, [(10, "early", 0)])
@@ -171,3 +179,18 @@ def test_ratings_wait_for_their_book_until_either_feed_passes_the_deadline(
     room.settle()
     assert_same_rows(room.verdicts(), [*decided, (6, "new", "orphan", None, None)])
     assert_same_rows(land([], [(14, "new", 901)]), [*decided, (6, "new", "resolved", 14, 3600)])
+
+
+def test_the_waiting_room_opens_no_old_days_and_releases_a_rating_once(spark, warehouse, land):
+    land([(1, "old", 1), (2, "never", 1)], [(10, "old", 0)])
+    land([(3, "soon", 240), (4, "old", 240)], [])
+    folder = Path(urlparse(warehouse.folder).path)
+    old_files = list(folder.glob(f"*_ratings/log_day={at().date()}/*.parquet"))
+    assert len(old_files) >= 3
+    for file in old_files:
+        file.write_text("unreadable")  # Damage made up for the test, so that any read fails.
+
+    land([(5, "old", 400)], [(11, "soon", 241)])
+    released = spark.read.parquet(*map(str, folder.glob("released_ratings/log_day=2024-03-[12]*")))
+    expected = [(3, "resolved", 11), (4, "known", 10), (5, "known", 10)]
+    assert_same_rows(released.select("feed_id", "status", "book_feed_id"), expected)
