@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from shelfwash.operators.columns import named
+from shelfwash.operators.columns import named, union_all
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,10 @@ def key_profile(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def reconcile(label: str, received: DataFrame, accepted: DataFrame, rejected: DataFrame) -> None:
     """Log how a validation divided its input, and raise unless the two parts add up to it."""
-    total, kept, set_aside = received.count(), accepted.count(), rejected.count()
+    tables = (received, accepted, rejected)
+    marked = union_all(rows.select(F.lit(n).alias("table")) for n, rows in enumerate(tables))
+    counts = (F.count_if(F.col("table") == n) for n in range(len(tables)))
+    total, kept, set_aside = marked.agg(*counts).first()
     log.info("%s: %d accepted and %d rejected of %d", label, kept, set_aside, total)
     if kept + set_aside != total:
         raise RuntimeError(f"{label}: {kept} accepted and {set_aside} rejected of {total}")

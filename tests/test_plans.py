@@ -3,6 +3,8 @@
 import re
 
 from shelfwash.marts import dimensions, queries
+from shelfwash.quality.csv_checks import check_records
+from shelfwash.schemas import RAW_RATINGS
 from shelfwash.sources.dataset import Dataset
 from tests.support import physical_plan, settings
 
@@ -23,3 +25,9 @@ def test_score_counters_are_shuffled_by_book_and_not_by_reader(spark, given_data
     by_pair = [step for step in plan.splitlines() if "user_id" in step.partition("functions=")[0]]
     aggregates = [step for step in by_pair if "HashAggregate" in step]
     assert aggregates and all("functions=[]" in step for step in aggregates)
+
+
+def test_a_checked_record_is_parsed_once_and_never_shuffled(spark, given_data):
+    checked = check_records(Dataset(spark, given_data).csv_records("ratings"), RAW_RATINGS)
+    plan = physical_plan(checked.where("reason IS NULL"))
+    assert plan.count("from_csv") == 1 and "Exchange" not in plan
