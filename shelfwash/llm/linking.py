@@ -7,6 +7,7 @@ all others who do, so a flood of near copies costs linear work. Only the remaini
 compared with every block of their group.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice
@@ -17,18 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.llm.tasks import Batches, groups, map_batches
-from shelfwash.operators.components import connected_components
-from shelfwash.operators.joins import lookup_join, salted_join, with_group_totals
+from shelfwash.operators.joins import lookup_join, salted_join
+from shelfwash.operators.skew import HotKeys
 from shelfwash.session import partitions_for
-from shelfwash.workspace import materialize
+from shelfwash.workspace import materialize, release, supersede
 
 MEMBERS_PER_BLOCK = 2048
 BYTES_PER_BLOCK = 3 * 1024 * 1024
 PANEL_SIZE = 16
 PAIRS_PER_COMPARISON = 32_768
 
-# So many links take 32 MB. More are joined up by passes over the whole cluster instead.
-MOST_LINKS_PER_TASK = 2_000_000
+# So many links take 32 MB.
+LINKS_PER_TASK = 2_000_000
 
 # Whether each of some members of a tile, given by their positions, is linked with each of others.
 Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -74,13 +75,37 @@ def spanning_links(members: DataFrame, payloads: DataFrame, judge: Judge) -> Dat
 
 
 def linked_components(links: DataFrame) -> DataFrame:
-    """Each `id` of the links with its `component`, which is the smallest id that it reaches."""
-    if links.count() <= MOST_LINKS_PER_TASK:
-        return materialize(map_batches(links.repartition(1), _join_up, "id long, component long"))
-    stars = links.select(F.explode(F.array("id", "root")).alias("id"), "root").distinct()
-    components = materialize(connected_components(materialize(stars), "id", "root"))
-    named = with_group_totals(components, "component", smallest=F.min("id"))
-    return materialize(named.select("id", F.col("smallest").alias("component")))
+    """Each `id` of the links with its `component`, which is the smallest id that it reaches.
+
+    Each task joins up its share of the links into parts. Parts that have an id in common are then
+    linked in turn, and that smaller graph is joined up in the same way, until one share holds it.
+    """
+    size = links.count()
+    if size <= LINKS_PER_TASK:
+        return _parts(links.repartition(1))
+
+    # A link goes to the task of one of its ends. Drawing that end anew for each graph shrinks a
+    # chain by a steady factor, whatever the order of its ids.
+    ends = (F.struct(F.xxhash64(end, F.lit(size)), F.col(end).alias("id")) for end in links.columns)
+    dealt = links.withColumn("hub", F.least(*ends)["id"])
+    hot, tasks = HotKeys.find(dealt, "hub"), math.ceil(size / LINKS_PER_TASK)
+    parts = _parts(hot.salt(dealt).repartition(tasks, *hot.join_columns))
+
+    # An id lies in one part of each task at most, so no list is longer than the tasks are many.
+    seats = supersede(parts, parts.groupBy("id").agg(F.collect_set("component").alias("parts")))
+    first = F.array_min("parts").alias("root")
+    overlaps = seats.where(F.size("parts") > 1).select(F.explode("parts").alias("id"), first)
+    overlaps = materialize(overlaps.where("id != root").distinct())
+    joined = linked_components(overlaps)
+
+    named = lookup_join(seats.select("id", first), joined.toDF("root", "component"), "root", "left")
+    components = materialize(named.select("id", F.coalesce("component", "root").alias("component")))
+    release(seats, overlaps, joined)
+    return components
+
+
+def _parts(links: DataFrame) -> DataFrame:
+    return materialize(map_batches(links.select("id", "root"), _join_up, "id long, component long"))
 
 
 def _blocks_needed() -> Column:

@@ -45,13 +45,17 @@ def test_signatures_within_the_radius_always_share_a_masked_chunk():
         assert shares == scheme.are_close(pair, pair)[0, 1] == (distance == scheme.radius)
 
 
-@pytest.mark.parametrize("most_links", [0, 1_000])
-def test_links_join_up_the_same_in_one_task_and_in_many(spark, monkeypatch, most_links):
-    monkeypatch.setattr(linking, "MOST_LINKS_PER_TASK", most_links)
+@pytest.mark.parametrize("links_per_task", [20, 1_000])
+def test_links_join_up_the_same_in_one_task_and_in_many(
+    spark, monkeypatch, as_if_large, links_per_task
+):
+    monkeypatch.setattr(linking, "LINKS_PER_TASK", links_per_task)
     chain = random.Random(0).sample(range(10, 70), 60)
-    links = frame(spark, [*pairwise(chain), (3, -5), (3, 2), (3, 2)], "id long, root long")
-    expected = [*((member, 10) for member in chain), (-5, -5), (2, -5), (3, -5)]
-    assert_same_rows(linking.linked_components(links), expected)
+    links = [*pairwise(chain), (3, -5), (3, 2), (3, 2), *pairwise(range(100, 130))]
+    links += [(300, leaf) for leaf in range(200, 300)]
+    groups = [chain, (-5, 2, 3), range(100, 130), range(200, 301)]
+    found = linking.linked_components(frame(spark, links, "id long, root long"))
+    assert_same_rows(found, [(member, min(group)) for group in groups for member in group])
 
 
 def test_floods_chains_and_strays_match_brute_force(spark, monkeypatch, as_if_large):
