@@ -5,11 +5,12 @@ seed, so the join misses nothing. Pairs whose seeds could cover enough of the it
 """
 
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.llm.corpus import text_or_empty
@@ -28,6 +29,13 @@ MOST_FILTER_BYTES = 32 * 1024 * 1024
 # A seed of more items than this is part of their template, such as "which of the following".
 MOST_ITEMS_PER_OWN_SEED = 4
 
+# Half of a short question is often an everyday phrase, such as "of the united states". So fewer
+# words than this give an item away only if they are nearly all of it.
+FEWEST_TELLING_WORDS = 8
+NEARLY_ALL_PERCENT = 80
+
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 _TILES = "array<struct<pattern_start: long, text_start: long, length: long>>"
 _ARROW_TILES = pa.list_(
     pa.struct([(name, pa.int64()) for name in ("pattern_start", "text_start", "length")])
@@ -40,9 +48,10 @@ def with_leaks(
     """Add, or replace, `contaminated`, `leaked_items`, and `item_id`, `coverage` and `tiles`.
 
     A document leaks an item if tiles of at least `shortest` words cover at least `percent` of the
-    item's words, whatever their case and punctuation. The last three columns describe the item that
-    is best covered, the smallest id among equals, and are null for a clean document. A tile has its
-    first word in the item and in the text, and its length.
+    item's words, whatever their case and punctuation. They must also come to eight words, or to
+    four fifths of a short item. The last three columns describe the item that is best covered, the
+    smallest id among equals, and are null for a clean document. A tile has its first word in the
+    item and in the text, and its length.
 
     Texts are taken whole, and null counts as empty. An item of fewer than `shortest` words is no
     evidence, and a repeated item counts once. Every row is judged by its text alone, whatever its
@@ -72,6 +81,12 @@ def drop_leaks(
     return judged.where("NOT contaminated").select("document.*")
 
 
+def _is_leak(covered: Counts, words: Counts, percent: int) -> Counts:
+    """Whether so many covered words give away an item of so many. More words never undo that."""
+    is_telling = (covered >= FEWEST_TELLING_WORDS) | (100 * covered >= NEARLY_ALL_PERCENT * words)
+    return is_telling & (100 * covered >= percent * words)
+
+
 def _leaks(texts: DataFrame, benchmark: DataFrame, shortest: int, percent: int) -> DataFrame:
     """A row for each distinct text and each item that it leaks."""
     items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
@@ -97,7 +112,7 @@ def _candidates(texts: DataFrame, items: DataFrame, shortest: int, percent: int)
         F.collect_list(F.struct("seed", "start", is_template.alias("is_template"))).alias("seeds"),
     )
     # Where the template alone is too short to be a leak, it is granted instead of being joined.
-    is_granted = 100 * F.col("template_words") < percent * F.col("words")
+    is_granted = ~_is_leak(F.col("template_words"), F.col("words"), percent)
     granted = F.when(is_granted, F.col("template_words")).otherwise(0).alias("granted")
     wanted = by_item.select("item", "words", granted, F.inline("seeds"))
     wanted = materialize(wanted.where("granted = 0 OR NOT is_template"))
@@ -107,7 +122,7 @@ def _candidates(texts: DataFrame, items: DataFrame, shortest: int, percent: int)
         lookup_join(found, wanted, "seed")
         .groupBy("key", "item", "words", "granted")
         .agg(F.count_distinct("start").alias("seeds"))
-        .where(100 * (F.col("granted") + shortest * F.col("seeds")) >= percent * F.col("words"))
+        .where(_is_leak(F.col("granted") + shortest * F.col("seeds"), F.col("words"), percent))
         .select("key", "item")
     )
 
@@ -158,7 +173,7 @@ def _tile(batches: Batches, shortest: int, percent: int) -> Batches:
         words = np.array([len(pattern) for pattern in patterns])
         result = pairs.select(["key", "item_id"]).append_column("coverage", covered / words)
         result = result.append_column("tiles", pa.array(tiles, _ARROW_TILES))
-        yield result.filter(100 * covered >= percent * words)
+        yield result.filter(_is_leak(covered, words, percent))
 
 
 def _tokens(texts: pa.Array) -> list[np.ndarray]:

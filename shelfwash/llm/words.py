@@ -18,6 +18,10 @@ _LETTER_OR_DIGIT = bytes(code >= 0x80 or bytes([code]).isalnum() for code in _BY
 _WIDE_PUNCTUATION = (0xE280, 0xE281, 0xE380)
 _LATIN_PUNCTUATION = 0xC2
 
+# Kana and ideographs, which are written without spaces, and the first bytes of their UTF-8.
+_UNSPACED_LETTER = r"[\x{3040}-\x{9FFF}]"
+_UNSPACED_LEADS = range(0xE3, 0xEA)
+
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONGEST_PLAIN_WORD = 32
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -50,8 +54,15 @@ class Words:
 
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> "Words":
-        """Runs of letters and digits in lower case, so that punctuation makes no difference."""
-        data, bounds = spaced_bytes(pc.utf8_lower(texts))
+        """Runs of letters and digits in lower case, so that punctuation makes no difference.
+
+        In Chinese and Japanese every character counts as a word.
+        """
+        texts = pc.utf8_lower(texts)
+        data, bounds = spaced_bytes(texts)
+        if any(lead in data for lead in _UNSPACED_LEADS):
+            texts = pc.replace_substring_regex(texts, _UNSPACED_LETTER, r" \0 ")
+            data, bounds = spaced_bytes(texts)
         return cls.marked(data, bounds, letters_and_digits(data))
 
     @classmethod

@@ -66,6 +66,21 @@ def test_leaks_are_found_in_any_order_and_clean_texts_are_left(spark, either_siz
     assert_same_rows(judged.select(*columns), expected)
 
 
+def test_short_questions_and_unspaced_scripts(spark):
+    """The questions and texts are made up for the test."""
+    items = [(1, "Who is the president of the United States?"), (2, "小明有三个苹果，吃了一个还剩几个？")]
+    cases = [
+        ("A short history of the United States.", None),
+        ("Who is the president of the chess club?", None),
+        ("Quiz: who is the president of the united states", 1),
+        ("今天的作业是小明有三个苹果吃了一个还剩几个请回答", 2),
+        ("吃了一个还剩几个？原来小明有三个苹果。", 2),
+        ("桌上有三个苹果。", None),
+    ]
+    table = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    assert_same_rows(with_leaks(table, frame(spark, items, ITEM)).select("text", "item_id"), cases)
+
+
 @pytest.mark.parametrize(("rows", "items"), [(ODD_DOCUMENTS[:-1], []), ([], [(1, prose(9, 1))])])
 def test_nothing_leaks_if_a_table_is_empty(spark, rows, items):
     table = documents(spark, rows)
