@@ -18,14 +18,21 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwash.llm.corpus import id_and_text
+from shelfwash.llm.corpus import text_or_empty
+from shelfwash.llm.expressions import unwrap, whole_row
 from shelfwash.llm.linking import Comparison, linked_components, spanning_links
 from shelfwash.llm.minhash import SetComparison, Signatures, shingle_sets
 from shelfwash.llm.tasks import Batches, map_batches, text_slices
-from shelfwash.operators.joins import lookup_join, salted_join
+from shelfwash.operators.joins import lookup_join, salted_join, with_group_totals
 from shelfwash.session import shuffle_partitions
 from shelfwash.workspace import materialize
 
+# What tells documents apart, even where merged sources have given different texts the same id.
+_IDENTITY = ["doc_id", "text_hash"]
+
+_SKETCH = """doc_id long, text_hash long, n_shingles long, bytes int, digest binary,
+    signature array<long>"""
+
 
 def near_duplicate_classes(
     documents: DataFrame, width: int = 5, percent: int = 80, signatures: Signatures = Signatures()
@@ -33,35 +40,14 @@ def near_duplicate_classes(
     """Each row's `doc_id`, `n_shingles`, `component_id` and whether it is the one to be `kept`.
 
     Two documents are linked if their sets of `width`-word shingles have a Jaccard similarity of at
-    least `percent`. A component is named after its smallest id, and keeps that document.
+    least `percent`. A component is named after its smallest id, and keeps its rows of that id.
 
     Texts are taken whole. One that is null or has no words is linked with nothing. A row with a
-    null id is kept and takes no part. Rows that repeat an id each get a row of the result. An empty
-    table gives no rows, and other columns are ignored.
+    null id is kept and takes no part. Rows that repeat an id each get a row of the result, and are
+    linked by their texts alone. An empty table gives no rows, and other columns are ignored.
     """
-    sketches = map_batches(
-        id_and_text(documents),
-        partial(_sketch, width=width, signatures=signatures),
-        "doc_id long, n_shingles long, bytes int, digest binary, signature array<long>",
-    )
-    sketches = materialize(sketches)
-    distinct = materialize(
-        sketches.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min(F.struct(F.col("doc_id").alias("id"), "bytes", "signature")).alias("first"))
-        .select("digest", "first.*")
-    )
-    neighbours = _neighbourhoods(distinct, signatures)
-    texts = id_and_text(documents).toDF("id", "payload")
-    texts = materialize(lookup_join(texts, neighbours.select("id"), "id", "semi").distinct())
-    judge = partial(_compare_texts, width=width, percent=percent)
-    confirmed = spanning_links(neighbours, texts, judge)
-
-    classes = lookup_join(distinct, linked_components(confirmed), "id", "left")
-    classes = classes.select("digest", F.coalesce("component", "id").alias("class"))
-    component = F.coalesce("class", "doc_id")
-    rows = salted_join(sketches.select("doc_id", "n_shingles", "digest"), classes, "digest", "left")
-    return rows.select(
+    component = F.col("leader.doc_id")
+    return _with_leaders(_identified(documents), width, percent, signatures).select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -69,23 +55,59 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, width: int = 5, percent: int = 80, signatures: Signatures = Signatures()
+) -> DataFrame:
     """One document of each class of `near_duplicate_classes`, with all of its columns.
 
-    Rows that repeat both an id and its text are reduced to one as well.
+    Among texts that share the smallest id, their hash decides. Rows that repeat both an id and its
+    text are reduced to one as well.
     """
+    rows, leads = _identified(documents), F.col("leader") == F.struct(*_IDENTITY)
     verdicts = (
-        near_duplicate_classes(documents, width, percent)
-        .groupBy(F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"))
-        .agg(F.bool_or("kept").alias("kept"), F.count("doc_id").alias("rows"))
+        _with_leaders(rows, width, percent, signatures)
+        .groupBy(*_IDENTITY, leads.alias("kept"))
+        .agg(F.count("doc_id").alias("rows"))
     )
     verdicts = materialize(verdicts.where("NOT kept OR rows > 1"))
-    untouched = lookup_join(documents, verdicts.select("doc_id"), "doc_id", "anti")
-    repeated = verdicts.where("kept").select("doc_id")
+    kept = lookup_join(rows, verdicts.select(_IDENTITY), _IDENTITY, "anti")
+    repeated = verdicts.where("kept").select(_IDENTITY)
     if not repeated.isEmpty():
-        copies = lookup_join(documents, repeated, "doc_id", "semi")
-        untouched = untouched.unionByName(copies.dropDuplicates(["doc_id", "text"]))
-    return untouched.to(documents.schema)
+        copies = lookup_join(rows, repeated, _IDENTITY, "semi")
+        kept = kept.unionByName(copies.dropDuplicates(_IDENTITY))
+    return unwrap(kept)
+
+
+def _identified(documents: DataFrame) -> DataFrame:
+    text_hash = F.xxhash64(text_or_empty()).alias("text_hash")
+    return documents.select(F.col("doc_id").cast("long"), text_hash, whole_row())
+
+
+def _with_leaders(rows: DataFrame, width: int, percent: int, signatures: Signatures) -> DataFrame:
+    """Each row's identity and `n_shingles`, and as `leader` the smallest identity in its class."""
+    texts = rows.select(*_IDENTITY, text_or_empty("row.text").alias("text"))
+    sketch = partial(_sketch, width=width, signatures=signatures)
+    sketches = materialize(map_batches(texts, sketch, _SKETCH))
+    distinct = materialize(
+        sketches.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.min(F.struct(*_IDENTITY, "bytes", "signature")).alias("first"))
+        .select(F.monotonically_increasing_id().alias("id"), "digest", "first.*")
+    )
+    neighbours = _neighbourhoods(distinct, signatures)
+    suspects = lookup_join(texts, neighbours.select(*_IDENTITY, "id"), _IDENTITY)
+    payloads = materialize(suspects.select("id", F.col("text").alias("payload")).distinct())
+    judge = partial(_compare_texts, width=width, percent=percent)
+    confirmed = linked_components(spanning_links(neighbours, payloads, judge))
+
+    identity, linked = F.struct(*_IDENTITY), lookup_join(neighbours, confirmed, "id")
+    led = with_group_totals(linked, "component", leader=F.min(identity)).select("id", "leader")
+    classes = lookup_join(distinct, materialize(led), "id", "left")
+    classes = classes.select("digest", F.coalesce("leader", identity).alias("leader"))
+    measured = sketches.select(*_IDENTITY, "n_shingles", "digest")
+    return salted_join(measured, classes, "digest", "left").select(
+        *_IDENTITY, "n_shingles", F.coalesce("leader", identity).alias("leader")
+    )
 
 
 def _neighbourhoods(distinct: DataFrame, signatures: Signatures) -> DataFrame:
@@ -107,19 +129,19 @@ def _neighbourhoods(distinct: DataFrame, signatures: Signatures) -> DataFrame:
         distinct.select("id", F.col("signature").alias("payload")),
         partial(_compare_signatures, signatures=signatures),
     )
-    members = seated.groupBy("id").agg(
-        F.sum("company").alias("centrality"), F.max("bytes").alias("bytes")
-    )
-    return materialize(lookup_join(members, linked_components(close).toDF("id", "group"), "id"))
+    tied = linked_components(close).toDF("id", "group")
+    members = lookup_join(distinct.select("id", *_IDENTITY, "bytes"), tied, "id")
+    centralities = seated.groupBy("id").agg(F.sum("company").alias("centrality"))
+    return materialize(members.join(centralities, "id"))
 
 
 def _index(distinct: DataFrame, signatures: Signatures) -> DataFrame:
     """Each document once for each of its buckets, which is its `group`."""
     masked = F.col("chunk").bitwiseAND(F.col("mask"))
     return (
-        distinct.select("id", "bytes", F.posexplode("signature").alias("place", "chunk"))
+        distinct.select("id", F.posexplode("signature").alias("place", "chunk"))
         .withColumn("mask", F.explode(F.lit(signatures.error_masks).cast("array<long>")))
-        .select("id", "bytes", F.xxhash64("place", "mask", masked).alias("group"))
+        .select("id", F.xxhash64("place", "mask", masked).alias("group"))
     )
 
 
@@ -133,6 +155,7 @@ def _sketch(batches: Batches, width: int, signatures: Signatures) -> Batches:
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
+                "text_hash": rows["text_hash"],
                 "n_shingles": [len(shingles) for shingles in sets],
                 "bytes": pc.binary_length(rows["text"]).cast(pa.int32()),
                 "digest": pa.array(digests, pa.binary()),

@@ -8,7 +8,7 @@ from shelfwash.llm import linking, queries
 from shelfwash.llm.minhash import Signatures
 from shelfwash.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from shelfwash.statements import statement
-from tests.llm.texts import ODD_DOCUMENTS, documents, words
+from tests.llm.texts import ODD_DOCUMENTS, documents, prose, words
 from tests.support import assert_matches_sql, assert_same_rows, dataset_dir, duckdb_over, frame
 
 
@@ -79,6 +79,15 @@ def test_one_of_each_class_stays_with_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "kept"), expected)
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark, as_if_large):
+    one, other, third = (prose(80, seed) for seed in (4, 5, 6))
+    clashing = [f"{one} more", f"{other} more", third, third.upper(), f"{third} more"]
+    table = documents(spark, [(2, one), (3, other), *((5, text) for text in clashing), (7, third)])
+    kept = drop_near_duplicates(table).select("doc_id", "text").collect()
+    originals = [(doc_id, text.lower().removesuffix(" more")) for doc_id, text in kept]
+    assert_same_rows(originals, [(2, one), (3, other), (5, third)])
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
