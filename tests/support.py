@@ -76,6 +76,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(result: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Compute the result, and add up a metric over all of its shuffles."""
+
+    def total(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(step.plan())
+        own = step.metrics().apply(metric).value() if kind == "ShuffleExchangeExec" else 0
+        children = step.children()
+        return own + sum(total(children.apply(index)) for index in range(children.size()))
+
+    plan = result._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return total(plan)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table of a dataset."""
     connection = duckdb.connect()

@@ -15,7 +15,7 @@ from shelfwash.operators.dense_core import dense_core
 from shelfwash.operators.itemsets import frequent_itemsets
 from shelfwash.operators.set_similarity import similar_sets
 from shelfwash.statements import statement
-from tests.support import assert_same_rows, duckdb_over, frame, physical_plan, rows_of
+from tests.support import assert_same_rows, duckdb_over, frame, physical_plan, rows_of, shuffled
 
 LINKS = "reader long, book long"
 
@@ -86,6 +86,15 @@ def test_one_huge_basket_costs_no_pair_work(spark):
     assert_same_rows(pairs, [(book, book + 1, 2, 2, 2) for book in range(0, size, 2)])
 
 
+def test_pairs_are_counted_without_shuffling_names_or_filling_a_lane(spark, monkeypatch):
+    """Three readers share 600 books with long names, which makes 540,000 pairs to count."""
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_LANE", 7_500)
+    links = [(reader, f"{book:040}") for reader in range(3) for book in range(600)]
+    pairs = shared_baskets(frame(spark, links, "reader long, book string"), "reader", "book", 3)
+    assert shuffled(pairs, "dataSize") < 2 * 540_000
+    assert ", 72), REPARTITION_BY_NUM" in physical_plan(pairs)
+
+
 def test_nearest_books_are_picked_before_any_pair_is_written(spark, monkeypatch):
     """Two readers share 2,000 books, which form two million pairs."""
     stored, materialize = [], cooccurrence.materialize
