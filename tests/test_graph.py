@@ -95,6 +95,12 @@ def test_pairs_are_counted_without_shuffling_names_or_filling_a_lane(spark, monk
     assert ", 72), REPARTITION_BY_NUM" in physical_plan(pairs)
 
 
+def test_only_the_closest_items_leave_a_lane_to_be_named(spark):
+    links = [(reader, book) for reader in (1, 2) for book in range(300)]
+    closest = cooccurrence.closest_items(frame(spark, links, LINKS), "reader", "book", 2, count=1)
+    assert_same_rows(closest, [(book, 0 if book else 1, 2, 2, 2) for book in range(300)])
+
+
 def test_nearest_books_are_picked_before_any_pair_is_written(spark, monkeypatch):
     """Two readers share 2,000 books, which form two million pairs."""
     stored, materialize = [], cooccurrence.materialize
