@@ -101,6 +101,18 @@ def test_only_the_closest_items_leave_a_lane_to_be_named(spark):
     assert_same_rows(closest, [(book, 0 if book else 1, 2, 2, 2) for book in range(300)])
 
 
+def test_suggestions_are_summed_checked_and_cut_in_one_shuffle(spark):
+    liked = {1: "abc", 2: "abc", 3: "ab", 4: "a"}
+    rows = [(user, isbn, 9) for user, own in liked.items() for isbn in own] + [(4, "b", None)]
+    ratings = frame(spark, rows, "user_id long, isbn string, book_rating int")
+    suggested = affinity.recommend_from_co_ratings(ratings)
+
+    in_one_task = physical_plan(suggested).split("Exchange")[1]
+    assert all(step in in_one_task for step in ("WindowGroupLimit", "partial_sum"))
+    assert "Join" not in in_one_task
+    assert_same_rows(suggested, [(3, 1, "c", 4, 2), (4, 1, "c", 2, 1)])
+
+
 def test_nearest_books_are_picked_before_any_pair_is_written(spark, monkeypatch):
     """Two readers share 2,000 books, which form two million pairs."""
     stored, materialize = [], cooccurrence.materialize
