@@ -55,7 +55,9 @@ def export_users_single_file(
     cleaned = clean_users(profiler.rows, spellings).select(
         "user_id", "location", "age", "city", "region", "country"
     )
-    write_single_parquet_file(stamp_ingested_at(cleaned, run_time), target)
+    # Equal places side by side compress far better, which spares the task that writes the file.
+    by_place = cleaned.sortWithinPartitions("location")
+    write_single_parquet_file(stamp_ingested_at(by_place, run_time), target)
     profiler.report()
     delivered = read_parquet(spark, target)
     preview(delivered, "clean users")

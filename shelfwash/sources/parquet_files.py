@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwash.workspace import materialize, scratch_scope
+
 
 def read_parquet(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """Read every file in the folder that matches the pattern, with the files' own schema."""
@@ -16,6 +18,9 @@ def write_parquet(rows: DataFrame, folder: str) -> None:
 def write_single_parquet_file(rows: DataFrame, folder: str) -> None:
     """Replace the folder with exactly one data file, for consumers that can take only one.
 
-    One task has to write that file. The shuffle in front of it keeps the upstream work parallel.
+    One task has to write that file. The rows are first computed in parallel into compressed
+    columns, which are a fraction of what that task would read from a shuffle.
     """
-    rows.repartition(1).write.option("maxRecordsPerFile", 0).parquet(folder, mode="overwrite")
+    with scratch_scope():
+        writer = materialize(rows).coalesce(1).write.option("maxRecordsPerFile", 0)
+        writer.parquet(folder, mode="overwrite")

@@ -7,6 +7,7 @@ import pytest
 from shelfwash import schemas
 from shelfwash.sources import csv_files, large_csv, parquet_files
 from shelfwash.sources.feeds import landing_cuts, split_by_landing
+from shelfwash.sources.folders import folder_bytes
 from tests.support import assert_same_rows, at, frame, rows_of, settings
 
 # Made-up values that tend to break CSV writers and readers.
@@ -102,6 +103,21 @@ def test_single_file_is_single_after_every_write(spark, tmp_path):
     assert parquet_files.read_parquet(spark, str(tmp_path)).count() == 100
 
 
+def test_the_task_that_writes_a_single_file_reads_compressed_parts(spark, tmp_path, monkeypatch):
+    sizes, materialize = [], parquet_files.materialize
+
+    def watched(rows):
+        parts = materialize(rows)
+        sizes.extend(folder_bytes(spark, part) for part in parts.inputFiles())
+        return parts
+
+    monkeypatch.setattr(parquet_files, "materialize", watched)
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("id", "repeat('place', 10) AS location")
+    parquet_files.write_single_parquet_file(rows, str(tmp_path))
+    assert len(sizes) == 3 and sum(sizes) < 3 * 30_000
+    assert parquet_files.read_parquet(spark, str(tmp_path)).count() == 30_000
+
+
 def test_parquet_scan_ignores_other_files(spark, tmp_path):
     parquet_files.write_parquet(spark.range(3), str(tmp_path))
     Path(tmp_path, "notes.txt").write_text("not data")
