@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwash.graph.links import book_audiences, reading_links, shelf_sizes
-from shelfwash.operators.joins import salted_join
-from shelfwash.operators.picks import top_per_group
+from shelfwash.operators.joins import lookup_join, salted_join
 from shelfwash.operators.running import running_count, with_running, with_running_overall
 from shelfwash.operators.skew import HotKeys
 from shelfwash.workspace import materialize
@@ -23,6 +22,9 @@ log = logging.getLogger(__name__)
 # Each pass of voting merges circles. After too many, all readers would be in the same one.
 VOTING_PASSES = 2
 
+# Read places are gathered a page of a list at a time, so that no shelf has to fit in one row.
+PLACES_PER_PAGE = 4_096
+
 
 class Hits(NamedTuple):
     """How many suggested books their readers went on to rate."""
@@ -48,35 +50,39 @@ class Discovery:
         )
         self._readers = materialize(shelf_sizes(links).where(F.col("books") >= min_books))
         self._links = materialize(salted_join(links, self._books, "isbn").drop("isbn"))
-        self._shelves = materialize(salted_join(self._links, self._readers, "user_id"))
-        past_bestsellers = self._shelves.withColumn("place", F.col("rank") - bestsellers)
-        popular = self._first_unread(past_bestsellers.where("place > 0"))
-        popular = popular.select("user_id", (F.col("place") + bestsellers).alias("rank"))
-        self._popular = materialize(popular.where(F.col("rank") <= self._books.count()))
+        # Nobody has to look further down a list than this.
+        depth = (self._readers.agg(F.max("books")).first()[0] or 0) + count
+        place = (F.col("rank") - bestsellers).alias("place")
+        in_reach = F.col("place").between(1, depth)
+        self._runners_up = materialize(self._books.select("rank", "isbn", place).where(in_reach))
+        read = self._links.select("user_id", place).where(in_reach)
+        self._popular = materialize(self._first_unread(read))
 
     def suggestions(self) -> DataFrame:
         """Each reader's best books by `affinity`, filled up with popular ones at affinity 0."""
         links = self._links.where(F.col("rank") > self._bestsellers)
         circles = materialize(_circles(links))
-        lists = materialize(_reading_lists(links, circles))
-        shelves = materialize(salted_join(self._shelves, circles, "user_id"))
-        unread = self._first_unread(materialize(salted_join(shelves, lists, ["circle", "rank"])))
-        wanted = materialize(unread.join(circles, "user_id"))
-        liked = salted_join(wanted, lists, ["circle", "place"])
-        candidates = (
-            liked.select("user_id", "rank", "affinity")
-            .unionByName(self._popular.withColumn("affinity", F.lit(0.0)))
-            .groupBy("user_id", "rank")
-            .agg(F.max("affinity").alias("affinity"))
+        shelves = materialize(salted_join(links, circles, "user_id"))
+        sizes = (
+            circles.join(self._readers, "user_id", "left")
+            .groupBy("circle")
+            .agg(F.count("*").alias("members"), (F.max("books") + self._count).alias("depth"))
+        )
+        lists = materialize(_reading_lists(shelves, sizes))
+        lists = materialize(salted_join(lists, self._books, "rank"))
+        read = lookup_join(shelves, lists.select("circle", "rank", "place"), ["circle", "rank"])
+        wanted = materialize(self._first_unread(read).join(circles, "user_id")).select(
+            "user_id", "circle", F.posexplode("places").alias("index", "place")
         )
-        best = top_per_group(candidates, ["user_id"], [F.desc("affinity"), "rank"], self._count)
-        named = salted_join(materialize(best), self._books, "rank")
-        return named.select("user_id", "position", "isbn", "affinity")
+        liked = materialize(lookup_join(wanted, lists, ["circle", "place"]).drop("circle", "place"))
+        chosen = liked.unionByName(self._fill_up(liked))
+        return chosen.select("user_id", (F.col("index") + 1).alias("position"), "isbn", "affinity")
 
     def report_hits(self, suggestions: DataFrame, later_ratings: DataFrame) -> Hits:
         """Log and return the suggestions' hits beside those of the plain popularity order."""
         pair = ["user_id", "isbn"]
-        popular = salted_join(self._popular, self._books, "rank")
+        places = self._popular.select("user_id", F.explode("places").alias("place"))
+        popular = lookup_join(places, self._runners_up, "place")
         offered = suggestions.select(*pair, F.lit(True).alias("by_model")).union(
             popular.select(*pair, F.lit(False))
         )
@@ -85,36 +91,60 @@ class Discovery:
         log.info("Suggestions: %s", hits)
         return hits
 
+    def _fill_up(self, liked: DataFrame) -> DataFrame:
+        """The popular books that follow for readers whose circle has too few to offer."""
+        offered = liked.groupBy("user_id").agg(
+            F.collect_list(F.col("rank") - self._bestsellers).alias("offered")
+        )
+        taken = F.coalesce("offered", F.array())
+        spare = F.slice(F.array_except("places", taken), 1, self._count - F.size(taken))
+        places = self._popular.join(offered, "user_id", "left").select(
+            "user_id", F.size(taken).alias("taken"), F.posexplode(spare).alias("index", "place")
+        )
+        return lookup_join(places, self._runners_up, "place").select(
+            "user_id",
+            (F.col("taken") + F.col("index")).alias("index"),
+            "rank",
+            "isbn",
+            F.lit(0.0).alias("affinity"),
+        )
+
     def _first_unread(self, read: DataFrame) -> DataFrame:
-        """Each reader's first places in a list, from 1, that are not among those they have `read`.
+        """Each reader's first `places` in a list, from 1, other than those they have `read`.
 
-        Each of those closely follows either the top of the list or a place that was read, and none
-        lies further down than the reader has books to skip.
+        None lies further down than the reader has books to skip.
         """
-        place, last = F.col("place"), F.col("books") + self._count
-        tops = self._readers.withColumn("place", F.lit(0).cast("long"))
-        following = F.sequence(place + 1, F.least(place + self._count, last))
-        unread = (
-            tops.unionByName(read.select(*tops.columns))
-            .where(place < last)
-            .select("user_id", F.explode(following).alias("place"))
-            .distinct()
-            .join(read, ["user_id", "place"], "anti")
+        page = F.floor((F.col("place") - 1) / PLACES_PER_PAGE).alias("page")
+        pages = F.sequence(F.lit(0), F.floor((F.col("books") + self._count) / PLACES_PER_PAGE))
+        to_search = self._readers.select("user_id", F.explode(pages).alias("page"))
+        top = F.col("page") * PLACES_PER_PAGE
+        length = F.least(F.size("read") + self._count, F.lit(PLACES_PER_PAGE))
+        unread = F.slice(F.array_except(F.sequence(top + 1, top + length), "read"), 1, self._count)
+        first = F.slice(F.sort_array(F.flatten(F.collect_list(unread))), 1, self._count)
+        return (
+            read.select("user_id", page, "place")
+            .unionByName(to_search, allowMissingColumns=True)
+            .groupBy("user_id", "page")
+            .agg(
+                F.collect_list("place").alias("read"),
+                F.bool_or(F.col("place").isNull()).alias("is_searched"),
+            )
+            .where("is_searched")
+            .groupBy("user_id")
+            .agg(first.alias("places"))
         )
-        return top_per_group(unread, ["user_id"], ["place"], self._count).drop("position")
 
 
 def _circles(links: DataFrame) -> DataFrame:
     """Each reader's `circle`, at first named after their most-read book.
 
     Then each book joins the circle of most of its readers, and each reader that of most of their
-    books.
+    books. A tie goes to the circle with the smallest name.
     """
 
     def vote(circles: DataFrame, voter: HotKeys, subject: str) -> DataFrame:
-        votes = salted_join(links, circles, voter).groupBy(subject, "circle").count()
-        winner = F.min_by("circle", F.struct(-F.col("count"), "circle"))
-        return votes.groupBy(subject).agg(winner.alias("circle"))
+        winner = F.mode("circle", deterministic=True)
+        return salted_join(links, circles, voter).groupBy(subject).agg(winner.alias("circle"))
 
     readers, books = HotKeys.find_each(links, "user_id", "rank")
     circles = links.groupBy("user_id").agg(F.min("rank").alias("circle"))
@@ -123,13 +153,16 @@ def _circles(links: DataFrame) -> DataFrame:
     return circles
 
 
-def _reading_lists(links: DataFrame, circles: DataFrame) -> DataFrame:
-    """Every book that a circle has read, with its `affinity` and its `place` in their order."""
-    readers = salted_join(links, circles, "user_id").groupBy("circle", "rank").count()
-    members = circles.groupBy("circle").agg(F.count("*").alias("members"))
-    readers = materialize(readers)
+def _reading_lists(shelves: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The books that a circle has read, with `affinity` and `place`, down to the circle's `depth`.
+
+    That is as far as any of its `members` has to look for enough unread books.
+    """
+    readers = materialize(shelves.groupBy("circle", "rank").count())
     large = HotKeys.find(readers, "circle")
-    shares = salted_join(readers, members, large).select(
-        "circle", "rank", (F.col("count") / F.col("members")).alias("affinity")
+    placed = with_running(readers, large, [F.desc("count"), "rank"], place=running_count())
+    return (
+        salted_join(placed, sizes, large)
+        .where(F.col("place") <= F.col("depth"))
+        .select("circle", "rank", "place", (F.col("count") / F.col("members")).alias("affinity"))
     )
-    return with_running(shares, large, [F.desc("affinity"), "rank"], place=running_count())

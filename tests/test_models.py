@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfwash import schemas
 from shelfwash.marts.dimensions import user_dimension
-from shelfwash.models import queries, reader_age, score_offsets, segments
+from shelfwash.models import discovery, queries, reader_age, score_offsets, segments
 from shelfwash.models.discovery import Discovery
 from shelfwash.sources.dataset import Dataset
 from shelfwash.statements import statement
-from tests.support import assert_same_rows, duckdb_over, frame, rows_of
+from tests.support import assert_same_rows, duckdb_over, frame, rows_of, shuffled
 
 PAIR = ["user_id", "isbn"]
 IS_SCORE = "user_id IS NOT NULL AND isbn IS NOT NULL AND book_rating BETWEEN 1 AND 10"
@@ -102,6 +102,18 @@ def test_suggestions_fall_back_on_popularity_and_end_with_the_catalogue(spark, e
     assert lists == {1: "yz", 2: "hyz", 3: "cde", 4: "bcd"}
 
 
+def test_unread_places_travel_as_one_row_per_reader_and_page(spark, monkeypatch):
+    rows = [(user, f"{book:02}", 0) for user in range(100) for book in range(5 if user else 40)]
+    model = Discovery(frame(spark, rows, schemas.RAW_RATINGS))
+    monkeypatch.setattr(discovery, "PLACES_PER_PAGE", 16)
+    read = [(0, place) for place in range(1, 42) if place != 16] + [(1, 2), (-1, 1)]
+    unread = model._first_unread(frame(spark, read, "user_id long, place long"))
+
+    assert shuffled(unread) < 3 * 100
+    others = [(user, list(range(1, 11))) for user in range(2, 100)]
+    assert_same_rows(unread, [(0, [16, *range(42, 51)]), (1, [1, *range(3, 12)]), *others])
+
+
 def test_segments_are_compact_and_settled(spark, data_dir):
     result = queries.reader_segments(spark, data_dir)
     habits = duckdb_over(data_dir).sql(
