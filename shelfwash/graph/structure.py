@@ -7,7 +7,7 @@ from shelfwash.graph.links import book_audiences
 from shelfwash.operators.components import with_components
 from shelfwash.operators.dense_core import dense_core
 from shelfwash.operators.joins import with_group_totals
-from shelfwash.operators.propagation import Side, propagate
+from shelfwash.operators.propagation import Update, propagate
 
 
 def reader_components(links: DataFrame) -> DataFrame:
@@ -43,14 +43,8 @@ def book_pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85)
     """
     if iterations % 2:
         raise ValueError("The number of iterations must be even")
-    rank_per_link = (1 - damping + damping * F.sum("value")) / F.count("*")
+    rank_per_link = Update(weight=damping, base=1 - damping)
     audiences = book_audiences(links)
-    shares = propagate(
-        links,
-        audiences.select("isbn", (1 / F.col("readers")).alias("value")),
-        home=Side("isbn", rank_per_link),
-        away=Side("user_id", rank_per_link),
-        trips=iterations // 2,
-    )
+    shares = propagate(links, "isbn", "user_id", rank_per_link, start=1.0, trips=iterations // 2)
     centrality = (F.col("value") * F.col("readers")).alias("centrality")
     return audiences.join(shares, "isbn").select("isbn", "readers", centrality)

@@ -13,7 +13,7 @@ from shelfwash.functions.scores import SCORES, has_reader_and_book, score
 from shelfwash.graph.links import reading_links
 from shelfwash.models.evaluation import clamp, report_errors
 from shelfwash.operators.joins import salted_join
-from shelfwash.operators.propagation import Side, propagate
+from shelfwash.operators.propagation import Update, propagate
 from shelfwash.operators.skew import HotKeys
 from shelfwash.workspace import materialize
 
@@ -31,12 +31,12 @@ class ScoreOffsets:
         """Fit from zero reader offsets. An offset counts `shrinkage` extra scores that are zero."""
         scores = materialize(scored_rows(ratings))
         mean = scores.agg(F.avg("book_rating")).first()[0] or sum(SCORES) / 2
-        offset = F.sum(F.col("book_rating") - mean - F.col("value")) / (F.count("*") + shrinkage)
-        book_side, reader_side = Side("isbn", offset), Side("user_id", offset)
+        surplus = F.col("book_rating") - mean
+        update = Update(weight=-1.0, term=surplus, prior=shrinkage)
+        books = propagate(scores, "isbn", "user_id", update, start=0.0, trips=iterations - 1)
 
-        first_guess = book_side.gather(scores.withColumn("value", F.lit(0.0)))
-        books = propagate(scores, first_guess, book_side, reader_side, trips=iterations - 1)
-        readers = reader_side.gather(salted_join(scores, books, "isbn"))
+        offset = F.sum(surplus - F.col("value")) / (F.count("*") + shrinkage)
+        readers = salted_join(scores, books, "isbn").groupBy("user_id").agg(offset)
         return cls(
             mean, books.toDF("isbn", "book_offset"), readers.toDF("user_id", "reader_offset")
         )

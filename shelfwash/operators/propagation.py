@@ -1,65 +1,188 @@
-"""Passing values back and forth between the two kinds of node in a graph."""
+"""Passing values back and forth between the two kinds of node in a graph.
 
+The edges are cut into blocks of bounded size, and every node has an owner. Owners send the values
+of their nodes to the blocks that hold edges of them, and blocks send partial sums to the owners of
+the other ends. Who sends what to whom never changes. It is worked out once, as positions in arrays,
+and from then on only bare numbers are shuffled, in the order of their nodes' keys.
+"""
+
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from shelfwash.operators.skew import HotKeys
 from shelfwash.session import partitions_for
 from shelfwash.workspace import materialize, supersede
 
 TRIPS_PER_SAVE = 2
+EDGES_PER_BLOCK = 500_000
 
 
 @dataclass(frozen=True)
-class Side:
-    """One kind of node: its key column, and how it gets a new value.
+class Update:
+    """How a node gets a new value.
 
-    `update` is an aggregate over the node's edges. It sees the edges' own columns, and the present
-    value of the node at the other end as `value`.
+    It adds up `base`, the column `term` of its edges, and `weight` times the values at their other
+    ends. That is divided by its number of edges plus `prior`.
     """
 
-    key: str
-    update: Column
-
-    def gather(self, edges_with_values: DataFrame) -> DataFrame:
-        """The new `value` of every node of this kind."""
-        return edges_with_values.groupBy(self.key).agg(self.update.alias("value"))
+    weight: float
+    base: float = 0.0
+    term: Column | float = 0.0
+    prior: float = 0.0
 
 
-def propagate(edges: DataFrame, values: DataFrame, home: Side, away: Side, trips: int) -> DataFrame:
-    """The `home` nodes' values after they have gone to the `away` nodes and back `trips` times.
+def propagate(
+    edges: DataFrame, home: str, away: str, update: Update, *, start: float, trips: int
+) -> DataFrame:
+    """The `value` of each `home` node after going to the `away` nodes and back `trips` times.
 
-    The edges are shuffled once for each direction and then stay put, with those of a hot node
-    spread over many partitions. Only node values move after that. Materialize `edges` beforehand:
-    a lost executor's share of them is then rebuilt from there.
+    At first a home node has the value it would get if those of its neighbours added up to `start`.
+    Keys must not be null. Materialize `edges` beforehand: a lost executor's share of them is then
+    rebuilt from there.
     """
-    saved = None
-    with _Adjacency(edges, home.key) as outward, _Adjacency(edges, away.key) as homeward:
+    parts = max(math.ceil(edges.count() / EDGES_PER_BLOCK), partitions_for(edges))
+    # An away node keeps its edges in one block, unless they would overfill it.
+    spread = F.when(_crowded(edges, away).is_hot(), F.col(home))
+    edges = edges.select(
+        home, away, F.lit(update.term).alias("term"), _part(parts, away, spread).alias("block")
+    )
+    with (
+        _Side(edges, home, away, update, parts) as at_home,
+        _Side(edges, away, home, update, parts) as abroad,
+    ):
+        owners, saved = at_home.starting_values(start), None
         for trip in range(1, trips + 1):
-            values = home.gather(homeward.with_values(away.gather(outward.with_values(values))))
-            if trip % TRIPS_PER_SAVE == 0 or trip == trips:
-                values = saved = supersede(saved, values) if saved else materialize(values)
-    return values
+            replies = abroad.send(abroad.gather(at_home.send(owners)))
+            if trip % TRIPS_PER_SAVE == 0 and trip < trips:
+                replies = saved = supersede(saved, replies) if saved else materialize(replies)
+            owners = at_home.gather(replies)
+        nodes = F.inline(F.arrays_zip(F.col("nodes")["key"], "values"))
+        named = owners.select(nodes).toDF(home, "value")
+        return supersede(saved, named) if saved else materialize(named)
 
 
-class _Adjacency:
-    """Edges held partitioned and sorted by one end, for as long as the block lasts."""
+class _Side:
+    """The routes to and from one kind of node, held in place for as long as the `with` lasts.
 
-    def __init__(self, edges: DataFrame, key: str) -> None:
-        self._hot, self._partitions = HotKeys.find(edges, key), partitions_for(edges)
-        self._on = self._hot.join_columns
-        partitioned = self._hot.salt(edges).repartition(self._partitions, *self._on)
-        self._edges = partitioned.sortWithinPartitions(*self._on)
+    Each `owner` is one row, with its `nodes`, their `values` and its `routes` to the blocks.
+    """
 
-    def __enter__(self) -> "_Adjacency":
-        self._edges.persist()
+    def __init__(self, edges: DataFrame, key: str, other: str, update: Update, parts: int) -> None:
+        self._weight, self._parts = update.weight, parts
+        edges = edges.withColumn("owner", _part(parts, key))
+        self._blocks = (
+            self._by(edges.drop("term"), "block")
+            .withColumn("place", _place("block", _part(parts, other), other))
+            .groupBy("block", "owner", key)
+            .agg(_sorted("place").alias("places"))
+            .groupBy("block", "owner")
+            .agg(_sorted(F.struct(key, "places"))["places"].alias("sources"))
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("owner", "sources")).alias("routes"))
+            .sortWithinPartitions("block")
+        )
+        # Where a node meets a block, it reads one place of its owner's inbox, and the block reads
+        # one place of its owner's values.
+        null, node = F.lit(None), F.struct("key", "places", "constant", "divisor")
+        readers = F.array(
+            F.struct("key", null.alias("block"), F.col("in_inbox").alias("place")),
+            F.struct(null.alias("key"), "block", F.col("in_values").alias("place")),
+        )
+        is_node, route = F.col("block").isNull(), F.struct("block", "places")
+        self._owners = (
+            self._by(edges.drop(other), "owner")
+            .groupBy("owner", "block", F.col(key).alias("key"))
+            .agg(F.count("*").alias("edges"), F.sum("term").alias("term"))
+            .withColumn("in_inbox", _place("owner", "block", "key"))
+            .withColumn("in_values", _place("owner", "key"))
+            .select("owner", "edges", "term", F.inline(readers))
+            .groupBy("owner", "key", "block")
+            .agg(
+                _sorted("place").alias("places"),
+                (F.sum("term") + update.base).alias("constant"),
+                (F.sum("edges") + update.prior).alias("divisor"),
+            )
+            .groupBy("owner")
+            .agg(
+                _sorted(F.when(is_node, node)).alias("nodes"),
+                F.collect_list(F.when(~is_node, route)).alias("routes"),
+            )
+            .sortWithinPartitions("owner")
+        )
+        # Built once, since every part of an expression costs a call into the JVM.
+        self._to_blocks = F.inline(F.transform("routes", _values_for_block))
+        self._to_owners = F.inline(F.transform("routes", _sums_for_owner))
+        self._new_values = F.transform(
+            "nodes", lambda node: self._value(node, _received_at(node["places"]))
+        )
+
+    def __enter__(self) -> "_Side":
+        self._blocks.persist()
+        self._owners.persist()
         return self
 
     def __exit__(self, *_) -> None:
-        self._edges.unpersist()
+        self._blocks.unpersist()
+        self._owners.unpersist()
+
+    def starting_values(self, received: float) -> DataFrame:
+        """The owners with the values that follow if every node has received the same sum."""
+        values = F.transform("nodes", lambda node: self._value(node, F.lit(received)))
+        return self._owners.withColumn("values", values)
+
+    def send(self, owners: DataFrame) -> DataFrame:
+        """The `numbers` that each `block` needs from each `owner`."""
+        return owners.select("owner", self._to_blocks)
+
+    def gather(self, sent: DataFrame) -> DataFrame:
+        """The owners with their new values, given what the other kind of node has sent."""
+        sums = self._deliver(sent, "owner", self._blocks, "block").select("block", self._to_owners)
+        owners = self._deliver(sums, "block", self._owners, "owner")
+        return owners.withColumn("values", self._new_values)
+
+    def _value(self, node: Column, received: Column) -> Column:
+        return (node["constant"] + self._weight * received) / node["divisor"]
+
+    def _deliver(self, sent: DataFrame, sender: str, held: DataFrame, receiver: str) -> DataFrame:
+        """Each receiver's held row with all numbers that it has `received`, in order of sender."""
+        received = F.flatten(_sorted(F.struct(sender, "numbers"))["numbers"]).alias("received")
+        inboxes = self._by(sent, receiver).groupBy(receiver).agg(received)
+        return held.join(inboxes.hint("merge"), receiver)
+
+    def _by(self, rows: DataFrame, part: str) -> DataFrame:
+        return rows.repartitionById(self._parts, part)
+
+
+def _values_for_block(route: Column) -> Column:
+    numbers = F.transform(route["places"], lambda place: F.col("values")[place])
+    return F.struct(route["block"].alias("block"), numbers.alias("numbers"))
+
+
+def _sums_for_owner(route: Column) -> Column:
+    numbers = F.transform(route["sources"], _received_at)
+    return F.struct(route["owner"].alias("owner"), numbers.alias("numbers"))
+
+
+def _crowded(edges: DataFrame, key: str) -> HotKeys:
+    """The nodes that would fill over half a block. There are at most two for each block."""
+    sizes = edges.groupBy(key).count().where(F.col("count") > EDGES_PER_BLOCK / 2)
+    return HotKeys((key,), {value: 1 for [value] in sizes.select(F.xxhash64(key)).collect()})
+
+
+def _part(parts: int, *keys: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+
+
+def _place(part: str, *order: Column | str) -> Column:
+    return F.dense_rank().over(Window.partitionBy(part).orderBy(*order)) - 1
+
+
+def _sorted(value: Column | str) -> Column:
+    return F.sort_array(F.collect_list(value))
+
 
-    def with_values(self, values: DataFrame) -> DataFrame:
-        """The edges, each with the `value` of the end by which they are held."""
-        aligned = self._hot.replicate(values).repartition(self._partitions, *self._on)
-        return self._edges.join(aligned.hint("merge"), self._on)
+def _received_at(places: Column) -> Column:
+    return F.aggregate(places, F.lit(0.0), lambda total, place: total + F.col("received")[place])

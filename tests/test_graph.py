@@ -7,8 +7,8 @@ from random import Random
 
 import pytest
 
-from shelfwash.graph import affinity, queries
-from shelfwash.operators import cooccurrence
+from shelfwash.graph import affinity, queries, structure
+from shelfwash.operators import cooccurrence, propagation
 from shelfwash.operators.components import connected_components
 from shelfwash.operators.cooccurrence import shared_baskets
 from shelfwash.operators.dense_core import dense_core
@@ -218,3 +218,27 @@ def test_book_pagerank(spark, data_dir):
         }
     expected = [(book, len(readers), ranks[book]) for book, readers in books.items()]
     assert_same_rows(queries.book_pagerank(spark, data_dir), expected)
+
+
+def test_pagerank_shuffles_no_row_per_link_and_splits_a_long_shelf(spark, monkeypatch):
+    moved, materialize = [], propagation.materialize
+
+    def watched(rows):
+        moved.append(shuffled(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(propagation, "materialize", watched)
+    monkeypatch.setattr(propagation, "EDGES_PER_BLOCK", 1_000)
+    links = [(-1 - (book + step) % 700, book) for book in range(1_000) for step in (0, 7, 90)]
+    links += [(-1_000, book) for book in range(1_000)]
+    neighbours = audiences(links) | shelves(links)
+    ranks = dict.fromkeys(neighbours, 1.0)
+    for _ in range(2):
+        ranks = {
+            node: 0.15 + 0.85 * sum(ranks[other] / len(neighbours[other]) for other in others)
+            for node, others in neighbours.items()
+        }
+
+    found = structure.book_pagerank(frame(spark, links, "user_id long, isbn long"), iterations=2)
+    assert_same_rows(found, [(book, 4, ranks[book]) for book in range(1_000)])
+    assert 0 < sum(moved) < 100
