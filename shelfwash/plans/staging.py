@@ -28,10 +28,15 @@ log = logging.getLogger(__name__)
 
 
 def land(spark: SparkSession, tables: Mapping[str, DataFrame], settings: Settings) -> None:
-    """Write tables, keyed by source name, as the CSV files that the settings describe."""
+    """Write tables, keyed by source name, as the CSV files that the settings describe.
+
+    Multi-line files are gzipped. Spark cannot split them anyway, so that costs no parallelism.
+    """
 
     def land_one(name: str) -> None:
-        write_csv(tables[name], settings.sources[name].path, settings.sources[name].dialect)
+        source = settings.sources[name]
+        compression = "gzip" if source.dialect.multi_line else None
+        write_csv(tables[name], source.path, source.dialect, compression=compression)
 
     run_side_by_side(spark, land_one, tables)
 

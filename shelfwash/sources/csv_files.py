@@ -92,12 +92,14 @@ def write_csv(
     *,
     quote_all: bool = False,
     trim: bool = False,
+    compression: str | None = None,
 ) -> None:
     """Replace the folder with the rows. Values stay intact unless `trim` removes their padding."""
     rows.write.options(**dialect.field_options).csv(
         path,
         mode="overwrite",
         header=dialect.header,
+        compression=compression,
         quoteAll=quote_all,
         ignoreLeadingWhiteSpace=trim,
         ignoreTrailingWhiteSpace=trim,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwash.workspace import materialize, scratch_scope
+from shelfwash.workspace import PARQUET_CODEC, materialize, scratch_scope
 
 
 def read_parquet(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
@@ -12,7 +12,7 @@ def read_parquet(spark: SparkSession, folder: str, pattern: str = "*.parquet") -
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
     """Replace the folder with the rows."""
-    rows.write.parquet(folder, mode="overwrite")
+    rows.write.parquet(folder, mode="overwrite", compression=PARQUET_CODEC)
 
 
 def write_single_parquet_file(rows: DataFrame, folder: str) -> None:

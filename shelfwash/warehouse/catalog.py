@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwash.sources.folders import absolute_uri, list_folder
 from shelfwash.warehouse.layout import RangeBuckets, Table
 from shelfwash.warehouse.standby import Scope, Standby
-from shelfwash.workspace import new_run_folder
+from shelfwash.workspace import PARQUET_CODEC, new_run_folder
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
@@ -131,7 +131,7 @@ class Warehouse:
         standby.stand_down(scope)
 
     def _write(self, table: Table, rows: DataFrame, folder: str, scope: Scope) -> None:
-        writer = rows.write.option("partitionOverwriteMode", scope.value)
+        writer = rows.write.options(partitionOverwriteMode=scope.value, compression=PARQUET_CODEC)
         writer.parquet(folder, mode="overwrite", partitionBy=table.partition_columns)
 
     def _stored(self, table: Table) -> DataFrame:
@@ -148,7 +148,7 @@ class Warehouse:
         layout = f"PARTITIONED BY (`{table.partition.name}`)" if table.partition else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({table.shape(like).schema.toDDL()}) "
-            f"USING parquet {layout} LOCATION {{folder}}",
+            f"USING parquet OPTIONS (compression '{PARQUET_CODEC}') {layout} LOCATION {{folder}}",
             folder=self.location(table.name),
         )
         if table.partition:

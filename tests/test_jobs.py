@@ -4,6 +4,7 @@ import csv
 import logging
 from pathlib import Path
 
+import pyarrow.parquet
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -13,7 +14,7 @@ from shelfwash.marts.dimensions import book_dimension
 from shelfwash.plans import exports, queries, upserts
 from shelfwash.plans.refresh import refresh, refresh_summary
 from shelfwash.plans.settings import Settings
-from shelfwash.plans.staging import Staging
+from shelfwash.plans.staging import Staging, land
 from shelfwash.sources.dataset import Dataset
 from shelfwash.statements import statement
 from shelfwash.warehouse.tables import DECLARED_TABLES
@@ -237,3 +238,17 @@ def test_query_and_list_commands(spark, command, given_data, tmp_path, capsys):
 
     command("list")
     assert "\nkey_profile: " in capsys.readouterr().out
+
+
+def test_landed_staged_and_loaded_files_are_compressed(spark, warehouse, given_data, tmp_path):
+    data = Dataset(spark, given_data)
+    folders = Settings.for_folders(str(tmp_path / "raw"), str(tmp_path / "staging"))
+    land(spark, {"ratings": data.raw_ratings}, folders)
+    staging = Staging(spark, folders)
+    staging.stage("ratings")
+    loaded = warehouse.replace(DECLARED_TABLES["ratings"], staging.read("ratings"))
+
+    assert loaded.count() == data.raw_ratings.count()
+    assert {file.suffix for file in (tmp_path / "raw").rglob("part-*")} == {".gz"}
+    for file in [*staging.read("ratings").inputFiles(), *loaded.inputFiles()]:
+        assert pyarrow.parquet.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
