@@ -56,12 +56,20 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     The wanted keys are broadcast as a bitmap of bounded size, however many they are. This only
     saves work for an exact step that follows, since a few other rows may stay.
     """
+    return split_by_keys(rows, wanted, keys)[0]
+
+
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `narrow_to` keeps, and the others, whose keys are surely not in `wanted`."""
     hashed = F.xxhash64(*keys)
     cell = F.pmod(F.shiftright(hashed, 6), F.lit(MOST_BITMAP_CELLS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
     is_marked = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_marked, "semi")
+    bitmap = F.broadcast(bitmap)
+    return rows.join(bitmap, is_marked, "semi"), rows.join(bitmap, is_marked, "anti")
 
 
 def with_group_totals(rows: DataFrame, key: Key, **totals: Column) -> DataFrame:

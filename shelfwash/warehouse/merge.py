@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwash.operators.joins import fits_broadcast
+from shelfwash.operators.joins import fits_broadcast, split_by_keys
 from shelfwash.operators.picks import latest_per_key
 from shelfwash.sources.folders import folder_bytes
 from shelfwash.warehouse.catalog import Warehouse
@@ -59,23 +59,28 @@ class KeyedTable:
             self.compact(warehouse)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The current row of each key. While few keys have changed, the base is not shuffled."""
+        """The current row of each key. Only base rows that may have changed are shuffled."""
         stored, keys = warehouse.read(self.base), list(self.keys)
         if not warehouse.has(self.changes) or (changes := warehouse.read(self.changes)).isEmpty():
             return stored
-        changed = changes.select(*keys)
-        changed = F.broadcast(changed) if fits_broadcast(changed) else changed.distinct()
-        replaced = stored.join(changed, keys, "semi").select(*stored.columns)
+        changed = changes.select(*(F.col(key).try_cast(dict(stored.dtypes)[key]) for key in keys))
+        if fits_broadcast(changed):
+            changed = F.broadcast(changed)
+            touched, untouched = (stored.join(changed, keys, how) for how in ("semi", "anti"))
+        else:
+            touched, untouched = split_by_keys(stored, changed, keys)
 
         stored_version = F.struct(*(F.col("stored")[name].alias(name) for name in self.version))
-        wins = F.col("stored").isNull() | (F.struct(*self.version) > stored_version)
+        is_newer = F.col("stored").isNull() | (F.struct(*self.version) > stored_version)
+        wins = F.col("_is_change") & is_newer
         current = (
             self.base.shape(latest_per_key(changes, keys, self.version))
-            .join(replaced.select(*keys, F.struct("*").alias("stored")), keys, "left")
+            .withColumn("_is_change", F.lit(True))
+            .join(touched.select(*keys, F.struct(*stored.columns).alias("stored")), keys, "full")
             .withColumns(dict(self.derive()))
             .select(F.when(wins, F.struct(*stored.columns)).otherwise(F.col("stored")).alias("row"))
         )
-        return current.select("row.*").unionByName(stored.join(changed, keys, "anti"))
+        return current.select("row.*").unionByName(untouched)
 
     def compact(self, warehouse: Warehouse) -> None:
         """Rewrite the base with every row in its right partition, and empty the changes."""

@@ -15,7 +15,7 @@ from shelfwash.warehouse.layout import RangeBuckets, Table
 from shelfwash.warehouse.standby import Scope, Standby
 from shelfwash.warehouse.tables import DECADES, SINGLE_YEARS
 from shelfwash.workspace import unique_name
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, rows_of, settings, shuffled
 
 BOOKS = Table("books", partition=DECADES, cluster_by="author")
 CURRENT = merge.KeyedTable(BOOKS, ("isbn",), ("version",))
@@ -192,6 +192,16 @@ def test_a_merge_writes_only_its_delivery_and_compaction_moves_the_rows(loaded,
     assert {file.parent.name.partition("=")[2] for file in data_files(loaded)} == {"0", "20", "21"}
 
 
+def test_changes_too_many_to_broadcast_leave_the_base_unshuffled(spark, warehouse, as_if_large):
+    table = merge.KeyedTable(Table("plain"), ("id",), ("version",))
+    table.start(warehouse, spark.range(2_000).withColumn("version", F.lit(1)))
+    table.merge(warehouse, frame(spark, [(0, 2), (1, 0), (-1, 0)], "id int, version int"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        current = table.read(warehouse)
+        assert shuffled(current) < 50
+    assert_same_rows(current, [(-1, 0), (0, 2), *((key, 1) for key in range(1, 2_000))])
+
+
 def test_a_merge_compacts_once_the_changes_are_worth_it(loaded, monkeypatch):
     monkeypatch.setattr(merge, "COMPACT_AT_BYTES", 0)
     merge_rows(loaded, [("a", "Ito", None, 1)])
