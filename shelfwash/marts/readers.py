@@ -7,6 +7,8 @@ from shelfwash.functions.numbers import PLAUSIBLE_AGES, PLAUSIBLE_YEARS, down_to
 from shelfwash.functions.places import UNKNOWN, or_unknown
 from shelfwash.functions.scores import score
 from shelfwash.operators.joins import salted_join
+from shelfwash.operators.skew import HotKeys
+from shelfwash.session import partitions_by_size
 
 PLACE = ("country", "region", "city")
 CUBE_LABELS = ("country", "age_range", "decade")
@@ -54,18 +56,10 @@ def ratings_audience_cube(ratings: DataFrame, books: DataFrame, users: DataFrame
     )
     age_range = down_to_ten(within(F.col("age"), PLAUSIBLE_AGES)).cast("string")
     audience = users.select("user_id", "country", age_range.alias("age_range"))
-    per_reader = (
-        salted_join(ratings, decades, "isbn", "left")
-        .withColumn("decade", F.explode(F.array(or_unknown(F.col("decade")), F.lit(ANY_LABEL))))
-        .groupBy("user_id", "decade")
-        .agg(
-            F.count("*").alias("ratings"),
-            F.count(score()).alias("scores"),
-            F.sum(score()).alias("total"),
-        )
-    )
+    partitions = partitions_by_size(ratings)
     cells = (
-        per_reader.join(audience, "user_id", "left")
+        _ratings_per_reader(ratings, decades, partitions)
+        .join(audience.repartition(partitions, "user_id"), "user_id", "left")
         .fillna(UNKNOWN, ["country", "age_range"])
         .groupBy(*CUBE_LABELS)
         .agg(
@@ -84,6 +78,39 @@ def ratings_audience_cube(ratings: DataFrame, books: DataFrame, users: DataFrame
     )
 
 
+def _ratings_per_reader(ratings: DataFrame, decades: DataFrame, partitions: int) -> DataFrame:
+    """Each reader's totals by decade and overall, partitioned by reader.
+
+    Most readers have too few ratings to gain from adding them up before the shuffle, which would
+    take a hash table as large as a task's input. Only those of hot readers are added up early.
+    """
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("ratings", "scores", "total"))
+        return rows.groupBy("user_id", "decade").agg(*sums)
+
+    hot_readers, hot_books = HotKeys.find_each(ratings, "user_id", "isbn")
+    on, is_hot = hot_books.join_columns, hot_readers.is_hot()
+    dated = (
+        hot_books.salt(ratings)
+        .repartition(partitions, *on)
+        .join(hot_books.replicate(decades).repartition(partitions, *on), on, "left")
+        .select(
+            "user_id",
+            "decade",
+            F.lit(1).alias("ratings"),
+            score().isNotNull().cast("int").alias("scores"),
+            score().alias("total"),
+        )
+    )
+    return add_up(
+        dated.where(~is_hot)
+        .union(add_up(dated.where(is_hot)))
+        .repartition(partitions, "user_id")
+        .withColumn("decade", F.explode(F.array(or_unknown(F.col("decade")), F.lit(ANY_LABEL))))
+    )
+
+
 def reader_profiles(ratings: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
     """Every reader's activity, mean score and favourite author, also those who never rate."""
     identified = ratings.where(F.col("user_id").isNotNull())

@@ -2,6 +2,7 @@
 
 import re
 
+from shelfwash import session
 from shelfwash.marts import dimensions, queries
 from shelfwash.quality.csv_checks import check_records
 from shelfwash.schemas import RAW_RATINGS
@@ -31,3 +32,13 @@ def test_a_checked_record_is_parsed_once_and_never_shuffled(spark, given_data):
     checked = check_records(Dataset(spark, given_data).csv_records("ratings"), RAW_RATINGS)
     plan = physical_plan(checked.where("reason IS NULL"))
     assert plan.count("from_csv") == 1 and "Exchange" not in plan
+
+
+def test_the_cube_adds_up_readers_in_more_tasks_as_the_ratings_grow(spark, given_data, monkeypatch):
+    size = session.planned_bytes(Dataset(spark, given_data).raw_ratings)
+    for tasks in (10, 20):
+        monkeypatch.setattr(session, "PLANNED_BYTES_PER_PARTITION", size // tasks)
+        with settings(spark, WITHOUT_BROADCASTS):
+            plan = physical_plan(queries.ratings_audience_cube(spark, given_data))
+        widened = re.findall(rf"hashpartitioning\((isbn|user_id)#[^)]*, {tasks}\)", plan)
+        assert set(widened) == {"isbn", "user_id"}
