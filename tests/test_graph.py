@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from shelfwash.graph import affinity, queries, structure
+from shelfwash.graph.links import reading_links
 from shelfwash.operators import cooccurrence, propagation
 from shelfwash.operators.components import connected_components
 from shelfwash.operators.cooccurrence import shared_baskets
@@ -66,16 +67,45 @@ def brute_force_core(links, minimum: int) -> list[tuple]:
         links = kept
 
 
-@pytest.mark.parametrize("min_shared", [1, 2, 3, 6])
-def test_shared_baskets(spark, either_size, min_shared):
-    links = random_links(min_shared)
-    expected = [
+def brute_force_pairs(links, min_shared: int) -> list[tuple]:
+    return [
         (a, b, len(of_a & of_b), len(of_a), len(of_b))
         for (a, of_a), (b, of_b) in combinations(audiences(links).items(), 2)
         if len(of_a & of_b) >= min_shared
     ]
+
+
+@pytest.mark.parametrize("min_shared", [1, 2, 3, 6])
+def test_shared_baskets(spark, either_size, min_shared):
+    links = random_links(min_shared)
     pairs = shared_baskets(frame(spark, links, LINKS), "reader", "book", min_shared)
-    assert_same_rows(pairs, expected)
+    assert_same_rows(pairs, brute_force_pairs(links, min_shared))
+
+
+def test_long_partner_lists_are_counted_in_bands(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "BASKETS_PER_LANE", 100)
+    monkeypatch.setattr(cooccurrence, "PARTNERS_PER_BAND", 20)
+    links = random_links(7)
+    pairs = shared_baskets(frame(spark, links, LINKS), "reader", "book", 3)
+    assert_same_rows(pairs, brute_force_pairs(links, 3))
+
+
+def test_a_shelf_is_copied_only_to_the_lanes_that_its_pairs_can_fill(spark, monkeypatch):
+    """Eight readers have 100 books each. Everyone else has read just one of those books."""
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_LANE", 12_000)
+    links = [(-1 - book // 100, book) for book in range(800)]
+    links += [(reader, reader // 9) for reader in range(9 * 800)]
+    pairs = shared_baskets(frame(spark, links, LINKS), "reader", "book", 1)
+    assert shuffled(pairs) == len(links) + 8
+    assert "partial_count(1)" not in physical_plan(pairs)
+
+
+def test_co_rated_books_skip_null_keys_and_count_repeats_once(spark):
+    rows = [(user, isbn) for user in (1, 2, 3, None) for isbn in ("", "x", None)] * 2
+    rows += [(4, "x"), (4, "X"), (5, "lone"), (6, None)]
+    ratings = frame(spark, rows, "user_id long, isbn string")
+    assert_same_rows(affinity.co_rated_books(reading_links(ratings)), [("", "x", 3, 3, 4, 1.25)])
+    assert_same_rows(affinity.co_rated_books(reading_links(ratings.limit(0))), [])
 
 
 def test_one_huge_basket_costs_no_pair_work(spark):
