@@ -5,16 +5,19 @@ Near Duplicate Detection", 2008). Each set is ordered from its rarest element to
 Two sets that need to share `k` elements must meet in one that has at least `k - 1` more common
 ones behind it in both. So the most common elements never bring two sets together. They count only
 when a candidate pair is verified.
+
+Elements are numbered in that order once, and only these numbers travel afterwards. A number also
+tells whether its element is common enough to need tiles.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwash.functions.numbers import whole_division
 from shelfwash.operators.joins import salted_join, with_group_totals
-from shelfwash.operators.running import running_count, with_running
+from shelfwash.operators.running import running_count, with_running, with_running_overall
 from shelfwash.operators.skew import HotKeys
 from shelfwash.session import partitions_for
 from shelfwash.workspace import materialize
@@ -35,9 +38,11 @@ def similar_sets(
     nulls. It is read several times, so materialize it.
     """
     links = links.select(F.col(owner).alias("owner"), F.col(element).alias("element"))
-    members = materialize(_rank_elements(links, min_size))
-    candidates = materialize(_candidates(members, threshold, min_size))
-    shared, sizes = F.col("shared"), F.col("small_size") + F.col("large_size")
+    codes = materialize(_number_elements(links))
+    crowded = codes.where(F.col("owners") > SETS_PER_TILE).count()
+    members = materialize(_rank_elements(links, codes, min_size))
+    candidates = materialize(_candidates(members, crowded, threshold, min_size))
+    shared, sizes = F.col("shared"), F.col("sizes")
     return (
         _count_shared(candidates, members)
         .where(shared >= _needed(sizes, threshold))
@@ -50,15 +55,30 @@ def similar_sets(
     )
 
 
-def _rank_elements(links: DataFrame, min_size: int) -> DataFrame:
-    """Each link with its set's `size` and its `rank` in the set, 1 for the most common element."""
-    hot_owners = HotKeys.find(links, "owner")
-    sized = materialize(
-        with_group_totals(links, hot_owners, size=F.count("*")).where(F.col("size") >= min_size)
+def _number_elements(links: DataFrame) -> DataFrame:
+    """The elements with two or more `owners`, each with its `code`, 1 for the most common."""
+    counted = links.groupBy("element").agg(F.count("*").alias("owners"))
+    shareable = materialize(counted.where(F.col("owners") > 1))
+    return with_running_overall(shareable, [F.desc("owners"), "element"], code=running_count())
+
+
+def _rank_elements(links: DataFrame, codes: DataFrame, min_size: int) -> DataFrame:
+    """Each coded link with its set's `size` and its `rank` in the set, 1 for the most common.
+
+    An element without a code cannot be shared. It would rank last, so it only adds to the size.
+    """
+    coded = materialize(salted_join(links, codes, "element", "left").select("owner", "code"))
+    hot = HotKeys.find(coded, "owner")
+    order, size, rank = [F.asc_nulls_last("code")], F.count("*"), running_count()
+    # One shuffle and one sort give both numbers, for all sets but those that would fill a task.
+    usual = (
+        coded.where(~hot.is_hot())
+        .withColumn("rank", rank.over(["owner"], order))
+        .withColumn("size", size.over(Window.partitionBy("owner")))
     )
-    counted = with_group_totals(sized, "element", owners=F.count("*"))
-    ranked = with_running(counted, hot_owners, [F.desc("owners"), "element"], rank=running_count())
-    return ranked.drop("owners")
+    huge = with_group_totals(coded.where(hot.is_hot()), hot, size=size)
+    ranked = usual.unionByName(with_running(huge, hot, order, rank=rank))
+    return ranked.where((F.col("size") >= min_size) & F.col("code").isNotNull())
 
 
 def _scaled_up(value: Column, factor: Fraction) -> Column:
@@ -81,21 +101,23 @@ def _lowest_rank(sizes: Column, threshold: Fraction) -> Column:
     return needed - _extra_meetings(needed)
 
 
-def _candidates(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+def _candidates(members: DataFrame, crowded: int, threshold: Fraction, min_size: int) -> DataFrame:
     """Pairs of a `small` and a `large` set that meet often enough in their rare elements.
 
-    The sets that hold one element are compared in tiles, so no element can fill a task.
+    The sets that hold one element are compared in tiles, so no element can fill a task. Only the
+    codes up to `crowded` are in enough sets to need more than one.
     """
     size, rank = F.col("size"), F.col("rank")
     smallest_partner = F.greatest(_scaled_up(size, threshold), F.lit(min_size))
     in_prefix = members.where(rank >= _lowest_rank(size + smallest_partner, threshold))
-    tiles = F.ceil(F.count("*") / SETS_PER_TILE)
-    prefixes = materialize(with_group_totals(in_prefix, "element", tiles=tiles))
-    tile = ["element", "small_tile", "large_tile"]
+    is_crowded, tiles = F.col("code") <= crowded, F.ceil(F.count("*") / SETS_PER_TILE)
+    in_tiles = materialize(with_group_totals(in_prefix.where(is_crowded), "code", tiles=tiles))
+    prefixes = in_prefix.where(~is_crowded).withColumn("tiles", F.lit(1)).unionByName(in_tiles)
+    tile = ["code", "small_tile", "large_tile"]
 
     def tiled(rows: DataFrame, role: str, other_role: str) -> DataFrame:
         return rows.select(
-            "element",
+            "code",
             F.col("owner").alias(role),
             size.alias(f"{role}_size"),
             rank.alias(f"{role}_rank"),
@@ -109,21 +131,21 @@ def _candidates(members: DataFrame, threshold: Fraction, min_size: int) -> DataF
         smaller.join(tiled(prefixes, "large", "small").hint("merge"), tile)
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where(F.least("small_rank", "large_rank") >= _lowest_rank(sizes, threshold))
-        .groupBy("small", "large", "small_size", "large_size")
-        .agg(F.count("*").alias("meetings"), F.min("small_rank").alias("met_down_to"))
-        .where(F.col("meetings") > _extra_meetings(_needed(sizes, threshold)))
+        .groupBy("small", "large", sizes.alias("sizes"))
+        .agg(F.count("*").alias("meetings"), F.min("code").alias("met_down_to"))
+        .where(F.col("meetings") > _extra_meetings(_needed(F.col("sizes"), threshold)))
     )
 
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Add to each pair's meetings the more common elements that both of its sets hold."""
-    smaller = members.select(F.col("owner").alias("small"), "element", "rank")
-    larger = members.select(F.col("owner").alias("large"), "element")
+    smaller = members.select(F.col("owner").alias("small"), "code")
+    larger = members.select(F.col("owner").alias("large"), "code")
     # The element of the last meeting is looked up again, so that every candidate keeps a row.
     return (
         salted_join(smaller, candidates, "small")
-        .where(F.col("rank") <= F.col("met_down_to"))
-        .join(larger, ["large", "element"], "semi")
-        .groupBy("small", "large", "small_size", "large_size")
+        .where(F.col("code") <= F.col("met_down_to"))
+        .join(larger, ["large", "code"], "semi")
+        .groupBy("small", "large", "sizes")
         .agg((F.max("meetings") + F.count("*") - 1).alias("shared"))
     )

@@ -9,14 +9,22 @@ import pytest
 
 from shelfwash.graph import affinity, queries, structure
 from shelfwash.graph.links import reading_links
-from shelfwash.operators import cooccurrence, propagation
+from shelfwash.operators import cooccurrence, propagation, set_similarity
 from shelfwash.operators.components import connected_components
 from shelfwash.operators.cooccurrence import shared_baskets
 from shelfwash.operators.dense_core import dense_core
 from shelfwash.operators.itemsets import frequent_itemsets
 from shelfwash.operators.set_similarity import similar_sets
 from shelfwash.statements import statement
-from tests.support import assert_same_rows, duckdb_over, frame, physical_plan, rows_of, shuffled
+from tests.support import (
+    assert_same_rows,
+    duckdb_over,
+    frame,
+    physical_plan,
+    rows_of,
+    settings,
+    shuffled,
+)
 
 LINKS = "reader long, book long"
 
@@ -187,6 +195,31 @@ def test_a_book_on_every_shelf_brings_no_readers_together(spark):
     assert_same_rows(pairs, [(reader, reader + 1, 5, 1.0) for reader in range(0, size, 2)])
 
 
+def test_similar_sets_shuffle_the_name_of_each_link_only_once(spark, monkeypatch):
+    moved, materialize = [], set_similarity.materialize
+
+    def watched(rows):
+        moved.append(shuffled(rows, "dataSize"))
+        return materialize(rows)
+
+    monkeypatch.setattr(set_similarity, "materialize", watched)
+    names = [f"{book:01000}" for book in range(100)]
+    links = [(reader, names[reader // 10 * 5 + own]) for reader in range(200) for own in range(5)]
+    rows = frame(spark, links, "reader long, book string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = watched(similar_sets(rows, "reader", "book", Fraction(1, 3), 5))
+    assert pairs.count() == 20 * 45
+    assert sum(moved) < 2 * sum(len(name) for _, name in links)
+
+
+def test_similar_readers_skip_null_keys_and_count_unshared_books(spark, either_size):
+    read = {1: ["", *"abcd"], 2: ["", *"abefgh"], 3: ["", *"abijklm"], 4: [*"abcd"], None: "abcde"}
+    rows = [(user, isbn) for user, own in read.items() for isbn in [*own, None]] * 2
+    ratings = frame(spark, rows, "user_id long, isbn string")
+    assert_same_rows(affinity.similar_readers(reading_links(ratings)), [(1, 2, 3, 1 / 3)])
+    assert_same_rows(affinity.similar_readers(reading_links(ratings.limit(0))), [])
+
+
 def test_frequent_itemsets_of_any_size(spark, as_if_large):
     circle = [(100 + reader, 100 + book) for reader in range(5) for book in range(6)]
     links = random_links(4) + circle
