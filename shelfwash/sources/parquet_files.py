@@ -1,15 +1,28 @@
 """Plain Parquet folders, as used for staging and quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from shelfwash.session import session_with
 from shelfwash.workspace import PARQUET_CODEC, materialize, scratch_scope
 
+# Only Spark's second-generation Parquet reader can answer an aggregate from the footers.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def read_parquet(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """Read every file in the folder that matches the pattern, with the files' own schema."""
     return spark.read.parquet(folder, pathGlobFilter=pattern)
 
 
+def count_parquet_rows(spark: SparkSession, folder: str, schema: StructType) -> int:
+    """The exact number of rows in the folder, added up from the footers of its files."""
+    return session_with(spark, _FROM_FOOTERS).read.schema(schema).parquet(folder).count()
+
+
 def write_parquet(rows: DataFrame, folder: str) -> None:
     """Replace the folder with the rows."""
     rows.write.parquet(folder, mode="overwrite", compression=PARQUET_CODEC)

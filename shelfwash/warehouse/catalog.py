@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwash.sources.folders import absolute_uri, list_folder
+from shelfwash.sources.parquet_files import count_parquet_rows
 from shelfwash.warehouse.layout import RangeBuckets, Table
 from shelfwash.warehouse.standby import Scope, Standby
 from shelfwash.workspace import PARQUET_CODEC, new_run_folder
@@ -59,6 +60,13 @@ class Warehouse:
         others = self.spark.read.schema(newer.schema).parquet(self.location(table.name))
         return newer.unionByName(others.where(~_is_in(table, replaced)))
 
+    def count(self, table: Table) -> int:
+        """The number of rows that `read` gives. None is scanned, unless a load broke off."""
+        rows = self.read(table)
+        if self._standby(table).scope():
+            return rows.count()
+        return count_parquet_rows(self.spark, self.location(table.name), rows.schema)
+
     def read_partitions(self, table: Table, values: Collection) -> DataFrame:
         """The rows of the named partitions. `None` names the null partition."""
         return self.read(table).where(_is_in(table, values))

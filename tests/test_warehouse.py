@@ -15,7 +15,7 @@ from shelfwash.warehouse.layout import RangeBuckets, Table
 from shelfwash.warehouse.standby import Scope, Standby
 from shelfwash.warehouse.tables import DECADES, SINGLE_YEARS
 from shelfwash.workspace import unique_name
-from tests.support import assert_same_rows, frame, rows_of, settings, shuffled
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings, shuffled
 
 BOOKS = Table("books", partition=DECADES, cluster_by="author")
 CURRENT = merge.KeyedTable(BOOKS, ("isbn",), ("version",))
@@ -106,6 +106,36 @@ def test_a_range_read_opens_no_other_partition(loaded):
     assert rows_of(loaded.read_range(BOOKS, 1986, 1994)) == [STORED[1]]
 
 
+def test_a_table_is_counted_from_its_footers(loaded, monkeypatch):
+    plans, frames = [], type(loaded.read(BOOKS))
+    count = frames.count
+
+    def watched(rows):
+        plans.append(physical_plan(rows.groupBy().count()))
+        return count(rows)
+
+    monkeypatch.setattr(frames, "count", watched)
+    assert loaded.count(BOOKS) == len(STORED)
+    assert len(plans) == 1 and "PushedAggregation: [COUNT(*)]" in plans[0]
+    assert loaded.spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+@pytest.mark.parametrize("table", [BOOKS, Table("plain")])
+def test_a_count_takes_in_null_and_repeated_rows_and_may_be_zero(spark, tmp_path, table):
+    warehouse = Warehouse(spark, unique_name("counted"), str(tmp_path / "reader's 100% tables"))
+    for rows in ([*STORED, (None,) * 4] * 2, []):
+        warehouse.replace(table, frame(spark, rows, COLUMNS))
+        assert warehouse.count(table) == len(rows)
+
+
+@pytest.mark.parametrize(("load", "size"), [("replace", 2), ("replace_partitions", 5)])
+def test_a_count_follows_the_standby_after_a_load_broke_off(spark, loaded, load, size):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PySparkException, match="lost"):
+        fail_while_writing(patch)
+        getattr(loaded, load)(BOOKS, frame(spark, STORED[:1] * 2, COLUMNS))
+    assert reopened(loaded).count(BOOKS) == size
+
+
 def test_a_new_layout_leaves_nothing_of_the_old(spark, warehouse):
     books = frame(spark, STORED, COLUMNS)
     warehouse.replace(replace(BOOKS, partition=SINGLE_YEARS), books)
