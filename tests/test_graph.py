@@ -104,10 +104,25 @@ def test_a_shelf_is_copied_only_to_the_lanes_that_its_pairs_can_fill(spark, monk
     links = [(-1 - book // 100, book) for book in range(800)]
     links += [(reader, reader // 9) for reader in range(9 * 800)]
     pairs = shared_baskets(frame(spark, links, LINKS), "reader", "book", 1)
-    assert shuffled(pairs) == len(links) + 8
+    assert shuffled(pairs) == 800 + 8
     assert "partial_count(1)" not in physical_plan(pairs)
 
 
+def test_links_and_books_are_narrowed_before_they_are_shuffled(spark, monkeypatch):
+    plans, materialize = [], cooccurrence.materialize
+
+    def watched(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(cooccurrence, "materialize", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shared_baskets(frame(spark, random_links(1), LINKS), "reader", "book", 3)
+    after_the_shuffle = plans[-1].partition("Exchange")[0]
+    assert "SortMergeJoin" in after_the_shuffle
+    assert not any(f"{name}#" in after_the_shuffle for name in ("size", "home", "reach"))
+
+
 def test_co_rated_books_skip_null_keys_and_count_repeats_once(spark):
     rows = [(user, isbn) for user in (1, 2, 3, None) for isbn in ("", "x", None)] * 2
     rows += [(4, "x"), (4, "X"), (5, "lone"), (6, None)]
